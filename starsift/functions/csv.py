@@ -20,15 +20,24 @@ def is_well_formed(text: Column) -> Column:
     return text.rlike(_WHOLE_RECORD)
 
 
+def has_fields(text: Column, n_fields: int) -> Column:
+    """Whether the text is one whole record of exactly that many fields; false for null."""
+    return text.isNotNull() & text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}+\z")
+
+
+def field_equals(record: Column, position: int, word: str) -> Column:
+    """Whether the field at a position, from 0, is a plain word, with or without quotes."""
+    return record.rlike(rf'\A(?:{_FIELD},){{{position}}}+("?)\Q{word}\E\1(?:,|\z)')
+
+
 def ends_inside_quotes(text: Column) -> Column:
     """Whether the text is the start of a record that breaks off inside a quoted field."""
     return text.rlike(_OPEN_RECORD)
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a well-formed record, still in their quotes; null for any other text."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
-    return F.when(is_well_formed(record), fields)
+    """The fields of a well-formed record, still in their quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
 
 
 def unquote(field: Column) -> Column:

@@ -3,8 +3,6 @@
 Every pattern runs in time linear in the text, so one hostile review cannot stall a task.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,8 +14,8 @@ WORD_SEPARATORS = " \t\n\v\f\r"
 # The second branch swallows the text after an unclosed "<" in one step, to be put back as it is.
 # Without it, every further "<" would search the rest of the text for a ">" again.
 _TAG_OR_UNCLOSED_REST = r"<[^>]++>|(<[^>]*+\z)"
-# Named classes and a look-behind run about twenty times faster on the JVM than a list of ranges.
-_NEITHER_LETTER_NOR_SPACE = r"\P{Alpha}(?<![\p{IsWhite_Space}\x1C-\x1F])"
+# Named classes and look-behinds run about twenty times faster on the JVM than a list of ranges.
+_NEITHER_LETTER_NOR_SPACE = r"\P{Alpha}(?<! )(?<![\p{IsWhite_Space}\x1C-\x1F])"
 _LETTER_OUTSIDE_TAGS = r"\A(?:[^\p{Alpha}<]++|<[^>]*+>)*+\P{Alpha}*+\p{Alpha}"
 
 
@@ -67,19 +65,20 @@ def snippet(text: Column, length: int = 100) -> Column:
     return F.concat(F.substring(text, 1, length), F.lit("..."))
 
 
+def split_words(cleaned_text: Column | str = "cleaned_text") -> Column:
+    """The words of a cleaned text, split at every single ASCII white space character.
+
+    Two separators in a row give an empty token, and an empty text is one empty token.
+    """
+    return F.split(cleaned_text, r"\s")
+
+
 def tokenize(text: Column) -> Column:
-    """Lowercase words, split at every single ASCII white space character.
+    """The lowercase words of any text, as MLlib's `Tokenizer` gives them. Null counts as empty.
 
-    Agrees with MLlib's `Tokenizer`: two separators in a row give an empty token, trailing empty
-    tokens are dropped, and an empty text is one empty token. Null counts as empty.
+    Trailing empty tokens are dropped; otherwise the text is split as in `split_words`.
     """
     text = or_empty(text)
     body = F.rtrim(text, F.lit(WORD_SEPARATORS))
     only_separators = (body == "") & (text != "")
-    return F.when(only_separators, F.array()).otherwise(F.split(F.lower(body), r"\s"))
-
-
-def remove_stop_words(words: Column, stop_words: Iterable[str]) -> Column:
-    """Lowercase `words` without the stop words (in any case); order and repeats are kept."""
-    unwanted = sorted({word.lower() for word in stop_words})
-    return F.filter(words, lambda word: ~word.isin(unwanted))
+    return F.when(only_separators, F.array()).otherwise(split_words(F.lower(body)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.concurrency import map_concurrently
 from starsift.functions.labels import NEGATIVE, POSITIVE
-from starsift.models.classifiers import DEFAULT_TRAINING, LOGISTIC, TrainingSettings, fit_logistic
+from starsift.models.classifiers import DEFAULT_TRAINING, TrainingSettings, fit_logistic
 from starsift.models.dataset import Dataset, FitOn
 from starsift.models.selection import Trial, grade_trials, prepare_dataset
 from starsift.models.sentiment import ModelRegistry, SentimentModel
@@ -56,7 +56,7 @@ def tune_penalty(
     best = results.where("is_best").first().penalty
     log.info("Refitting on all documents with penalty %s", best)
     everything = prepare_dataset(corpus, rules, replace(settings, test_share=0.0))
-    model = SentimentModel(LOGISTIC, everything.features, fit_logistic(everything, settings, best))
+    model = SentimentModel(everything.features, fit_logistic(everything, settings, best))
     ModelRegistry(spark, output).publish(model)
     return results
 

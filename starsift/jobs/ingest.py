@@ -40,13 +40,12 @@ def load_exports(
 
     records = cut_lineage(csv_files.read_records(spark, folder, line_end))
     quarantine(records, output)
-    return store(csv_records.typed_reviews(csv_records.parse_records(records)), output, "reviews")
+    return store(csv_records.typed_reviews(records), output, "reviews")
 
 
 def quarantine(records: DataFrame, output: str) -> DataFrame:
     """Store the records that cannot be loaded, with their text and reason, as `quarantine`."""
-    rejected = csv_records.rejected_records(csv_records.parse_records(records))
-    return store(rejected, output, "quarantine")
+    return store(csv_records.rejected_records(records), output, "quarantine")
 
 
 def current_reviews(spark: SparkSession, output: str) -> ReviewTable:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.concurrency import map_concurrently
 from starsift.functions.labels import NEGATIVE, POSITIVE
+from starsift.functions.rows import bigint
 from starsift.jobs import ingest, prepare
 from starsift.models.classifiers import DEFAULT_TRAINING, TrainingSettings
 from starsift.models.selection import Comparison, compare_classifiers, prepare_dataset
@@ -87,7 +88,6 @@ def run_from_exports(
     """
     key = ingest.EXPORT_KEY
     reviews = ingest.load_exports(spark, folder, output, line_end=line_end)
-    store(preparation.cleaning_funnel(reviews), output, "funnel")
     labelled = prepare.store_labelled(reviews, output, key=key)
     prepare.store_exploration(labelled, output)
     comparison = train_and_publish(preparation.clean_corpus(labelled), rules, output, settings, key)
@@ -97,7 +97,7 @@ def run_from_exports(
 
 def _summary(comparison: Comparison, n_loaded: int) -> DataFrame:
     return comparison.winner_grade().select(
-        F.lit(n_loaded).cast("bigint").alias("n_loaded"),
+        bigint(n_loaded).alias("n_loaded"),
         "n_documents",
         "n_terms",
         "n_train",

@@ -1,6 +1,7 @@
 """The two classifiers: fitting them, applying them, and reading what they have learnt."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -18,15 +19,14 @@ from starsift.functions.vectors import stored_values
 from starsift.models.dataset import Dataset, FitOn
 from starsift.models.features import TfidfFeatures
 from starsift.operators.splitting import TRAIN
-
-Classifier = LogisticRegressionModel | RandomForestClassificationModel
+from starsift.sources import files
 
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
-MODEL_TYPES = {LOGISTIC: LogisticRegressionModel, FOREST: RandomForestClassificationModel}
 
+_MODEL_TYPES = {LOGISTIC: LogisticRegressionModel, FOREST: RandomForestClassificationModel}
 # A gradient costs little per row, so the logistic fit does better on fewer, larger tasks.
-_ROWS_PER_GRADIENT_TASK = 500_000
+_ROWS_PER_GRADIENT_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -47,12 +47,50 @@ class TrainingSettings:
 DEFAULT_TRAINING = TrainingSettings()
 
 
+@dataclass(frozen=True)
+class Classifier:
+    """A fitted MLlib model under its name. `losses` is known only straight after a fit."""
+
+    name: str
+    model: LogisticRegressionModel | RandomForestClassificationModel
+    losses: Sequence[float] = ()
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Classifier":
+        """Read what `save` wrote."""
+        name = files.read_text(spark, files.join(folder, "name.txt"))
+        return cls(name, _MODEL_TYPES[name].load(files.join(folder, "mllib")))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model in MLlib's format, into a new folder."""
+        self.model.save(files.join(folder, "mllib"))
+        files.write_text(spark, files.join(folder, "name.txt"), self.name)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Replaces `features` with `margin`, `score` (the positive probability) and `prediction`.
+
+        `margin` orders rows like `score`, but still tells them apart where a probability has
+        rounded to 0 or 1: it is the logistic model's log-odds and the sum of the forest's votes.
+        """
+        if self.name == LOGISTIC:
+            score = 1 / (1 + F.exp(-F.col("margin")))
+        else:
+            score = stored_values("probability")[POSITIVE]
+        return (
+            self.model.transform(rows)
+            .withColumn("margin", stored_values("rawPrediction")[POSITIVE])
+            .withColumn("score", score)
+            .drop("features", "rawPrediction", "probability", "prediction")
+            .withColumn("prediction", predicted_label(F.col("score")))
+        )
+
+
 def fit_logistic(
     data: Dataset,
     settings: TrainingSettings = DEFAULT_TRAINING,
     penalty: float = 0.0,
     balanced: bool = False,
-) -> LogisticRegressionModel:
+) -> Classifier:
     """Logistic regression with an L2 `penalty` on the standardised weights.
 
     With `balanced`, each class carries half of the total row weight.
@@ -64,64 +102,38 @@ def fit_logistic(
         weights = F.lit([sum(sizes) / (2 * size) for size in sizes])
         rows = rows.withColumn("weight", weights[F.col("label")])
         estimator.setWeightCol("weight")
-    half_the_cores = rows.sparkSession.sparkContext.defaultParallelism / 2
-    n_tasks = math.ceil(max(half_the_cores, data.n_train / _ROWS_PER_GRADIENT_TASK))
-    return estimator.fit(rows.coalesce(n_tasks))
+    some_cores = rows.sparkSession.sparkContext.defaultParallelism / 4
+    n_tasks = math.ceil(max(some_cores, data.n_train / _ROWS_PER_GRADIENT_TASK))
+    return _fit(LOGISTIC, estimator, rows.coalesce(n_tasks))
 
 
-def fit_forest(
-    data: Dataset, settings: TrainingSettings = DEFAULT_TRAINING
-) -> RandomForestClassificationModel:
+def fit_forest(data: Dataset, settings: TrainingSettings = DEFAULT_TRAINING) -> Classifier:
     """A random forest: bootstrap samples, Gini impurity, the root of the features per split."""
     estimator = RandomForestClassifier(
         numTrees=settings.n_trees, maxDepth=settings.max_depth, seed=settings.seed
     )
-    return estimator.fit(data.train_rows())
-
-
-TRAINERS = {LOGISTIC: fit_logistic, FOREST: fit_forest}
-
-
-def predict(classifier: Classifier, rows: DataFrame) -> DataFrame:
-    """Replaces `features` with `margin`, `score` (the positive probability) and `prediction`.
-
-    `margin` orders rows like `score`, but still tells them apart where a probability has rounded
-    to 0 or 1: it is the log-odds of the logistic model and the sum of the forest's votes.
-    """
-    margin = F.col("margin")
-    if isinstance(classifier, LogisticRegressionModel):
-        score = 1 / (1 + F.exp(-margin))
-    else:
-        score = stored_values("probability")[POSITIVE]
-    return (
-        _without_summary(classifier, rows.sparkSession)
-        .transform(rows)
-        .withColumn("margin", stored_values("rawPrediction")[POSITIVE])
-        .withColumn("score", score)
-        .drop("features", "rawPrediction", "probability", "prediction")
-        .withColumn("prediction", predicted_label(F.col("score")))
-    )
+    return _fit(FOREST, estimator, data.train_rows())
 
 
-def logistic_weights(model: LogisticRegressionModel, features: TfidfFeatures) -> DataFrame:
+def logistic_weights(logistic: Classifier, features: TfidfFeatures) -> DataFrame:
     """Each term's coefficient per unit of TF-IDF, positive towards the positive class."""
-    return features.table(weight=model.coefficients.toArray()).select(
-        "term", "doc_freq", "weight", F.lit(model.intercept).alias("intercept")
+    return features.table(weight=logistic.model.coefficients.toArray()).select(
+        "term", "doc_freq", "weight", F.lit(logistic.model.intercept).alias("intercept")
     )
 
 
-def forest_importance(model: RandomForestClassificationModel, features: TfidfFeatures) -> DataFrame:
+def forest_importance(forest: Classifier, features: TfidfFeatures) -> DataFrame:
     """Each term's share of the forest's decrease in impurity, and its place by that."""
     place = F.row_number().over(Window.orderBy(F.desc("importance"), "term"))
-    return features.table(importance=model.featureImportances.toArray()).select(
+    return features.table(importance=forest.model.featureImportances.toArray()).select(
         "term", "doc_freq", "importance", place.alias("place")
     )
 
 
-def loss_curve(model: LogisticRegressionModel, data: Dataset) -> DataFrame:
+def loss_curve(logistic: Classifier, data: Dataset) -> DataFrame:
     """The training loss after each iteration of a fresh fit; 0 is the intercept-only model."""
     run = {
-        "losses": model.summary.objectiveHistory,
+        "losses": list(logistic.losses),
         "n_documents": bigint(data.n_documents),
         "positive_share": F.try_divide(bigint(data.counts[TRAIN, POSITIVE]), bigint(data.n_train)),
     }
@@ -132,14 +144,12 @@ def loss_curve(model: LogisticRegressionModel, data: Dataset) -> DataFrame:
     )
 
 
-def _without_summary(classifier: Classifier, spark: SparkSession) -> Classifier:
-    """A copy that is safe to send to tasks.
-
-    In Spark 4.1 a training summary holds the session, which stops being serialisable as soon as
-    any code in the application has used an `Observation`.
-    """
-    if not classifier.hasSummary:
-        return classifier
-    jvm = spark._jvm
-    copy = classifier._java_obj.copy(jvm.org.apache.spark.ml.param.ParamMap())
-    return type(classifier)(copy.setSummary(jvm.scala.Option.empty()))
+def _fit(
+    name: str, estimator: LogisticRegression | RandomForestClassifier, rows: DataFrame
+) -> Classifier:
+    model = estimator.fit(rows)
+    losses = model.summary.objectiveHistory
+    # In Spark 4.1 the summary holds the session, which can no longer be sent to tasks once any
+    # code in the application has used an `Observation`. Scoring would then fail.
+    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return Classifier(name, model, losses)

@@ -81,9 +81,10 @@ class Dataset:
         rows = self.rows.where(is_train())
         if not self.n_train:
             log.warning("There are no training rows; every text will get the score 0.5")
-            blanks = ({"sentiment_label": label, "cleaned_text": " "} for label in CLASS_NAMES)
-            rows = self.features.transform(literal_table(rows.sparkSession, blanks))
-        return rows.select(F.col("sentiment_label").alias("label", metadata=_TWO_CLASSES), "features")
+            blanks = literal_table(rows.sparkSession, ({"sentiment_label": c} for c in CLASS_NAMES))
+            rows = self.features.transform(blanks, words=F.array().cast("array<string>"))
+        label = F.col("sentiment_label").alias("label", metadata=_TWO_CLASSES)
+        return rows.select(label, "features")
 
     def test_rows(self) -> DataFrame:
         """The held-out rows."""
@@ -93,4 +94,6 @@ class Dataset:
 def _partitions_for(features: TfidfFeatures) -> int:
     n_fitted = features.vocabulary["n_documents"][0].as_py() if features.n_terms else 0
     for_memory = math.ceil(n_fitted * features.n_terms / _CELLS_PER_PARTITION)
-    return max(for_memory, features.spark.sparkContext.defaultParallelism)
+    # On a small corpus, the remaining cores serve the logistic fit that runs beside the forest.
+    for_speed = math.ceil(features.spark.sparkContext.defaultParallelism * 3 / 4)
+    return max(for_memory, for_speed)

@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from starsift.functions.text import split_words
 from starsift.operators import terms
 from starsift.operators.joins import Lookup
 from starsift.operators.terms import TermRules
@@ -34,7 +35,7 @@ class TfidfFeatures:
     @classmethod
     def fit(cls, corpus: DataFrame, rules: TermRules) -> "TfidfFeatures":
         """Fit on the `cleaned_text` of a corpus, in one pass."""
-        return cls.of(terms.vocabulary(terms.add_terms(corpus, rules), rules), rules)
+        return cls.of(terms.vocabulary(corpus, rules), rules)
 
     @classmethod
     def of(cls, vocabulary: DataFrame, rules: TermRules) -> "TfidfFeatures":
@@ -65,9 +66,14 @@ class TfidfFeatures:
             rows = rows.append_column(name, pa.array(values[: self.n_terms], pa.float64()))
         return self.spark.createDataFrame(rows)
 
-    def transform(self, rows: DataFrame, text_col: str = "cleaned_text") -> DataFrame:
-        """Adds `terms`, the sparse `term_counts` of those in the vocabulary, and `features`."""
-        return self._vectorizer.transform(terms.add_terms(rows, self.rules, text_col))
+    def transform(self, rows: DataFrame, words: Column | None = None) -> DataFrame:
+        """Adds `words`, the sparse `term_counts` of those in the vocabulary, and `features`.
+
+        The words are those of `cleaned_text`, unless an array of others is given. Stop words need
+        no removing, as the vocabulary holds none.
+        """
+        words = split_words() if words is None else words
+        return self._vectorizer.transform(rows.withColumn("words", words))
 
     def name_terms(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Adds `term` and other vocabulary columns to distinct rows that have a `term_index`."""
@@ -76,17 +82,11 @@ class TfidfFeatures:
 
     @cached_property
     def _vectorizer(self) -> PipelineModel:
-        words = self.vocabulary["term"].to_pylist() or [_STAND_IN_TERM]
-        weights = Vectors.dense(self.vocabulary["idf"].to_pylist() or [0.0])
+        known = self.vocabulary["term"].to_pylist() or [_STAND_IN_TERM]
+        idf = Vectors.dense(self.vocabulary["idf"].to_pylist() or [0.0])
         # `CountVectorizerModel.from_vocabulary` calls the JVM once per term; this calls it once.
         jvm = self.spark._jvm
-        java_words = jvm.java.util.regex.Pattern.compile(" ").split(" ".join(words), -1)
-        counter = CountVectorizerModel(
-            jvm.org.apache.spark.ml.feature.CountVectorizerModel(java_words)
-        )
-        return PipelineModel(
-            [
-                counter.setInputCol("terms").setOutputCol("term_counts"),
-                ElementwiseProduct(scalingVec=weights, inputCol="term_counts", outputCol="features"),
-            ]
-        )
+        java_terms = jvm.java.util.regex.Pattern.compile(" ").split(" ".join(known), -1)
+        count = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(java_terms))
+        weigh = ElementwiseProduct(scalingVec=idf, inputCol="term_counts", outputCol="features")
+        return PipelineModel([count.setInputCol("words").setOutputCol("term_counts"), weigh])

@@ -12,10 +12,10 @@ from starsift.concurrency import map_concurrently
 from starsift.functions.rows import bigint, literal_table
 from starsift.models.classifiers import (
     DEFAULT_TRAINING,
-    TRAINERS,
     Classifier,
     TrainingSettings,
-    predict,
+    fit_forest,
+    fit_logistic,
 )
 from starsift.models.dataset import Dataset
 from starsift.models.sentiment import SentimentModel
@@ -63,16 +63,14 @@ def prepare_dataset(
 
 def compare_classifiers(data: Dataset, settings: TrainingSettings = DEFAULT_TRAINING) -> Comparison:
     """Train both classifiers. The higher test AUC wins; a tie goes to logistic regression."""
-
-    def train(name: str) -> Trial:
-        return Trial({"model_name": name}, data, TRAINERS[name](data, settings))
-
-    trials = dict(zip(TRAINERS, map_concurrently(data.rows.sparkSession, train, TRAINERS)))
-    predictions, grades = grade_trials(list(trials.values()))
+    fitted = map_concurrently(
+        data.rows.sparkSession, lambda fit: fit(data, settings), [fit_logistic, fit_forest]
+    )
+    by_name = {classifier.name: classifier for classifier in fitted}
+    predictions, grades = grade_trials([Trial({"model_name": c.name}, data, c) for c in fitted])
     grades = cut_lineage(evaluation.rank_models(grades))
-    name = grades.where("is_best").first().model_name
-    winner = SentimentModel(name, data.features, trials[name].classifier)
-    return Comparison(data, predictions, grades, winner)
+    best = by_name[grades.where("is_best").collect()[0].model_name]
+    return Comparison(data, predictions, grades, SentimentModel(data.features, best))
 
 
 def grade_trials(trials: Sequence[Trial]) -> tuple[DataFrame, DataFrame]:
@@ -88,7 +86,7 @@ def grade_trials(trials: Sequence[Trial]) -> tuple[DataFrame, DataFrame]:
 
 def _held_out_predictions(trial: Trial) -> DataFrame:
     tags = {name: F.lit(value) for name, value in trial.tags.items()}
-    return predict(trial.classifier, trial.data.test_rows()).withColumns(tags)
+    return trial.classifier.predict(trial.data.test_rows()).withColumns(tags)
 
 
 def _describe(trial: Trial) -> dict[str, Any]:

@@ -2,12 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import predicted_label
-from starsift.functions.text import clean_text
-from starsift.models.classifiers import MODEL_TYPES, Classifier, predict
+from starsift.functions.text import clean_text, split_words, tokenize
+from starsift.models.classifiers import Classifier
 from starsift.models.features import TfidfFeatures
 from starsift.operators.insights import with_verdict
 from starsift.sources import files
@@ -18,37 +18,37 @@ from starsift.sources.stored import Part, VersionedFolder
 class SentimentModel:
     """A classifier together with the features it was trained on."""
 
-    name: str
     features: TfidfFeatures
     classifier: Classifier
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SentimentModel":
         """Read what `save` wrote."""
-        name = files.read_text(spark, files.join(folder, "name.txt"))
         features = TfidfFeatures.load(spark, files.join(folder, "features"))
-        return cls(name, features, MODEL_TYPES[name].load(files.join(folder, "classifier")))
+        return cls(features, Classifier.load(spark, files.join(folder, "classifier")))
 
     def save(self, folder: str) -> None:
         """Write the model into a new folder."""
         self.features.save(files.join(folder, "features"))
-        self.classifier.save(files.join(folder, "classifier"))
-        files.write_text(self.features.spark, files.join(folder, "name.txt"), self.name)
+        self.classifier.save(self.features.spark, files.join(folder, "classifier"))
 
-    def score(self, rows: DataFrame, text: Column | str, clean: bool = False) -> DataFrame:
+    @property
+    def name(self) -> str:
+        return self.classifier.name
+
+    def score(self, rows: DataFrame, text_col: str, clean: bool = False) -> DataFrame:
         """Answer every row of any table or stream with a text column; null counts as empty.
 
         Adds `margin`, `score`, `prediction`, `sentiment` and `confidence`, replacing columns of
         those names. Without `clean`, the text is only lowercased and split, so a word that
         touches punctuation is unknown. With it, the text is cleaned like the training text.
         """
-        text = F.col(text) if isinstance(text, str) else text
+        text = F.col(text_col)
+        words = split_words(clean_text(text)) if clean else tokenize(text)
         # The caller's columns travel in a struct, where they cannot clash with MLlib's.
-        packed = rows.select(
-            F.struct("*").alias("row"), (clean_text(text) if clean else text).alias("text")
-        )
-        featurised = self.features.transform(packed, "text").select("row", "features")
-        answers = with_verdict(predict(self.classifier, featurised))
+        packed = rows.select(F.struct("*").alias("row"), words.alias("words"))
+        featurised = self.features.transform(packed, F.col("words")).select("row", "features")
+        answers = with_verdict(self.classifier.predict(featurised))
         added = answers.columns[1:]
         kept = [F.col("row")[name].alias(name) for name in rows.columns if name not in added]
         return answers.select(*kept, *added)

@@ -56,31 +56,33 @@ def product_keywords(corpus: DataFrame, features: TfidfFeatures, n: int = 5) ->
 
 def vocabulary_coverage(corpus: DataFrame, rules: TermRules) -> DataFrame:
     """One row: how many terms the vocabulary keeps, and how much of the corpus they cover."""
-    statistics = cut_lineage(terms.term_statistics(terms.add_terms(corpus, rules)))
+    statistics = cut_lineage(terms.term_statistics(corpus, rules))
     features = TfidfFeatures.of(terms.choose_vocabulary(statistics, rules), rules)
-    n_distinct, n_eligible = (
+    n_distinct, n_eligible, n_tokens = (
         statistics.where(F.col("term").isNotNull())
-        .agg(F.count("*"), F.count_if(F.col("doc_freq") >= rules.min_doc_freq))
+        .agg(F.count("*"), F.count_if(F.col("doc_freq") >= rules.min_doc_freq), F.sum("term_count"))
         .first()
     )
-    return _count_tokens(corpus, features).agg(
+    return features.transform(corpus).agg(
         F.count("*").alias("n_documents"),
         bigint(n_distinct).alias("n_distinct_terms"),
         bigint(n_eligible).alias("n_eligible_terms"),
         F.lit(features.n_terms).alias("n_terms"),
-        F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("n_tokens"),
-        F.coalesce(F.sum("n_known"), F.lit(0)).alias("n_known_tokens"),
-        F.count_if(F.col("n_known") == 0).alias("n_zero_documents"),
+        bigint(n_tokens or 0).alias("n_tokens"),
+        bigint(sum(features.vocabulary["term_count"].to_pylist())).alias("n_known_tokens"),
+        F.count_if(F.size(stored_indices("term_counts")) == 0).alias("n_zero_documents"),
     )
 
 
 def vocabulary_drift(feed_corpus: DataFrame, features: TfidfFeatures) -> DataFrame:
     """Per UTC week of arrival, the share of the feed's term occurrences that are unknown."""
-    week = week_of(utc_date("received_at")).alias("week_start")
-    # Repeated deliveries are dropped once each text is down to two numbers.
-    documents = _count_tokens(feed_corpus, features).select(
-        "change_id", week, "n_tokens", "n_known"
+    documents = features.transform(feed_corpus).select(
+        "change_id",
+        week_of(utc_date("received_at")).alias("week_start"),
+        F.size(features.rules.terms("words")).alias("n_tokens"),
+        F.aggregate(_counts(), F.lit(0), lambda total, count: total + count).alias("n_known"),
     )
+    # Repeated deliveries are dropped only now, when each text is down to two numbers.
     return (
         documents.distinct()
         .groupBy("week_start")
@@ -95,9 +97,3 @@ def vocabulary_drift(feed_corpus: DataFrame, features: TfidfFeatures) -> DataFra
 
 def _counts() -> Column:
     return stored_values("term_counts").cast("array<int>")
-
-
-def _count_tokens(corpus: DataFrame, features: TfidfFeatures) -> DataFrame:
-    """Adds each document's term occurrences (`n_tokens`) and those in the vocabulary."""
-    n_known = F.aggregate(_counts(), F.lit(0), lambda total, count: total + count)
-    return features.transform(corpus).withColumns({"n_tokens": F.size("terms"), "n_known": n_known})

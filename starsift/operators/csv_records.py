@@ -7,47 +7,39 @@ from pyspark.sql.types import StringType, StructField
 from starsift.functions import csv, text
 from starsift.sources.schemas import REVIEWS
 
-_PARSED_COLUMNS = ("csv_text", "fields", "n_fields", "reason")
 
-
-def parse_records(records: DataFrame) -> DataFrame:
-    """Adds `fields`, `n_fields` and, for a record that cannot be loaded, the `reason`."""
-    n_fields = F.array_size("fields")
-    is_filled = text.is_filled(F.col("csv_text"))
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The records that cannot be loaded, with the `reason` and, if they can be told, `n_fields`."""
+    record, n_fields = F.col("csv_text"), F.col("n_fields")
+    is_readable = text.is_filled(record) & csv.is_well_formed(record)
     reason = (
-        F.when(~is_filled, "empty")
+        F.when(~text.is_filled(record), "empty")
         .when(n_fields.isNull(), "bad_quotes")
         .when(n_fields < len(REVIEWS), "too_few_fields")
-        .when(n_fields > len(REVIEWS), "too_many_fields")
+        .otherwise("too_many_fields")
     )
-    # As a generator's output the fields are split once, not again for each filter that uses them.
-    fields = F.explode(F.array(F.when(is_filled, csv.split_fields(F.col("csv_text")))))
-    return records.withColumn("fields", fields).withColumns(
-        {"n_fields": n_fields, "reason": reason}
+    return (
+        records.where(~csv.has_fields(record, len(REVIEWS)))
+        .withColumn("n_fields", F.when(is_readable, F.size(csv.split_fields(record))))
+        .withColumn("reason", reason)
     )
 
 
-def rejected_records(parsed: DataFrame) -> DataFrame:
-    """The records that cannot be loaded, with their text, `reason` and `n_fields`."""
-    return parsed.where(F.col("reason").isNotNull()).drop("fields")
-
-
-def typed_reviews(parsed: DataFrame) -> DataFrame:
-    """The loadable records in the review schema, followed by the columns that locate them.
+def typed_reviews(records: DataFrame) -> DataFrame:
+    """The loadable records in the review schema, followed by the input's other columns.
 
     Headers are skipped. An empty field is null, and so is a number that is not a whole one.
     """
-    origin = [name for name in parsed.columns if name not in _PARSED_COLUMNS]
     columns = [_typed(F.col("fields")[position], field) for position, field in enumerate(REVIEWS)]
-    return _data_records(parsed).select(*columns, *origin)
+    return _split_data_records(records).select(*columns, *records.drop("csv_text").columns)
 
 
-def infer_types(parsed: DataFrame) -> DataFrame:
+def infer_types(records: DataFrame) -> DataFrame:
     """For each file and field, the narrowest type that fits and the counts behind that choice."""
     value = F.col("value")
     values = (
-        _data_records(parsed)
-        .select("file_name", F.posexplode("fields").alias("position", "field"))
+        _split_data_records(records)
+        .select("file_name", F.posexplode_outer("fields").alias("position", "field"))
         .withColumn("value", csv.unquote(F.col("field")))
         .withColumn("is_whole", value.rlike(r"\A-?\d++\z"))
     )
@@ -88,9 +80,11 @@ def file_ledger(loaded: DataFrame) -> DataFrame:
     )
 
 
-def _data_records(parsed: DataFrame) -> DataFrame:
-    is_header = F.get("fields", 1).isin("asin", '"asin"')
-    return parsed.where((F.col("n_fields") == len(REVIEWS)) & ~is_header)
+def _split_data_records(records: DataFrame) -> DataFrame:
+    """The records that are neither rejected nor headers, with their `fields`."""
+    record = F.col("csv_text")
+    is_data = csv.has_fields(record, len(REVIEWS)) & ~csv.field_equals(record, 1, "asin")
+    return records.where(is_data).withColumn("fields", csv.split_fields(record))
 
 
 def _typed(field: Column, declared: StructField) -> Column:

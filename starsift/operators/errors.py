@@ -14,7 +14,7 @@ from starsift.functions.labels import confidence, label_name
 from starsift.operators.evaluation import cell_counts, is_right, n_rows
 from starsift.operators.joins import Lookup
 from starsift.operators.splitting import REVIEW_KEY
-from starsift.operators.terms import TermRules, add_terms
+from starsift.operators.terms import TermRules
 
 
 def wrong_predictions(predictions: DataFrame) -> DataFrame:
@@ -91,12 +91,11 @@ def error_prone_terms(
     # Gathering a review's one verdict per model lets its text be split once for all of them.
     verdict = F.struct("model_name", (~is_right()).alias("is_wrong"))
     verdicts = predictions.groupBy("review_id").agg(F.collect_list(verdict).alias("verdicts"))
-    texts = verdicts.join(_texts(reviews, REVIEW_KEY), "review_id").withColumn(
-        "cleaned_text", text.clean_text(F.col("full_review"))
-    )
+    words = text.split_words(text.clean_text(F.col("full_review")))
     return (
-        add_terms(texts, TermRules(stop_words, keep_empty_tokens=False))
-        .select("verdicts", F.explode(F.array_distinct("terms")).alias("term"))
+        verdicts.join(_texts(reviews, REVIEW_KEY), "review_id")
+        .select("verdicts", F.explode(F.array_distinct(words)).alias("term"))
+        .where(TermRules(stop_words, keep_empty_tokens=False).is_term(F.col("term")))
         .select(F.inline("verdicts"), "term")
         .groupBy("model_name", "term")
         .agg(F.count("*").alias("n"), F.count_if("is_wrong").alias("n_errors"))

@@ -16,8 +16,6 @@ from starsift.operators.exploration import class_counts
 from starsift.operators.joins import shuffle_partitions
 
 _RANGES_PER_PARTITION = 4
-# Products of two row counts overflow 64 bits from about three billion rows.
-_WIDE_COUNT = "decimal(18, 0)"
 
 
 def range_borders(predictions: DataFrame, score: str = "score") -> list[float]:
@@ -120,10 +118,11 @@ def _points(rising: WindowSpec, for_ties: int) -> Column:
     """What a row's positives earn: 2 per negative in an earlier row, `for_ties` per one in it."""
     negatives = F.col("n_negative")
     per_positive = 2 * (F.sum(negatives).over(rising) - negatives) + for_ties * negatives
-    return F.col("n_positive").cast(_WIDE_COUNT) * per_positive.cast(_WIDE_COUNT)
+    # As an integer, a product of two row counts would overflow from about three billion rows.
+    return F.col("n_positive").cast("double") * per_positive
 
 
 def _area() -> Column:
     """Aggregate: the points earned as a share of those possible."""
-    n_pairs = F.sum("n_positive").cast(_WIDE_COUNT) * F.sum("n_negative").cast(_WIDE_COUNT)
-    return F.try_divide(F.sum("points").cast("double"), 2 * n_pairs.cast("double"))
+    n_pairs = F.sum("n_positive").cast("double") * F.sum("n_negative")
+    return F.try_divide(F.sum("points"), 2 * n_pairs)

@@ -1,4 +1,4 @@
-"""Terms of a corpus: counting them, choosing the vocabulary and weighing it.
+"""Terms of a corpus's `cleaned_text`: counting them, choosing the vocabulary and weighing it.
 
 Every count comes from one scan and one aggregation by term. Spark sums within each task first, so
 even a term that is in every review sends one row per task through the shuffle.
@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions import text
 from starsift.functions.labels import NEGATIVE
+from starsift.functions.text import split_words
 
 # The frequent-items sketch is off by at most this many times total / counters.
 _SKETCH_ERROR_FACTOR = 3.5
@@ -26,31 +26,33 @@ class TermRules:
     min_doc_freq: int = 2
     keep_empty_tokens: bool = True
 
-    def terms(self, of_text: Column) -> Column:
-        """The text's words in order, without the stop words."""
-        unwanted = [*self.stop_words] if self.keep_empty_tokens else [*self.stop_words, ""]
-        return text.remove_stop_words(text.tokenize(of_text), unwanted)
+    def is_term(self, word: Column) -> Column:
+        """Whether a lowercase word counts; the stop words may be in any case."""
+        unwanted = {stop_word.lower() for stop_word in self.stop_words}
+        return ~word.isin(sorted(unwanted if self.keep_empty_tokens else unwanted | {""}))
 
+    def terms(self, words: Column | str) -> Column:
+        """The words that count, in order and with repeats."""
+        return F.filter(words, self.is_term)
 
-def add_terms(rows: DataFrame, rules: TermRules, text_col: str = "cleaned_text") -> DataFrame:
-    """Adds `terms`, the array that the other operators here read."""
-    return rows.withColumn("terms", rules.terms(F.col(text_col)))
 
-
-def term_statistics(documents: DataFrame, **subsets: Column) -> DataFrame:
+def term_statistics(corpus: DataFrame, rules: TermRules, **subsets: Column) -> DataFrame:
     """Each term's occurrences (`term_count`) and documents (`doc_freq`).
 
     As in a rollup, one more row has a null `term`; its `doc_freq` counts all documents. Each
     keyword adds a column of that name that counts only the documents meeting its condition.
     """
-    # A document is listed once under null and once under each distinct term, then every
+    # A document is listed once under null and once under each distinct word, then every
     # occurrence follows. That spares a second shuffle for counting distinct documents.
-    once_each = F.concat(F.array(F.lit(None).cast("string")), F.array_distinct("terms"))
-    listed = documents.withColumns({**subsets, "once_each": once_each})
-    entries = listed.withColumn("n_once", F.size("once_each")).select(
-        "n_once", *subsets, F.posexplode(F.concat("once_each", "terms")).alias("position", "term")
+    once_each = F.concat(F.array(F.lit(None).cast("string")), F.array_distinct("words"))
+    entries = (
+        corpus.withColumns({**subsets, "words": split_words()})
+        .withColumn("once_each", once_each)
+        .withColumn("n_once", F.size("once_each"))
+        .select("n_once", *subsets, F.posexplode(F.concat("once_each", "words")).alias("at", "term"))
+        .where(F.col("term").isNull() | rules.is_term(F.col("term")))
     )
-    is_document = F.col("position") < F.col("n_once")
+    is_document = F.col("at") < F.col("n_once")
     return entries.groupBy("term").agg(
         F.count_if(~is_document).alias("term_count"),
         F.count_if(is_document).alias("doc_freq"),
@@ -61,7 +63,7 @@ def term_statistics(documents: DataFrame, **subsets: Column) -> DataFrame:
 def choose_vocabulary(statistics: DataFrame, rules: TermRules) -> DataFrame:
     """The most frequent of the terms that are in enough documents, ties by code point order.
 
-    Adds `term_index`, `n_documents` and the smoothed `idf`, and `corpus`, a struct of the counts
+    Adds `term_index`, `n_documents` and the smoothed `idf`, and `totals`, a struct of the counts
     over all documents.
     """
     is_total = F.col("term").isNull()
@@ -73,10 +75,10 @@ def choose_vocabulary(statistics: DataFrame, rules: TermRules) -> DataFrame:
     )
     # This window sees no more rows than the limit above lets through.
     total_first = Window.orderBy(*ranking)
-    corpus = F.first(F.struct(*statistics.columns[1:])).over(total_first)
-    n_documents = F.col("corpus.doc_freq")
+    totals = F.first(F.struct(*statistics.columns[1:])).over(total_first)
+    n_documents = F.col("totals.doc_freq")
     return (
-        chosen.withColumns({"term_index": F.row_number().over(total_first) - 2, "corpus": corpus})
+        chosen.withColumns({"term_index": F.row_number().over(total_first) - 2, "totals": totals})
         .where(~is_total)
         .withColumns(
             {"n_documents": n_documents, "idf": F.ln((n_documents + 1) / (F.col("doc_freq") + 1))}
@@ -84,16 +86,16 @@ def choose_vocabulary(statistics: DataFrame, rules: TermRules) -> DataFrame:
     )
 
 
-def vocabulary(documents: DataFrame, rules: TermRules) -> DataFrame:
-    """The numbered vocabulary of the documents, with counts and inverse document frequencies."""
-    return choose_vocabulary(term_statistics(documents), rules).drop("corpus")
+def vocabulary(corpus: DataFrame, rules: TermRules) -> DataFrame:
+    """The numbered vocabulary of a corpus, with counts and inverse document frequencies."""
+    return choose_vocabulary(term_statistics(corpus, rules), rules).drop("totals")
 
 
-def class_markers(documents: DataFrame, rules: TermRules) -> DataFrame:
+def class_markers(corpus: DataFrame, rules: TermRules) -> DataFrame:
     """For each vocabulary term, how much more often its documents are negative than all are."""
-    statistics = term_statistics(documents, n_negative=F.col("sentiment_label") == NEGATIVE)
+    statistics = term_statistics(corpus, rules, n_negative=F.col("sentiment_label") == NEGATIVE)
     negative_share = F.col("n_negative") / F.col("doc_freq")
-    base_rate = F.col("corpus.n_negative") / F.col("n_documents")
+    base_rate = F.col("totals.n_negative") / F.col("n_documents")
     return choose_vocabulary(statistics, rules).select(
         "term",
         "n_negative",
@@ -103,7 +105,7 @@ def class_markers(documents: DataFrame, rules: TermRules) -> DataFrame:
     )
 
 
-def frequent_terms(documents: DataFrame, min_share: float = 0.001) -> DataFrame:
+def frequent_terms(corpus: DataFrame, rules: TermRules, min_share: float = 0.001) -> DataFrame:
     """The terms that dominate the corpus, from a sketch of fixed size and no shuffle by term.
 
     Every term above `min_share` of all occurrences is reported, and none below half of it.
@@ -116,15 +118,9 @@ def frequent_terms(documents: DataFrame, min_share: float = 0.001) -> DataFrame:
     n_candidates = int(1 / (cut_off - error)) + 1
     sketch = F.call_function("approx_top_k", F.col("term"), F.lit(n_candidates), F.lit(n_counters))
     return (
-        each_term(documents)
+        corpus.select(F.explode(split_words()).alias("term"))
+        .where(rules.is_term(F.col("term")))
         .agg(sketch.alias("candidates"), F.count("*").alias("n_tokens"))
         .select(F.inline_outer("candidates").alias("term", "approx_count"), "n_tokens")
         .where(F.col("approx_count") >= F.col("n_tokens") * cut_off)
     )
-
-
-def each_term(documents: DataFrame) -> DataFrame:
-    """One row per occurrence, with its `term`."""
-    # A plain explode makes Spark add a filter for empty arrays, which would tokenize twice.
-    exploded = documents.withColumn("term", F.explode_outer("terms")).drop("terms")
-    return exploded.where(F.col("term").isNotNull())

@@ -35,8 +35,9 @@ SELECT review_id, cleaned_text, sentiment_label, sentiment_text FROM documents
 
 def corpus_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents with the smallest ids, as the models will read them."""
-    first = profiling.preview(preparation.clean_corpus(inputs.labelled(spark, data_dir)))
-    return first.select("review_id", "cleaned_text", "sentiment_label", "sentiment_text")
+    first = profiling.preview(inputs.labelled(spark, data_dir).where(preparation.is_document()))
+    corpus = preparation.clean_corpus(first)
+    return corpus.select("review_id", "cleaned_text", "sentiment_label", "sentiment_text")
 
 
 CORPUS_PREVIEW_SQL = f"{CLEAN_REVIEW_CORPUS_SQL} ORDER BY review_id LIMIT 10"

@@ -26,13 +26,24 @@ def term_rules(spark: SparkSession, data_dir: str) -> TermRules:
     return TermRules(read_stop_words(spark, data_dir))
 
 
+def corpus_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TermRules]:
+    """What every fit starts from."""
+    return corpus(spark, data_dir), term_rules(spark, data_dir)
+
+
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable rows of the score log, with their actual and predicted classes."""
     return evaluation.logged_predictions(read_table(spark, data_dir, "model_scores"))
 
 
+def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's id and text, once however often it was delivered."""
+    requests = read_table(spark, data_dir, "score_requests")
+    return requests.select("request_id", "request_text").distinct()
+
+
 def trained_registry(spark: SparkSession, data_dir: str) -> ModelRegistry:
     """A new registry that holds the winner of a training on the folder's reviews."""
     output = new_folder(spark, "training")
-    train_and_publish(corpus(spark, data_dir), term_rules(spark, data_dir), output)
+    train_and_publish(*corpus_and_rules(spark, data_dir), output)
     return ModelRegistry(spark, output)

@@ -31,8 +31,7 @@ FROM records WHERE len(fields) IS DISTINCT FROM 10
 
 def csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's column types, with counts that show which values force a column to text."""
-    records = read_spread(spark, data_dir, "review_csv")
-    return csv_records.infer_types(csv_records.parse_records(records))
+    return csv_records.infer_types(read_spread(spark, data_dir, "review_csv"))
 
 
 CSV_INFERRED_TYPES_SQL = rf"""{sql.WITH_CSV_FIELDS},

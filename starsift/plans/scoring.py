@@ -28,8 +28,8 @@ def score_unlabelled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_raw_vs_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct request scored as sent and as cleaned, to see where that flips the answer."""
     model = inputs.trained_registry(spark, data_dir).load()
-    requests = read_table(spark, data_dir, "score_requests").select("request_id", "request_text")
-    return model.compare_cleaning(requests.distinct(), "request_text").drop("request_text")
+    requests = inputs.distinct_requests(spark, data_dir)
+    return model.compare_cleaning(requests, "request_text").drop("request_text")
 
 
 def evaluate_on_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,16 +9,15 @@ from starsift.models import term_reports
 from starsift.models.features import TfidfFeatures
 from starsift.operators import preparation, terms
 from starsift.plans import inputs, sql
-from starsift.sources.tables import read_spread, read_stop_words, read_table
+from starsift.sources.tables import read_spread
 from starsift.workspace import new_folder
 
 
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words in order, with and without the stop words."""
-    words = text.tokenize(F.col("cleaned_text"))
-    filtered_words = text.remove_stop_words(F.col("words"), read_stop_words(spark, data_dir))
-    split = inputs.corpus(spark, data_dir).select("review_id", words.alias("words"))
-    return split.withColumn("filtered_words", filtered_words)
+    corpus, rules = inputs.corpus_and_rules(spark, data_dir)
+    split = corpus.select("review_id", text.split_words().alias("words"))
+    return split.withColumn("filtered_words", rules.terms("words"))
 
 
 REVIEW_TOKENS_SQL = f"""{sql.WITH_DOCUMENTS}
@@ -31,7 +30,7 @@ FROM (SELECT review_id, {sql.words("cleaned_text")} AS words,
 
 def vocabulary_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that become features, numbered from the most frequent."""
-    vocabulary = terms.vocabulary(*_documents_and_rules(spark, data_dir))
+    vocabulary = terms.vocabulary(*inputs.corpus_and_rules(spark, data_dir))
     return vocabulary.select("term", "term_index", "term_count", "doc_freq")
 
 
@@ -42,7 +41,7 @@ SELECT term, term_index, term_count, doc_freq FROM vocabulary
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vocabulary term's inverse document frequency."""
-    vocabulary = terms.vocabulary(*_documents_and_rules(spark, data_dir))
+    vocabulary = terms.vocabulary(*inputs.corpus_and_rules(spark, data_dir))
     return vocabulary.select("term", "doc_freq", "n_documents", "idf")
 
 
@@ -53,7 +52,7 @@ SELECT term, doc_freq, n_documents, idf FROM vocabulary
 
 def class_marker_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each vocabulary term goes with negative reviews."""
-    return terms.class_markers(*_documents_and_rules(spark, data_dir))
+    return terms.class_markers(*inputs.corpus_and_rules(spark, data_dir))
 
 
 CLASS_MARKER_TERMS_SQL = f"""{sql.WITH_VOCABULARY}
@@ -67,8 +66,7 @@ FROM tokens SEMI JOIN vocabulary USING (term) GROUP BY term
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates for the stop list: terms with over 0.1% of all occurrences, by estimate."""
-    documents, _ = _documents_and_rules(spark, data_dir)
-    return terms.frequent_terms(documents)
+    return terms.frequent_terms(*inputs.corpus_and_rules(spark, data_dir))
 
 
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +103,10 @@ FROM tokens JOIN vocabulary USING (term) GROUP BY review_id, term, idf
 def featurize_new_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved features applied to each distinct request, uncleaned, just as scoring does."""
     output = new_folder(spark, "features")
-    prepare.fit_features(inputs.corpus(spark, data_dir), inputs.term_rules(spark, data_dir), output)
+    prepare.fit_features(*inputs.corpus_and_rules(spark, data_dir), output)
     features = prepare.load_features(spark, output)
-    requests = read_table(spark, data_dir, "score_requests").select("request_id", "request_text")
-    vectors = features.transform(requests.distinct(), "request_text")
+    words = text.tokenize(F.col("request_text"))
+    vectors = features.transform(inputs.distinct_requests(spark, data_dir), words)
     return term_reports.term_weights(vectors, features, key="request_id")
 
 
@@ -126,8 +124,7 @@ JOIN vocabulary USING (term) GROUP BY request_id, term, idf
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many features are kept, and how much of the corpus they cover."""
-    corpus, rules = inputs.corpus(spark, data_dir), inputs.term_rules(spark, data_dir)
-    return term_reports.vocabulary_coverage(corpus, rules)
+    return term_reports.vocabulary_coverage(*inputs.corpus_and_rules(spark, data_dir))
 
 
 VOCABULARY_COVERAGE_SQL = f"""{sql.WITH_VOCABULARY},
@@ -179,11 +176,6 @@ QUALIFY place <= 5
 """
 
 
-def _documents_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, terms.TermRules]:
-    rules = inputs.term_rules(spark, data_dir)
-    return terms.add_terms(inputs.corpus(spark, data_dir), rules), rules
-
-
 def _corpus_and_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TfidfFeatures]:
-    corpus = inputs.corpus(spark, data_dir)
-    return corpus, TfidfFeatures.fit(corpus, inputs.term_rules(spark, data_dir))
+    corpus, rules = inputs.corpus_and_rules(spark, data_dir)
+    return corpus, TfidfFeatures.fit(corpus, rules)

@@ -7,7 +7,6 @@ from starsift.models import classifiers
 from starsift.models.dataset import Dataset
 from starsift.models.selection import prepare_dataset
 from starsift.operators.evaluation import CELLS, METRICS
-from starsift.operators.terms import TermRules
 from starsift.plans import inputs
 from starsift.sources.tables import read_table
 from starsift.workspace import new_folder
@@ -15,7 +14,7 @@ from starsift.workspace import new_folder
 
 def train_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train both classifiers, grade them on held-out reviews, and save the one with more AUC."""
-    corpus, rules = _corpus_and_rules(spark, data_dir)
+    corpus, rules = inputs.corpus_and_rules(spark, data_dir)
     comparison = train.train_and_publish(corpus, rules, new_folder(spark, "training"))
     return comparison.grades.select("model_name", "n_documents", *CELLS, *METRICS, "is_best")
 
@@ -23,7 +22,7 @@ def train_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 def trained_product_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, store all reports on the winner, and return the one per product."""
     output = new_folder(spark, "training")
-    comparison = train.train_and_publish(*_corpus_and_rules(spark, data_dir), output)
+    comparison = train.train_and_publish(*inputs.corpus_and_rules(spark, data_dir), output)
     reports = train.report_on_winner(comparison, read_table(spark, data_dir, "reviews"), output)
     return reports["product_insights"]
 
@@ -60,31 +59,27 @@ def logistic_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC per penalty and fold; a model refitted with the best penalty is saved."""
-    corpus, rules = _corpus_and_rules(spark, data_dir)
+    corpus, rules = inputs.corpus_and_rules(spark, data_dir)
     return experiments.tune_penalty(corpus, rules, new_folder(spark, "tuning"))
 
 
 def class_weighted_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether weighting the rare negative class helps the logistic model find it."""
-    return experiments.compare_class_weights(*_corpus_and_rules(spark, data_dir))
+    return experiments.compare_class_weights(*inputs.corpus_and_rules(spark, data_dir))
 
 
 def feature_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How test quality changes when the features are fitted without the test documents."""
-    return experiments.check_feature_leakage(*_corpus_and_rules(spark, data_dir))
-
-
-def _corpus_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TermRules]:
-    return inputs.corpus(spark, data_dir), inputs.term_rules(spark, data_dir)
+    return experiments.check_feature_leakage(*inputs.corpus_and_rules(spark, data_dir))
 
 
 def _dataset(spark: SparkSession, data_dir: str) -> Dataset:
-    return prepare_dataset(*_corpus_and_rules(spark, data_dir))
+    return prepare_dataset(*inputs.corpus_and_rules(spark, data_dir))
 
 
 def _score_documents(classifier: classifiers.Classifier, data: Dataset) -> DataFrame:
     return (
-        classifiers.predict(classifier, data.rows)
+        classifier.predict(data.rows)
         .select("review_id", "sentiment_label", "split_name", "margin", "score", "prediction")
         .withColumnRenamed("score", "probability_positive")
     )

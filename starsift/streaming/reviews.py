@@ -33,10 +33,8 @@ class CsvLoader(StreamJob):
 
     def write(self, batch: DataFrame, version: int) -> None:
         records = cut_lineage(csv_files.assemble_records(batch, self.line_end))
-        parsed = csv_records.parse_records(records)
-        loaded = csv_records.typed_reviews(parsed)
-        self.reviews.append(loaded, version)
-        self.quarantine.append(csv_records.rejected_records(parsed), version)
+        loaded = self.reviews.append(csv_records.typed_reviews(records), version)
+        self.quarantine.append(csv_records.rejected_records(records), version)
         self.ledger.append(csv_records.file_ledger(loaded), version)
 
     def result(self) -> DataFrame:
