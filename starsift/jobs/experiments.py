@@ -1,4 +1,4 @@
-"""Experiments on the logistic model: its penalty, class weights, and leakage through features."""
+"""Studies with the logistic model: its penalty, class weights, leakage, and doubtful ratings."""
 
 import logging
 from collections.abc import Sequence
@@ -11,9 +11,10 @@ from starsift.concurrency import map_concurrently
 from starsift.functions.labels import NEGATIVE, POSITIVE
 from starsift.models.classifiers import DEFAULT_TRAINING, TrainingSettings, fit_logistic
 from starsift.models.dataset import Dataset, FitOn
-from starsift.models.selection import Trial, grade_trials, prepare_dataset
+from starsift.models.selection import Trial, grade_trials, held_out_predictions, prepare_dataset
 from starsift.models.sentiment import ModelRegistry, SentimentModel
-from starsift.operators.evaluation import CELLS, class_quality
+from starsift.operators.evaluation import CELLS, class_quality, is_right
+from starsift.operators.insights import with_verdict
 from starsift.operators.splitting import TEST, TRAIN, deal_folds
 from starsift.operators.terms import TermRules
 from starsift.sources.stored import store
@@ -33,31 +34,16 @@ def tune_penalty(
 ) -> DataFrame:
     """Cross-validate each penalty, then refit on all documents with the best and publish that.
 
-    Each fold gets features of its own, fitted without it and shared by all penalties. The AUC per
-    penalty and fold is stored as `cross_validation`.
+    The AUC per penalty and fold is stored as `cross_validation`.
     """
-    spark = corpus.sparkSession
-    dealt = deal_folds(corpus, n_folds, settings.seed)
-
-    def validate_on(fold: int) -> list[Trial]:
-        side = F.when(F.col("fold") == fold, TEST).otherwise(TRAIN)
-        data = Dataset.build(dealt.withColumn("split_name", side), rules, fit_on=TRAIN)
-
-        def train(penalty: float) -> Trial:
-            tags = {"penalty": float(penalty), "fold": fold}
-            return Trial(tags, data, fit_logistic(data, settings, penalty))
-
-        return map_concurrently(spark, train, penalties)
-
-    by_fold = map_concurrently(spark, validate_on, range(1, n_folds + 1))
-    _, grades = grade_trials([trial for trials in by_fold for trial in trials])
+    _, grades = grade_trials(_train_folds(corpus, rules, penalties, n_folds, settings))
     results = store(_mark_best_penalty(grades), output, "cross_validation")
 
     best = results.where("is_best").first().penalty
     log.info("Refitting on all documents with penalty %s", best)
     everything = prepare_dataset(corpus, rules, replace(settings, test_share=0.0))
     model = SentimentModel(everything.features, fit_logistic(everything, settings, best))
-    ModelRegistry(spark, output).publish(model)
+    ModelRegistry(corpus.sparkSession, output).publish(model)
     return results
 
 
@@ -72,7 +58,7 @@ def compare_class_weights(
         return Trial({"weighting": weighting}, data, model)
 
     _, grades = grade_trials(map_concurrently(corpus.sparkSession, train, ["none", "balanced"]))
-    negative_recall, positive_recall = class_quality(NEGATIVE).recall, class_quality(POSITIVE).recall
+    negative_recall, positive_recall = (class_quality(c).recall for c in (NEGATIVE, POSITIVE))
     return grades.select(
         "weighting",
         "n_documents",
@@ -99,6 +85,53 @@ def check_feature_leakage(
     )
 
 
+def find_rating_conflicts(
+    corpus: DataFrame,
+    rules: TermRules,
+    min_confidence: float = 0.9,
+    penalty: float = 0.1,
+    n_folds: int = 3,
+    settings: TrainingSettings = DEFAULT_TRAINING,
+) -> DataFrame:
+    """The documents whose text clearly says the opposite of their rating.
+
+    Each document is judged by a model that has not trained on it. The penalty keeps that model's
+    probabilities from saturating, and balanced weights keep it from calling a bland text positive
+    only because most reviews are.
+    """
+    trials = _train_folds(corpus, rules, [penalty], n_folds, settings, balanced=True)
+    verdicts = with_verdict(held_out_predictions(trials))
+    return verdicts.where(~is_right() & (F.col("confidence") >= min_confidence)).select(
+        *settings.key, "asin", "overall", F.col("sentiment").alias("text_sentiment"), "confidence"
+    )
+
+
+def _train_folds(
+    corpus: DataFrame,
+    rules: TermRules,
+    penalties: Sequence[float],
+    n_folds: int,
+    settings: TrainingSettings,
+    balanced: bool = False,
+) -> list[Trial]:
+    """One trial per fold and penalty. A fold's features are fitted once, on the other folds."""
+    spark = corpus.sparkSession
+    dealt = deal_folds(corpus, n_folds, settings.seed, settings.key)
+
+    def hold_out(fold: int) -> list[Trial]:
+        side = F.when(F.col("fold") == fold, TEST).otherwise(TRAIN)
+        data = Dataset.build(dealt.withColumn("split_name", side), rules, TRAIN, settings.key)
+
+        def train(penalty: float) -> Trial:
+            tags = {"penalty": float(penalty), "fold": fold}
+            return Trial(tags, data, fit_logistic(data, settings, penalty, balanced))
+
+        return map_concurrently(spark, train, penalties)
+
+    by_fold = map_concurrently(spark, hold_out, range(1, n_folds + 1))
+    return [trial for trials in by_fold for trial in trials]
+
+
 def _mark_best_penalty(grades: DataFrame) -> DataFrame:
     best = F.first("penalty").over(Window.orderBy(F.desc_nulls_last("mean_auc"), "penalty"))
     # Summing the folds in a fixed order lets penalties with equal results tie exactly.

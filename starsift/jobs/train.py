@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +28,9 @@ def train_and_publish(
     rules: TermRules,
     output: str,
     settings: TrainingSettings = DEFAULT_TRAINING,
-    key: Sequence[str] = REVIEW_KEY,
 ) -> Comparison:
     """Train both classifiers, store their `model_metrics`, and put the winner in service."""
-    data = prepare_dataset(corpus, rules, settings, key)
+    data = prepare_dataset(corpus, rules, settings)
     log.info("Training on %d documents and testing on %d", data.n_train, data.n_test)
     comparison = compare_classifiers(data, settings)
     store(comparison.grades, output, "model_metrics")
@@ -90,7 +90,8 @@ def run_from_exports(
     reviews = ingest.load_exports(spark, folder, output, line_end=line_end)
     labelled = prepare.store_labelled(reviews, output, key=key)
     prepare.store_exploration(labelled, output)
-    comparison = train_and_publish(preparation.clean_corpus(labelled), rules, output, settings, key)
+    corpus = preparation.clean_corpus(labelled)
+    comparison = train_and_publish(corpus, rules, output, replace(settings, key=key))
     report_on_winner(comparison, reviews, output, key)
     return store(_summary(comparison, n_loaded=reviews.count()), output, "summary")
 

@@ -10,15 +10,17 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import CLASS_NAMES, POSITIVE, predicted_label
 from starsift.functions.rows import bigint, literal_table
-from starsift.functions.vectors import stored_values
+from starsift.functions.vectors import stored_indices, stored_values
 from starsift.models.dataset import Dataset, FitOn
 from starsift.models.features import TfidfFeatures
-from starsift.operators.splitting import TRAIN
+from starsift.operators.splitting import REVIEW_KEY, TRAIN
 from starsift.sources import files
 
 LOGISTIC = "logistic_regression"
@@ -33,9 +35,11 @@ _ROWS_PER_GRADIENT_TASK = 100_000
 class TrainingSettings:
     """How the corpus is split and the classifiers are trained.
 
-    With `fit_features_on="train"`, vocabulary and weights never see the test rows.
+    `key` names the columns that identify a document and so decide its side in the split. With
+    `fit_features_on="train"`, vocabulary and weights never see the test rows.
     """
 
+    key: Sequence[str] = REVIEW_KEY
     test_share: float = 0.2
     seed: int = 42
     fit_features_on: FitOn = "all"
@@ -122,6 +126,31 @@ def logistic_weights(logistic: Classifier, features: TfidfFeatures) -> DataFrame
     )
 
 
+def decisive_terms(
+    logistic: Classifier, features: TfidfFeatures, vectors: DataFrame, key: str, n: int = 3
+) -> DataFrame:
+    """The `n` terms of each featurised text that move its log-odds most, in either direction.
+
+    All contributions of a text and the intercept add up to its `margin`. The terms are picked
+    within each row, so nothing is shuffled.
+    """
+    weights = Vectors.dense(logistic.model.coefficients.toArray())
+    weigh = ElementwiseProduct(scalingVec=weights, inputCol="features", outputCol="contributions")
+    entries = F.zip_with(
+        stored_values("contributions"),
+        stored_indices("contributions"),
+        lambda value, index: F.struct(-F.abs(value), index, value),
+    )
+    strongest = F.posexplode(F.slice(F.sort_array(entries), 1, n)).alias("position", "entry")
+    picked = (
+        weigh.transform(vectors)
+        .select(key, strongest)
+        .select(key, F.col("position") + 1, "entry.*")
+        .toDF(key, "place", "sort_key", "term_index", "contribution")
+    )
+    return features.name_terms(picked).select(key, "place", "term", "contribution")
+
+
 def forest_importance(forest: Classifier, features: TfidfFeatures) -> DataFrame:
     """Each term's share of the forest's decrease in impurity, and its place by that."""
     place = F.row_number().over(Window.orderBy(F.desc("importance"), "term"))

@@ -20,7 +20,7 @@ from starsift.models.classifiers import (
 from starsift.models.dataset import Dataset
 from starsift.models.sentiment import SentimentModel
 from starsift.operators import evaluation
-from starsift.operators.splitting import REVIEW_KEY, split_train_test
+from starsift.operators.splitting import split_train_test
 from starsift.operators.terms import TermRules
 from starsift.workspace import cut_lineage
 
@@ -51,14 +51,11 @@ class Comparison:
 
 
 def prepare_dataset(
-    corpus: DataFrame,
-    rules: TermRules,
-    settings: TrainingSettings = DEFAULT_TRAINING,
-    key: Sequence[str] = REVIEW_KEY,
+    corpus: DataFrame, rules: TermRules, settings: TrainingSettings = DEFAULT_TRAINING
 ) -> Dataset:
-    """Split and featurise a corpus whose rows `key` identifies."""
-    split = split_train_test(corpus, settings.test_share, settings.seed, key)
-    return Dataset.build(split, rules, settings.fit_features_on, key)
+    """Split and featurise a corpus."""
+    split = split_train_test(corpus, settings.test_share, settings.seed, settings.key)
+    return Dataset.build(split, rules, settings.fit_features_on, settings.key)
 
 
 def compare_classifiers(data: Dataset, settings: TrainingSettings = DEFAULT_TRAINING) -> Comparison:
@@ -76,7 +73,7 @@ def compare_classifiers(data: Dataset, settings: TrainingSettings = DEFAULT_TRAI
 def grade_trials(trials: Sequence[Trial]) -> tuple[DataFrame, DataFrame]:
     """The trials' held-out predictions, and one row per trial with its sizes and metrics."""
     by = list(trials[0].tags)
-    predictions = cut_lineage(reduce(DataFrame.unionByName, map(_held_out_predictions, trials)))
+    predictions = held_out_predictions(trials)
     grades = evaluation.grade(predictions, by, rank_by="margin")
     entries = literal_table(predictions.sparkSession, map(_describe, trials))
     # A trial without test rows has no grade; it keeps its row, with zeros and a null AUC.
@@ -84,7 +81,12 @@ def grade_trials(trials: Sequence[Trial]) -> tuple[DataFrame, DataFrame]:
     return predictions, entries.join(grades, by, "left").fillna(0, zero_if_untested)
 
 
-def _held_out_predictions(trial: Trial) -> DataFrame:
+def held_out_predictions(trials: Sequence[Trial]) -> DataFrame:
+    """Every trial's predictions for its test rows, with its tags, computed once."""
+    return cut_lineage(reduce(DataFrame.unionByName, map(_predict_test_rows, trials)))
+
+
+def _predict_test_rows(trial: Trial) -> DataFrame:
     tags = {name: F.lit(value) for name, value in trial.tags.items()}
     return trial.classifier.predict(trial.data.test_rows()).withColumns(tags)
 

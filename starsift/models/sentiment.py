@@ -54,7 +54,7 @@ class SentimentModel:
         return answers.select(*kept, *added)
 
     def compare_cleaning(self, rows: DataFrame, text_col: str) -> DataFrame:
-        """Adds `cleaned_text`, the probabilities as sent and as cleaned, and whether they differ."""
+        """Adds `cleaned_text`, the probability as sent and as cleaned, and if the class flips."""
         raw = self.score(rows, text_col).select(
             *rows.columns,
             clean_text(F.col(text_col)).alias("cleaned_text"),

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import month_of
 from starsift.functions.labels import NEGATIVE, POSITIVE, label_name
-from starsift.functions.numbers import percentage
+from starsift.functions.numbers import percentage, share
 from starsift.functions.rows import literal_table, unfold
+from starsift.functions.votes import parse_votes
 
 LENGTH_PERCENTILES = (5, 25, 50, 75, 95, 99)
 # 2**14 sketch registers give a standard error of about 0.8%.
@@ -139,6 +140,48 @@ def product_monthly_ratings(labelled: DataFrame) -> DataFrame:
     ).drop("n_positive")
 
 
+def sentiment_shifts(before: DataFrame, after: DataFrame, min_reviews: int = 5) -> DataFrame:
+    """Each product's negative share in two sets of labelled reviews, if both have enough of it.
+
+    `z_score` is that of the two-proportion test: above about 2, the product has got worse by more
+    than chance explains. It is null if all the product's reviews are of one class.
+    """
+    is_negative, is_after = F.col("sentiment_label") == NEGATIVE, F.col("is_after")
+    both = before.select("asin", "sentiment_label", F.lit(False).alias("is_after")).union(
+        after.select("asin", "sentiment_label", F.lit(True))
+    )
+    products = (
+        both.where(F.col("asin").isNotNull())
+        .groupBy("asin")
+        .agg(
+            F.count_if(~is_after).alias("n_before"),
+            F.count_if(is_after).alias("n_after"),
+            share(F.when(~is_after, is_negative)).alias("negative_share_before"),
+            share(F.when(is_after, is_negative)).alias("negative_share_after"),
+            share(is_negative).alias("pooled"),
+        )
+        .where(F.least("n_before", "n_after") >= min_reviews)
+    )
+    pooled = F.col("pooled")
+    std_error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n_before") + 1 / F.col("n_after")))
+    shift = F.col("negative_share_after") - F.col("negative_share_before")
+    return products.withColumn("z_score", F.try_divide(shift, std_error)).drop("pooled")
+
+
+def helpfulness(labelled: DataFrame) -> DataFrame:
+    """Per rating, the votes that its reviews drew and the share of them that said helpful."""
+    voted = labelled.withColumn("votes", parse_votes(F.col("helpful")))
+    return (
+        voted.groupBy("overall", "sentiment_text")
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(F.col("votes.n_votes") > 0).alias("n_voted_on"),
+            *(F.sum(F.coalesce(f"votes.{n}", F.lit(0))).alias(n) for n in ("n_votes", "n_helpful")),
+        )
+        .withColumn("helpful_share", F.try_divide("n_helpful", "n_votes"))
+    )
+
+
 def monthly_reach(labelled: DataFrame) -> DataFrame:
     """Reviews per month, with sketch estimates of the distinct authors and products behind them."""
     return (

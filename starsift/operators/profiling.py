@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions import dates
 from starsift.functions.rows import unfold
+from starsift.functions.votes import parse_votes
 
 _PRODUCT_ID = r"\A[A-Z0-9]{10}\z"
-_HELPFUL_VOTES = r"\A\[(\d{1,9}), (\d{1,9})\]\z"
 
 
 def overview(rows: DataFrame) -> DataFrame:
@@ -62,16 +62,11 @@ def format_checks(reviews: DataFrame) -> DataFrame:
 def _format_rules() -> dict[str, Column]:
     """For each rule, whether a review passes; null where the rule does not apply."""
     helpful, review_time, seconds = map(F.col, ("helpful", "review_time", "unix_review_time"))
-    found_helpful, all_votes = (
-        F.regexp_extract(helpful, _HELPFUL_VOTES, group).try_cast("int") for group in (1, 2)
-    )
     written, epoch = dates.written_date(review_time), dates.date_from_epoch(seconds)
     return {
         "asin_format": F.col("asin").rlike(_PRODUCT_ID),
         "rating_range": F.col("overall").between(1, 5),
-        "helpful_format": F.when(
-            helpful.isNotNull(), F.coalesce(found_helpful <= all_votes, F.lit(False))
-        ),
+        "helpful_format": F.when(helpful.isNotNull(), parse_votes(helpful).isNotNull()),
         "date_format": F.when(review_time.isNotNull(), written.isNotNull()),
         "epoch_range": seconds.between(dates.FIRST_SECOND, dates.LAST_SECOND),
         "dates_agree": written == epoch,

@@ -7,6 +7,7 @@ totals of the other ranges, of which there are only a few per shuffle partition.
 
 import math
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -49,39 +50,48 @@ def sum_with_auc(tallies: DataFrame, by: Sequence[str], borders: Sequence[float]
 
 def roc_curve(predictions: DataFrame) -> DataFrame:
     """For each model and distinct score, the rates when all from that score up count positive."""
-    tallies = _with_range(
-        predictions.groupBy("model_name", "score").agg(*class_counts()), range_borders(predictions)
-    )
-    model = Window.partitionBy("model_name")
-    from_the_top = model.orderBy(F.desc("score_range"))
-    counted = {"tp": "n_positive", "fp": "n_negative"}
-    ranges = tallies.groupBy("model_name", "score_range").agg(
-        *(
-            F.struct(
-                (F.sum(F.sum(count)).over(from_the_top) - F.sum(count)).alias("above"),
-                F.sum(F.sum(count)).over(model).alias("total"),
-            ).alias(f"{name}_ranges")
-            for name, count in counted.items()
-        )
-    )
-    in_range = Window.partitionBy("model_name", "score_range").orderBy(F.desc("score"))
-    curve = tallies.join(ranges, ["model_name", "score_range"]).withColumns(
-        {
-            name: F.col(f"{name}_ranges.above") + F.sum(count).over(in_range)
-            for name, count in counted.items()
-        }
-    )
-    return curve.select(
+    return _running_tallies(predictions).select(
         "model_name",
         "score",
         "tp",
         "fp",
-        F.try_divide("tp", "tp_ranges.total").alias("tpr"),
-        F.try_divide("fp", "fp_ranges.total").alias("fpr"),
+        F.try_divide("tp", "all_positive").alias("tpr"),
+        F.try_divide("fp", "all_negative").alias("fpr"),
         (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision_score"),
     )
 
 
+def auc_intervals(predictions: DataFrame, level: float = 0.95) -> DataFrame:
+    """Each model's AUC with its standard error (DeLong et al., 1988) and a confidence interval.
+
+    Each row is ranked rightly against some share of the other class. The AUC is the mean of that
+    share in either class, and its error follows from the share's variance in both. The error is
+    null unless both classes have two rows.
+    """
+    n_positive, n_negative, auc = F.col("n_positive"), F.col("n_negative"), F.col("auc")
+    outranks = 1 - F.try_divide(F.col("fp") - n_negative / 2, "all_negative")
+    outranked = F.try_divide(F.col("tp") - n_positive / 2, "all_positive")
+    moments = (
+        _running_tallies(predictions)
+        .groupBy("model_name")
+        .agg(
+            F.sum(n_positive).alias("n_positive"),
+            F.sum(n_negative).alias("n_negative"),
+            _weighted_mean(outranks, n_positive).alias("auc"),
+            _weighted_mean(outranks**2, n_positive).alias("positive_square"),
+            _weighted_mean(outranked**2, n_negative).alias("negative_square"),
+        )
+    )
+    from_positives = F.try_divide(F.col("positive_square") - auc**2, n_positive - 1)
+    from_negatives = F.try_divide(F.col("negative_square") - auc**2, n_negative - 1)
+    # Rounding can leave a variance of zero slightly negative.
+    std_error = F.sqrt(F.abs(from_positives + from_negatives))
+    half_width = NormalDist().inv_cdf((1 + level) / 2) * std_error
+    return moments.withColumns(
+        {"std_error": std_error, "auc_low": auc - half_width, "auc_high": auc + half_width}
+    ).drop("positive_square", "negative_square")
+
+
 def approximate_auc(predictions: DataFrame, n_points: int = 1_000) -> DataFrame:
     """Each model's AUC from a curve of about `n_points` points, in one scan that sorts nothing.
 
@@ -109,6 +119,33 @@ def approximate_auc(predictions: DataFrame, n_points: int = 1_000) -> DataFrame:
     )
 
 
+def _running_tallies(predictions: DataFrame) -> DataFrame:
+    """Tallies per model and score, with each class's rows from that score up and in all."""
+    tallies = _with_range(
+        predictions.groupBy("model_name", "score").agg(*class_counts()), range_borders(predictions)
+    )
+    model = Window.partitionBy("model_name")
+    from_the_top = model.orderBy(F.desc("score_range"))
+    positives, negatives = F.sum("n_positive"), F.sum("n_negative")
+    ranges = tallies.groupBy("model_name", "score_range").agg(
+        (F.sum(positives).over(from_the_top) - positives).alias("positive_above"),
+        (F.sum(negatives).over(from_the_top) - negatives).alias("negative_above"),
+        F.sum(positives).over(model).alias("all_positive"),
+        F.sum(negatives).over(model).alias("all_negative"),
+    )
+    in_range = Window.partitionBy("model_name", "score_range").orderBy(F.desc("score"))
+    return tallies.join(ranges, ["model_name", "score_range"]).withColumns(
+        {
+            "tp": F.col("positive_above") + positives.over(in_range),
+            "fp": F.col("negative_above") + negatives.over(in_range),
+        }
+    )
+
+
+def _weighted_mean(value: Column, weight: Column) -> Column:
+    return F.try_divide(F.sum(value * weight), F.sum(weight))
+
+
 def _with_range(tallies: DataFrame, borders: Sequence[float]) -> DataFrame:
     splits = sorted({-math.inf, 0.0, *borders, math.inf})
     return Bucketizer(splits=splits, inputCol="score", outputCol="score_range").transform(tallies)

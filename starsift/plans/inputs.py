@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs.train import train_and_publish
 from starsift.models.sentiment import ModelRegistry
-from starsift.operators import evaluation, preparation
+from starsift.operators import evaluation, preparation, revisions
 from starsift.operators.terms import TermRules
 from starsift.sources.tables import read_spread, read_stop_words, read_table
 from starsift.workspace import new_folder
@@ -15,6 +15,12 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.label_reviews(read_table(spark, data_dir, "reviews"))
 
 
+def newly_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled reviews that only the feed knows, each in its current version."""
+    feed, reviews = (read_table(spark, data_dir, name) for name in ("review_feed", "reviews"))
+    return preparation.label_reviews(revisions.new_reviews(feed, reviews))
+
+
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled reviews with their cleaned text."""
     reviews = read_spread(spark, data_dir, "reviews")

@@ -87,6 +87,6 @@ def stream_score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live scoring by the hour: requests, late arrivals, predicted classes and mean confidence."""
-    model = inputs.trained_registry(spark, data_dir).load()
-    job = scoring.HourlySentiment(spark, new_folder(spark, "stream"), model)
+    models = inputs.trained_registry(spark, data_dir)
+    job = scoring.HourlySentiment(spark, new_folder(spark, "stream"), models)
     return job.catch_up(stream_table(spark, data_dir, "score_requests"))

@@ -72,6 +72,32 @@ FROM ({sql.auc("predictions")})
 """
 
 
+def auc_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's AUC with a 95% interval, to see whether the winner's lead could be chance."""
+    return ranking.auc_intervals(inputs.predictions(spark, data_dir))
+
+
+AUC_CONFIDENCE_INTERVALS_SQL = f"""{sql.WITH_PREDICTIONS},
+placements AS (
+    SELECT model_name, label,
+           (rank() OVER both_classes + count(*) OVER both_classes
+            - rank() OVER own_class - count(*) OVER own_class) / 2 AS others_below,
+           count(*) OVER (PARTITION BY model_name)
+               - count(*) OVER (PARTITION BY model_name, label) AS n_others,
+           if(label = 1, others_below, n_others - others_below) / nullif(n_others, 0) AS share_right
+    FROM predictions
+    WINDOW both_classes AS (PARTITION BY model_name ORDER BY score),
+           own_class AS (PARTITION BY model_name, label ORDER BY score))
+SELECT model_name, count(*) FILTER (label = 1) AS n_positive,
+       count(*) FILTER (label = 0) AS n_negative, avg(share_right) AS auc,
+       sqrt(var_samp(share_right) FILTER (label = 1) / n_positive
+            + var_samp(share_right) FILTER (label = 0) / n_negative) AS std_error,
+       auc - 1.959963984540054 * std_error AS auc_low,
+       auc + 1.959963984540054 * std_error AS auc_high
+FROM placements GROUP BY model_name
+"""
+
+
 def binned_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's AUC estimated in one scan, from a curve of about 1,000 points."""
     return ranking.approximate_auc(inputs.predictions(spark, data_dir))

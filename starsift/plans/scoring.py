@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.jobs.train import grade_on_corpus
-from starsift.operators import preparation, revisions
+from starsift.operators import preparation
 from starsift.plans import inputs
-from starsift.sources.tables import read_spread, read_table
+from starsift.sources.tables import read_spread
 from starsift.workspace import new_folder
 
 
@@ -35,9 +35,7 @@ def score_raw_vs_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_on_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winner's predictions for reviews that arrived after training; its metrics are stored."""
     model = inputs.trained_registry(spark, data_dir).load()
-    feed, reviews = (read_table(spark, data_dir, name) for name in ("review_feed", "reviews"))
-    labelled = preparation.label_reviews(revisions.new_reviews(feed, reviews))
-    corpus = preparation.clean_corpus(labelled)
+    corpus = preparation.clean_corpus(inputs.newly_labelled(spark, data_dir))
     return grade_on_corpus(model, corpus, new_folder(spark, "evaluation")).select(
         "review_id", "sentiment_label", F.col("score").alias("probability_positive"), "prediction"
     )

@@ -1,7 +1,9 @@
 """Training the classifiers, and what they learn."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starsift.functions.text import tokenize
 from starsift.jobs import experiments, train
 from starsift.models import classifiers
 from starsift.models.dataset import Dataset
@@ -45,6 +47,15 @@ def logistic_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifiers.logistic_weights(classifiers.fit_logistic(data), data.features)
 
 
+def request_decisive_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the logistic model answers as it does: the three terms that weigh most in a request."""
+    data = _dataset(spark, data_dir)
+    requests = inputs.distinct_requests(spark, data_dir)
+    vectors = data.features.transform(requests, tokenize(F.col("request_text")))
+    logistic = classifiers.fit_logistic(data)
+    return classifiers.decisive_terms(logistic, data.features, vectors, key="request_id")
+
+
 def forest_term_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary ranked by how much the random forest relies on each term."""
     data = _dataset(spark, data_dir)
@@ -73,6 +84,11 @@ def feature_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.check_feature_leakage(*inputs.corpus_and_rules(spark, data_dir))
 
 
+def rating_text_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews whose text clearly contradicts their stars, for a moderator to look at."""
+    return experiments.find_rating_conflicts(*inputs.corpus_and_rules(spark, data_dir))
+
+
 def _dataset(spark: SparkSession, data_dir: str) -> Dataset:
     return prepare_dataset(*inputs.corpus_and_rules(spark, data_dir))
 

@@ -97,6 +97,45 @@ WINDOW so_far AS (PARTITION BY asin ORDER BY review_month)
 """
 
 
+def product_sentiment_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a product's new reviews in the feed are more often negative than its earlier ones."""
+    before, after = inputs.labelled(spark, data_dir), inputs.newly_labelled(spark, data_dir)
+    return exploration.sentiment_shifts(before, after)
+
+
+PRODUCT_SENTIMENT_SHIFTS_SQL = f"""{sql.WITH_CURRENT_FEED},
+earlier AS (
+    SELECT asin, count(*) AS n, count(*) FILTER (overall <= 2) AS bad
+    FROM reviews WHERE {sql.IS_LABELLED} GROUP BY asin),
+later AS (
+    SELECT asin, count(*) AS n, count(*) FILTER (overall <= 2) AS bad
+    FROM current_feed ANTI JOIN reviews USING (review_id) WHERE {sql.IS_LABELLED} GROUP BY asin)
+SELECT * EXCLUDE p,
+       (negative_share_after - negative_share_before)
+           / nullif(sqrt(p * (1 - p) * (1 / n_before + 1 / n_after)), 0) AS z_score
+FROM (SELECT asin, e.n AS n_before, l.n AS n_after, e.bad / e.n AS negative_share_before,
+             l.bad / l.n AS negative_share_after, (e.bad + l.bad) / (e.n + l.n) AS p
+      FROM earlier e JOIN later l USING (asin) WHERE e.n >= 5 AND l.n >= 5)
+"""
+
+
+def helpfulness_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether readers find critical or praising reviews more helpful."""
+    return exploration.helpfulness(inputs.labelled(spark, data_dir))
+
+
+HELPFULNESS_BY_RATING_SQL = rf"""{sql.WITH_LABELLED},
+voted AS (
+    SELECT *, if(helpful SIMILAR TO '\[\d{{1,9}}, \d{{1,9}}\]', helpful::INT[], NULL) AS pair,
+           if(pair[1] <= pair[2], pair, [0, 0]) AS votes
+    FROM labelled)
+SELECT overall, sentiment_text, count(*) AS n, count(*) FILTER (votes[2] > 0) AS n_voted_on,
+       sum(votes[2])::BIGINT AS n_votes, sum(votes[1])::BIGINT AS n_helpful,
+       n_helpful / nullif(n_votes, 0) AS helpful_share
+FROM voted GROUP BY overall, sentiment_text
+"""
+
+
 def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the distinct authors and products behind each month's reviews."""
     return exploration.monthly_reach(inputs.labelled(spark, data_dir))

@@ -4,6 +4,7 @@ Every write goes to a new subfolder, named for the range of versions it holds, a
 is marked complete. Nothing is overwritten or deleted, so readers keep a whole table throughout.
 """
 
+import json
 import math
 import re
 import time
@@ -21,6 +22,8 @@ from starsift.sources import files
 MAX_LIVE_PARTS = 16
 
 _COMPLETE = "_COMPLETE"
+# Tells a reader how the parts of a table combine, where that is more than a union.
+_MERGE_RULE = "_merge_rule.json"
 _PART_NAME = re.compile(r"v(\d+)-(\d+)-at\d+")
 
 
@@ -82,6 +85,7 @@ class VersionedFolder:
 class StoredTable(VersionedFolder):
     """A table that is replaced or appended to, each time wholly or not at all. One writer only."""
 
+    _merge_rule: dict | None = None
     _schema: StructType | None = None
 
     def read(self) -> DataFrame:
@@ -130,6 +134,9 @@ class StoredTable(VersionedFolder):
     def _write(self, rows: DataFrame, first: int, last: int) -> Part:
         with self.new_part(first, last) as part:
             rows.write.parquet(part.path)
+            if self._merge_rule:
+                rule = json.dumps(self._merge_rule)
+                files.write_text(self.spark, files.join(part.path, _MERGE_RULE), rule)
         self._schema = rows.schema
         return part
 
@@ -144,6 +151,8 @@ class ReviewTable(StoredTable):
     An upsert writes only the changes; they are applied when the table is read or compacted.
     """
 
+    _merge_rule = {"keep": "newest"}
+
     def find(self, rows: DataFrame, before: int) -> DataFrame:
         """What the table held before a version for the reviews in `rows`, which has its columns."""
         parts = self.live_parts(before)
@@ -170,6 +179,7 @@ class TotalsTable(StoredTable):
     def __init__(self, spark: SparkSession, folder: str, *names: str, keys: Sequence[str]):
         super().__init__(spark, folder, *names)
         self.keys = keys
+        self._merge_rule = {"keep": "sums", "keys": list(keys)}
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         amounts = [name for name in rows.columns if name not in self.keys]
@@ -182,6 +192,13 @@ def store(rows: DataFrame, output: str, name: str) -> DataFrame:
     return StoredTable(rows.sparkSession, output, name).replace(rows)
 
 
-def read_stored(spark: SparkSession, output: str, name: str) -> DataFrame:
-    """A table that `store` has put in an output folder."""
-    return StoredTable(spark, output, name).read()
+def read_stored(spark: SparkSession, folder: str, *names: str) -> DataFrame:
+    """The current rows of a stored table of any kind, given its path."""
+    table = StoredTable(spark, folder, *names)
+    rule_file = files.join(table.newest_part().path, _MERGE_RULE)
+    if not files.exists(spark, rule_file):
+        return table.read()
+    rule = json.loads(files.read_text(spark, rule_file))
+    if rule["keep"] == "sums":
+        return TotalsTable(spark, table.path, keys=rule["keys"]).read()
+    return ReviewTable(spark, table.path).read()

@@ -3,9 +3,12 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from starsift.sources import files, schemas
 
+FILES_PER_BATCH = 10_000
 MAX_STOP_WORDS = 100_000
 
 
@@ -31,14 +34,24 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.repartition(cores)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1_000
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, those to come included."""
-    # A stream must be given a folder or a pattern; the braces make a single file a pattern.
-    pattern = files.join(files.literal_pattern(data_dir), f"{{{name}.parquet}}")
-    reader = spark.readStream.schema(schemas.BY_TABLE[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return stream_parquet(spark, files.join(data_dir, f"{name}.parquet"), schemas.BY_TABLE[name])
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A Parquet folder, or a single file, as a stream with a declared schema."""
+    # A stream must be given a folder or a pattern; the empty braces make any path a pattern.
+    pattern = files.literal_pattern(files.join(path)) + "{}"
+    return file_stream_reader(spark, files_per_batch).schema(schema).parquet(pattern)
+
+
+def file_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes each file once, however old it is."""
+    # By default Spark skips a file that is a week older than the newest one it has seen.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:

@@ -5,8 +5,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from starsift.sources import files
+from starsift.sources.tables import FILES_PER_BATCH, stream_parquet
 
 
 class StreamJob(ABC):
@@ -17,12 +19,17 @@ class StreamJob(ABC):
     """
 
     name: str
+    input_schema: StructType
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
 
+    def watch(self, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """This job's input from the files that land in a folder. Each must appear there whole."""
+        return stream_parquet(self.spark, folder, self.input_schema, files_per_batch)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream, where Spark keeps any state."""
         return stream

@@ -11,6 +11,7 @@ from starsift.models.selection import compare_classifiers, prepare_dataset
 from starsift.models.sentiment import ModelRegistry, SentimentModel
 from starsift.operators import evaluation, preparation
 from starsift.operators.splitting import is_train, split_train_test
+from starsift.sources import schemas
 from starsift.sources.stored import StoredTable
 from starsift.streaming.base import StreamJob
 from starsift.workspace import cut_lineage
@@ -28,6 +29,7 @@ class Retrainer(StreamJob):
     """
 
     name = "promotions"
+    input_schema = schemas.REVIEW_FEED
 
     def __init__(
         self,

@@ -7,8 +7,9 @@ from starsift.functions.dates import utc_date
 from starsift.functions.labels import FIVE_STARS, NEGATIVE
 from starsift.operators import csv_records, exploration, preparation
 from starsift.operators.revisions import VERSION_ORDER, current_versions
-from starsift.sources import csv_files
+from starsift.sources import csv_files, schemas
 from starsift.sources.stored import ReviewTable, StoredTable, TotalsTable
+from starsift.sources.tables import FILES_PER_BATCH, file_stream_reader
 from starsift.streaming.base import StreamJob, first_deliveries
 from starsift.workspace import cut_lineage
 
@@ -16,20 +17,18 @@ from starsift.workspace import cut_lineage
 class CsvLoader(StreamJob):
     """Loads each CSV export that lands in a folder once, and keeps a ledger of what it gave."""
 
-    name = "csv_loader"
+    name = "loaded_reviews"
 
     def __init__(self, spark: SparkSession, output: str, line_end: str = "\n"):
         super().__init__(spark, output)
         self.line_end = line_end
-        self.reviews = StoredTable(spark, output, "loaded_reviews")
+        self.reviews = StoredTable(spark, output, self.name)
         self.quarantine = StoredTable(spark, output, "quarantined_records")
         self.ledger = TotalsTable(spark, output, "file_ledger", keys=["file_name"])
 
-    def watch(self, folder: str, files_per_batch: int = 1_000) -> DataFrame:
-        """This job's input: the lines of a folder's files, which must appear there complete."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        # By default a file is skipped if it is a week older than the newest one seen.
-        return csv_files.read_lines(reader.option("maxFileAge", "36500d"), folder, self.line_end)
+    def watch(self, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        reader = file_stream_reader(self.spark, files_per_batch)
+        return csv_files.read_lines(reader, folder, self.line_end)
 
     def write(self, batch: DataFrame, version: int) -> None:
         records = cut_lineage(csv_files.assemble_records(batch, self.line_end))
@@ -45,6 +44,7 @@ class MonthlyVolume(StreamJob):
     """Counts reviews per month and class. A review counts however late it comes."""
 
     name = "monthly_volume"
+    input_schema = schemas.REVIEWS
     # The state has one row per calendar month, so it needs no watermark to stay small.
     output_mode = "complete"
 
@@ -66,6 +66,7 @@ class LiveCorpus(StreamJob):
     """Keeps the labelled, cleaned corpus in step with the feed."""
 
     name = "live_corpus"
+    input_schema = schemas.REVIEW_FEED
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -97,6 +98,7 @@ class ProductRatings(StreamJob):
     """
 
     name = "product_ratings"
+    input_schema = schemas.REVIEW_FEED
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -138,6 +140,7 @@ class RollingNegativeShare(StreamJob):
     """Each product's share of negative postings, in windows that start at every UTC midnight."""
 
     name = "rolling_negative_share"
+    input_schema = schemas.REVIEW_FEED
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str, days: int = 7):

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import utc_hour
-from starsift.models.sentiment import ModelRegistry, SentimentModel
+from starsift.models.sentiment import ModelRegistry
 from starsift.operators import evaluation
+from starsift.sources import schemas
 from starsift.sources.stored import StoredTable, TotalsTable
 from starsift.streaming.base import StreamJob, first_deliveries
 
@@ -19,8 +20,11 @@ class Scorer(StreamJob):
     """
 
     name = "answers"
+    input_schema = schemas.SCORE_REQUESTS
 
-    def __init__(self, spark: SparkSession, output: str, models: ModelRegistry, clean: bool = False):
+    def __init__(
+        self, spark: SparkSession, output: str, models: ModelRegistry, clean: bool = False
+    ):
         super().__init__(spark, output)
         self.models = models
         self.clean = clean
@@ -38,22 +42,26 @@ class Scorer(StreamJob):
 
 
 class HourlySentiment(StreamJob):
-    """Per UTC hour of sending: distinct requests, late ones, classes and mean confidence."""
+    """Per UTC hour of sending: distinct requests, late ones, classes and mean confidence.
+
+    Requests are scored by the model that is in service when the stream starts.
+    """
 
     name = "hourly_sentiment"
+    input_schema = schemas.SCORE_REQUESTS
     output_mode = "update"
 
     def __init__(
-        self, spark: SparkSession, output: str, model: SentimentModel, late_minutes: int = 10
+        self, spark: SparkSession, output: str, models: ModelRegistry, late_minutes: int = 10
     ):
         super().__init__(spark, output)
-        self.model = model
+        self.models = models
         self.late_minutes = late_minutes
         self.hours = TotalsTable(spark, output, self.name, keys=["hour_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         deadline = F.unix_micros("sent_at") + self.late_minutes * _MICROSECONDS_PER_MINUTE
-        answers = self.model.score(stream, "request_text").select(
+        answers = self.models.load().score(stream, "request_text").select(
             "request_id",
             utc_hour(F.coalesce("sent_at", "received_at")).alias("hour_start"),
             (F.unix_micros("received_at") > deadline).alias("is_late"),
@@ -87,6 +95,7 @@ class ModelQuality(StreamJob):
     """Keeps each model's confusion counts, accuracy and weighted F1 as logged scores arrive."""
 
     name = "model_quality"
+    input_schema = schemas.MODEL_SCORES
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, output: str):
