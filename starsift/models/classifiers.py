@@ -29,6 +29,9 @@ FOREST = "random_forest"
 _MODEL_TYPES = {LOGISTIC: LogisticRegressionModel, FOREST: RandomForestClassificationModel}
 # A gradient costs little per row, so the logistic fit does better on fewer, larger tasks.
 _ROWS_PER_GRADIENT_TASK = 100_000
+# Saves the forest a pass, and keeps it binary if a class is absent. The logistic fit must not be
+# told: with two declared classes, MLlib takes any constant label for the positive one.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
@@ -116,7 +119,7 @@ def fit_forest(data: Dataset, settings: TrainingSettings = DEFAULT_TRAINING) ->
     estimator = RandomForestClassifier(
         numTrees=settings.n_trees, maxDepth=settings.max_depth, seed=settings.seed
     )
-    return _fit(FOREST, estimator, data.train_rows())
+    return _fit(FOREST, estimator, data.train_rows().withMetadata("label", _TWO_CLASSES))
 
 
 def logistic_weights(logistic: Classifier, features: TfidfFeatures) -> DataFrame:

@@ -23,8 +23,6 @@ FitOn = Literal["all", "train"]
 
 # MLlib's forest keeps four bytes per row and feature; this many make a partition of 400 MB.
 _CELLS_PER_PARTITION = 100_000_000
-# Declares both classes, which saves MLlib a pass and keeps a model binary if one is absent.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
@@ -83,8 +81,7 @@ class Dataset:
             log.warning("There are no training rows; every text will get the score 0.5")
             blanks = literal_table(rows.sparkSession, ({"sentiment_label": c} for c in CLASS_NAMES))
             rows = self.features.transform(blanks, words=F.array().cast("array<string>"))
-        label = F.col("sentiment_label").alias("label", metadata=_TWO_CLASSES)
-        return rows.select(label, "features")
+        return rows.select(F.col("sentiment_label").alias("label"), "features")
 
     def test_rows(self) -> DataFrame:
         """The held-out rows."""

@@ -87,6 +87,7 @@ class TfidfFeatures:
         # `CountVectorizerModel.from_vocabulary` calls the JVM once per term; this calls it once.
         jvm = self.spark._jvm
         java_terms = jvm.java.util.regex.Pattern.compile(" ").split(" ".join(known), -1)
-        count = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(java_terms))
+        java_model = jvm.org.apache.spark.ml.feature.CountVectorizerModel(java_terms)
+        count = CountVectorizerModel(java_model).setInputCol("words").setOutputCol("term_counts")
         weigh = ElementwiseProduct(scalingVec=idf, inputCol="term_counts", outputCol="features")
-        return PipelineModel([count.setInputCol("words").setOutputCol("term_counts"), weigh])
+        return PipelineModel([count, weigh])

@@ -10,6 +10,8 @@ from starsift.workspace import cut_lineage
 MAX_BROADCAST_BYTES = 64 * 2**20
 # A key is hot from this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.001
+# Enough that no portion of a hot key is hot itself.
+N_SALTS = round(1 / HOT_SHARE)
 
 _BYTES_PER_FIELD = 16
 
@@ -48,22 +50,16 @@ class Lookup:
     def join_to(self, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join distinct `facts` (left) with this table (right) on a key that may be hot.
 
-        A small table is broadcast. Otherwise the facts of each hot key are dealt over all
-        shuffle partitions, and only those keys' rows of this table are repeated to meet them.
+        A small table is broadcast. Otherwise the facts of each hot key are dealt into
+        portions, and only those keys' rows of this table are repeated to meet each portion.
         """
         if self.is_small:
             return facts.join(self.hinted(), key, how)
-        n_salts = shuffle_partitions(facts)
         is_hot = F.col(key).isin(facts.freqItems([key], HOT_SHARE).first()[0])
-        salt = F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(n_salts))).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
+        salt = F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(N_SALTS))).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, N_SALTS - 1).otherwise(0)))
         return (
             facts.withColumn("_salt", salt)
             .join(self.rows.withColumn("_salt", every_salt), [key, "_salt"], how)
             .drop("_salt")
         )
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that a shuffle of `rows` starts with."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

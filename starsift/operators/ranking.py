@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starsift.operators.exploration import class_counts
-from starsift.operators.joins import shuffle_partitions
 
 _RANGES_PER_PARTITION = 4
 
 
 def range_borders(predictions: DataFrame, score: str = "score") -> list[float]:
     """Scores that cut the predictions into ranges of about equal size."""
-    n_ranges = shuffle_partitions(predictions) * _RANGES_PER_PARTITION
+    n_partitions = int(predictions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = n_partitions * _RANGES_PER_PARTITION
     shares = [step / n_ranges for step in range(1, n_ranges)]
     return predictions.approxQuantile(score, shares, relativeError=0.25 / n_ranges)
 

@@ -45,14 +45,15 @@ def term_statistics(corpus: DataFrame, rules: TermRules, **subsets: Column) -> D
     # A document is listed once under null and once under each distinct word, then every
     # occurrence follows. That spares a second shuffle for counting distinct documents.
     once_each = F.concat(F.array(F.lit(None).cast("string")), F.array_distinct("words"))
+    entry = F.posexplode(F.concat("once_each", "words")).alias("position", "term")
     entries = (
         corpus.withColumns({**subsets, "words": split_words()})
         .withColumn("once_each", once_each)
         .withColumn("n_once", F.size("once_each"))
-        .select("n_once", *subsets, F.posexplode(F.concat("once_each", "words")).alias("at", "term"))
+        .select("n_once", *subsets, entry)
         .where(F.col("term").isNull() | rules.is_term(F.col("term")))
     )
-    is_document = F.col("at") < F.col("n_once")
+    is_document = F.col("position") < F.col("n_once")
     return entries.groupBy("term").agg(
         F.count_if(~is_document).alias("term_count"),
         F.count_if(is_document).alias("doc_freq"),

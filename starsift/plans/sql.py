@@ -1,15 +1,15 @@
 """Definitions in DuckDB's SQL that several `*_SQL` statements share."""
 
 # Unicode's White_Space characters plus U+001C to U+001F, as the content of a character class.
-_SPACE = r"\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+_SPACE = r"\x09-\x0D\x1C-\x1F\x85\pZ"
 
 FULL_REVIEW = "concat_ws(' ', summary, review_text)"
 
 EPOCH_DATE = """CASE WHEN unix_review_time BETWEEN -62135596800 AND 253402300799
     THEN DATE '1970-01-01' + floor(unix_review_time / 86400)::INT END"""
 
-WRITTEN_DATE = r"""CASE WHEN review_time SIMILAR TO '\d\d \d\d?, \d{4}' AND review_time NOT LIKE '%0000'
-    THEN try_strptime(review_time, '%m %d, %Y')::DATE END"""
+WRITTEN_DATE = r"""CASE WHEN review_time SIMILAR TO '\d\d \d\d?, \d{4}'
+    AND review_time NOT LIKE '%0000' THEN try_strptime(review_time, '%m %d, %Y')::DATE END"""
 
 IS_LABELLED = "overall <> 3 AND summary <> '' AND review_text <> ''"
 
@@ -50,7 +50,8 @@ def auc(rows: str, by: str = "model_name") -> str:
     """Each group's AUC by the rank-sum formula."""
     return f"""
     SELECT {by}, n_positive, n_negative,
-           (rank_sum - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) AS auc
+           (rank_sum - n_positive * (n_positive + 1) / 2)
+               / nullif(n_positive * n_negative, 0) AS auc
     FROM (SELECT {by}, count(*) FILTER (label = 1) AS n_positive,
                  count(*) FILTER (label = 0) AS n_negative, sum(label * mid_rank) AS rank_sum
           FROM (SELECT *, (rank() OVER w + count(*) OVER w) / 2 AS mid_rank
@@ -102,7 +103,8 @@ class_quality AS (
     FROM class_counts)"""
 
 BEST_MODEL = f"""
-    SELECT model_name FROM ({auc("predictions")}) ORDER BY auc DESC NULLS LAST, model_name LIMIT 1"""
+    SELECT model_name FROM ({auc("predictions")})
+    ORDER BY auc DESC NULLS LAST, model_name LIMIT 1"""
 
 WITH_CURRENT_FEED = """
 WITH current_feed AS (

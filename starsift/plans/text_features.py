@@ -113,7 +113,9 @@ def featurize_new_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 FEATURIZE_NEW_TEXTS_SQL = rf"""{sql.WITH_VOCABULARY},
 requests AS (
     SELECT DISTINCT request_id, coalesce(request_text, '') AS raw,
-           regexp_replace(lower(replace(raw, chr(304), 'i' || chr(775))), '[ \x09-\x0D]+$', '') AS body
+           -- DuckDB drops the dot that Unicode's rules give the lowercase of U+0130.
+           lower(replace(raw, chr(304), 'i' || chr(775))) AS lowered,
+           regexp_replace(lowered, '[ \x09-\x0D]+$', '') AS body
     FROM score_requests)
 SELECT request_id, term, count(*)::INT AS term_count, count(*) * idf AS tfidf
 FROM (SELECT request_id, unnest({sql.words("body")}) AS term

@@ -20,6 +20,7 @@ class StreamJob(ABC):
 
     name: str
     input_schema: StructType
+    result_schema: str
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str):
@@ -39,8 +40,15 @@ class StreamJob(ABC):
         """Apply one batch of the transformed stream to the stored tables."""
 
     @abstractmethod
+    def read(self) -> DataFrame:
+        """The result, from the stored tables."""
+
     def result(self) -> DataFrame:
-        """The outcome of all batches so far. It may be read while the stream runs."""
+        """The outcome of all batches so far, empty before the first. Safe while the stream runs."""
+        try:
+            return self.read()
+        except FileNotFoundError:
+            return self.spark.createDataFrame([], self.result_schema)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for input every `interval` (such as `1 minute`), or just take what is there."""

@@ -30,6 +30,10 @@ class Retrainer(StreamJob):
 
     name = "promotions"
     input_schema = schemas.REVIEW_FEED
+    result_schema = (
+        "batch_no int, n_documents long, n_test long, incumbent_version int, incumbent_auc double, "
+        "challenger string, challenger_auc double, promoted boolean, model_version int"
+    )
 
     def __init__(
         self,
@@ -69,7 +73,7 @@ class Retrainer(StreamJob):
         if self.decisions.append(decision, version).first().promoted:
             log.info("Promoted version %d", self.models.publish(challenge.winner))
 
-    def result(self) -> DataFrame:
+    def read(self) -> DataFrame:
         return self.decisions.read()
 
     def _held_out_auc(self, model: SentimentModel, corpus: DataFrame) -> float | None:

@@ -18,6 +18,7 @@ class CsvLoader(StreamJob):
     """Loads each CSV export that lands in a folder once, and keeps a ledger of what it gave."""
 
     name = "loaded_reviews"
+    result_schema = "file_name string, n_loaded long, n_with_body long, body_chars long"
 
     def __init__(self, spark: SparkSession, output: str, line_end: str = "\n"):
         super().__init__(spark, output)
@@ -36,7 +37,7 @@ class CsvLoader(StreamJob):
         self.quarantine.append(csv_records.rejected_records(records), version)
         self.ledger.append(csv_records.file_ledger(loaded), version)
 
-    def result(self) -> DataFrame:
+    def read(self) -> DataFrame:
         return self.ledger.read()
 
 
@@ -45,6 +46,7 @@ class MonthlyVolume(StreamJob):
 
     name = "monthly_volume"
     input_schema = schemas.REVIEWS
+    result_schema = "review_month date, n long, n_negative long, n_positive long"
     # The state has one row per calendar month, so it needs no watermark to stay small.
     output_mode = "complete"
 
@@ -58,7 +60,7 @@ class MonthlyVolume(StreamJob):
     def write(self, batch: DataFrame, version: int) -> None:
         self.months.replace(batch)
 
-    def result(self) -> DataFrame:
+    def read(self) -> DataFrame:
         return self.months.read()
 
 
@@ -67,6 +69,9 @@ class LiveCorpus(StreamJob):
 
     name = "live_corpus"
     input_schema = schemas.REVIEW_FEED
+    result_schema = (
+        "review_id long, change_id long, asin string, sentiment_label int, cleaned_text string"
+    )
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -86,7 +91,7 @@ class LiveCorpus(StreamJob):
     def write(self, batch: DataFrame, version: int) -> None:
         self.corpus.append(batch, version)
 
-    def result(self) -> DataFrame:
+    def read(self) -> DataFrame:
         return self.corpus.read().where(F.col("cleaned_text").isNotNull()).drop("posted_at")
 
 
@@ -99,6 +104,9 @@ class ProductRatings(StreamJob):
 
     name = "product_ratings"
     input_schema = schemas.REVIEW_FEED
+    result_schema = (
+        "asin string, review_count long, n_negative long, n_positive long, avg_rating double"
+    )
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -115,7 +123,7 @@ class ProductRatings(StreamJob):
         after = current_versions(before.unionByName(arrived))
         self.totals.append(self._amounts(after, 1).unionByName(self._amounts(before, -1)), version)
 
-    def result(self) -> DataFrame:
+    def read(self) -> DataFrame:
         review_count = F.col("review_count")
         return self.totals.read().select(
             "asin",
@@ -141,6 +149,7 @@ class RollingNegativeShare(StreamJob):
 
     name = "rolling_negative_share"
     input_schema = schemas.REVIEW_FEED
+    result_schema = "asin string, window_start date, n long, n_negative long, negative_share double"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str, days: int = 7):
@@ -160,5 +169,5 @@ class RollingNegativeShare(StreamJob):
         window_start = utc_date("window.start").alias("window_start")
         self.windows.append(counts.select("asin", window_start, "n", "n_negative"), version)
 
-    def result(self) -> DataFrame:
+    def read(self) -> DataFrame:
         return self.windows.read().withColumn("negative_share", F.col("n_negative") / F.col("n"))

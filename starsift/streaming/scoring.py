@@ -21,6 +21,10 @@ class Scorer(StreamJob):
 
     name = "answers"
     input_schema = schemas.SCORE_REQUESTS
+    result_schema = (
+        "request_id long, received_at timestamp, sentiment string, confidence double, "
+        "model_version int"
+    )
 
     def __init__(
         self, spark: SparkSession, output: str, models: ModelRegistry, clean: bool = False
@@ -37,7 +41,7 @@ class Scorer(StreamJob):
         )
         self.answers.append(answers.withColumn("model_version", F.lit(model_version)), version)
 
-    def result(self) -> DataFrame:
+    def read(self) -> DataFrame:
         return self.answers.read()
 
 
@@ -49,6 +53,10 @@ class HourlySentiment(StreamJob):
 
     name = "hourly_sentiment"
     input_schema = schemas.SCORE_REQUESTS
+    result_schema = (
+        "hour_start timestamp, n_requests long, n_late long, n_positive long, n_negative long, "
+        "avg_confidence double"
+    )
     output_mode = "update"
 
     def __init__(
@@ -79,7 +87,7 @@ class HourlySentiment(StreamJob):
         )
         self.hours.append(sums, version)
 
-    def result(self) -> DataFrame:
+    def read(self) -> DataFrame:
         n_requests = F.col("n_requests")
         return self.hours.read().select(
             "hour_start",
@@ -96,6 +104,9 @@ class ModelQuality(StreamJob):
 
     name = "model_quality"
     input_schema = schemas.MODEL_SCORES
+    result_schema = (
+        "model_name string, tn long, fp long, fn long, tp long, accuracy double, weighted_f1 double"
+    )
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, output: str):
@@ -109,5 +120,5 @@ class ModelQuality(StreamJob):
     def write(self, batch: DataFrame, version: int) -> None:
         self.quality.replace(batch)
 
-    def result(self) -> DataFrame:
+    def read(self) -> DataFrame:
         return self.quality.read()

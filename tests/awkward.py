@@ -25,9 +25,9 @@ TEXTS = [
     "Not GOOD, don't bother",
     "Café noir \U0001f4da",
     "\n tidy\tend\r\n\v\f",
-    "fine print ",
-    " \x1c\x85wide　gap​ ",
-    "İ Kept kept",
+    "fine\u00a0print\u00a0",
+    "\u2003\x1c\x85wide\u3000gap\u200b\u2028",
+    "\u0130 \u212aept kept",
     "It is the",
     "  two  spaces  ",
     'a "quoted\\" $1 word\x00',
