@@ -11,7 +11,6 @@ from starsift.sources import csv_files, files
 from starsift.sources.schemas import REVIEWS
 from starsift.sources.stored import ReviewTable, store
 from starsift.sources.tables import reviews_from_rows
-from starsift.workspace import cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +37,7 @@ def load_exports(
         rows = reviews_from_rows(spark, fallback_rows).coalesce(1)
         return store(rows.withColumns(origin), output, "reviews")
 
-    records = cut_lineage(csv_files.read_records(spark, folder, line_end))
+    records = csv_files.read_records(spark, folder, line_end)
     quarantine(records, output)
     return store(csv_records.typed_reviews(records), output, "reviews")
 

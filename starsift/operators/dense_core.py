@@ -1,6 +1,6 @@
 """The k-core of the graph between products and the people who review them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.rows import unfold
@@ -16,32 +16,32 @@ def k_core(reviews: DataFrame, k: int = 5) -> DataFrame:
 
     Adds `product_reviews` and `reviewer_reviews`, both counted within that set. Removing a thin
     product can make an author thin and the other way round, so both sides are peeled until
-    nothing changes. Peeling works on counts per product and author; the reviews themselves are
-    joined once, at the end.
+    nothing changes. Each pass rewrites only the counts per product and author; the edges between
+    them are read, and the reviews themselves are joined once, at the end.
     """
     known = reviews.dropna(subset=list(_SIDES))
-    edges = known.groupBy(*_SIDES).agg(F.count("*").alias("n"))
-    while True:
-        edges = cut_lineage(edges)
-        thin = Lookup.of(_degrees(edges).where(F.col("n") < k))
-        if thin.is_empty:
-            break
-        for side in _SIDES:
-            edges = _one_side(thin, side).join_to(edges, side, "left_anti")
-
-    degrees = Lookup.of(_degrees(edges))
-    for side in _SIDES:
-        known = _one_side(degrees, side).join_to(known, side)
+    edges = cut_lineage(known.groupBy(*_SIDES).agg(F.count("*").alias("n")))
+    product, author = map(_node, _SIDES)
+    both_ways = [{"node": product, "neighbour": author}, {"node": author, "neighbour": product}]
+    links, n = edges.select(unfold(both_ways), "n"), F.col("n")
+
+    degrees = _sum_by_node(links)
+    while not (thin := Lookup.measure(degrees.where(n < k).select("node"))).is_empty:
+        losses = thin.join_to(links, "node", "left_semi").select("neighbour", -n)
+        degrees = _sum_by_node(degrees.where(n >= k).union(losses))
+
+    core = Lookup.measure(degrees)
+    for side, count in _SIDES.items():
+        known = core.join_to(known.withColumn("node", _node(side)), "node")
+        known = known.withColumnRenamed("n", count)
     return known.select(*reviews.columns, *_SIDES.values())
 
 
-def _degrees(edges: DataFrame) -> DataFrame:
-    """The number of reviews of every product and every author, in one aggregation."""
-    ends = edges.select(unfold({"side": side, "id": F.col(side)} for side in _SIDES), "n")
-    return ends.groupBy("side", "id").agg(F.sum("n").alias("n"))
+def _node(side: str) -> Column:
+    """A product or an author, by a name that cannot be mistaken for one of the other side."""
+    return F.concat(F.lit(side[0]), side)
 
 
-def _one_side(degrees: Lookup, side: str) -> Lookup:
-    return degrees.subset(
-        F.col("side") == side, F.col("id").alias(side), F.col("n").alias(_SIDES[side])
-    )
+def _sum_by_node(counts: DataFrame) -> DataFrame:
+    # A node that has been peeled off has only losses left, and so stays out.
+    return cut_lineage(counts.groupBy("node").agg(F.sum("n").alias("n")).where(F.col("n") > 0))

@@ -1,8 +1,8 @@
 """Joins against a table with one row per key, safe when that table is large or a key is hot."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.workspace import cut_lineage
@@ -25,8 +25,12 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
-        """Compute and measure `rows`, whose columns are strings or of fixed width."""
-        rows = cut_lineage(rows)
+        """Compute `rows` once, and measure them."""
+        return cls.measure(cut_lineage(rows))
+
+    @classmethod
+    def measure(cls, rows: DataFrame) -> "Lookup":
+        """Measure rows that are cheap to read again. Columns must be strings or of fixed width."""
         strings = [name for name, data_type in rows.dtypes if data_type == "string"]
         row_bytes = F.octet_length(F.concat_ws("", *strings)) + _BYTES_PER_FIELD * len(rows.columns)
         return cls(rows, rows.agg(F.sum(row_bytes)).first()[0] or 0)
@@ -39,10 +43,6 @@ class Lookup:
     def is_small(self) -> bool:
         return self.n_bytes <= MAX_BROADCAST_BYTES
 
-    def subset(self, condition: Column, *columns: Column | str) -> "Lookup":
-        """Some of the rows and columns; the measured size stays as an upper bound."""
-        return replace(self, rows=self.rows.where(condition).select(*columns))
-
     def hinted(self) -> DataFrame:
         """The rows, marked for broadcast only if they are small. For keys that cannot be hot."""
         return F.broadcast(self.rows) if self.is_small else self.rows

@@ -8,7 +8,8 @@ together into records:
    inside them? For most lines both answers agree, which settles the state whatever came before.
 2. One summary row per split tells each split whether it starts in the middle of a record. The lines
    that finish such a record are handed back to the split in which the record began.
-3. Within each split, a window finds the first line of every record.
+3. A line that is a record by itself, as most are, is done. Only the others are shuffled by split,
+   where a window finds the first line of every record.
 
 If a quote is never properly closed, each line it would have swallowed stands as its own record.
 """
@@ -20,6 +21,7 @@ from pyspark.sql.streaming import DataStreamReader
 from starsift.functions import csv
 from starsift.operators.joins import Lookup
 from starsift.sources import files
+from starsift.workspace import cut_lineage
 
 
 def read_records(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
@@ -41,37 +43,50 @@ def read_lines(
 
 
 def assemble_records(lines: DataFrame, line_end: str = "\n") -> DataFrame:
-    """Records from the unshuffled output of `read_lines`; `line_no` counts from 1 in each file."""
-    lines = _test_quotes(lines)
+    """Records from the unshuffled output of `read_lines`; `line_no` counts from 1 in each file.
+
+    The files are read once, here, so the result is cheap to use several times.
+    """
+    # A second scan could be split differently, as that depends on the number of live executors.
+    lines = cut_lineage(_test_quotes(lines))
     splits = Lookup.of(_describe_splits(lines))
-    placed = lines.join(splits.hinted(), ["file", "split"]).withColumns(
-        {
-            "line_no": F.col("position") + F.col("line_shift"),
-            "split": F.when(F.col("position") < F.col("own_from"), F.col("began_in")).otherwise(
-                F.col("split")
-            ),
-        }
+    position = F.col("position")
+    numbered = lines.join(splits.hinted(), ["file", "split"]).withColumn(
+        "line_no", position + F.col("line_shift")
     )
+    stands_alone = ~F.col("can_continue") & ~F.col("opens")
+    home = F.when(position < F.col("own_from"), F.col("began_in")).otherwise(F.col("split"))
+    joined = _join_lines(numbered.where(~stands_alone).withColumn("split", home), line_end)
+    return (
+        numbered.where(stands_alone)
+        .select(joined.columns)
+        .union(cut_lineage(joined))
+        .withColumnRenamed("line", "csv_text")
+    )
+
 
-    in_order = Window.partitionBy("file", "split").orderBy("line_no")
-    traced = _trace_quotes(placed, in_order)
+def _join_lines(lines: DataFrame, line_end: str) -> DataFrame:
+    """Join the lines of each record. All of a record's lines must have the same `split`."""
+    line_no, in_order = F.col("line_no"), Window.partitionBy("file", "split").orderBy("line_no")
+    # A gap in the numbers is a line that stood alone, after which no quote is open.
+    can_continue = F.col("can_continue") & (F.lag(line_no, 1, -1).over(in_order) == line_no - 1)
+    traced = _trace_quotes(
+        lines.withColumn("can_continue", can_continue).withColumn("settles", _settles()), in_order
+    )
     starts_record = ~(F.col("starts_inside") & F.col("can_continue"))
     groups = (
-        traced.withColumn("record", F.max(F.when(starts_record, F.col("line_no"))).over(in_order))
-        .groupBy("file", "split", "record")
+        traced.withColumn("record", F.max(F.when(starts_record, line_no)).over(in_order))
+        .groupBy("file", "split", "record", "file_name")
         .agg(
-            F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines"),
-            F.max_by("ends_inside", "line_no").alias("unclosed"),
+            F.sort_array(F.collect_list(F.struct(line_no, "line"))).alias("lines"),
+            F.max_by("ends_inside", line_no).alias("unclosed"),
         )
     )
-
     whole = F.struct(
         F.col("record").alias("line_no"), F.array_join("lines.line", line_end).alias("line")
     )
     records = F.when(F.col("unclosed"), F.col("lines")).otherwise(F.array(whole))
-    return groups.select(_file_name(F.col("file")), F.inline(records)).toDF(
-        "file_name", "line_no", "csv_text"
-    )
+    return groups.select("file_name", F.inline(records))
 
 
 def _test_quotes(lines: DataFrame) -> DataFrame:
@@ -80,7 +95,6 @@ def _test_quotes(lines: DataFrame) -> DataFrame:
     resumed = F.concat(F.lit('"'), line)
     tested = lines.withColumns(
         {
-            # Rises by one per line, and repeats exactly when a file scan is run again.
             "position": F.monotonically_increasing_id(),
             "opens": csv.ends_inside_quotes(line),
             "stays_open": csv.ends_inside_quotes(resumed),
@@ -88,9 +102,12 @@ def _test_quotes(lines: DataFrame) -> DataFrame:
         }
     )
     # A line that cannot continue a quoted field is read as the start of a new record.
-    can_continue = F.col("stays_open") | F.col("closes")
-    settles = ~can_continue | (F.col("opens") == F.col("stays_open"))
-    return tested.withColumns({"can_continue": can_continue, "settles": settles})
+    return tested.withColumn("can_continue", F.col("stays_open") | F.col("closes"))
+
+
+def _settles() -> Column:
+    """Whether a line ends in the same state however it starts."""
+    return ~F.col("can_continue") | (F.col("opens") == F.col("stays_open"))
 
 
 def _trace_quotes(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
@@ -114,7 +131,7 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
 
     Lines at positions below `own_from` are part of a record that began in the split `began_in`.
     """
-    position, settles, ends_field = F.col("position"), F.col("settles"), ~F.col("stays_open")
+    position, settles, ends_field = F.col("position"), _settles(), ~F.col("stays_open")
     summaries = lines.groupBy("file", "split").agg(
         F.min(position).alias("first"),
         F.count("*").alias("n_lines"),
@@ -140,6 +157,7 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
     return traced.select(
         "file",
         "split",
+        _file_name(F.col("file")).alias("file_name"),
         (F.sum(n_lines).over(in_file) - n_lines + 1 - first).alias("line_shift"),
         F.when(
             starts_inside & will_close, F.coalesce(F.col("field_end.position") + 1, first + n_lines)

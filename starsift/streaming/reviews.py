@@ -11,7 +11,6 @@ from starsift.sources import csv_files, schemas
 from starsift.sources.stored import ReviewTable, StoredTable, TotalsTable
 from starsift.sources.tables import FILES_PER_BATCH, file_stream_reader
 from starsift.streaming.base import StreamJob, first_deliveries
-from starsift.workspace import cut_lineage
 
 
 class CsvLoader(StreamJob):
@@ -32,7 +31,7 @@ class CsvLoader(StreamJob):
         return csv_files.read_lines(reader, folder, self.line_end)
 
     def write(self, batch: DataFrame, version: int) -> None:
-        records = cut_lineage(csv_files.assemble_records(batch, self.line_end))
+        records = csv_files.assemble_records(batch, self.line_end)
         loaded = self.reviews.append(csv_records.typed_reviews(records), version)
         self.quarantine.append(csv_records.rejected_records(records), version)
         self.ledger.append(csv_records.file_ledger(loaded), version)

@@ -1,8 +1,10 @@
 import csv
+from pathlib import Path
 
 import pytest
 
 from starsift.cli import main
+from starsift.plans.catalog import QUERIES
 from starsift.sources.stored import read_stored
 from tests import awkward
 from tests.support import plain_reviews
@@ -67,3 +69,8 @@ def test_running_a_named_query(spark, small_dir, tmp_path, capsys):
     main(["query", "class_share", small_dir, "--output", str(tmp_path)])
     assert "Positive" in capsys.readouterr().out
     assert read_stored(spark, tmp_path, "class_share").count() == 2
+
+
+def test_every_named_query_is_documented():
+    listed = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in listed] == []

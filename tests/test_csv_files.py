@@ -81,6 +81,13 @@ def test_random_quoting_is_read_as_a_sequential_reader_would(spark, tmp_path, sp
     assert read(spark, tmp_path, split_bytes) == expected
 
 
+def test_records_stay_whole_when_the_split_size_changes_in_between(spark, tmp_path):
+    records = [f'{number},"a","two\nlines"' if number % 2 else '"one"' for number in range(40)]
+    rows = csv_files.read_records(spark, write(tmp_path, "a.csv", records))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 37}):
+        assert [row.csv_text for row in sorted(rows.collect())] == records
+
+
 def test_an_unclosed_quote_swallows_nothing(spark, tmp_path):
     records = ['1,"never closed', *(f"{number},plain" for number in range(40)), '2,"two\nlines"']
     found = read(spark, write(tmp_path, "a.csv", records), split_bytes=50)

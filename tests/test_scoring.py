@@ -55,7 +55,7 @@ def test_the_callers_columns_survive_even_with_the_names_mllib_uses(spark, model
     rows = spark.sql("SELECT 1 AS features, 2 AS words, 3 AS `a.b`, 4 AS row, 'ok' AS probability")
     answer = model.score(rows, "probability")
     assert answer.columns[:5] == rows.columns
-    assert answer.first()[:5] == (1, 2, 3, 4, "fine")
+    assert answer.first()[:5] == (1, 2, 3, 4, "ok")
 
 
 def test_only_neutral_and_unrated_reviews_with_text_count_as_unlabelled(spark):
