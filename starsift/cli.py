@@ -112,6 +112,11 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job.start(job.watch(args.input), args.interval).awaitTermination()
 
 
+def _result(spark: SparkSession, args: Arguments) -> None:
+    """Print the first rows of a streaming job's result so far, also while it runs."""
+    _stream_job(spark, args).result().show(args.rows, truncate=60)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query over a data folder."""
     rows = QUERIES[args.name](spark, args.data_dir)
@@ -142,7 +147,7 @@ def _rules(spark: SparkSession, args: Arguments) -> TermRules:
 
 
 def _settings(args: Arguments, key: Sequence[str]) -> TrainingSettings:
-    return TrainingSettings(key, args.test_share, args.seed, args.fit_features_on)
+    return TrainingSettings(key, args.test_percent, args.seed, args.fit_features_on)
 
 
 def _stream_job(spark: SparkSession, args: Arguments) -> StreamJob:
@@ -176,16 +181,15 @@ def _parser() -> argparse.ArgumentParser:
             "action": "store_const",
             "dest": "line_end",
             "const": "\r\n",
-            "default": "\n",
             "help": "CSV records end in a carriage return and a line feed",
         },
         "--stop-words": {"help": "text file of stop words; by default Spark's English list"},
         "--vocabulary-size": {"type": int, "default": TermRules.vocabulary_size},
-        "--test-share": {"type": float, "default": defaults.test_share},
+        "--test-percent": {"type": int, "default": defaults.test_percent},
         "--seed": {"type": int, "default": defaults.seed},
         "--fit-features-on": {"choices": ["all", "train"], "default": defaults.fit_features_on},
     }
-    training = "--stop-words --vocabulary-size --test-share --seed --fit-features-on"
+    training = "--stop-words --vocabulary-size --test-percent --seed --fit-features-on"
     usages: dict[Callable, str] = {
         _run: f"input output --crlf {training}",
         _load: "input output --crlf",
@@ -196,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
         _score: "input output --models --text-column --clean",
         _ask: "models texts --clean",
         _stream: "job input output --models --interval --crlf",
+        _result: "job output --rows",
         _query: "name data_dir --output",
         _show: "input --rows",
     }
@@ -204,7 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     for command, usage in usages.items():
         name, purpose = command.__name__.lstrip("_"), command.__doc__
         subparser = commands.add_parser(name, help=purpose, description=purpose)
-        subparser.set_defaults(command=command)
+        subparser.set_defaults(command=command, models=None, line_end="\n")
         for argument in usage.split():
             subparser.add_argument(argument, **arguments[argument])
     return parser

@@ -41,7 +41,7 @@ def tune_penalty(
 
     best = results.where("is_best").first().penalty
     log.info("Refitting on all documents with penalty %s", best)
-    everything = prepare_dataset(corpus, rules, replace(settings, test_share=0.0))
+    everything = prepare_dataset(corpus, rules, replace(settings, test_percent=0))
     model = SentimentModel(everything.features, fit_logistic(everything, settings, best))
     ModelRegistry(corpus.sparkSession, output).publish(model)
     return results

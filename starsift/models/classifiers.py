@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starsift.functions.labels import CLASS_NAMES, POSITIVE, predicted_label
 from starsift.functions.rows import bigint, literal_table
 from starsift.functions.vectors import stored_indices, stored_values
-from starsift.models.dataset import Dataset, FitOn
+from starsift.models.dataset import ROWS_PER_PARTITION, Dataset, FitOn
 from starsift.models.features import TfidfFeatures
 from starsift.operators.splitting import REVIEW_KEY, TRAIN
 from starsift.sources import files
@@ -27,8 +27,6 @@ LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
 
 _MODEL_TYPES = {LOGISTIC: LogisticRegressionModel, FOREST: RandomForestClassificationModel}
-# A gradient costs little per row, so the logistic fit does better on fewer, larger tasks.
-_ROWS_PER_GRADIENT_TASK = 100_000
 # Saves the forest a pass, and keeps it binary if a class is absent. The logistic fit must not be
 # told: with two declared classes, MLlib takes any constant label for the positive one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -43,7 +41,7 @@ class TrainingSettings:
     """
 
     key: Sequence[str] = REVIEW_KEY
-    test_share: float = 0.2
+    test_percent: int = 20
     seed: int = 42
     fit_features_on: FitOn = "all"
     max_iterations: int = 100
@@ -109,8 +107,9 @@ def fit_logistic(
         weights = F.lit([sum(sizes) / (2 * size) for size in sizes])
         rows = rows.withColumn("weight", weights[F.col("label")])
         estimator.setWeightCol("weight")
+    # A gradient costs little per row, so a small corpus is fitted faster in fewer tasks.
     some_cores = rows.sparkSession.sparkContext.defaultParallelism / 4
-    n_tasks = math.ceil(max(some_cores, data.n_train / _ROWS_PER_GRADIENT_TASK))
+    n_tasks = math.ceil(max(some_cores, data.n_documents / ROWS_PER_PARTITION))
     return _fit(LOGISTIC, estimator, rows.coalesce(n_tasks))
 
 

@@ -21,8 +21,9 @@ log = logging.getLogger(__name__)
 
 FitOn = Literal["all", "train"]
 
-# MLlib's forest keeps four bytes per row and feature; this many make a partition of 400 MB.
-_CELLS_PER_PARTITION = 100_000_000
+# About 100 MB of sparse vectors for reviews of usual length.
+ROWS_PER_PARTITION = 200_000
+_FEW_ROWS_PER_CORE = 20_000
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,8 @@ class Dataset:
 
 def _partitions_for(features: TfidfFeatures) -> int:
     n_fitted = features.vocabulary["n_documents"][0].as_py() if features.n_terms else 0
-    for_memory = math.ceil(n_fitted * features.n_terms / _CELLS_PER_PARTITION)
-    # On a small corpus, the remaining cores serve the logistic fit that runs beside the forest.
-    for_speed = math.ceil(features.spark.sparkContext.defaultParallelism * 3 / 4)
-    return max(for_memory, for_speed)
+    cores = features.spark.sparkContext.defaultParallelism
+    if n_fitted < cores * _FEW_ROWS_PER_CORE:
+        # The logistic fit is then mostly waiting, and needs free cores to run beside the forest.
+        return math.ceil(cores * 3 / 4)
+    return cores * math.ceil(n_fitted / (cores * ROWS_PER_PARTITION))

@@ -54,7 +54,7 @@ def prepare_dataset(
     corpus: DataFrame, rules: TermRules, settings: TrainingSettings = DEFAULT_TRAINING
 ) -> Dataset:
     """Split and featurise a corpus."""
-    split = split_train_test(corpus, settings.test_share, settings.seed, settings.key)
+    split = split_train_test(corpus, settings.test_percent, settings.seed, settings.key)
     return Dataset.build(split, rules, settings.fit_features_on, settings.key)
 
 

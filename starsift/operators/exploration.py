@@ -54,7 +54,7 @@ def class_share(labelled: DataFrame) -> DataFrame:
 def rating_crosstab(labelled: DataFrame) -> DataFrame:
     """The rating histogram, with one column per class."""
     counts = labelled.groupBy("overall").agg(*class_counts())
-    return counts.select("overall", "n_negative", "n_positive", "n")
+    return counts.select("overall", "n_negative", "n_positive", "n").orderBy("overall")
 
 
 def exploration_report(labelled: DataFrame) -> DataFrame:
@@ -78,6 +78,7 @@ def exploration_report(labelled: DataFrame) -> DataFrame:
         .unionByName(total_of_nothing)
         .groupBy(*columns)
         .agg(F.sum("count").alias("n"))
+        .orderBy("section", F.col("item").try_cast("int"), "item")
     )
 
 

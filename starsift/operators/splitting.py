@@ -2,6 +2,7 @@
 
 A row's side follows from a hash of its key and the seed. Unlike `randomSplit`, that needs no sort,
 survives a retried task, and keeps a row on its side when the table grows or is laid out anew.
+The hash is MD5, so any other tool can reproduce the split.
 """
 
 from collections.abc import Sequence
@@ -13,16 +14,14 @@ TRAIN = "train"
 TEST = "test"
 REVIEW_KEY = ("review_id",)
 
-_DRAW_RESOLUTION = 2**32
-
 
 def split_train_test(
-    rows: DataFrame, test_share: float = 0.2, seed: int = 42, key: Sequence[str] = REVIEW_KEY
+    rows: DataFrame, test_percent: int = 20, seed: int = 42, key: Sequence[str] = REVIEW_KEY
 ) -> DataFrame:
-    """Adds `split_name`: `test` with the chance `test_share`, else `train`."""
-    if not 0 <= test_share <= 1:
-        raise ValueError(f"test_share must lie from 0 to 1, not {test_share}")
-    side = F.when(_draw(key, seed) < test_share, TEST).otherwise(TRAIN)
+    """Adds `split_name`: `test` with a chance of `test_percent` in a hundred, else `train`."""
+    if not 0 <= test_percent <= 100:
+        raise ValueError(f"test_percent must lie from 0 to 100, not {test_percent}")
+    side = F.when(_draw(key, seed, 100) < 100 - test_percent, TRAIN).otherwise(TEST)
     return rows.withColumn("split_name", side)
 
 
@@ -32,7 +31,7 @@ def deal_folds(
     """Adds `fold`, from 1 to `n_folds` with equal chances."""
     if n_folds < 2:
         raise ValueError(f"Cross-validation needs at least two folds, not {n_folds}")
-    return rows.withColumn("fold", F.floor(_draw(key, seed) * n_folds).cast("int") + 1)
+    return rows.withColumn("fold", _draw(key, seed, n_folds) + 1)
 
 
 def is_train() -> Column:
@@ -40,6 +39,7 @@ def is_train() -> Column:
     return F.col("split_name") == TRAIN
 
 
-def _draw(key: Sequence[str], seed: int) -> Column:
-    """A number from 0 up to 1 that is uniform over keys."""
-    return F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(_DRAW_RESOLUTION)) / _DRAW_RESOLUTION
+def _draw(key: Sequence[str], seed: int, n_outcomes: int) -> Column:
+    """A whole number below `n_outcomes` that is uniform over keys."""
+    digest = F.md5(F.concat_ws(":", F.lit(seed), *key))
+    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % n_outcomes).cast("int")

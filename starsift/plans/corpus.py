@@ -115,3 +115,11 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's side in the repeatable 80/20 split that all training uses."""
     split = split_train_test(preparation.clean_corpus(inputs.labelled(spark, data_dir)))
     return split.select("review_id", "sentiment_label", "split_name")
+
+
+TRAIN_TEST_SPLIT_SQL = f"""{sql.WITH_DOCUMENTS}
+SELECT review_id, sentiment_label,
+       if(('0x' || left(md5('42:' || review_id), 8))::BIGINT % 100 < 80, 'train', 'test')
+           AS split_name
+FROM documents
+"""

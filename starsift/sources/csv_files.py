@@ -25,7 +25,10 @@ from starsift.workspace import cut_lineage
 
 
 def read_records(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
-    """Every record of the files in a folder, as `file_name`, `line_no` and `csv_text`."""
+    """Every record of the files in a folder, as `file_name`, `line_no` and `csv_text`.
+
+    The name of a file in a subfolder includes that, as in `2024-07-01/export.csv`.
+    """
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"No CSV exports at {folder}")
     return assemble_records(read_lines(spark.read, folder, line_end), line_end)
@@ -35,8 +38,11 @@ def read_lines(
     reader: DataFrameReader | DataStreamReader, folder: str, line_end: str = "\n"
 ) -> DataFrame:
     """The lines of the files in a folder, each with its file and the offset of its split."""
-    return reader.text(files.literal_pattern(folder), lineSep=line_end).select(
-        F.col("_metadata.file_path").alias("file"),
+    lines = reader.text(files.literal_pattern(folder), lineSep=line_end, recursiveFileLookup=True)
+    depth = files.depth_of(lines.sparkSession, folder)
+    up_to_folder = rf"\A[^/]*+(?://[^/]*+)?(?:/[^/]++){{0,{depth}}}/"
+    return lines.select(
+        F.regexp_replace("_metadata.file_path", up_to_folder, "").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line"),
     )
@@ -157,7 +163,7 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
     return traced.select(
         "file",
         "split",
-        _file_name(F.col("file")).alias("file_name"),
+        _decode(F.col("file")).alias("file_name"),
         (F.sum(n_lines).over(in_file) - n_lines + 1 - first).alias("line_shift"),
         F.when(
             starts_inside & will_close, F.coalesce(F.col("field_end.position") + 1, first + n_lines)
@@ -166,6 +172,6 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
     )
 
 
-def _file_name(uri: Column) -> Column:
+def _decode(uri: Column) -> Column:
     # A plus sign is literal in a file URI, but url_decode would read it as a space.
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

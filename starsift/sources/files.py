@@ -22,6 +22,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, and not a folder, is at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def depth_of(spark: SparkSession, path: str) -> int:
+    """The number of names in `path` once it is made absolute."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder is missing."""
     file_system, location = _locate(spark, folder)

@@ -43,8 +43,8 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A Parquet folder, or a single file, as a stream with a declared schema."""
-    # A stream must be given a folder or a pattern; the empty braces make any path a pattern.
-    pattern = files.literal_pattern(files.join(path)) + "{}"
+    # A stream must be given a folder or a pattern; empty braces make a file's path a pattern.
+    pattern = files.literal_pattern(path) + ("{}" if files.is_file(spark, path) else "")
     return file_stream_reader(spark, files_per_batch).schema(schema).parquet(pattern)
 
 

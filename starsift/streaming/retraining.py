@@ -77,7 +77,7 @@ class Retrainer(StreamJob):
         return self.decisions.read()
 
     def _held_out_auc(self, model: SentimentModel, corpus: DataFrame) -> float | None:
-        split = split_train_test(corpus, self.settings.test_share, self.settings.seed)
+        split = split_train_test(corpus, self.settings.test_percent, self.settings.seed)
         scored = model.score(split.where(~is_train()), "cleaned_text")
         predictions = cut_lineage(scored.select("sentiment_label", "prediction", "margin"))
         return evaluation.grade(predictions, by=(), rank_by="margin").first().auc

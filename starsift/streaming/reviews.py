@@ -129,7 +129,7 @@ class ProductRatings(StreamJob):
             review_count,
             "n_negative",
             (review_count - F.col("n_negative")).alias("n_positive"),
-            (F.col("stars") / review_count).alias("avg_rating"),
+            (F.col("rating_sum") / review_count).alias("avg_rating"),
         )
 
     @staticmethod
@@ -139,7 +139,7 @@ class ProductRatings(StreamJob):
             "asin",
             F.lit(sign).alias("review_count"),
             F.when(FIVE_STARS.label(stars) == NEGATIVE, sign).otherwise(0).alias("n_negative"),
-            (stars * sign).alias("stars"),
+            (stars * sign).alias("rating_sum"),
         )
 
 

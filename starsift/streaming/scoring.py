@@ -83,7 +83,7 @@ class HourlySentiment(StreamJob):
             F.count("*").alias("n_requests"),
             F.count_if("is_late").alias("n_late"),
             F.sum("prediction").alias("n_positive"),
-            F.sum("confidence").alias("confidence"),
+            F.sum("confidence").alias("confidence_sum"),
         )
         self.hours.append(sums, version)
 
@@ -95,7 +95,7 @@ class HourlySentiment(StreamJob):
             "n_late",
             "n_positive",
             (n_requests - F.col("n_positive")).alias("n_negative"),
-            (F.col("confidence") / n_requests).alias("avg_confidence"),
+            (F.col("confidence_sum") / n_requests).alias("avg_confidence"),
         )
 
 

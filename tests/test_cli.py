@@ -62,7 +62,10 @@ def test_streaming_and_showing_the_result(finished_run, small_dir, tmp_path, cap
     requests = f"{small_dir}/score_requests.parquet"
     main(["stream", "answers", requests, str(tmp_path), "--models", finished_run])
     main(["show", str(tmp_path / "answers"), "--rows", "3"])
-    assert "only showing top 3 rows" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "only showing top 3 rows" in shown
+    main(["result", "answers", str(tmp_path), "--rows", "3"])
+    assert capsys.readouterr().out == shown
 
 
 def test_running_a_named_query(spark, small_dir, tmp_path, capsys):

@@ -94,6 +94,13 @@ def test_an_unclosed_quote_swallows_nothing(spark, tmp_path):
     assert [text for _, text in found["a.csv"]] == records
 
 
+def test_files_are_named_by_their_path_below_the_folder(spark, tmp_path):
+    for day in ("day=1", "other day"):
+        write(tmp_path / day, "a.csv", [day])
+    assert set(read(spark, tmp_path)) == {"day=1/a.csv", "other day/a.csv"}
+    assert read(spark, tmp_path / "day=1" / "a.csv") == {"a.csv": [(1, "day=1")]}
+
+
 def test_windows_line_ends_and_compressed_files(spark, tmp_path):
     content = '\ufeffa,b\r\n"x\r\ny","z\nz"\r\nlast,line'
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(content.encode()))
