@@ -6,6 +6,7 @@ An input table is a Parquet file or folder, or a table that another command has
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
@@ -22,22 +23,12 @@ from starsift.plans.catalog import QUERIES
 from starsift.session import get_session
 from starsift.sources import files
 from starsift.sources.stored import VersionedFolder, read_stored, store
+from starsift.streaming import STREAM_JOBS, CsvLoader, HourlySentiment, Retrainer, Scorer
 from starsift.streaming.base import StreamJob
-from starsift.streaming.retraining import Retrainer
-from starsift.streaming.reviews import (
-    CsvLoader,
-    LiveCorpus,
-    MonthlyVolume,
-    ProductRatings,
-    RollingNegativeShare,
-)
-from starsift.streaming.scoring import HourlySentiment, ModelQuality, Scorer
 
 Arguments = argparse.Namespace
 
-_PLAIN_STREAMS = (MonthlyVolume, LiveCorpus, ProductRatings, RollingNegativeShare, ModelQuality)
-_MODEL_STREAMS = (Scorer, HourlySentiment, Retrainer)
-_STREAMS = {job.name: job for job in (CsvLoader, *_PLAIN_STREAMS, *_MODEL_STREAMS)}
+_STREAMS = {job.name: job for job in STREAM_JOBS}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -151,12 +142,14 @@ def _settings(args: Arguments, key: Sequence[str]) -> TrainingSettings:
 
 
 def _stream_job(spark: SparkSession, args: Arguments) -> StreamJob:
-    job = _STREAMS[args.job]
-    if job is CsvLoader:
-        return CsvLoader(spark, args.output, args.line_end)
-    if job in _MODEL_STREAMS:
-        return job(spark, args.output, ModelRegistry(spark, args.models or args.output))
-    return job(spark, args.output)
+    job, models = _STREAMS[args.job], ModelRegistry(spark, args.models or args.output)
+    further_arguments = {
+        CsvLoader: [args.line_end],
+        Scorer: [models, args.clean],
+        HourlySentiment: [models, args.clean],
+        Retrainer: [models, _settings(args, REVIEW_KEY)],
+    }
+    return job(spark, args.output, *further_arguments.get(job, []))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -181,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
             "action": "store_const",
             "dest": "line_end",
             "const": "\r\n",
+            "default": "\n",
             "help": "CSV records end in a carriage return and a line feed",
         },
         "--stop-words": {"help": "text file of stop words; by default Spark's English list"},
@@ -189,7 +183,8 @@ def _parser() -> argparse.ArgumentParser:
         "--seed": {"type": int, "default": defaults.seed},
         "--fit-features-on": {"choices": ["all", "train"], "default": defaults.fit_features_on},
     }
-    training = "--stop-words --vocabulary-size --test-percent --seed --fit-features-on"
+    split = "--test-percent --seed --fit-features-on"
+    training = f"--stop-words --vocabulary-size {split}"
     usages: dict[Callable, str] = {
         _run: f"input output --crlf {training}",
         _load: "input output --crlf",
@@ -199,17 +194,18 @@ def _parser() -> argparse.ArgumentParser:
         _tune: f"input output {training}",
         _score: "input output --models --text-column --clean",
         _ask: "models texts --clean",
-        _stream: "job input output --models --interval --crlf",
+        _stream: f"job input output --interval --crlf --models --clean {split}",
         _result: "job output --rows",
         _query: "name data_dir --output",
         _show: "input --rows",
     }
     parser = argparse.ArgumentParser(prog="starsift", description=__doc__)
+    parser.set_defaults(models=None, clean=False, line_end="\n", **asdict(defaults))
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, usage in usages.items():
         name, purpose = command.__name__.lstrip("_"), command.__doc__
         subparser = commands.add_parser(name, help=purpose, description=purpose)
-        subparser.set_defaults(command=command, models=None, line_end="\n")
+        subparser.set_defaults(command=command)
         for argument in usage.split():
             subparser.add_argument(argument, **arguments[argument])
     return parser

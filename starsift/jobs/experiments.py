@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from starsift.concurrency import map_concurrently
 from starsift.functions.labels import NEGATIVE, POSITIVE
+from starsift.jobs.train import publish
 from starsift.models.classifiers import DEFAULT_TRAINING, TrainingSettings, fit_logistic
 from starsift.models.dataset import Dataset, FitOn
 from starsift.models.selection import Trial, grade_trials, held_out_predictions, prepare_dataset
-from starsift.models.sentiment import ModelRegistry, SentimentModel
+from starsift.models.sentiment import SentimentModel
 from starsift.operators.evaluation import CELLS, class_quality, is_right
 from starsift.operators.insights import with_verdict
 from starsift.operators.splitting import TEST, TRAIN, deal_folds
@@ -43,7 +44,7 @@ def tune_penalty(
     log.info("Refitting on all documents with penalty %s", best)
     everything = prepare_dataset(corpus, rules, replace(settings, test_percent=0))
     model = SentimentModel(everything.features, fit_logistic(everything, settings, best))
-    ModelRegistry(corpus.sparkSession, output).publish(model)
+    publish(model, everything, output)
     return results
 
 

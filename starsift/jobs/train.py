@@ -12,6 +12,7 @@ from starsift.functions.labels import NEGATIVE, POSITIVE
 from starsift.functions.rows import bigint
 from starsift.jobs import ingest, prepare
 from starsift.models.classifiers import DEFAULT_TRAINING, TrainingSettings
+from starsift.models.dataset import Dataset
 from starsift.models.selection import Comparison, compare_classifiers, prepare_dataset
 from starsift.models.sentiment import ModelRegistry, SentimentModel
 from starsift.operators import errors, evaluation, insights, preparation
@@ -33,12 +34,19 @@ def train_and_publish(
     data = prepare_dataset(corpus, rules, settings)
     log.info("Training on %d documents and testing on %d", data.n_train, data.n_test)
     comparison = compare_classifiers(data, settings)
+    publish(comparison.winner, data, output)
     store(comparison.grades, output, "model_metrics")
-    version = ModelRegistry(corpus.sparkSession, output).publish(comparison.winner)
-    log.info("Published %s as version %d", comparison.winner.name, version)
     return comparison
 
 
+def publish(model: SentimentModel, trained_on: Dataset, output: str) -> None:
+    """Put a model in service. One that has not seen both classes may not replace another."""
+    models = ModelRegistry(model.features.spark, output)
+    if not trained_on.trains_both_classes and models.live_parts():
+        raise ValueError("The training rows lack a class; the model in service stays")
+    log.info("Published %s as version %d", model.name, models.publish(model))
+
+
 def report_on_winner(
     comparison: Comparison, reviews: DataFrame, output: str, key: Sequence[str] = REVIEW_KEY
 ) -> dict[str, DataFrame]:

@@ -72,6 +72,10 @@ class Dataset:
     def n_documents(self) -> int:
         return self.n_train + self.n_test
 
+    @property
+    def trains_both_classes(self) -> bool:
+        return all(self.counts[TRAIN, label] for label in CLASS_NAMES)
+
     def train_rows(self) -> DataFrame:
         """`label` and `features` of the training rows.
 

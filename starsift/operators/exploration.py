@@ -14,12 +14,9 @@ from starsift.functions.labels import NEGATIVE, POSITIVE, label_name
 from starsift.functions.numbers import percentage, share
 from starsift.functions.rows import literal_table, unfold
 from starsift.functions.votes import parse_votes
+from starsift.operators import sketches
 
 LENGTH_PERCENTILES = (5, 25, 50, 75, 95, 99)
-# 2**14 sketch registers give a standard error of about 0.8%.
-_DISTINCT_SKETCH_BITS = 14
-# The rank of an estimated percentile is off by at most one part in this many.
-_PERCENTILE_ACCURACY = 10_000
 
 
 def class_counts() -> list[Column]:
@@ -186,12 +183,12 @@ def helpfulness(labelled: DataFrame) -> DataFrame:
 def monthly_reach(labelled: DataFrame) -> DataFrame:
     """Reviews per month, with sketch estimates of the distinct authors and products behind them."""
     return (
-        with_month(labelled)
+        sketches.for_sketching(with_month(labelled))
         .groupBy("review_month")
         .agg(
             F.count("*").alias("n"),
-            _approx_distinct(F.col("reviewer_id")).alias("approx_reviewers"),
-            _approx_distinct(F.col("asin")).alias("approx_products"),
+            sketches.approx_distinct(F.col("reviewer_id")).alias("approx_reviewers"),
+            sketches.approx_distinct(F.col("asin")).alias("approx_products"),
         )
     )
 
@@ -200,11 +197,11 @@ def length_quantiles(
     labelled: DataFrame, percentiles: Sequence[int] = LENGTH_PERCENTILES
 ) -> DataFrame:
     """Estimated percentiles of the uncleaned review length, per class."""
-    lengths = F.percentile_approx(
-        F.length("full_review"), [point / 100 for point in percentiles], _PERCENTILE_ACCURACY
-    )
-    classes = labelled.groupBy("sentiment_text").agg(
-        F.count("*").alias("n"), lengths.alias("lengths")
+    lengths = sketches.approx_quantiles(F.length("full_review"), [p / 100 for p in percentiles])
+    classes = (
+        sketches.for_sketching(labelled)
+        .groupBy("sentiment_text")
+        .agg(F.count("*").alias("n"), lengths.alias("lengths"))
     )
     return classes.select(
         "sentiment_text",
@@ -213,9 +210,3 @@ def length_quantiles(
             for position, point in enumerate(percentiles)
         ),
     )
-
-
-def _approx_distinct(value: Column) -> Column:
-    # The sketch would skip empty strings, so it is fed hashes.
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _DISTINCT_SKETCH_BITS))

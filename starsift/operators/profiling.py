@@ -38,8 +38,13 @@ def overview(rows: DataFrame) -> DataFrame:
 
 
 def preview(rows: DataFrame, n: int = 10, key: str = "review_id") -> DataFrame:
-    """The `n` rows with the smallest key, whatever the layout of the files."""
-    return rows.orderBy(key).limit(n)
+    """The `n` rows with the smallest key, whatever the layout of the files.
+
+    The last of those keys is found first, from the key column alone. Parquet's statistics then
+    let the second scan skip nearly all of the wide columns.
+    """
+    (last,) = rows.select(key).orderBy(key).limit(n).agg(F.max(key)).first()
+    return rows.where(F.col(key).isNull() | (F.col(key) <= last)).orderBy(key).limit(n)
 
 
 def format_checks(reviews: DataFrame) -> DataFrame:

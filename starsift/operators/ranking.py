@@ -14,16 +14,19 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starsift.operators.exploration import class_counts
+from starsift.operators.sketches import approx_quantiles, for_sketching
 
 _RANGES_PER_PARTITION = 4
+# The sketch that finds the borders grows with their number.
+_MAX_RANGES = 4_096
 
 
 def range_borders(predictions: DataFrame, score: str = "score") -> list[float]:
     """Scores that cut the predictions into ranges of about equal size."""
     n_partitions = int(predictions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_ranges = n_partitions * _RANGES_PER_PARTITION
+    n_ranges = min(n_partitions * _RANGES_PER_PARTITION, _MAX_RANGES)
     shares = [step / n_ranges for step in range(1, n_ranges)]
-    return predictions.approxQuantile(score, shares, relativeError=0.25 / n_ranges)
+    return for_sketching(predictions).approxQuantile(score, shares, relativeError=0.25 / n_ranges)
 
 
 def sum_with_auc(tallies: DataFrame, by: Sequence[str], borders: Sequence[float]) -> DataFrame:
@@ -100,10 +103,11 @@ def approximate_auc(predictions: DataFrame, n_points: int = 1_000) -> DataFrame:
     `2 / n_points`, however rare a class is and however the scores bunch.
     """
     per_class = n_points // 2
-    midpoints = F.expr(f"array({', '.join(str((i + 0.5) / per_class) for i in range(per_class))})")
-    classes = predictions.groupBy("model_name", "sentiment_label").agg(
-        F.count("*").alias("n_class"),
-        F.percentile_approx("score", midpoints, 10 * n_points).alias("scores"),
+    scores = approx_quantiles(F.col("score"), [(i + 0.5) / per_class for i in range(per_class)])
+    classes = (
+        for_sketching(predictions)
+        .groupBy("model_name", "sentiment_label")
+        .agg(F.count("*").alias("n_class"), scores.alias("scores"))
     )
     model = Window.partitionBy("model_name")
     tallies = (

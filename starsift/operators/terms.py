@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import NEGATIVE
 from starsift.functions.text import split_words
+from starsift.operators.sketches import for_sketching
 
 # The frequent-items sketch is off by at most this many times total / counters.
 _SKETCH_ERROR_FACTOR = 3.5
@@ -119,7 +120,8 @@ def frequent_terms(corpus: DataFrame, rules: TermRules, min_share: float = 0.001
     n_candidates = int(1 / (cut_off - error)) + 1
     sketch = F.call_function("approx_top_k", F.col("term"), F.lit(n_candidates), F.lit(n_counters))
     return (
-        corpus.select(F.explode(split_words()).alias("term"))
+        for_sketching(corpus)
+        .select(F.explode(split_words()).alias("term"))
         .where(rules.is_term(F.col("term")))
         .agg(sketch.alias("candidates"), F.count("*").alias("n_tokens"))
         .select(F.inline_outer("candidates").alias("term", "approx_count"), "n_tokens")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.operators import errors, evaluation, insights, profiling
+from starsift.operators import errors, evaluation, insights
 from starsift.plans import inputs, sql
 from starsift.sources.tables import read_spread, read_stop_words, read_table
 
@@ -45,7 +45,7 @@ FROM predictions WHERE asin IS NOT NULL GROUP BY model_name, asin
 def first_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of the best model's product report: ten products in id order."""
     best = evaluation.predictions_of_best(inputs.predictions(spark, data_dir))
-    page = profiling.preview(insights.product_sentiment(best), key="asin")
+    page = insights.product_sentiment(best).orderBy("asin").limit(10)
     return page.select("asin", *page.drop("asin").columns)
 
 

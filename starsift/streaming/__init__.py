@@ -1 +1,23 @@
 """Structured Streaming jobs that keep stored tables current and survive restarts."""
+
+from starsift.streaming.retraining import Retrainer
+from starsift.streaming.reviews import (
+    CsvLoader,
+    LiveCorpus,
+    MonthlyVolume,
+    ProductRatings,
+    RollingNegativeShare,
+)
+from starsift.streaming.scoring import HourlySentiment, ModelQuality, Scorer
+
+STREAM_JOBS = (
+    CsvLoader,
+    MonthlyVolume,
+    LiveCorpus,
+    ProductRatings,
+    RollingNegativeShare,
+    Retrainer,
+    Scorer,
+    HourlySentiment,
+    ModelQuality,
+)

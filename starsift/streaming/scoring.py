@@ -60,16 +60,22 @@ class HourlySentiment(StreamJob):
     output_mode = "update"
 
     def __init__(
-        self, spark: SparkSession, output: str, models: ModelRegistry, late_minutes: int = 10
+        self,
+        spark: SparkSession,
+        output: str,
+        models: ModelRegistry,
+        clean: bool = False,
+        late_minutes: int = 10,
     ):
         super().__init__(spark, output)
         self.models = models
+        self.clean = clean
         self.late_minutes = late_minutes
         self.hours = TotalsTable(spark, output, self.name, keys=["hour_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         deadline = F.unix_micros("sent_at") + self.late_minutes * _MICROSECONDS_PER_MINUTE
-        answers = self.models.load().score(stream, "request_text").select(
+        answers = self.models.load().score(stream, "request_text", self.clean).select(
             "request_id",
             utc_hour(F.coalesce("sent_at", "received_at")).alias("hour_start"),
             (F.unix_micros("received_at") > deadline).alias("is_late"),

@@ -43,6 +43,7 @@ def test_one_pruned_scan_without_joins_or_python(plan_of, name):
 def test_filters_reach_the_scan(plan_of):
     pushed = re.search(r"PushedFilters: \[(.*?)\]", plan_of("class_share"))[1]
     assert "LessThanOrEqual(overall,2)" in pushed
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(review_id", plan_of("review_preview"))
 
 
 @pytest.mark.parametrize(

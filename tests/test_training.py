@@ -149,13 +149,15 @@ def test_scoring_works_after_the_session_has_observed_a_query(spark, data, logis
     ],
     ids=["no documents", "only negative", "only positive", "no vocabulary"],
 )
-def test_degenerate_corpora_still_give_a_model(spark, tmp_path, reviews, answer):
+def test_a_degenerate_corpus_gives_a_model_that_replaces_none(spark, tmp_path, reviews, answer):
     comparison = train.train_and_publish(corpus_of(spark, reviews), RULES, tmp_path)
     grades = comparison.grades.orderBy("model_name").select("n_documents", "auc", "is_best")
     assert grades.collect() == [(len(reviews), None, True), (len(reviews), None, False)]
     model = ModelRegistry(spark, tmp_path).load()
     scored = model.score(spark.sql("SELECT 'good book' AS text"), "text")
     assert scored.select("sentiment", "confidence").first() == answer
+    with pytest.raises(ValueError, match="lack a class"):
+        train.publish(model, comparison.data, tmp_path)
 
 
 def test_cross_validation_marks_the_best_penalty_and_publishes_it(spark, corpus, tmp_path):
