@@ -15,7 +15,7 @@ def k_core(reviews: DataFrame, k: int = 5) -> DataFrame:
     """The largest set of reviews in which every product and every author has `k` or more.
 
     Adds `product_reviews` and `reviewer_reviews`, both counted within that set. Removing a thin
-    product can make an author thin and the other way round, so both sides are peeled until
+    product can make an author thin and vice versa, so both sides are peeled until
     nothing changes. Each pass rewrites only the counts per product and author; the edges between
     them are read, and the reviews themselves are joined once, at the end.
     """

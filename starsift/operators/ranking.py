@@ -2,7 +2,7 @@
 
 Rows are first tallied per distinct score, which absorbs ties. The scores are then cut into ranges
 at their quantiles. Running counts are taken within each range in parallel, and completed with the
-totals of the other ranges, of which there are only a few per shuffle partition.
+totals of the other ranges, of which there are at most a few thousand.
 """
 
 import math
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starsift.operators.exploration import class_counts
 from starsift.operators.sketches import approx_quantiles, for_sketching
 
-_RANGES_PER_PARTITION = 4
+_RANGES_PER_PARTITION = 8
 # The sketch that finds the borders grows with their number.
 _MAX_RANGES = 4_096
 
@@ -36,7 +36,7 @@ def sum_with_auc(tallies: DataFrame, by: Sequence[str], borders: Sequence[float]
     `n_negative` and `n_positive`.
     """
     sums = [F.sum(name).alias(name) for name in tallies.columns if name not in (*by, "score")]
-    in_range = Window.partitionBy(*by, "score_range").orderBy("score")
+    in_range = Window.partitionBy("score_range", *by).orderBy("score")
     ranges = (
         _with_range(tallies, borders)
         .withColumn("points", _points(in_range, for_ties=1))
@@ -137,7 +137,7 @@ def _running_tallies(predictions: DataFrame) -> DataFrame:
         F.sum(positives).over(model).alias("all_positive"),
         F.sum(negatives).over(model).alias("all_negative"),
     )
-    in_range = Window.partitionBy("model_name", "score_range").orderBy(F.desc("score"))
+    in_range = Window.partitionBy("score_range", "model_name").orderBy(F.desc("score"))
     return tallies.join(ranges, ["model_name", "score_range"]).withColumns(
         {
             "tp": F.col("positive_above") + positives.over(in_range),
