@@ -71,7 +71,7 @@ def _train(spark: SparkSession, args: Arguments) -> None:
     reviews, rules = _read(spark, args.input), _rules(spark, args)
     corpus, settings = clean_corpus(label_reviews(reviews)), _settings(args, _key(reviews))
     comparison = train.train_and_publish(corpus, rules, args.output, settings)
-    train.report_on_winner(comparison, reviews, args.output, settings.key)
+    train.report_on_winner(comparison, reviews, args.output)
     comparison.grades.show(vertical=True)
 
 

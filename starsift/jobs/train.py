@@ -1,7 +1,7 @@
 """Training, publishing and reporting on the winning model, up to the whole run from CSV."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,6 @@ from starsift.models.selection import Comparison, compare_classifiers, prepare_d
 from starsift.models.sentiment import ModelRegistry, SentimentModel
 from starsift.operators import errors, evaluation, insights, preparation
 from starsift.operators.evaluation import n_rows
-from starsift.operators.splitting import REVIEW_KEY
 from starsift.operators.terms import TermRules
 from starsift.sources.stored import store
 
@@ -48,7 +47,7 @@ def publish(model: SentimentModel, trained_on: Dataset, output: str) -> None:
 
 
 def report_on_winner(
-    comparison: Comparison, reviews: DataFrame, output: str, key: Sequence[str] = REVIEW_KEY
+    comparison: Comparison, reviews: DataFrame, output: str
 ) -> dict[str, DataFrame]:
     """Store the reports on the winner's held-out predictions, and return them by table name."""
     predictions, grade = comparison.winner_predictions(), comparison.winner_grade()
@@ -59,7 +58,7 @@ def report_on_winner(
         "product_insights": insights.product_insights(comparison.data.rows, predictions),
         "rating_correlation": insights.rating_correlation(predictions),
         "predictions_by_rating": insights.rating_prediction_crosstab(predictions),
-        "error_examples": errors.error_examples(predictions, reviews, key=key),
+        "error_examples": errors.error_examples(predictions, reviews, key=comparison.data.key),
     }
     return _store_all(reviews.sparkSession, reports, output)
 
@@ -100,7 +99,7 @@ def run_from_exports(
     prepare.store_exploration(labelled, output)
     corpus = preparation.clean_corpus(labelled)
     comparison = train_and_publish(corpus, rules, output, replace(settings, key=key))
-    report_on_winner(comparison, reviews, output, key)
+    report_on_winner(comparison, reviews, output)
     return store(_summary(comparison, n_loaded=reviews.count()), output, "summary")
 
 

@@ -1,5 +1,6 @@
 """The two classifiers: fitting them, applying them, and reading what they have learnt."""
 
+import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -179,7 +180,8 @@ def _fit(
     name: str, estimator: LogisticRegression | RandomForestClassifier, rows: DataFrame
 ) -> Classifier:
     model = estimator.fit(rows)
-    losses = model.summary.objectiveHistory
+    # A failed line search repeats the last loss without being an iteration.
+    losses = [loss for loss, _ in itertools.groupby(model.summary.objectiveHistory)]
     # In Spark 4.1 the summary holds the session, which can no longer be sent to tasks once any
     # code in the application has used an `Observation`. Scoring would then fail.
     model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())

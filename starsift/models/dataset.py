@@ -31,6 +31,7 @@ class Dataset:
     """Featurised documents on shared storage, and their numbers by `(split_name, label)`."""
 
     features: TfidfFeatures
+    key: Sequence[str]
     rows: DataFrame
     counts: Counter
 
@@ -58,7 +59,7 @@ class Dataset:
             .sortWithinPartitions(*key)
         )
         sizes = rows.groupBy("split_name", "sentiment_label").count().collect()
-        return cls(features, rows, Counter({(side, label): n for side, label, n in sizes}))
+        return cls(features, key, rows, Counter({(side, label): n for side, label, n in sizes}))
 
     @property
     def n_train(self) -> int:

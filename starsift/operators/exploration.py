@@ -65,7 +65,7 @@ def exploration_report(labelled: DataFrame) -> DataFrame:
             ("total", "all", None),
             ("rating", F.col("overall").cast("string"), label_name(label)),
             ("class", label.cast("string"), label_name(label)),
-            ("month", F.date_format("month", "yyyy-MM"), None),
+            ("month", F.substring_index(F.col("month").cast("string"), "-", 2), None),
         ]
     )
     total_of_nothing = literal_table(labelled.sparkSession, [{**total, "count": 0}])

@@ -138,7 +138,7 @@ def _running_tallies(predictions: DataFrame) -> DataFrame:
         F.sum(negatives).over(model).alias("all_negative"),
     )
     in_range = Window.partitionBy("score_range", "model_name").orderBy(F.desc("score"))
-    return tallies.join(ranges, ["model_name", "score_range"]).withColumns(
+    return tallies.join(ranges, ["score_range", "model_name"]).withColumns(
         {
             "tp": F.col("positive_above") + positives.over(in_range),
             "fp": F.col("negative_above") + negatives.over(in_range),

@@ -15,34 +15,42 @@ IS_LABELLED = "overall <> 3 AND summary <> '' AND review_text <> ''"
 
 
 def without_tags(text: str) -> str:
+    """The text without markup tags; null counts as empty."""
     return f"regexp_replace(coalesce({text}, ''), '<[^>]+>', '', 'g')"
 
 
 def letters_only(text: str) -> str:
+    """The letters and white space outside tags."""
     return f"regexp_replace({without_tags(text)}, '[^a-zA-Z{_SPACE}]', '', 'g')"
 
 
 def cleaned(text: str = FULL_REVIEW) -> str:
+    """The text as the models are trained on it."""
     return f"regexp_replace(lower({letters_only(text)}), '^[{_SPACE}]+|[{_SPACE}]+$', '', 'g')"
 
 
 def words(text: str) -> str:
+    """The text split at every ASCII white space character."""
     return rf"string_split(regexp_replace({text}, '[\x09-\x0D]', ' ', 'g'), ' ')"
 
 
 def not_stop_word(term: str = "term") -> str:
+    """Whether a lowercase word is missing from the stop list."""
     return f"{term} NOT IN (SELECT lower(word) FROM stop_words)"
 
 
 def class_name(label: str) -> str:
+    """The name of class 0 or 1."""
     return f"CASE {label} WHEN 0 THEN 'Negative' ELSE 'Positive' END"
 
 
 def ratio(part: str, whole: str) -> str:
+    """A quotient that is 0 where the divisor is."""
     return f"coalesce(({part}) / nullif({whole}, 0), 0)"
 
 
 def three_decimals(value: str) -> str:
+    """The value to three decimals, half to even."""
     return f"round_even({value} * 1000, 0) / 1000"
 
 

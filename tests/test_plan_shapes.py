@@ -72,3 +72,9 @@ def test_scores_are_never_sorted_by_model_alone(plan_of):
 def test_scoring_needs_neither_a_shuffle_nor_python(spark, small_dir, registry):
     answers = registry.load().score(read_table(spark, small_dir, "score_requests"), "request_text")
     assert not re.search("Exchange|Python", physical_plan(answers))
+
+
+def test_training_leaves_nothing_that_an_executor_could_take_with_it(spark, comparison):
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    for rows in (comparison.data.rows, comparison.predictions, comparison.grades):
+        assert b"ReliableCheckpointRDD" in rows.rdd.toDebugString()

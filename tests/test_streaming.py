@@ -1,5 +1,6 @@
 """Each stream gets its input shuffled and in portions, and crashes once after writing a batch."""
 
+import copy
 import random
 from collections import defaultdict
 from datetime import timedelta
@@ -170,6 +171,8 @@ def test_the_running_scorer_switches_only_to_a_better_model(spark, tmp_path, inb
     try:
         for number, arrivals in enumerate([plain_reviews(range(150, 200)), new_wording]):
             deliver(feed, "review_feed", (change(r["review_id"], posted=0, **r) for r in arrivals))
+            if arrivals is new_wording:
+                crash_after_writing(copy.copy(retrainer), retrainer.watch(str(feed)))
             retrainer.catch_up(retrainer.watch(str(feed)))
             deliver(inbox, "score_requests", [request(number, "meh meh meh superb")])
             running.processAllAvailable()

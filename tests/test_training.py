@@ -114,12 +114,12 @@ def test_the_forest_relies_on_the_telling_words(data, forest):
     assert sum(row.importance for row in ranked) == pytest.approx(1)
 
 
-def test_the_loss_starts_at_the_entropy_of_the_labels_and_never_rises(data, logistic):
+def test_the_loss_starts_at_the_entropy_of_the_labels_and_keeps_falling(data, logistic):
     curve = classifiers.loss_curve(logistic, data).orderBy("iteration").collect()
     losses, p = [row.loss for row in curve], curve[0].positive_share
     assert [row.iteration for row in curve] == list(range(len(curve)))
     assert losses[0] == pytest.approx(-p * math.log(p) - (1 - p) * math.log(1 - p))
-    assert losses == sorted(losses, reverse=True)
+    assert losses == sorted(set(losses), reverse=True)
     assert 0 <= losses[-1] < losses[0] / 2
 
 
