@@ -6,7 +6,7 @@ after the join, and so only for the reviews that are reported on.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions import text
@@ -31,6 +31,7 @@ def misclassified_reviews(
     predictions: DataFrame, reviews: DataFrame, key: Sequence[str] = REVIEW_KEY
 ) -> DataFrame:
     """Every wrong prediction with its confidence and cleaned text; null if the review is gone."""
+    full_review = F.col("full_review")
     return (
         wrong_predictions(predictions)
         .join(_texts(reviews, key), list(key), "left")
@@ -42,7 +43,7 @@ def misclassified_reviews(
             "actual",
             "predicted",
             confidence(F.col("score")).alias("confidence"),
-            _cleaned_if_found().alias("cleaned_text"),
+            F.when(full_review.isNotNull(), text.clean_text(full_review)).alias("cleaned_text"),
         )
     )
 
@@ -63,9 +64,9 @@ def error_examples(
     )
     # Picking the few texts first keeps the review table out of the outer join's shuffle.
     texts = _texts(reviews, key).join(examples.hinted(), list(key), "left_semi")
-    return examples.rows.join(texts, list(key), "left").select(
-        *columns, text.snippet(_cleaned_if_found()).alias("snippet")
-    )
+    snippet = text.snippet(text.clean_text(F.col("full_review"))).alias("snippet")
+    snippets = texts.select(*key, snippet)
+    return examples.rows.join(snippets, list(key), "left").select(*columns, "snippet")
 
 
 def error_rate_by_length(predictions: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -106,8 +107,3 @@ def error_prone_terms(
 
 def _texts(reviews: DataFrame, key: Sequence[str]) -> DataFrame:
     return reviews.select(*key, text.full_review().alias("full_review"))
-
-
-def _cleaned_if_found() -> Column:
-    full_review = F.col("full_review")
-    return F.when(full_review.isNotNull(), text.clean_text(full_review))
