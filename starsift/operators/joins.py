@@ -1,19 +1,25 @@
 """Joins against a table with one row per key, safe when that table is large or a key is hot."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from starsift.workspace import cut_lineage
 
-MAX_BROADCAST_BYTES = 64 * 2**20
-# A key is hot from this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
-HOT_SHARE = 0.001
-# Enough that no portion of a hot key is hot itself.
-N_SALTS = round(1 / HOT_SHARE)
+MAX_BROADCAST_BYTES = 32 * 2**20
+# The facts of a key are dealt into portions of about this many rows.
+ROWS_PER_PORTION = 500
+# Once this many keys are split this many ways, nothing left holds over a thousandth of the rows.
+MAX_HOT_KEYS = 1_000
+MAX_PORTIONS = 1_000
 
+_SAMPLED_SHARE = 0.02
 _BYTES_PER_FIELD = 16
+_BYTES_PER_ELEMENT = 8
 
 
 @dataclass(frozen=True)
@@ -30,9 +36,8 @@ class Lookup:
 
     @classmethod
     def measure(cls, rows: DataFrame) -> "Lookup":
-        """Measure rows that are cheap to read again. Columns must be strings or of fixed width."""
-        strings = [name for name, data_type in rows.dtypes if data_type == "string"]
-        row_bytes = F.octet_length(F.concat_ws("", *strings)) + _BYTES_PER_FIELD * len(rows.columns)
+        """Measure rows that are cheap to read again. They may hold no maps."""
+        row_bytes = _content_bytes(rows, rows.schema)
         return cls(rows, rows.agg(F.sum(row_bytes)).first()[0] or 0)
 
     @property
@@ -47,19 +52,60 @@ class Lookup:
         """The rows, marked for broadcast only if they are small. For keys that cannot be hot."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
-    def join_to(self, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    def join_to(self, facts: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
         """Join distinct `facts` (left) with this table (right) on a key that may be hot.
 
-        A small table is broadcast. Otherwise the facts of each hot key are dealt into
-        portions, and only those keys' rows of this table are repeated to meet each portion.
+        A small table is broadcast. Otherwise the facts, which are then read twice, are dealt into
+        portions for each hot key, and only those keys' rows of this table are repeated to meet
+        each portion.
         """
-        if self.is_small:
+        key = [on] if isinstance(on, str) else list(on)
+        hot_keys = {} if self.is_small else _portions_of_hot_keys(facts, key)
+        if not hot_keys:
             return facts.join(self.hinted(), key, how)
-        is_hot = F.col(key).isin(facts.freqItems([key], HOT_SHARE).first()[0])
-        salt = F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(N_SALTS))).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, N_SALTS - 1).otherwise(0)))
+        n_portions = _value_by_hash(hot_keys, key, default=1)
+        salt = F.pmod(F.hash(*facts.columns), n_portions)
+        every_salt = F.explode(F.sequence(F.lit(0), n_portions - 1))
         return (
             facts.withColumn("_salt", salt)
-            .join(self.rows.withColumn("_salt", every_salt), [key, "_salt"], how)
+            .join(self.rows.withColumn("_salt", every_salt), [*key, "_salt"], how)
             .drop("_salt")
         )
+
+
+def _portions_of_hot_keys(facts: DataFrame, key: list[str]) -> dict[int, int]:
+    """The number of portions for the most frequent keys, by their hash.
+
+    The frequencies are estimated. They only spread the work, and never change a result.
+    """
+    sampled_per_portion = ROWS_PER_PORTION * _SAMPLED_SHARE
+    counts = facts.select(F.xxhash64(*key).alias("key")).sample(_SAMPLED_SHARE, seed=0)
+    frequent = counts.groupBy("key").count().where(F.col("count") > sampled_per_portion)
+    return {
+        key_hash: min(math.ceil(n / sampled_per_portion), MAX_PORTIONS)
+        for key_hash, n in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    }
+
+
+def _value_by_hash(values: dict[int, int], key: list[str], default: int) -> Column:
+    # As SQL text, the literals reach the JVM in one call. Searching a map is linear, hence the set.
+    hashes = F.expr(f"xxhash64({', '.join(key)}) IN ({', '.join(f'{h}L' for h in values)})")
+    table = F.expr(f"map({', '.join(f'{h}L, {value}' for h, value in values.items())})")
+    return F.when(hashes, table[F.xxhash64(*key)]).otherwise(default)
+
+
+def _content_bytes(value: Column | DataFrame, data_type: DataType) -> Column | None:
+    """The bytes that a value takes beyond its slot in a row; None for a type of fixed width."""
+    if isinstance(data_type, StringType | BinaryType):
+        n_bytes = F.octet_length(value)
+    elif isinstance(data_type, StructType):
+        contents = (_content_bytes(value[field.name], field.dataType) for field in data_type)
+        slots = F.lit(_BYTES_PER_FIELD * len(data_type))
+        n_bytes = sum((content for content in contents if content is not None), slots)
+    elif isinstance(data_type, ArrayType):
+        inner, n_bytes = data_type.elementType, F.array_size(value) * _BYTES_PER_ELEMENT
+        if _content_bytes(value[0], inner) is not None:
+            n_bytes = F.aggregate(value, n_bytes, lambda n, x: n + _content_bytes(x, inner))
+    else:
+        return None
+    return F.coalesce(n_bytes, F.lit(0))

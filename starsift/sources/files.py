@@ -18,25 +18,25 @@ def literal_pattern(path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a file, and not a folder, is at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def depth_of(spark: SparkSession, path: str) -> int:
     """The number of names in `path` once it is made absolute."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).depth()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder is missing."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -44,24 +44,30 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def size_of(spark: SparkSession, path: str) -> int:
     """The number of bytes at or below `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def write_text(spark: SparkSession, path: str, content: str = "") -> None:
     """Create a small text file. Fails if there is one already."""
-    file_system, location = _locate(spark, path)
+    write_bytes(spark, path, content.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Fails if there is one already."""
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
-        stream.write(bytearray(content, "utf-8"))
+        stream.write(bytearray(content))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return stream.readAllBytes().decode("utf-8")
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for `path`, and its object for the path itself."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -35,3 +35,36 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them from the shared folder from then on."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_through(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `cut_lineage`, but as Parquet, which is compact and lets readers skip columns."""
+    return _write_and_read(rows, new_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """A new folder in the shared one, for tables that are needed only within a `with` block."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = new_folder(spark, purpose)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        file_system, location = files.locate(self._spark, self._folder)
+        file_system.delete(location, True)
+
+    def new_path(self) -> str:
+        """An unused path in this folder."""
+        return files.join(self._folder, uuid.uuid4().hex)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once, and read them from this folder until the block ends."""
+        return _write_and_read(rows, self.new_path())
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal_pattern(path))
