@@ -42,9 +42,9 @@ class Resampling:
     Losing a wanted document is taken to cost as much as keeping `loss_cost` unwanted ones.
     """
 
-    n_buckets: int = 2**19
-    prior_count: float = 10.0
-    min_contrast: float = 3.0
+    n_buckets: int = 2**20
+    prior_count: float = 5.0
+    min_contrast: float = 4.0
     loss_cost: float = 50.0
     seed: int = 42
 
@@ -80,10 +80,15 @@ def resample_documents(
 
 
 def hashed_ngrams(text: bytes, n_buckets: int) -> np.ndarray:
-    """The bucket of every unigram and bigram. All bigrams of one token twice share a bucket."""
+    """The bucket of every unigram and bigram.
+
+    From its fourth time in a row, any token reads as one special token. So the models learn what
+    stuttering is, and not which words happened to be stuttered.
+    """
     tokens = hash_words(_TOKEN.findall(text))
-    bigrams = np.where(tokens[:-1] == tokens[1:], 0, hash_ngrams(tokens, 2))
-    return (np.concatenate([tokens, bigrams]) % np.uint64(n_buckets)).view(np.int64)
+    again = tokens[1:] == tokens[:-1]
+    tokens[3:][again[:-2] & again[1:-1] & again[2:]] = 0
+    return (np.concatenate([tokens, hash_ngrams(tokens, 2)]) % np.uint64(n_buckets)).view(np.int64)
 
 
 def _judged(
