@@ -27,7 +27,7 @@ class Lookup:
     """A computed table of measured size, which decides how it is joined."""
 
     rows: DataFrame
-    n_bytes: int
+    n_bytes: float
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
@@ -40,6 +40,11 @@ class Lookup:
         row_bytes = _content_bytes(rows, rows.schema)
         return cls(rows, rows.agg(F.sum(row_bytes)).first()[0] or 0)
 
+    @classmethod
+    def large(cls, rows: DataFrame) -> "Lookup":
+        """Rows that are not worth measuring, since they grow in step with the input's content."""
+        return cls(rows, math.inf)
+
     @property
     def is_empty(self) -> bool:
         return self.n_bytes == 0
