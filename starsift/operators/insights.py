@@ -63,12 +63,14 @@ def most_negative_products(predictions: DataFrame, n: int = 20, min_reviews: int
 
 def rating_correlation(predictions: DataFrame) -> DataFrame:
     """Pearson's correlation of rating and predicted class; null if either is constant."""
-    # `corr` would raise on a constant column in ANSI mode.
+    # Merging partial aggregates leaves rounding noise in the variance of a constant column, so
+    # constancy is read from the extremes. `corr` would raise on such a column in ANSI mode.
+    both_vary = (F.min("overall") < F.max("overall")) & (F.min("prediction") < F.max("prediction"))
     spread = F.sqrt(F.var_pop("overall") * F.var_pop("prediction"))
     pearson = F.try_divide(F.covar_pop("overall", "prediction"), spread)
     within_bounds = F.when(F.abs(pearson) > 1, F.signum(pearson)).otherwise(pearson)
     return predictions.groupBy("model_name").agg(
-        F.count("*").alias("n"), within_bounds.alias("correlation")
+        F.count("*").alias("n"), F.when(both_vary, within_bounds).alias("correlation")
     )
 
 

@@ -1,12 +1,15 @@
 import os
 from pathlib import Path
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from starsift.jobs.train import train_and_publish
 from starsift.models.sentiment import ModelRegistry
 from starsift.plans import inputs
+from starsift.sources.schemas import BY_TABLE
 from tests import awkward
 from tests.support import write_tables
 
@@ -37,6 +40,19 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def scattered_dir(small_dir, tmp_path_factory):
+    """Every table shuffled and cut into several files, so that partial results have to be merged."""
+    folder = tmp_path_factory.mktemp("scattered")
+    for name in BY_TABLE:
+        rows = pq.read_table(Path(small_dir, f"{name}.parquet"))
+        order = np.random.default_rng(0).permutation(len(rows))
+        (folder / f"{name}.parquet").mkdir()
+        for number, picked in enumerate(np.array_split(order, 7)):
+            pq.write_table(rows.take(picked), folder / f"{name}.parquet" / f"{number}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -13,3 +13,8 @@ EXACT_QUERIES = [name for name, query in QUERIES.items() if sql_of(query)]
 def test_query_matches_its_sql(spark, request, name, folder):
     data_dir, query = request.getfixturevalue(folder), QUERIES[name]
     assert_same_rows(query(spark, data_dir), run_sql(data_dir, sql_of(query)))
+
+
+@pytest.mark.parametrize("name", EXACT_QUERIES)
+def test_query_does_not_depend_on_the_files(spark, name, small_dir, scattered_dir):
+    assert_same_rows(QUERIES[name](spark, scattered_dir), run_sql(small_dir, sql_of(QUERIES[name])))

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from starsift.jobs import prepare
-from starsift.operators import evaluation, exploration, insights
+from starsift.operators import evaluation, exploration, insights, ranking
 from starsift.operators.preparation import label_reviews
 from starsift.sources.stored import read_stored
 from tests.support import frame, logged, review
@@ -73,12 +73,44 @@ def test_product_means_round_half_to_even(spark):
     assert (product.avg_predicted_sentiment, product.avg_rating) == (0.062, 1.188)
 
 
-def test_a_constant_prediction_has_no_correlation(spark):
-    predictions = predictions_of(spark, [(1, 0.9), (5, 0.8)])
-    assert insights.rating_correlation(predictions).first().correlation is None
+@pytest.mark.parametrize(
+    "rated_scores",
+    [[(1 + n % 5, 0.9) for n in range(49)], [(5, n / 49) for n in range(49)]],
+    ids=["constant prediction", "constant rating"],
+)
+def test_a_constant_column_has_no_correlation_across_files(spark, tmp_path, rated_scores):
+    for _ in range(2):
+        predictions_of(spark, rated_scores).coalesce(1).write.parquet(str(tmp_path), mode="append")
+    predictions = spark.read.parquet(str(tmp_path))
+    assert predictions.rdd.getNumPartitions() == 2
+    assert insights.rating_correlation(predictions).first()[1:] == (98, None)
 
 
 def test_a_score_on_a_threshold_counts_as_negative_there(spark):
     predictions = predictions_of(spark, [(1, percent / 100) for percent in range(101)])
     sweep = evaluation.threshold_sweep(predictions).select("threshold_pct", "tn")
     assert dict(sweep.collect()) == {percent: percent + 1 for percent in range(1, 100)}
+
+
+def test_the_standard_error_of_an_auc(spark):
+    # The positives outrank 1, 1 and 1/2 of the negatives, which are outranked by 1 and 2/3 of them.
+    # Those shares have the variances 1/12 and 1/18, so the AUC's is 1/36 + 1/36.
+    predictions = predictions_of(spark, [(5, 0.9), (5, 0.8), (5, 0.3), (1, 0.1), (1, 0.4)])
+    (model,) = ranking.auc_intervals(predictions).collect()
+    assert (model.auc, model.std_error) == pytest.approx((5 / 6, (1 / 18) ** 0.5))
+    assert model.auc_low == pytest.approx(5 / 6 - 1.96 * model.std_error, abs=1e-4)
+
+
+def test_a_shift_from_a_fifth_to_four_fifths_negative(spark):
+    def rated(*stars):
+        return label_reviews(frame(spark, "reviews", [review(0, overall=n) for n in stars * 10]))
+
+    # The pooled share is 1/2, so the standard error is the root of 1/4 * (1/50 + 1/50), or 0.1.
+    (product,) = exploration.sentiment_shifts(rated(1, 4, 4, 5, 5), rated(1, 1, 2, 2, 5)).collect()
+    assert product[1:] == pytest.approx((50, 50, 0.2, 0.8, 6.0))
+
+
+def test_helpfulness_pools_the_readable_votes(spark):
+    rows = [review(0, helpful=votes) for votes in ("[1, 2]", "[5, 6]", "[0, 0]", "3/4", None)]
+    (rating,) = exploration.helpfulness(label_reviews(frame(spark, "reviews", rows))).collect()
+    assert rating[2:] == (5, 2, 8, 6, 0.75)
