@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,14 +12,21 @@ from starsift.concurrency import map_concurrently
 from starsift.functions.labels import NEGATIVE, POSITIVE
 from starsift.jobs.train import publish
 from starsift.models.classifiers import DEFAULT_TRAINING, TrainingSettings, fit_logistic
-from starsift.models.dataset import Dataset, FitOn
-from starsift.models.selection import Trial, grade_trials, held_out_predictions, prepare_dataset
+from starsift.models.dataset import Dataset, FitOn, narrow_corpus
+from starsift.models.selection import (
+    Trial,
+    grade_trials,
+    held_out_predictions,
+    prepare_dataset,
+    split_and_featurise,
+)
 from starsift.models.sentiment import SentimentModel
 from starsift.operators.evaluation import CELLS, class_quality, is_right
 from starsift.operators.insights import with_verdict
 from starsift.operators.splitting import TEST, TRAIN, deal_folds
 from starsift.operators.terms import TermRules
 from starsift.sources.stored import store
+from starsift.workspace import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -37,14 +45,16 @@ def tune_penalty(
 
     The AUC per penalty and fold is stored as `cross_validation`.
     """
-    _, grades = grade_trials(_train_folds(corpus, rules, penalties, n_folds, settings))
+    on_everything = replace(settings, test_percent=0)
+    with Scratch(corpus.sparkSession, "corpus") as scratch:
+        stored = scratch.store(narrow_corpus(corpus, settings.key))
+        _, grades = grade_trials(_train_folds(stored, rules, penalties, n_folds, settings))
+        everything = split_and_featurise(stored, rules, on_everything)
     results = store(_mark_best_penalty(grades), output, "cross_validation")
 
-    best = results.where("is_best").first().penalty
-    log.info("Refitting on all documents with penalty %s", best)
-    everything = prepare_dataset(corpus, rules, replace(settings, test_percent=0))
-    model = SentimentModel(everything.features, fit_logistic(everything, settings, best))
-    publish(model, everything, output)
+    best = replace(on_everything, penalty=results.where("is_best").first().penalty)
+    log.info("Refitting on all documents with penalty %s", best.penalty)
+    publish(SentimentModel.of(everything, fit_logistic(everything, best), best), everything, output)
     return results
 
 
@@ -76,10 +86,12 @@ def check_feature_leakage(
     """Test quality with features fitted on all documents, and on the training ones alone."""
 
     def train(fit_on: FitOn) -> Trial:
-        data = prepare_dataset(corpus, rules, replace(settings, fit_features_on=fit_on))
+        data = split_and_featurise(stored, rules, replace(settings, fit_features_on=fit_on))
         return Trial({"fit_on": fit_on}, data, fit_logistic(data, settings))
 
-    _, grades = grade_trials(map_concurrently(corpus.sparkSession, train, ["all", TRAIN]))
+    with Scratch(corpus.sparkSession, "corpus") as scratch:
+        stored = scratch.store(narrow_corpus(corpus, settings.key))
+        _, grades = grade_trials(map_concurrently(corpus.sparkSession, train, ["all", TRAIN]))
     n_fitted = F.when(F.col("fit_on") == TRAIN, F.col("n_train")).otherwise(F.col("n_documents"))
     return grades.select(
         "fit_on", "n_documents", "n_test", n_fitted.alias("n_fitted"), "n_terms", "accuracy", "auc"
@@ -100,7 +112,9 @@ def find_rating_conflicts(
     probabilities from saturating, and balanced weights keep it from calling a bland text positive
     only because most reviews are.
     """
-    trials = _train_folds(corpus, rules, [penalty], n_folds, settings, balanced=True)
+    with Scratch(corpus.sparkSession, "corpus") as scratch:
+        stored = scratch.store(narrow_corpus(corpus, settings.key))
+        trials = _train_folds(stored, rules, [penalty], n_folds, settings, balanced=True)
     verdicts = with_verdict(held_out_predictions(trials))
     return verdicts.where(~is_right() & (F.col("confidence") >= min_confidence)).select(
         *settings.key, "asin", "overall", F.col("sentiment").alias("text_sentiment"), "confidence"
@@ -108,7 +122,7 @@ def find_rating_conflicts(
 
 
 def _train_folds(
-    corpus: DataFrame,
+    stored: DataFrame,
     rules: TermRules,
     penalties: Sequence[float],
     n_folds: int,
@@ -116,21 +130,20 @@ def _train_folds(
     balanced: bool = False,
 ) -> list[Trial]:
     """One trial per fold and penalty. A fold's features are fitted once, on the other folds."""
-    spark = corpus.sparkSession
-    dealt = deal_folds(corpus, n_folds, settings.seed, settings.key)
+    spark, folds = stored.sparkSession, range(1, n_folds + 1)
+    dealt = deal_folds(stored, n_folds, settings.seed, settings.key)
 
-    def hold_out(fold: int) -> list[Trial]:
+    def hold_out(fold: int) -> Dataset:
         side = F.when(F.col("fold") == fold, TEST).otherwise(TRAIN)
-        data = Dataset.build(dealt.withColumn("split_name", side), rules, TRAIN, settings.key)
-
-        def train(penalty: float) -> Trial:
-            tags = {"penalty": float(penalty), "fold": fold}
-            return Trial(tags, data, fit_logistic(data, settings, penalty, balanced))
+        return Dataset.build(dealt.withColumn("split_name", side), rules, TRAIN, settings.key)
 
-        return map_concurrently(spark, train, penalties)
+    def train(choice: tuple[tuple[int, Dataset], float]) -> Trial:
+        (fold, data), penalty = choice
+        fitted = fit_logistic(data, replace(settings, penalty=penalty), balanced)
+        return Trial({"penalty": float(penalty), "fold": fold}, data, fitted)
 
-    by_fold = map_concurrently(spark, hold_out, range(1, n_folds + 1))
-    return [trial for trials in by_fold for trial in trials]
+    by_fold = zip(folds, map_concurrently(spark, hold_out, folds))
+    return map_concurrently(spark, train, product(by_fold, penalties))
 
 
 def _mark_best_penalty(grades: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Storing the stages between raw reviews and feature vectors."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from starsift.functions.labels import FIVE_STARS, RatingScale
+from starsift.functions.rows import bigint, literal_table
 from starsift.models.features import TfidfFeatures
 from starsift.operators import exploration, preparation
 from starsift.operators.splitting import REVIEW_KEY
@@ -15,6 +17,7 @@ from starsift.sources.stored import VersionedFolder, store
 log = logging.getLogger(__name__)
 
 _LABELLED_COLUMNS = (
+    "review_id",
     "asin",
     "overall",
     "full_review",
@@ -24,14 +27,6 @@ _LABELLED_COLUMNS = (
 )
 
 
-def report_funnel(reviews: DataFrame, output: str, scale: RatingScale = FIVE_STARS) -> DataFrame:
-    """Log the number of reviews left after each filter, and store it as `funnel`."""
-    funnel = store(preparation.cleaning_funnel(reviews, scale), output, "funnel")
-    for stage in funnel.collect():
-        log.info("%s: %d reviews, %d dropped", stage.stage, stage.n, stage.n_dropped)
-    return funnel
-
-
 def store_labelled(
     reviews: DataFrame,
     output: str,
@@ -39,9 +34,9 @@ def store_labelled(
     key: Sequence[str] = REVIEW_KEY,
 ) -> DataFrame:
     """Store the labelled, dated reviews as `labelled`, and report the funnel."""
-    report_funnel(reviews, output, scale)
-    labelled = preparation.label_reviews(reviews, scale)
-    return store(labelled.select(*key, *_LABELLED_COLUMNS), output, "labelled")
+    with _reporting_funnel(reviews, output, scale) as counted:
+        labelled = preparation.label_reviews(counted, scale)
+        return store(labelled.select(*dict.fromkeys([*key, *_LABELLED_COLUMNS])), output, "labelled")
 
 
 def store_corpus(
@@ -51,10 +46,10 @@ def store_corpus(
     key: Sequence[str] = REVIEW_KEY,
 ) -> DataFrame:
     """Store the cleaned, labelled texts as `corpus`, and report the funnel."""
-    report_funnel(reviews, output, scale)
-    corpus = preparation.clean_corpus(preparation.label_reviews(reviews, scale))
-    columns = (*key, "cleaned_text", "sentiment_label", "sentiment_text")
-    return store(corpus.select(*columns), output, "corpus")
+    with _reporting_funnel(reviews, output, scale) as counted:
+        corpus = preparation.clean_corpus(preparation.label_reviews(counted, scale))
+        columns = (*key, "cleaned_text", "sentiment_label", "sentiment_text")
+        return store(corpus.select(*columns), output, "corpus")
 
 
 def store_dropped(
@@ -95,3 +90,13 @@ def store_vectors(
     vectors = features.transform(corpus).select(*key, "sentiment_label", "term_counts", "features")
     # MLlib describes every position in the column's metadata, which each file would repeat.
     return store(vectors.withMetadata("term_counts", {}), output, "vectors")
+
+
+@contextmanager
+def _reporting_funnel(reviews: DataFrame, output: str, scale: RatingScale) -> Iterator[DataFrame]:
+    """Reviews that are counted as the block writes them; the counts are stored as `funnel`."""
+    observation = Observation()
+    yield reviews.observe(observation, *preparation.funnel_counts(scale))
+    log.info("Reviews left after each filter: %s", observation.get)
+    counts = {stage: bigint(n) for stage, n in observation.get.items()}
+    store(preparation.funnel_stages(literal_table(reviews.sparkSession, [counts])), output, "funnel")

@@ -1,7 +1,6 @@
 """The two classifiers: fitting them, applying them, and reading what they have learnt."""
 
 import itertools
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from starsift.functions.labels import CLASS_NAMES, POSITIVE, predicted_label
 from starsift.functions.rows import bigint, literal_table
 from starsift.functions.vectors import stored_indices, stored_values
-from starsift.models.dataset import ROWS_PER_PARTITION, Dataset, FitOn
+from starsift.models.dataset import Dataset, FitOn
 from starsift.models.features import TfidfFeatures
 from starsift.operators.splitting import REVIEW_KEY, TRAIN
 from starsift.sources import files
@@ -27,6 +26,9 @@ from starsift.sources import files
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
 
+# About 100 MB of sparse vectors for reviews of usual length.
+LOGISTIC_ROWS_PER_TASK = 200_000
+
 _MODEL_TYPES = {LOGISTIC: LogisticRegressionModel, FOREST: RandomForestClassificationModel}
 # Saves the forest a pass, and keeps it binary if a class is absent. The logistic fit must not be
 # told: with two declared classes, MLlib takes any constant label for the positive one.
@@ -38,7 +40,8 @@ class TrainingSettings:
     """How the corpus is split and the classifiers are trained.
 
     `key` names the columns that identify a document and so decide its side in the split. With
-    `fit_features_on="train"`, vocabulary and weights never see the test rows.
+    `fit_features_on="train"`, vocabulary and weights never see the test rows. `penalty` is the
+    logistic model's L2 penalty on its standardised weights.
     """
 
     key: Sequence[str] = REVIEW_KEY
@@ -48,6 +51,7 @@ class TrainingSettings:
     max_iterations: int = 100
     n_trees: int = 50
     max_depth: int = 5
+    penalty: float = 0.0
 
 
 DEFAULT_TRAINING = TrainingSettings()
@@ -92,26 +96,17 @@ class Classifier:
 
 
 def fit_logistic(
-    data: Dataset,
-    settings: TrainingSettings = DEFAULT_TRAINING,
-    penalty: float = 0.0,
-    balanced: bool = False,
+    data: Dataset, settings: TrainingSettings = DEFAULT_TRAINING, balanced: bool = False
 ) -> Classifier:
-    """Logistic regression with an L2 `penalty` on the standardised weights.
-
-    With `balanced`, each class carries half of the total row weight.
-    """
-    estimator = LogisticRegression(maxIter=settings.max_iterations, regParam=penalty)
+    """Logistic regression. With `balanced`, each class carries half of the total row weight."""
+    estimator = LogisticRegression(maxIter=settings.max_iterations, regParam=settings.penalty)
     rows = data.train_rows()
     if balanced:
         sizes = [max(data.counts[TRAIN, label], 1) for label in CLASS_NAMES]
         weights = F.lit([sum(sizes) / (2 * size) for size in sizes])
         rows = rows.withColumn("weight", weights[F.col("label")])
         estimator.setWeightCol("weight")
-    # A gradient costs little per row, so a small corpus is fitted faster in fewer tasks.
-    some_cores = rows.sparkSession.sparkContext.defaultParallelism / 4
-    n_tasks = math.ceil(max(some_cores, data.n_documents / ROWS_PER_PARTITION))
-    return _fit(LOGISTIC, estimator, rows.coalesce(n_tasks))
+    return _fit(LOGISTIC, estimator, rows.coalesce(data.n_train // LOGISTIC_ROWS_PER_TASK + 1))
 
 
 def fit_forest(data: Dataset, settings: TrainingSettings = DEFAULT_TRAINING) -> Classifier:

@@ -1,13 +1,12 @@
 """A corpus made ready for MLlib: featurised once and laid out the same way on every run."""
 
 import logging
-import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import CLASS_NAMES
@@ -21,9 +20,23 @@ log = logging.getLogger(__name__)
 
 FitOn = Literal["all", "train"]
 
-# About 100 MB of sparse vectors for reviews of usual length.
-ROWS_PER_PARTITION = 200_000
-_FEW_ROWS_PER_CORE = 20_000
+# MLlib's forest holds each row densely, at four bytes per term. That sizes the partitions.
+DENSE_BYTES_PER_PARTITION = 192 * 2**20
+_DENSE_BYTES_PER_TERM = 4
+# What a row takes besides: its key, its sparse vector, and its count in every bootstrap sample.
+_OTHER_BYTES_PER_ROW = 1_000
+
+_CARRIED = ("review_id", "asin", "overall", "sentiment_label")
+
+
+def narrow_corpus(corpus: DataFrame, key: Sequence[str] = REVIEW_KEY) -> DataFrame:
+    """The columns that training needs. Store them, and the text is cleaned only once."""
+    return corpus.select(*dict.fromkeys([*key, *_CARRIED]), "cleaned_text")
+
+
+def text_hash() -> Column:
+    """Recognises a document's text under whatever key it comes."""
+    return F.xxhash64("cleaned_text").alias("text_hash")
 
 
 @dataclass(frozen=True)
@@ -45,21 +58,23 @@ class Dataset:
     ) -> "Dataset":
         """Fit features on all documents or on the training ones, and apply them to all.
 
-        Rows are placed and ordered by key. A forest's bootstrap samples follow that layout, so
-        the same rows give the same forest however their files were arranged.
+        `split_corpus` is a stored `narrow_corpus` with a `split_name`. Rows are placed and ordered
+        by key, in as many partitions as their size asks for. A forest's bootstrap samples follow
+        that layout, so the same rows give the same forest on any cluster and from any files.
         """
         if fit_on not in ("all", TRAIN):
             raise ValueError(f"fit_on must be 'all' or 'train', not {fit_on!r}")
         fitted = split_corpus if fit_on == "all" else split_corpus.where(is_train())
         features = TfidfFeatures.fit(fitted, rules)
+        sizes = split_corpus.groupBy("split_name", "sentiment_label").count().collect()
+        counts = Counter({(side, label): n for side, label, n in sizes})
         rows = cut_lineage(
             features.transform(split_corpus)
-            .select(*key, "asin", "overall", "sentiment_label", "split_name", "features")
-            .repartition(_partitions_for(features), *key)
+            .select(*dict.fromkeys([*key, *_CARRIED]), text_hash(), "split_name", "features")
+            .repartition(n_partitions(counts.total(), features.n_terms), *key)
             .sortWithinPartitions(*key)
         )
-        sizes = rows.groupBy("split_name", "sentiment_label").count().collect()
-        return cls(features, key, rows, Counter({(side, label): n for side, label, n in sizes}))
+        return cls(features, key, rows, counts)
 
     @property
     def n_train(self) -> int:
@@ -89,15 +104,16 @@ class Dataset:
             rows = self.features.transform(blanks, words=F.array().cast("array<string>"))
         return rows.select(F.col("sentiment_label").alias("label"), "features")
 
+    def trained_on(self) -> DataFrame:
+        """`review_id` and `text_hash` of the training rows."""
+        return self.rows.where(is_train()).select("review_id", "text_hash")
+
     def test_rows(self) -> DataFrame:
         """The held-out rows."""
         return self.rows.where(~is_train())
 
 
-def _partitions_for(features: TfidfFeatures) -> int:
-    n_fitted = features.vocabulary["n_documents"][0].as_py() if features.n_terms else 0
-    cores = features.spark.sparkContext.defaultParallelism
-    if n_fitted < cores * _FEW_ROWS_PER_CORE:
-        # The logistic fit is then mostly waiting, and needs free cores to run beside the forest.
-        return math.ceil(cores * 3 / 4)
-    return cores * math.ceil(n_fitted / (cores * ROWS_PER_PARTITION))
+def n_partitions(n_rows: int, n_terms: int) -> int:
+    """As many partitions as keep a forest task within `DENSE_BYTES_PER_PARTITION`."""
+    n_bytes = n_rows * (n_terms * _DENSE_BYTES_PER_TERM + _OTHER_BYTES_PER_ROW)
+    return n_bytes // DENSE_BYTES_PER_PARTITION + 1

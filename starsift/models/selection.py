@@ -17,12 +17,12 @@ from starsift.models.classifiers import (
     fit_forest,
     fit_logistic,
 )
-from starsift.models.dataset import Dataset
+from starsift.models.dataset import Dataset, narrow_corpus
 from starsift.models.sentiment import SentimentModel
 from starsift.operators import evaluation
 from starsift.operators.splitting import split_train_test
 from starsift.operators.terms import TermRules
-from starsift.workspace import cut_lineage
+from starsift.workspace import Scratch, cut_lineage
 
 
 @dataclass(frozen=True)
@@ -53,8 +53,14 @@ class Comparison:
 def prepare_dataset(
     corpus: DataFrame, rules: TermRules, settings: TrainingSettings = DEFAULT_TRAINING
 ) -> Dataset:
-    """Split and featurise a corpus."""
-    split = split_train_test(corpus, settings.test_percent, settings.seed, settings.key)
+    """Split and featurise a corpus, which is computed once."""
+    with Scratch(corpus.sparkSession, "corpus") as scratch:
+        return split_and_featurise(scratch.store(narrow_corpus(corpus, settings.key)), rules, settings)
+
+
+def split_and_featurise(stored: DataFrame, rules: TermRules, settings: TrainingSettings) -> Dataset:
+    """The dataset of a `narrow_corpus` that is cheap to read again."""
+    split = split_train_test(stored, settings.test_percent, settings.seed, settings.key)
     return Dataset.build(split, rules, settings.fit_features_on, settings.key)
 
 
@@ -67,7 +73,7 @@ def compare_classifiers(data: Dataset, settings: TrainingSettings = DEFAULT_TRAI
     predictions, grades = grade_trials([Trial({"model_name": c.name}, data, c) for c in fitted])
     grades = cut_lineage(evaluation.rank_models(grades))
     best = by_name[grades.where("is_best").collect()[0].model_name]
-    return Comparison(data, predictions, grades, SentimentModel(data.features, best))
+    return Comparison(data, predictions, grades, SentimentModel.of(data, best, settings))
 
 
 def grade_trials(trials: Sequence[Trial]) -> tuple[DataFrame, DataFrame]:

@@ -1,36 +1,68 @@
 """A complete sentiment model, from text to answer, and the registry that puts it in service."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.concurrency import map_concurrently
 from starsift.functions.labels import predicted_label
 from starsift.functions.text import clean_text, split_words, tokenize
-from starsift.models.classifiers import Classifier
+from starsift.models.classifiers import Classifier, TrainingSettings
+from starsift.models.dataset import Dataset, text_hash
 from starsift.models.features import TfidfFeatures
 from starsift.operators.insights import with_verdict
 from starsift.sources import files
 from starsift.sources.stored import Part, VersionedFolder
 
+_SETTINGS = "training.json"
+
 
 @dataclass(frozen=True)
 class SentimentModel:
-    """A classifier together with the features it was trained on."""
+    """A classifier together with its features, and a record of how and on what it was trained."""
 
     features: TfidfFeatures
     classifier: Classifier
+    settings: TrainingSettings
+    trained_on: DataFrame
+
+    @classmethod
+    def of(cls, data: Dataset, fitted: Classifier, settings: TrainingSettings) -> "SentimentModel":
+        """A classifier that has just been fitted on a dataset."""
+        return cls(data.features, fitted, settings, data.trained_on())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SentimentModel":
         """Read what `save` wrote."""
-        features = TfidfFeatures.load(spark, files.join(folder, "features"))
-        return cls(features, Classifier.load(spark, files.join(folder, "classifier")))
+        trained_on = files.literal_pattern(files.join(folder, "trained_on"))
+        return cls(
+            TfidfFeatures.load(spark, files.join(folder, "features")),
+            Classifier.load(spark, files.join(folder, "classifier")),
+            TrainingSettings(**json.loads(files.read_text(spark, files.join(folder, _SETTINGS)))),
+            spark.read.schema("review_id long, text_hash long").parquet(trained_on),
+        )
 
     def save(self, folder: str) -> None:
         """Write the model into a new folder."""
-        self.features.save(files.join(folder, "features"))
-        self.classifier.save(self.features.spark, files.join(folder, "classifier"))
+        spark = self.features.spark
+        writes = [
+            lambda: self.features.save(files.join(folder, "features")),
+            lambda: self.classifier.save(spark, files.join(folder, "classifier")),
+            lambda: self.trained_on.write.parquet(files.join(folder, "trained_on")),
+        ]
+        map_concurrently(spark, lambda write: write(), writes)
+        files.write_text(spark, files.join(folder, _SETTINGS), json.dumps(asdict(self.settings)))
+
+    def unseen(self, corpus: DataFrame) -> DataFrame:
+        """The documents of which training saw neither any version nor, under any id, the text."""
+        return (
+            corpus.join(self.trained_on, "review_id", "left_anti")
+            .withColumn("text_hash", text_hash())
+            .join(self.trained_on.select("text_hash").distinct(), "text_hash", "left_anti")
+            .select(corpus.columns)
+        )
 
     @property
     def name(self) -> str:

@@ -72,7 +72,11 @@ def funnel_counts(scale: RatingScale = FIVE_STARS) -> list[Column]:
 
 def cleaning_funnel(reviews: DataFrame, scale: RatingScale = FIVE_STARS) -> DataFrame:
     """One row per preparation stage with the reviews it leaves and drops, from a single scan."""
-    counts = reviews.agg(*funnel_counts(scale))
+    return funnel_stages(reviews.agg(*funnel_counts(scale)))
+
+
+def funnel_stages(counts: DataFrame) -> DataFrame:
+    """The one row of `funnel_counts` as one row per stage."""
     stages = counts.columns
     return counts.select(
         unfold(

@@ -3,11 +3,12 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from starsift.jobs import experiments, train
-from starsift.models import classifiers, term_reports
+from starsift.models import classifiers, dataset, term_reports
 from starsift.models.selection import prepare_dataset
 from starsift.models.sentiment import ModelRegistry
 from starsift.operators.splitting import is_train, split_train_test
@@ -19,6 +20,7 @@ from tests.support import (
     COMPLAINTS,
     PRAISE,
     assert_same_rows,
+    configured,
     corpus_of,
     pairwise_auc,
     plain_reviews,
@@ -134,6 +136,36 @@ def test_models_depend_neither_on_test_labels_nor_on_row_order(spark, data, logi
     assert_same_rows(scores(classifiers.fit_forest(other), other), scores(forest, data))
 
 
+def test_the_forest_is_the_same_on_any_number_of_cores(spark, corpus, monkeypatch):
+    def scores_on(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        cluster_settings = spark.sparkContext._jsc.sc().conf()
+        cluster_settings.set("spark.default.parallelism", str(cores))
+        try:
+            with configured(spark, {"spark.sql.shuffle.partitions": cores}):
+                data = prepare_dataset(corpus.repartition(cores), RULES)
+                assert data.rows.rdd.getNumPartitions() == 4
+                return scores(classifiers.fit_forest(data), data).toArrow()
+        finally:
+            cluster_settings.remove("spark.default.parallelism")
+
+    monkeypatch.setattr(dataset, "DENSE_BYTES_PER_PARTITION", 100_000)
+    assert_same_rows(scores_on(cores=2), scores_on(cores=13))
+
+
+@pytest.mark.parametrize("n_rows", [0, 3_000, 10**6, 10**11])
+def test_no_forest_task_holds_more_than_its_share_of_dense_rows(n_rows):
+    assert n_rows * 40_000 / dataset.n_partitions(n_rows, 10_000) < dataset.DENSE_BYTES_PER_PARTITION
+
+
+def test_cross_validation_computes_its_corpus_once(spark, corpus, tmp_path):
+    n_computed = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda text: n_computed.add(1) or text)
+    counted = corpus.withColumn("cleaned_text", count("cleaned_text"))
+    experiments.tune_penalty(counted, RULES, tmp_path, penalties=[1])
+    assert n_computed.value == 300
+
+
 def test_scoring_works_after_the_session_has_observed_a_query(spark, data, logistic):
     spark.range(1).observe(Observation(), F.count("*")).collect()
     assert len(scores(logistic, data).collect()) == data.n_documents
