@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The newest version of a review is the one posted last; a tie goes to the later change.
@@ -22,6 +22,27 @@ def current_versions(
     return ranked.where(F.col("_age") == 1).drop("_age")
 
 
+def effective_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """The current version of each review in `changes`, unless `base` has one that is as new.
+
+    Of `base`, only ids and version stamps are read.
+    """
+    latest = current_versions(changes)
+    stale = base.join(_offers(latest), _same_review() & ~_offer_is_newer(), "left_semi")
+    return latest.join(stale.select("review_id"), "review_id", "left_anti")
+
+
+def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """The current versions, given a `base` with one row per review and any `changes` to it.
+
+    The base's texts are read once. They are shuffled at most once, and not at all while the
+    changed ids are few enough for Spark to broadcast.
+    """
+    offers = _offers(current_versions(changes))
+    standing = base.join(offers, _same_review() & _offer_is_newer(), "left_anti")
+    return standing.unionByName(effective_changes(base, changes))
+
+
 def as_first_versions(reviews: DataFrame) -> DataFrame:
     """Reviews as versions that any row of the feed supersedes."""
     return reviews.withColumns(
@@ -32,3 +53,16 @@ def as_first_versions(reviews: DataFrame) -> DataFrame:
 def new_reviews(feed: DataFrame, reviews: DataFrame) -> DataFrame:
     """The current version of each review in the feed that `reviews` does not hold."""
     return current_versions(feed).join(reviews.select("review_id"), "review_id", "left_anti")
+
+
+def _offers(versions: DataFrame) -> DataFrame:
+    return versions.select("review_id", F.struct(*VERSION_ORDER)).toDF("offered_id", "offered")
+
+
+def _same_review() -> Column:
+    return F.col("review_id") == F.col("offered_id")
+
+
+def _offer_is_newer() -> Column:
+    # Structs compare field by field with null as the smallest, just as versions are ordered.
+    return F.struct(*VERSION_ORDER) < F.col("offered")

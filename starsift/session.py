@@ -11,11 +11,6 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Long-running streams would otherwise keep every intermediate result they ever wrote.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The streams that drop repeated deliveries remember every key, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -48,15 +48,15 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def write_text(spark: SparkSession, path: str, content: str = "") -> None:
-    """Create a small text file. Fails if there is one already."""
-    write_bytes(spark, path, content.encode())
+def write_text(spark: SparkSession, path: str, content: str = "", replace: bool = False) -> None:
+    """Create a small text file. Fails if there is one already, unless it is to `replace` that."""
+    write_bytes(spark, path, content.encode(), replace)
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file. Fails if there is one already."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, replace: bool = False) -> None:
+    """Create a small file. Fails if there is one already, unless it is to `replace` that."""
     file_system, location = locate(spark, path)
-    with closing(file_system.create(location, False)) as stream:
+    with closing(file_system.create(location, replace)) as stream:
         stream.write(bytearray(content))
 
 

@@ -1,7 +1,8 @@
 """Output tables as plain Parquet folders that a failed or repeated job cannot damage.
 
 Every write goes to a new subfolder, named for the range of versions it holds, and counts once it
-is marked complete. Nothing is overwritten or deleted, so readers keep a whole table throughout.
+is marked complete. No data is overwritten or deleted, so readers keep a whole table throughout.
+A short list of the parts that may still be live spares them a look at all the superseded ones.
 """
 
 import json
@@ -12,16 +13,19 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsift.operators.revisions import current_versions
+from starsift.operators.pruning import near_ids_of
+from starsift.operators.revisions import apply_changes, current_versions
 from starsift.sources import files
 
 MAX_LIVE_PARTS = 16
 
 _COMPLETE = "_COMPLETE"
+_RECENT = "_recent_parts.json"
 # Tells a reader how the parts of a table combine, where that is more than a union.
 _MERGE_RULE = "_merge_rule.json"
 _PART_NAME = re.compile(r"v(\d+)-(\d+)-at\d+")
@@ -43,9 +47,12 @@ class VersionedFolder:
         self.path = files.join(folder, *names)
 
     def live_parts(self, before: float = math.inf) -> list[Part]:
-        """The complete parts that make up the content before a version, oldest first."""
+        """The complete parts that make up the content, oldest first.
+
+        `before` may name the newest version, to get the content as it was without that.
+        """
         live = []
-        for part in sorted(self._all_parts(), key=lambda p: (-p.last, p.first, p.path)):
+        for part in sorted(self._recent_parts(), key=lambda p: (-p.last, p.first, p.path)):
             if part.last < before and files.exists(self.spark, files.join(part.path, _COMPLETE)):
                 live.insert(0, part)
                 before = part.first
@@ -75,11 +82,25 @@ class VersionedFolder:
         name = f"v{first:08d}-{last:08d}-at{time.time_ns()}"
         part = Part(first, last, files.join(self.path, name))
         yield part
+        # Listed before it is complete, so the list never lacks a part that counts.
+        recent = [listed.path.rpartition("/")[2] for listed in (*self.live_parts(), part)]
+        files.write_text(self.spark, files.join(self.path, _RECENT), json.dumps(recent), replace=True)
         files.write_text(self.spark, files.join(part.path, _COMPLETE))
 
+    def _recent_parts(self) -> list[Part]:
+        try:
+            names = json.loads(files.read_text(self.spark, files.join(self.path, _RECENT)))
+        except (Py4JJavaError, json.JSONDecodeError):
+            # The list is missing or being rewritten. The folder gives the same answer, more slowly.
+            return self._all_parts()
+        return self._parts_named(names)
+
     def _all_parts(self) -> list[Part]:
-        names = map(_PART_NAME.fullmatch, files.names_in(self.spark, self.path))
-        return [Part(int(m[1]), int(m[2]), files.join(self.path, m[0])) for m in names if m]
+        return self._parts_named(files.names_in(self.spark, self.path))
+
+    def _parts_named(self, names: list[str]) -> list[Part]:
+        matches = filter(None, map(_PART_NAME.fullmatch, names))
+        return [Part(int(m[1]), int(m[2]), files.join(self.path, m[0])) for m in matches]
 
 
 class StoredTable(VersionedFolder):
@@ -121,6 +142,10 @@ class StoredTable(VersionedFolder):
     def _combine(self, parts: list[Part]) -> DataFrame:
         return self._reduce(self._scan(parts))
 
+    def _folded(self, parts: list[Part]) -> DataFrame:
+        """Several parts as compaction writes them."""
+        return self._combine(parts)
+
     def _compact(self, before: int) -> None:
         """Fold small recent parts into one. A large part is rewritten once they outweigh it."""
         parts = self.live_parts(before)
@@ -129,7 +154,7 @@ class StoredTable(VersionedFolder):
         sizes = [files.size_of(self.spark, part.path) for part in parts]
         while len(parts) > 2 and sizes[0] > sum(sizes[1:]):
             del parts[0], sizes[0]
-        self._write(self._combine(parts), parts[0].first, parts[-1].last)
+        self._write(self._folded(parts), parts[0].first, parts[-1].last)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> Part:
         with self.new_part(first, last) as part:
@@ -149,28 +174,32 @@ class ReviewTable(StoredTable):
     """One row per `review_id`: appending is an upsert in which the newest version wins.
 
     An upsert writes only the changes; they are applied when the table is read or compacted.
+    Compaction sorts the rows by id, so that a search for a few reviews skips most of the files.
     """
 
     _merge_rule = {"keep": "newest"}
 
-    def find(self, rows: DataFrame, before: int) -> DataFrame:
+    def find(self, rows: DataFrame, before: float = math.inf) -> DataFrame:
         """What the table held before a version for the reviews in `rows`, which has its columns."""
         parts = self.live_parts(before)
         if not parts:
             return rows.limit(0)
-        return current_versions(self._scan(parts).join(rows, "review_id", "left_semi"))
+        nearby = self._scan(parts).where(near_ids_of(rows, "review_id"))
+        return current_versions(nearby.join(rows, "review_id", "left_semi"))
+
+    def last_changes(self) -> DataFrame:
+        """The rows of the newest version."""
+        return self._scan([self.newest_part()])
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return current_versions(rows)
 
     def _combine(self, parts: list[Part]) -> DataFrame:
-        # Most of the oldest part is untouched. While the changed ids are few enough for Spark to
-        # broadcast, it is not shuffled at all.
-        base, changes = self._scan(parts[:1]), self._scan(parts[1:])
-        changed = changes.select("review_id")
-        contested = base.join(changed, "review_id", "left_semi")
-        untouched = base.join(changed, "review_id", "left_anti")
-        return current_versions(changes.unionByName(contested)).unionByName(untouched)
+        return apply_changes(self._scan(parts[:1]), self._scan(parts[1:]))
+
+    def _folded(self, parts: list[Part]) -> DataFrame:
+        # The window that picks the newest versions works on this layout, and sorts within it.
+        return current_versions(self._scan(parts).repartitionByRange("review_id"))
 
 
 class TotalsTable(StoredTable):

@@ -1,6 +1,8 @@
 """What all streaming jobs share: a checkpoint beside their tables, and one version per batch."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,13 @@ from pyspark.sql.types import StructType
 from starsift.sources import files
 from starsift.sources.tables import FILES_PER_BATCH, stream_parquet
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream that keeps tables in an output folder current.
@@ -22,6 +31,8 @@ class StreamJob(ABC):
     input_schema: StructType
     result_schema: str
     output_mode = "append"
+    # Such a job's state would outgrow the heap. It goes to RocksDB unless the session names a store.
+    remembers_every_key = False
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -53,14 +64,16 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for input every `interval` (such as `1 minute`), or just take what is there."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", files.join(self.output, "checkpoints", self.name))
             .trigger(**trigger)
             .foreachBatch(self.write)
-            .start()
         )
+        # A stream copies the session's settings when it starts.
+        with _with_defaults(self.spark, _STATE_ON_DISK if self.remembers_every_key else {}):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has not been processed yet, and return the result."""
@@ -87,3 +100,16 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
         .where("is_new")
         .drop("is_new")
     )
+
+
+@contextmanager
+def _with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, those of the settings that the session has not chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

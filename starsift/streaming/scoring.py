@@ -58,6 +58,7 @@ class HourlySentiment(StreamJob):
         "avg_confidence double"
     )
     output_mode = "update"
+    remembers_every_key = True
 
     def __init__(
         self,

@@ -1,4 +1,5 @@
 import random
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -7,11 +8,20 @@ from pyspark.sql import functions as F
 from starsift import workspace
 from starsift.functions.rows import literal_table
 from starsift.jobs import ingest
+from starsift.operators.pruning import near_ids_of
 from starsift.plans import intake
-from starsift.sources import stored
-from starsift.sources.stored import StoredTable, TotalsTable, read_stored
+from starsift.sources import files, stored
+from starsift.sources.stored import ReviewTable, StoredTable, TotalsTable, read_stored
 from tests import awkward
-from tests.support import assert_same_rows, change, frame, physical_plan, review, run_sql
+from tests.support import (
+    assert_same_rows,
+    change,
+    configured,
+    frame,
+    physical_plan,
+    review,
+    run_sql,
+)
 
 
 def ids(rows):
@@ -88,6 +98,60 @@ def test_a_small_feed_does_not_shuffle_the_stored_reviews(spark, small_dir):
     assert "SortMergeJoin" not in plan
 
 
+def test_a_large_feed_reads_and_shuffles_the_stored_texts_once(spark, small_dir):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999}
+    with configured(spark, settings):
+        lines = physical_plan(intake.merge_review_feed(spark, small_dir)).splitlines()
+    (scan,) = (n for n, line in enumerate(lines) if re.search("Scan.*review_text.*v0+-0+-", line))
+    assert sum("Exchange" in line for line in lines[:scan]) == 1
+
+
+def test_an_append_never_lists_the_superseded_parts(spark, tmp_path, monkeypatch):
+    for version in range(2_000):
+        (tmp_path / f"v00000000-{version:08d}-at0").mkdir()
+    StoredTable(spark, tmp_path).append(spark.range(1), 2_000)
+    monkeypatch.delattr(files, "names_in")
+    StoredTable(spark, tmp_path).append(spark.range(1, 2))
+    assert ids(read_stored(spark, tmp_path)) == [0, 1]
+
+
+def test_a_torn_list_of_recent_parts_loses_nothing(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    table.append(spark.range(1))
+    (tmp_path / stored._RECENT).write_text('["v000')
+    table.append(spark.range(1, 2))
+    assert ids(table.read()) == [0, 1]
+
+
+def test_a_search_for_a_few_reviews_is_pushed_into_files_sorted_by_id(spark, tmp_path, monkeypatch):
+    def versions(numbers):
+        return frame(spark, "review_feed", [change(n, n, posted=0) for n in numbers])
+
+    monkeypatch.setattr(stored, "MAX_LIVE_PARTS", 2)
+    table = ReviewTable(spark, tmp_path)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        for numbers in (range(0, 400, 2), range(1, 400, 2), [7, 8, 390]):
+            arrived = table.append(versions(numbers))
+    by_file = spark.read.parquet(table.live_parts()[0].path).groupBy(F.input_file_name())
+    for _, low, high, n in by_file.agg(F.min("review_id"), F.max("review_id"), F.count("*")).collect():
+        assert n == high - low + 1 < 400
+    assert ids(table.find(arrived, before=2).select("review_id")) == [7, 8, 390]
+    assert "GreaterThanOrEqual(review_id,7)" in physical_plan(table.find(arrived, before=2))
+
+
+def test_the_ranges_around_scattered_ids_miss_none(spark):
+    values = [-(2**63), 2**63 - 1, *(random.Random(n).getrandbits(62) for n in range(500))]
+    rows = spark.createDataFrame([(value,) for value in values], "id long")
+    assert rows.where(near_ids_of(rows, "id")).count() == len(values)
+
+
+def test_a_scratch_folder_goes_with_its_block(spark):
+    with workspace.Scratch(spark, "test") as scratch:
+        (path,) = scratch.store(spark.range(3, numPartitions=1)).inputFiles()
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path)
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     folder = spark.conf.get(workspace.CHECKPOINT_SETTING)
     assert workspace.new_folder(spark, "test").startswith(folder)
