@@ -71,6 +71,7 @@ BY_TABLE = {
     "review_csv": REVIEW_CSV,
     "review_feed": REVIEW_FEED,
     "score_requests": SCORE_REQUESTS,
+    "live_requests": SCORE_REQUESTS,
     "model_scores": MODEL_SCORES,
     "stop_words": STOP_WORDS,
 }

@@ -1,20 +1,24 @@
 """Retraining as the feed grows, and promoting a new model only when it is better."""
 
 import logging
+from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from starsift.functions.rows import literal_table
 from starsift.jobs import ingest
 from starsift.models.classifiers import DEFAULT_TRAINING, TrainingSettings
-from starsift.models.selection import compare_classifiers, prepare_dataset
+from starsift.models.dataset import narrow_corpus
+from starsift.models.selection import compare_classifiers, split_and_featurise
 from starsift.models.sentiment import ModelRegistry, SentimentModel
-from starsift.operators import evaluation, preparation
-from starsift.operators.splitting import is_train, split_train_test
+from starsift.operators import evaluation, preparation, revisions
 from starsift.sources import schemas
 from starsift.sources.stored import StoredTable
 from starsift.streaming.base import StreamJob
-from starsift.workspace import cut_lineage
+from starsift.workspace import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -22,17 +26,18 @@ log = logging.getLogger(__name__)
 class Retrainer(StreamJob):
     """Merges each batch of the feed into `current_reviews` and trains a challenger on them all.
 
-    Challenger and incumbent are graded on the same held-out reviews. The split goes by
-    `review_id`, so neither has trained on one of them, provided that the incumbent was trained
-    with the same `settings`. The challenger goes into service if its AUC is higher by more than
-    `min_gain`. Every decision is kept in the table `promotions`.
+    The challenger keeps the incumbent's term rules and penalty. Both are graded on the reviews that
+    neither has trained on, in any version or under any id, however the incumbent was made. The
+    challenger goes into service if its AUC there is higher by more than `min_gain`. A batch that
+    changes no review trains nothing. Every decision is kept in the table `promotions`.
     """
 
     name = "promotions"
     input_schema = schemas.REVIEW_FEED
     result_schema = (
-        "batch_no int, n_documents long, n_test long, incumbent_version int, incumbent_auc double, "
-        "challenger string, challenger_auc double, promoted boolean, model_version int"
+        "batch_no int, n_changed long, n_documents long, n_test long, incumbent_version int, "
+        "incumbent_auc double, challenger string, challenger_auc double, promoted boolean, "
+        "model_version int"
     )
 
     def __init__(
@@ -47,37 +52,63 @@ class Retrainer(StreamJob):
         self.models = models
         self.settings = settings
         self.min_gain = min_gain
+        self.reviews = ingest.current_reviews(spark, output)
         self.decisions = StoredTable(spark, output, self.name)
 
     def write(self, batch: DataFrame, version: int) -> None:
-        corpus = preparation.clean_corpus(
-            preparation.label_reviews(ingest.merge_feed(batch, self.output))
-        )
         incumbent_version, incumbent = self.models.in_service()
-        data = prepare_dataset(corpus, incumbent.features.rules, self.settings)
-        challenge = compare_classifiers(data, self.settings)
-        incumbent_auc = F.lit(self._held_out_auc(incumbent, corpus)).cast("double")
-        is_better = F.coalesce(F.col("auc") > incumbent_auc + self.min_gain, F.lit(False))
-        decision = challenge.winner_grade().select(
-            F.lit(version).alias("batch_no"),
-            "n_documents",
-            "n_test",
-            F.lit(incumbent_version).alias("incumbent_version"),
-            incumbent_auc.alias("incumbent_auc"),
-            F.col("model_name").alias("challenger"),
-            F.col("auc").alias("challenger_auc"),
-            is_better.alias("promoted"),
-            (incumbent_version + is_better.cast("int")).alias("model_version"),
-        )
-        # Recorded first: a replay after the promotion would only find the challenger's equal.
-        if self.decisions.append(decision, version).first().promoted:
-            log.info("Promoted version %d", self.models.publish(challenge.winner))
+        arrived = batch.select(*ingest.VERSION_COLUMNS)
+        known = self.reviews.read() if self.reviews.live_parts() else arrived.limit(0)
+        with Scratch(self.spark, "retraining") as scratch:
+            changes = scratch.store(revisions.effective_changes(known, arrived))
+            decision = {"n_changed": changes.count(), "promoted": False}
+            if decision["n_changed"]:
+                merged = revisions.apply_changes(known, changes)
+                challenger, outcome = self._challenge(incumbent, merged, scratch)
+                decision |= outcome
+            # In this order a replay after a crash finds the same changes, and the first decision
+            # stands. After a promotion it only trains the new incumbent's equal.
+            self._record(decision, version, incumbent_version)
+            if decision["promoted"]:
+                log.info("Promoted version %d", self.models.publish(challenger))
+            if decision["n_changed"]:
+                self.reviews.append(changes)
 
     def read(self) -> DataFrame:
         return self.decisions.read()
 
-    def _held_out_auc(self, model: SentimentModel, corpus: DataFrame) -> float | None:
-        split = split_train_test(corpus, self.settings.test_percent, self.settings.seed)
-        scored = model.score(split.where(~is_train()), "cleaned_text")
-        predictions = cut_lineage(scored.select("sentiment_label", "prediction", "margin"))
-        return evaluation.grade(predictions, by=(), rank_by="margin").first().auc
+    def _challenge(
+        self, incumbent: SentimentModel, reviews: DataFrame, scratch: Scratch
+    ) -> tuple[SentimentModel, dict[str, Any]]:
+        settings = replace(self.settings, penalty=incumbent.settings.penalty)
+        documents = preparation.clean_corpus(preparation.label_reviews(reviews))
+        corpus = scratch.store(narrow_corpus(documents, settings.key))
+        data = split_and_featurise(corpus, incumbent.features.rules, settings)
+        challenger = compare_classifiers(data, settings).winner
+        unseen = scratch.store(incumbent.unseen(challenger.unseen(corpus)))
+
+        def auc_of(model: SentimentModel) -> float | None:
+            scored = model.score(unseen, "cleaned_text")
+            predictions = scratch.store(scored.select("sentiment_label", "prediction", "margin"))
+            grades = evaluation.grade(predictions, by=(), rank_by="margin").collect()
+            return grades[0].auc if grades else None
+
+        old, new = auc_of(incumbent), auc_of(challenger)
+        return challenger, {
+            "n_documents": data.n_documents,
+            "n_test": unseen.count(),
+            "incumbent_auc": old,
+            "challenger": challenger.name,
+            "challenger_auc": new,
+            "promoted": new is not None and new > old + self.min_gain,
+        }
+
+    def _record(self, decision: dict[str, Any], version: int, incumbent_version: int) -> None:
+        values = decision | {
+            "batch_no": version,
+            "incumbent_version": incumbent_version,
+            "model_version": incumbent_version + decision["promoted"],
+        }
+        fields = StructType.fromDDL(self.result_schema)
+        row = {field.name: F.lit(values.get(field.name)).cast(field.dataType) for field in fields}
+        self.decisions.append(literal_table(self.spark, [row]), version)

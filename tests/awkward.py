@@ -178,6 +178,7 @@ TABLES = {
     "review_csv": REVIEW_CSV,
     "review_feed": REVIEW_FEED,
     "score_requests": SCORE_REQUESTS,
+    "live_requests": SCORE_REQUESTS,
     "model_scores": MODEL_SCORES,
     "stop_words": [{"word": word} for word in STOP_WORDS],
 }

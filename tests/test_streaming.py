@@ -1,9 +1,11 @@
 """Each stream gets its input shuffled and in portions, and crashes once after writing a batch."""
 
 import copy
+import csv
 import random
 from collections import defaultdict
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,14 +13,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
-from starsift.jobs import ingest
-from starsift.jobs.train import train_and_publish
+from starsift.jobs import experiments, ingest
+from starsift.jobs.train import run_from_exports, train_and_publish
 from starsift.models.sentiment import ModelRegistry
+from starsift.operators.splitting import is_train, split_train_test
 from starsift.operators.terms import TermRules
 from starsift.plans import live
-from starsift.session import DEFAULT_SETTINGS
 from starsift.sources import stored
-from starsift.streaming import reviews, scoring
+from starsift.streaming import retraining, reviews, scoring
 from starsift.streaming.retraining import Retrainer
 from tests import awkward
 from tests.support import (
@@ -111,11 +113,11 @@ def test_the_scorer_answers_every_delivery_once(spark, inbox, output, registry):
 
 
 def test_hourly_sentiment_counts_every_request_once(spark, inbox, output, registry):
-    state_on_disk = {key: value for key, value in DEFAULT_SETTINGS.items() if "stateStore" in key}
-    with configured(spark, state_on_disk):
-        hours = run_with_a_crash(
-            lambda: scoring.HourlySentiment(spark, output, registry), inbox, "score_requests"
-        )
+    hours = run_with_a_crash(
+        lambda: scoring.HourlySentiment(spark, output, registry), inbox, "score_requests"
+    )
+    assert "RocksDB" in Path(output, "checkpoints", "hourly_sentiment", "offsets", "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
     requests = frame(spark, "score_requests", awkward.SCORE_REQUESTS).distinct()
     by_hour = defaultdict(list)
@@ -184,3 +186,39 @@ def test_the_running_scorer_switches_only_to_a_better_model(spark, tmp_path, inb
     assert decisions.collect() == [(False, 0), (True, 1)]
     answers = scorer.result().orderBy("request_id").select("model_version", "sentiment")
     assert answers.collect() == [(0, "Positive"), (1, "Negative")]
+
+
+def train_by_tuning(spark, old_reviews, output):
+    experiments.tune_penalty(corpus_of(spark, old_reviews), TermRules([]), output, [0.1], n_folds=2)
+    return frame(spark, "reviews", old_reviews)
+
+
+def train_from_exports(spark, old_reviews, output):
+    with open(f"{output}.csv", "w", newline="") as export:
+        csv.writer(export).writerows(review.values() for review in old_reviews)
+    run_from_exports(spark, export.name, output, TermRules([]))
+    loaded = stored.read_stored(spark, output, "reviews")
+    return split_train_test(loaded, key=ingest.EXPORT_KEY).where(is_train())
+
+
+@pytest.mark.parametrize("train, penalty", [(train_by_tuning, 0.1), (train_from_exports, 0)])
+def test_both_models_are_graded_only_on_what_neither_has_seen(spark, output, monkeypatch, train, penalty):
+    old_reviews = plain_reviews(range(200))
+    new_wording = plain_reviews(range(200, 400), praise=["stellar", "neat"], complaints=["meh", "ugh"])
+    everything = frame(spark, "reviews", old_reviews + new_wording)
+    seen = [
+        *train(spark, old_reviews, output).collect(),
+        *split_train_test(everything).where(is_train()).collect(),
+    ]
+    ingest.seed_current_reviews(frame(spark, "reviews", old_reviews), output)
+    retrainer = Retrainer(spark, output, ModelRegistry(spark, output))
+    batch = frame(spark, "review_feed", (change(r["review_id"], posted=0, **r) for r in new_wording))
+    retrainer.write(batch, 0)
+    monkeypatch.delattr(retraining, "compare_classifiers")
+    retrainer.write(batch, 1)
+
+    challenge, repeats = retrainer.result().orderBy("batch_no").collect()
+    unseen = everything.where(~everything.review_text.isin([row.review_text for row in seen]))
+    assert (challenge.n_changed, challenge.n_test, challenge.promoted) == (200, unseen.count(), True)
+    assert retrainer.models.load().settings.penalty == penalty
+    assert (repeats.n_changed, repeats.challenger, repeats.model_version) == (0, None, 1)
