@@ -1,34 +1,53 @@
 """The k-core of the graph between products and the people who review them."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.rows import unfold
 from starsift.operators.joins import Lookup
-from starsift.workspace import cut_lineage
+from starsift.workspace import Scratch, cut_lineage
+
+log = logging.getLogger(__name__)
+
+# The edges are rewritten without the dead ones once no more than this share of them is alive.
+REWRITE_BELOW_SHARE = 0.7
 
 # Each side of the graph, and the output column for its number of reviews.
 _SIDES = {"asin": "product_reviews", "reviewer_id": "reviewer_reviews"}
+# Up to this size, the nodes of a pass become a filter that is pushed into the scan of the edges.
+_MAX_FILTER_BYTES = 8_000
 
 
 def k_core(reviews: DataFrame, k: int = 5) -> DataFrame:
     """The largest set of reviews in which every product and every author has `k` or more.
 
     Adds `product_reviews` and `reviewer_reviews`, both counted within that set. Removing a thin
-    product can make an author thin and vice versa, so both sides are peeled until
-    nothing changes. Each pass rewrites only the counts per product and author; the edges between
-    them are read, and the reviews themselves are joined once, at the end.
+    product can make an author thin and vice versa, so both sides are peeled until nothing changes.
+    Each pass rewrites the counts per product and author. The edges shrink after heavy passes, and
+    are sorted by node so that a light pass reads only a few pages of them. The reviews themselves
+    are joined once, at the end.
     """
     known = reviews.dropna(subset=list(_SIDES))
-    edges = cut_lineage(known.groupBy(*_SIDES).agg(F.count("*").alias("n")))
     product, author = map(_node, _SIDES)
     both_ways = [{"node": product, "neighbour": author}, {"node": author, "neighbour": product}]
-    links, n = edges.select(unfold(both_ways), "n"), F.col("n")
+    pairs, n = known.groupBy(*_SIDES).agg(F.count("*").alias("n")), F.col("n")
 
-    degrees = _sum_by_node(links)
-    while not (thin := Lookup.measure(degrees.where(n < k).select("node"))).is_empty:
-        losses = thin.join_to(links, "node", "left_semi").select("neighbour", -n)
-        degrees = _sum_by_node(degrees.where(n >= k).union(losses))
+    with Scratch(reviews.sparkSession, "core") as scratch:
+        edges = scratch.store(pairs.select(unfold(both_ways), n).sortWithinPartitions("node"))
+        degrees = _sum_by_node(edges)
+        n_stored = _total(degrees)
+        while not (thin := Lookup.measure(degrees.where(n < k).select("node"))).is_empty:
+            is_light = thin.n_bytes <= _MAX_FILTER_BYTES
+            if is_light:
+                lost = edges.where(F.col("node").isin([row.node for row in thin.rows.collect()]))
+            else:
+                lost = thin.join_to(edges, "node", "left_semi")
+            degrees = _sum_by_node(degrees.where(n >= k).union(lost.select("neighbour", -n)))
+            if not is_light and (n_alive := _total(degrees)) <= REWRITE_BELOW_SHARE * n_stored:
+                log.info("Shrinking the edges from %d to %d reviews", n_stored // 2, n_alive // 2)
+                edges, n_stored = scratch.store(_between(degrees, edges)), n_alive
 
     core = Lookup.measure(degrees)
     for side, count in _SIDES.items():
@@ -45,3 +64,15 @@ def _node(side: str) -> Column:
 def _sum_by_node(counts: DataFrame) -> DataFrame:
     # A node that has been peeled off has only losses left, and so stays out.
     return cut_lineage(counts.groupBy("node").agg(F.sum("n").alias("n")).where(F.col("n") > 0))
+
+
+def _total(degrees: DataFrame) -> int:
+    return degrees.agg(F.sum("n")).first()[0] or 0
+
+
+def _between(degrees: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges of which both ends are still there, sorted by node."""
+    alive = Lookup.measure(degrees.select("node"))
+    for end in ("node", "neighbour"):
+        edges = Lookup(alive.rows.toDF(end), alive.n_bytes).join_to(edges, end, "left_semi")
+    return edges.sortWithinPartitions("node")
