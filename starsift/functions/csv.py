@@ -20,14 +20,14 @@ def is_well_formed(text: Column) -> Column:
     return text.rlike(_WHOLE_RECORD)
 
 
-def has_fields(text: Column, n_fields: int) -> Column:
-    """Whether the text is one whole record of exactly that many fields; false for null."""
-    return text.isNotNull() & text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}+\z")
+def has_odd_quotes(text: Column) -> Column:
+    """Whether the text has an odd number of quotes, which no whole record has."""
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
 
 
-def field_equals(record: Column, position: int, word: str) -> Column:
-    """Whether the field at a position, from 0, is a plain word, with or without quotes."""
-    return record.rlike(rf'\A(?:{_FIELD},){{{position}}}+("?)\Q{word}\E\1(?:,|\z)')
+def without_carriage_return(line: Column) -> Column:
+    """A line that was cut off at a line feed, without the carriage return that may precede that."""
+    return F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
 
 
 def ends_inside_quotes(text: Column) -> Column:
@@ -46,6 +46,13 @@ def unquote(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
+def quote(value: Column) -> Column:
+    """A value as a field: in quotes if it needs them, and empty if it is null."""
+    text = F.coalesce(value.cast("string"), F.lit(""))
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+
+
 def whole_number(value: Column, data_type: DataType | str) -> Column:
     """Digits with an optional minus and `.0` as an integer; null if not that, or out of range."""
     return F.regexp_extract(value, r"\A(-?\d++)(?:\.0)?\z", 1).try_cast(data_type)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from starsift.sources import csv_files, files
 from starsift.sources.schemas import REVIEWS
 from starsift.sources.stored import ReviewTable, store
 from starsift.sources.tables import reviews_from_rows
+from starsift.workspace import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -19,17 +21,46 @@ EXPORT_KEY = ("file_name", "line_no")
 VERSION_COLUMNS = (*REVIEWS.names, "change_id", "posted_at")
 
 
+@dataclass(frozen=True)
+class LoadOptions:
+    """How exports are loaded.
+
+    With `by_header`, each file's first line names its columns; otherwise they go by position.
+    `set_aside` are records, by `file_name` and `csv_text`, that their sender could not put into a
+    file because they have no certain end; they join the quarantine. Unless `may_reject_all`, a load
+    that rejects records and loads none fails.
+    """
+
+    by_header: bool = False
+    set_aside: DataFrame | None = None
+    may_reject_all: bool = False
+
+    def sort(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The typed reviews and the rejected records among split ones."""
+        bind = csv_records.bind_by_header if self.by_header else csv_records.bind_by_position
+        bound = bind(records)
+        rejected = csv_records.rejected_records(bound)
+        if self.set_aside is not None:
+            aside = self.set_aside.select("file_name", "csv_text", F.lit("bad_quotes").alias("reason"))
+            rejected = rejected.unionByName(aside, allowMissingColumns=True)
+        return csv_records.typed_reviews(bound), rejected
+
+
+DEFAULT_LOAD = LoadOptions()
+
+
 def load_exports(
     spark: SparkSession,
     folder: str,
     output: str,
     fallback_rows: Iterable[Sequence | dict] | None = None,
-    line_end: str = "\n",
+    options: LoadOptions = DEFAULT_LOAD,
 ) -> DataFrame:
     """Load a folder of CSV exports as the table `reviews`, with rejects in `quarantine`.
 
-    Each review also carries its `file_name` and `line_no`. A missing folder is an error, unless
-    `fallback_rows` are given to be stored instead.
+    Each review also carries its `file_name` and `line_no`, and both counts are logged. A load that
+    fails for rejecting everything leaves the earlier `reviews` in place. A missing folder is an
+    error, unless `fallback_rows` are given to be stored instead.
     """
     if fallback_rows is not None and not files.exists(spark, folder):
         log.warning("No CSV exports at %s; storing the fallback rows", folder)
@@ -37,14 +68,14 @@ def load_exports(
         rows = reviews_from_rows(spark, fallback_rows).coalesce(1)
         return store(rows.withColumns(origin), output, "reviews")
 
-    records = csv_files.read_records(spark, folder, line_end)
-    quarantine(records, output)
-    return store(csv_records.typed_reviews(records), output, "reviews")
-
-
-def quarantine(records: DataFrame, output: str) -> DataFrame:
-    """Store the records that cannot be loaded, with their text and reason, as `quarantine`."""
-    return store(csv_records.rejected_records(records), output, "quarantine")
+    with Scratch(spark, "exports") as scratch:
+        reviews, rejected = options.sort(csv_files.read_records(spark, folder, scratch))
+        n_rejected = store(rejected, output, "quarantine").count()
+        if n_rejected and not options.may_reject_all and reviews.isEmpty():
+            raise ValueError(f"All {n_rejected} records of {folder} were rejected; see `quarantine`")
+        loaded = store(reviews, output, "reviews")
+    log.info("Loaded %d reviews and rejected %d records", loaded.count(), n_rejected)
+    return loaded
 
 
 def current_reviews(spark: SparkSession, output: str) -> ReviewTable:

@@ -86,7 +86,7 @@ def run_from_exports(
     output: str,
     rules: TermRules,
     settings: TrainingSettings = DEFAULT_TRAINING,
-    line_end: str = "\n",
+    options: ingest.LoadOptions = ingest.DEFAULT_LOAD,
 ) -> DataFrame:
     """The whole application, from a folder of CSV exports to a model in service.
 
@@ -94,7 +94,7 @@ def run_from_exports(
     report, both models' metrics and the winner's reports. Returns the one-row `summary`.
     """
     key = ingest.EXPORT_KEY
-    reviews = ingest.load_exports(spark, folder, output, line_end=line_end)
+    reviews = ingest.load_exports(spark, folder, output, options=options)
     labelled = prepare.store_labelled(reviews, output, key=key)
     prepare.store_exploration(labelled, output)
     corpus = preparation.clean_corpus(labelled)

@@ -1,44 +1,96 @@
-"""Judging and typing CSV records of review exports. The input has one record per `csv_text`."""
+"""Judging and typing CSV records of review exports.
+
+`split_records` cuts each `csv_text` into fields, once. Binding then says which field is which
+column, and the other operators take bound records.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from starsift.functions import csv, text
+from starsift.operators.joins import Lookup
 from starsift.sources.schemas import REVIEWS
 
+_BINDING = ("positions", "n_expected", "is_header")
+
+
+def split_records(records: DataFrame) -> DataFrame:
+    """Adds `fields`, still in their quotes, and `n_fields`; both are null for an unreadable record.
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """The records that cannot be loaded, with the `reason` and, if they can be told, `n_fields`."""
-    record, n_fields = F.col("csv_text"), F.col("n_fields")
+    Only an unreadable record keeps its `csv_text`, since the fields of any other add up to it.
+    """
+    record = F.col("csv_text")
     is_readable = text.is_filled(record) & csv.is_well_formed(record)
+    # Filters are not pushed below a generator, where each would split the record again.
+    fields = F.explode(F.array(F.when(is_readable, csv.split_fields(record))))
+    return records.withColumn("fields", fields).withColumns(
+        {"n_fields": F.array_size("fields"), "csv_text": F.when(F.col("fields").isNull(), record)}
+    )
+
+
+def bind_by_position(records: DataFrame) -> DataFrame:
+    """Split records whose ten fields are the review columns in order; `asin` marks a header."""
+    is_header = F.get("fields", 1).isin("asin", '"asin"')
+    binding = F.lit(list(range(len(REVIEWS)))), F.lit(len(REVIEWS)), is_header
+    return records.withColumns(dict(zip(_BINDING, binding)))
+
+
+def bind_by_header(records: DataFrame) -> DataFrame:
+    """Split records whose fields are named by the first line of their file. They are read twice.
+
+    Case, spaces and underscores in a name do not matter, and a blank name is `review_id`. Unknown
+    columns are ignored. If a first line names no review column, its whole file is rejected.
+    """
+    names = F.transform("fields", _column_name)
+    positions = F.array(*(F.array_position("names", name.replace("_", "")) for name in REVIEWS.names))
+    headers = (
+        records.where(F.col("line_no") == 1)
+        .select("file_name", F.col("fields").alias("header"), names.alias("names"))
+        .withColumn("positions", F.transform(positions, lambda n: (n - 1).cast("int")))
+        .where(F.array_max(F.slice("positions", 2, len(REVIEWS))) >= 0)
+        .select("file_name", "header", "positions", F.size("header").alias("n_expected"))
+    )
+    bound = Lookup.of(headers).join_to(records, "file_name", "left")
+    return bound.withColumn("is_header", F.col("fields") == F.col("header")).drop("header")
+
+
+def rejected_records(bound: DataFrame) -> DataFrame:
+    """The records that cannot be loaded, with their text, `n_fields` if known, and the `reason`."""
+    n_fields, n_expected = F.col("n_fields"), F.col("n_expected")
     reason = (
-        F.when(~text.is_filled(record), "empty")
+        F.when(~text.is_filled(F.col("csv_text")), "empty")
         .when(n_fields.isNull(), "bad_quotes")
-        .when(n_fields < len(REVIEWS), "too_few_fields")
+        .when(n_expected.isNull(), "no_header")
+        .when(n_fields < n_expected, "too_few_fields")
         .otherwise("too_many_fields")
     )
     return (
-        records.where(~csv.has_fields(record, len(REVIEWS)))
-        .withColumn("n_fields", F.when(is_readable, F.size(csv.split_fields(record))))
+        bound.where(~F.coalesce(n_fields == n_expected, F.lit(False)))
+        .withColumn("csv_text", F.coalesce("csv_text", F.array_join("fields", ",")))
         .withColumn("reason", reason)
+        .drop("fields", *_BINDING)
     )
 
 
-def typed_reviews(records: DataFrame) -> DataFrame:
+def typed_reviews(bound: DataFrame) -> DataFrame:
     """The loadable records in the review schema, followed by the input's other columns.
 
-    Headers are skipped. An empty field is null, and so is a number that is not a whole one.
+    Headers are skipped. An empty or absent field is null, and so is a number that is not whole.
     """
-    columns = [_typed(F.col("fields")[position], field) for position, field in enumerate(REVIEWS)]
-    return _split_data_records(records).select(*columns, *records.drop("csv_text").columns)
+    columns = (
+        _typed(F.get("fields", F.col("positions")[number]), declared)
+        for number, declared in enumerate(REVIEWS)
+    )
+    others = bound.drop("csv_text", "fields", "n_fields", *_BINDING).columns
+    return _data_records(bound).select(*columns, *others)
 
 
-def infer_types(records: DataFrame) -> DataFrame:
+def infer_types(bound: DataFrame) -> DataFrame:
     """For each file and field, the narrowest type that fits and the counts behind that choice."""
     value = F.col("value")
     values = (
-        _split_data_records(records)
+        _data_records(bound)
         .select("file_name", F.posexplode_outer("fields").alias("position", "field"))
         .withColumn("value", csv.unquote(F.col("field")))
         .withColumn("is_whole", value.rlike(r"\A-?\d++\z"))
@@ -80,11 +132,14 @@ def file_ledger(loaded: DataFrame) -> DataFrame:
     )
 
 
-def _split_data_records(records: DataFrame) -> DataFrame:
-    """The records that are neither rejected nor headers, with their `fields`."""
-    record = F.col("csv_text")
-    is_data = csv.has_fields(record, len(REVIEWS)) & ~csv.field_equals(record, 1, "asin")
-    return records.where(is_data).withColumn("fields", csv.split_fields(record))
+def _data_records(bound: DataFrame) -> DataFrame:
+    """The records that are neither rejected nor headers."""
+    return bound.where((F.col("n_fields") == F.col("n_expected")) & ~F.col("is_header"))
+
+
+def _column_name(field: Column) -> Column:
+    name = F.lower(F.regexp_replace(field, r'["_\s]', ""))
+    return F.when(name == "", "reviewid").otherwise(name)
 
 
 def _typed(field: Column, declared: StructField) -> Column:

@@ -7,15 +7,17 @@ from starsift.operators import csv_records, profiling
 from starsift.operators.dense_core import k_core
 from starsift.plans import sql
 from starsift.sources.schemas import REVIEWS
+from starsift.sources.stored import store
 from starsift.sources.tables import read_spread, read_table, table_path
 from starsift.workspace import new_folder
 
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the CSV records that cannot be loaded, each with its place and the reason."""
-    records = read_table(spark, data_dir, "review_csv")
-    rejected = ingest.quarantine(records, new_folder(spark, "rejects"))
-    return rejected.select("record_id", "file_name", "record_no", "reason", "n_fields")
+    records = csv_records.split_records(read_table(spark, data_dir, "review_csv"))
+    rejected = csv_records.rejected_records(csv_records.bind_by_position(records))
+    stored = store(rejected, new_folder(spark, "rejects"), "quarantine")
+    return stored.select("record_id", "file_name", "record_no", "reason", "n_fields")
 
 
 CSV_REJECTS_SQL = f"""{sql.WITH_CSV_FIELDS}
@@ -31,7 +33,8 @@ FROM records WHERE len(fields) IS DISTINCT FROM 10
 
 def csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's column types, with counts that show which values force a column to text."""
-    return csv_records.infer_types(read_spread(spark, data_dir, "review_csv"))
+    records = csv_records.split_records(read_spread(spark, data_dir, "review_csv"))
+    return csv_records.infer_types(csv_records.bind_by_position(records))
 
 
 CSV_INFERRED_TYPES_SQL = rf"""{sql.WITH_CSV_FIELDS},

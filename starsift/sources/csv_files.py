@@ -11,7 +11,11 @@ together into records:
 3. A line that is a record by itself, as most are, is done. Only the others are shuffled by split,
    where a window finds the first line of every record.
 
-If a quote is never properly closed, each line it would have swallowed stands as its own record.
+A record ends in LF or CRLF, whatever the other records of its file do. If a quote is never properly
+closed, each line it would have swallowed stands as its own record, and they are never gathered.
+
+An export that is too large for one writer may come as a folder of pieces that each hold whole
+records, laid out as Spark's `partitionBy` does: `file_name=NAME/first_line=N/any-file`.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
@@ -19,26 +23,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starsift.functions import csv
+from starsift.operators.csv_records import split_records
 from starsift.operators.joins import Lookup
 from starsift.sources import files
-from starsift.workspace import cut_lineage
+from starsift.workspace import Scratch
+
+_RECORD_COLUMNS = ("file_name", "line_no", "csv_text", "fields", "n_fields")
+_PIECE = r"(?s)\A(.*/)?file_name=(?:__HIVE_DEFAULT_PARTITION__|([^/]+))/first_line=(\d+)/[^/]+\z"
 
 
-def read_records(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
-    """Every record of the files in a folder, as `file_name`, `line_no` and `csv_text`.
+def read_records(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
+    """Every record of the files in a folder, as `assemble_records` gives them.
 
     The name of a file in a subfolder includes that, as in `2024-07-01/export.csv`.
     """
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"No CSV exports at {folder}")
-    return assemble_records(read_lines(spark.read, folder, line_end), line_end)
+    return assemble_records(read_lines(spark.read, folder), scratch)
 
 
-def read_lines(
-    reader: DataFrameReader | DataStreamReader, folder: str, line_end: str = "\n"
-) -> DataFrame:
+def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The lines of the files in a folder, each with its file and the offset of its split."""
-    lines = reader.text(files.literal_pattern(folder), lineSep=line_end, recursiveFileLookup=True)
+    lines = reader.text(files.literal_pattern(folder), lineSep="\n", recursiveFileLookup=True)
     depth = files.depth_of(lines.sparkSession, folder)
     up_to_folder = rf"\A[^/]*+(?://[^/]*+)?(?:/[^/]++){{0,{depth}}}/"
     return lines.select(
@@ -48,67 +54,74 @@ def read_lines(
     )
 
 
-def assemble_records(lines: DataFrame, line_end: str = "\n") -> DataFrame:
-    """Records from the unshuffled output of `read_lines`; `line_no` counts from 1 in each file.
+def assemble_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Split records, with `file_name` and `line_no` from 1, from the unshuffled `read_lines`.
 
-    The files are read once, here, so the result is cheap to use several times.
+    The files are read once and each record is cut into fields once, both here. The result is cheap
+    to use several times, for as long as `scratch` lasts.
     """
     # A second scan could be split differently, as that depends on the number of live executors.
-    lines = cut_lineage(_test_quotes(lines))
+    lines = scratch.store(_split_whole_lines(_test_quotes(lines)))
     splits = Lookup.of(_describe_splits(lines))
     position = F.col("position")
     numbered = lines.join(splits.hinted(), ["file", "split"]).withColumn(
         "line_no", position + F.col("line_shift")
     )
-    stands_alone = ~F.col("can_continue") & ~F.col("opens")
     home = F.when(position < F.col("own_from"), F.col("began_in")).otherwise(F.col("split"))
-    joined = _join_lines(numbered.where(~stands_alone).withColumn("split", home), line_end)
-    return (
-        numbered.where(stands_alone)
-        .select(joined.columns)
-        .union(cut_lineage(joined))
-        .withColumnRenamed("line", "csv_text")
-    )
+    joined = _join_lines(numbered.where(~_stands_alone()).withColumn("split", home))
+    whole_lines = numbered.where(_stands_alone()).select(*_RECORD_COLUMNS)
+    return whole_lines.unionByName(scratch.store(split_records(joined)))
 
 
-def _join_lines(lines: DataFrame, line_end: str) -> DataFrame:
+def _split_whole_lines(lines: DataFrame) -> DataFrame:
+    """A line that is a record by itself gives up its text for the columns of a split record."""
+    line, stands_alone = F.col("line"), _stands_alone()
+    record = F.when(stands_alone, csv.without_carriage_return(line))
+    return split_records(lines.withColumns({"csv_text": record, "line": F.when(~stands_alone, line)}))
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
     """Join the lines of each record. All of a record's lines must have the same `split`."""
-    line_no, in_order = F.col("line_no"), Window.partitionBy("file", "split").orderBy("line_no")
+    line_no, in_split = F.col("line_no"), Window.partitionBy("file", "split")
+    in_order = in_split.orderBy(line_no)
     # A gap in the numbers is a line that stood alone, after which no quote is open.
     can_continue = F.col("can_continue") & (F.lag(line_no, 1, -1).over(in_order) == line_no - 1)
     traced = _trace_quotes(
         lines.withColumn("can_continue", can_continue).withColumn("settles", _settles()), in_order
     )
-    starts_record = ~(F.col("starts_inside") & F.col("can_continue"))
-    groups = (
-        traced.withColumn("record", F.max(F.when(starts_record, line_no)).over(in_order))
+    starts_run = ~(F.col("starts_inside") & F.col("can_continue"))
+    closed_here = F.when(~F.col("ends_inside"), F.col("run"))
+    is_closed = F.min(closed_here).over(in_split.orderBy(line_no.desc())) == F.col("run")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(line_no, "line")))["line"], "\n")
+    return (
+        traced.withColumn("run", F.max(F.when(starts_run, line_no)).over(in_order))
+        .withColumn("record", F.when(is_closed, F.col("run")).otherwise(line_no))
         .groupBy("file", "split", "record", "file_name")
-        .agg(
-            F.sort_array(F.collect_list(F.struct(line_no, "line"))).alias("lines"),
-            F.max_by("ends_inside", line_no).alias("unclosed"),
-        )
+        .agg(text.alias("text"))
+        .select("file_name", "record", csv.without_carriage_return(F.col("text")))
+        .toDF("file_name", "line_no", "csv_text")
     )
-    whole = F.struct(
-        F.col("record").alias("line_no"), F.array_join("lines.line", line_end).alias("line")
-    )
-    records = F.when(F.col("unclosed"), F.col("lines")).otherwise(F.array(whole))
-    return groups.select("file_name", F.inline(records))
 
 
 def _test_quotes(lines: DataFrame) -> DataFrame:
     """Adds each line's `position` in its task and its effect on the quote state."""
-    line = F.col("line")
+    line, is_odd = F.col("line"), F.col("is_odd")
     resumed = F.concat(F.lit('"'), line)
-    tested = lines.withColumns(
+    tested = lines.withColumn("is_odd", csv.has_odd_quotes(line)).withColumns(
         {
             "position": F.monotonically_increasing_id(),
-            "opens": csv.ends_inside_quotes(line),
-            "stays_open": csv.ends_inside_quotes(resumed),
-            "closes": csv.is_well_formed(resumed),
+            "opens": is_odd & csv.ends_inside_quotes(line),
+            "stays_open": ~is_odd & csv.ends_inside_quotes(resumed),
+            "closes": is_odd & csv.is_well_formed(csv.without_carriage_return(resumed)),
         }
     )
     # A line that cannot continue a quoted field is read as the start of a new record.
-    return tested.withColumn("can_continue", F.col("stays_open") | F.col("closes"))
+    return tested.withColumn("can_continue", F.col("stays_open") | F.col("closes")).drop("is_odd")
+
+
+def _stands_alone() -> Column:
+    """Whether a line is a whole record however the lines before it end."""
+    return ~F.col("can_continue") & ~F.col("opens")
 
 
 def _settles() -> Column:
@@ -160,11 +173,12 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
     first, n_lines, starts_inside = F.col("first"), F.col("n_lines"), F.col("starts_inside")
     will_close = F.last("field_end.closes", ignorenulls=True).over(from_the_end)
     lies_within_record = starts_inside & F.col("field_end").isNull()
+    file_name, first_line = _place_in_export(_decode(F.col("file")))
     return traced.select(
         "file",
         "split",
-        _decode(F.col("file")).alias("file_name"),
-        (F.sum(n_lines).over(in_file) - n_lines + 1 - first).alias("line_shift"),
+        file_name.alias("file_name"),
+        (F.sum(n_lines).over(in_file) - n_lines + first_line - first).alias("line_shift"),
         F.when(
             starts_inside & will_close, F.coalesce(F.col("field_end.position") + 1, first + n_lines)
         ).alias("own_from"),
@@ -172,6 +186,16 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
     )
 
 
+def _place_in_export(path: Column) -> tuple[Column, Column]:
+    """The name of a file's export, and the number that the file's first line has there."""
+    folder, name, first_line = (F.regexp_extract(path, _PIECE, group) for group in (1, 2, 3))
+    is_piece = path.rlike(_PIECE)
+    return (
+        F.when(is_piece, F.concat(folder, _decode(name))).otherwise(path),
+        F.when(is_piece, first_line.cast("bigint")).otherwise(1),
+    )
+
+
 def _decode(uri: Column) -> Column:
     # A plus sign is literal in a file URI, but url_decode would read it as a space.
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

@@ -1,39 +1,48 @@
 """Streams of reviews: CSV exports as they land, and the feed of new and edited reviews."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import utc_date
 from starsift.functions.labels import FIVE_STARS, NEGATIVE
+from starsift.jobs.ingest import DEFAULT_LOAD, LoadOptions
 from starsift.operators import csv_records, exploration, preparation
 from starsift.operators.revisions import VERSION_ORDER, current_versions
 from starsift.sources import csv_files, schemas
 from starsift.sources.stored import ReviewTable, StoredTable, TotalsTable
 from starsift.sources.tables import FILES_PER_BATCH, file_stream_reader
 from starsift.streaming.base import StreamJob, first_deliveries
+from starsift.workspace import Scratch
 
 
 class CsvLoader(StreamJob):
-    """Loads each CSV export that lands in a folder once, and keeps a ledger of what it gave."""
+    """Loads each CSV export that lands in a folder once, and keeps a ledger of what it gave.
+
+    An unreadable export never stops the stream. Records that were set aside come with batch 0.
+    """
 
     name = "loaded_reviews"
     result_schema = "file_name string, n_loaded long, n_with_body long, body_chars long"
 
-    def __init__(self, spark: SparkSession, output: str, line_end: str = "\n"):
+    def __init__(self, spark: SparkSession, output: str, options: LoadOptions = DEFAULT_LOAD):
         super().__init__(spark, output)
-        self.line_end = line_end
+        self.options = options
         self.reviews = StoredTable(spark, output, self.name)
         self.quarantine = StoredTable(spark, output, "quarantined_records")
         self.ledger = TotalsTable(spark, output, "file_ledger", keys=["file_name"])
 
     def watch(self, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         reader = file_stream_reader(self.spark, files_per_batch)
-        return csv_files.read_lines(reader, folder, self.line_end)
+        return csv_files.read_lines(reader, folder)
 
     def write(self, batch: DataFrame, version: int) -> None:
-        records = csv_files.assemble_records(batch, self.line_end)
-        loaded = self.reviews.append(csv_records.typed_reviews(records), version)
-        self.quarantine.append(csv_records.rejected_records(records), version)
+        options = replace(self.options, set_aside=None) if version else self.options
+        with Scratch(self.spark, "exports") as scratch:
+            reviews, rejected = options.sort(csv_files.assemble_records(batch, scratch))
+            loaded = self.reviews.append(reviews, version)
+            self.quarantine.append(rejected, version)
         self.ledger.append(csv_records.file_ledger(loaded), version)
 
     def read(self) -> DataFrame:
@@ -150,6 +159,7 @@ class RollingNegativeShare(StreamJob):
     input_schema = schemas.REVIEW_FEED
     result_schema = "asin string, window_start date, n long, n_negative long, negative_share double"
     output_mode = "update"
+    remembers_every_key = True
 
     def __init__(self, spark: SparkSession, output: str, days: int = 7):
         super().__init__(spark, output)

@@ -6,11 +6,13 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.jobs import ingest
 from starsift.sources import csv_files
 from starsift.sources.schemas import REVIEWS
 from starsift.sources.stored import read_stored
+from starsift.workspace import Scratch
 from tests import awkward
 from tests.support import configured, review
 
@@ -23,10 +25,16 @@ def write(folder, name, records, line_end="\n"):
     return str(folder)
 
 
-def read(spark, folder, split_bytes=2**27, line_end="\n"):
+def as_written(records):
+    text = F.coalesce("csv_text", F.array_join("fields", ","))
+    return sorted(records.select("file_name", "line_no", text).collect())
+
+
+def read(spark, folder, split_bytes=2**27):
     """Each file's records as (line number, text)."""
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        rows = sorted(csv_files.read_records(spark, str(folder), line_end).collect())
+    settings = {"spark.sql.files.maxPartitionBytes": split_bytes}
+    with configured(spark, settings), Scratch(spark, "test") as scratch:
+        rows = as_written(csv_files.read_records(spark, str(folder), scratch))
     by_file = {}
     for file_name, *record in rows:
         by_file.setdefault(file_name, []).append(tuple(record))
@@ -53,13 +61,13 @@ def state_after(text):
 def read_by_hand(lines):
     records, pending = [], []
     for numbered in enumerate(lines, start=1):
-        if pending and state_after('"' + numbered[1]) == "broken":
+        if pending and state_after('"' + numbered[1].removesuffix("\r")) == "broken":
             records, pending = records + pending, []
         pending.append(numbered)
         text = "\n".join(line for _, line in pending)
         if state_after(text) != "quoted":
             records, pending = [*records, (pending[0][0], text)], []
-    return records + pending
+    return [(line_no, text.removesuffix("\r")) for line_no, text in records + pending]
 
 
 @pytest.mark.parametrize("split_bytes", SPLIT_SIZES)
@@ -74,7 +82,7 @@ def test_records_come_back_whole_wherever_the_file_is_split(spark, tmp_path, spl
 def test_random_quoting_is_read_as_a_sequential_reader_would(spark, tmp_path, split_bytes):
     draw = random.Random(7)
     expected = {}
-    for number, alphabet in enumerate(['""a,', '"aa,,', '"' + "a," * 20, '",'] * 2):
+    for number, alphabet in enumerate(['""a,', '"aa,,', '"' + "a," * 20, '",', '"",\r'] * 2):
         lines = ["".join(draw.choices(alphabet, k=draw.randrange(5))) for _ in range(200)]
         write(tmp_path, f"{number}.csv", lines)
         expected[f"{number}.csv"] = read_by_hand(lines)
@@ -83,9 +91,10 @@ def test_random_quoting_is_read_as_a_sequential_reader_would(spark, tmp_path, sp
 
 def test_records_stay_whole_when_the_split_size_changes_in_between(spark, tmp_path):
     records = [f'{number},"a","two\nlines"' if number % 2 else '"one"' for number in range(40)]
-    rows = csv_files.read_records(spark, write(tmp_path, "a.csv", records))
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": 37}):
-        assert [row.csv_text for row in sorted(rows.collect())] == records
+    with Scratch(spark, "test") as scratch:
+        rows = csv_files.read_records(spark, write(tmp_path, "a.csv", records), scratch)
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": 37}):
+            assert [text for *_, text in as_written(rows)] == records
 
 
 def test_an_unclosed_quote_swallows_nothing(spark, tmp_path):
@@ -104,7 +113,7 @@ def test_files_are_named_by_their_path_below_the_folder(spark, tmp_path):
 def test_windows_line_ends_and_compressed_files(spark, tmp_path):
     content = '\ufeffa,b\r\n"x\r\ny","z\nz"\r\nlast,line'
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(content.encode()))
-    found = read(spark, tmp_path, line_end="\r\n")["a.csv.gz"]
+    found = read(spark, tmp_path)["a.csv.gz"]
     assert [text for _, text in found] == ["a,b", '"x\r\ny","z\nz"', "last,line"]
 
 
@@ -136,6 +145,38 @@ def test_rejects_are_quarantined_and_a_rerun_replaces_both_tables(spark, tmp_pat
     assert read_stored(spark, output, "quarantine").isEmpty()
 
 
+def test_one_load_takes_any_mix_of_line_ends(spark, tmp_path):
+    records = [awkward.HEADER, '1,A,,5,"a\r\nb\r",,,,s,7', '2,A,,5,"c\n",,,,s,"8"']
+    write(tmp_path / "in", "windows.csv", records, "\r\n")
+    loaded = ingest.load_exports(spark, write(tmp_path / "in", "unix.csv", records), tmp_path / "out")
+    found = sorted(loaded.select("review_text", "unix_review_time").collect())
+    assert found == [("a\r\nb\r", 7)] * 2 + [("c\n", 8)] * 2
+
+
+def test_columns_can_be_bound_by_each_header(spark, tmp_path):
+    folder, output, header = tmp_path / "in", tmp_path / "out", '"Review Text",extra,overall'
+    write(folder, "few.csv", [header, "fine,x,4", header, "too,few"])
+    write(folder, "ids.csv", ["review_id,asin", "7,asin"])
+    write(folder, "bare.csv", [",A,,5,text,,,,s,1"])
+    loaded = ingest.load_exports(spark, folder, output, options=ingest.LoadOptions(by_header=True))
+    found = loaded.orderBy("file_name").select("review_id", "asin", "overall", "review_text")
+    assert found.collect() == [(None, None, 4, "fine"), (7, "asin", None, None)]
+    rejects = read_stored(spark, output, "quarantine").select("file_name", "csv_text", "reason")
+    assert sorted(rejects.collect()) == [
+        ("bare.csv", ",A,,5,text,,,,s,1", "no_header"),
+        ("few.csv", "too,few", "too_few_fields"),
+    ]
+
+
+def test_a_load_that_rejects_everything_fails_and_keeps_the_earlier_table(spark, tmp_path):
+    output = tmp_path / "out"
+    ingest.load_exports(spark, write(tmp_path / "good", "a.csv", ["1,A,,5,t,,,,s,1"]), output)
+    with pytest.raises(ValueError, match="All 1 records"):
+        ingest.load_exports(spark, write(tmp_path / "bad", "a.csv", [awkward.HEADER, "1;A"]), output)
+    assert read_stored(spark, output, "reviews").count() == 1
+    assert read_stored(spark, output, "quarantine").first().csv_text == "1;A"
+
+
 def test_a_missing_folder_fails_unless_there_are_fallback_rows(spark, tmp_path):
     missing, output = str(tmp_path / "missing"), str(tmp_path / "out")
     with pytest.raises(FileNotFoundError):
