@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.text import snippet
 from starsift.jobs import experiments, ingest, prepare, train
+from starsift.jobs.refresh import ProductReport
 from starsift.models.classifiers import DEFAULT_TRAINING, TrainingSettings
 from starsift.models.sentiment import ModelRegistry
 from starsift.operators.preparation import clean_corpus, label_reviews
@@ -42,13 +43,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Go all the way from CSV exports to reports and a model in service."""
     rules, settings = _rules(spark, args), _settings(args, ingest.EXPORT_KEY)
-    summary = train.run_from_exports(spark, args.input, args.output, rules, settings, args.line_end)
+    options = ingest.LoadOptions(args.by_header)
+    summary = train.run_from_exports(spark, args.input, args.output, rules, settings, options)
     summary.show(vertical=True)
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load CSV exports as a typed review table, and quarantine unreadable records."""
-    ingest.load_exports(spark, args.input, args.output, line_end=args.line_end)
+    ingest.load_exports(spark, args.input, args.output, options=ingest.LoadOptions(args.by_header))
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
@@ -89,6 +91,14 @@ def _score(spark: SparkSession, args: Arguments) -> None:
     store(answers, args.output, "scored")
 
 
+def _refresh(spark: SparkSession, args: Arguments) -> None:
+    """Score the new and edited reviews of a feed, and bring the product report up to date."""
+    report = ProductReport(spark, args.output, ModelRegistry(spark, args.models or args.output))
+    if args.start_from:
+        report.start_from(_read(spark, args.start_from))
+    report.refresh(_read(spark, args.input)).show()
+
+
 def _ask(spark: SparkSession, args: Arguments) -> None:
     """Print the sentiment of texts given on the command line."""
     texts = spark.createDataFrame([(text,) for text in args.texts], "text string")
@@ -119,6 +129,12 @@ def _show(spark: SparkSession, args: Arguments) -> None:
     _read(spark, args.input).show(args.rows, truncate=60)
 
 
+def _obsolete(spark: SparkSession, args: Arguments) -> None:
+    """List the superseded folders of a stored table, for a retention job to remove."""
+    for part in VersionedFolder(spark, args.input).obsolete_parts():
+        print(part.path)
+
+
 def _read(spark: SparkSession, path: str) -> DataFrame:
     if VersionedFolder(spark, path).live_parts():
         return read_stored(spark, path)
@@ -144,7 +160,7 @@ def _settings(args: Arguments, key: Sequence[str]) -> TrainingSettings:
 def _stream_job(spark: SparkSession, args: Arguments) -> StreamJob:
     job, models = _STREAMS[args.job], ModelRegistry(spark, args.models or args.output)
     further_arguments = {
-        CsvLoader: [args.line_end],
+        CsvLoader: [ingest.LoadOptions(args.by_header)],
         Scorer: [models, args.clean],
         HourlySentiment: [models, args.clean],
         Retrainer: [models, _settings(args, REVIEW_KEY)],
@@ -170,13 +186,7 @@ def _parser() -> argparse.ArgumentParser:
         "--clean": {"action": "store_true", "help": "clean texts like the training text first"},
         "--interval": {"help": "keep running and look for input this often, such as '1 minute'"},
         "--rows": {"type": int, "default": 20},
-        "--crlf": {
-            "action": "store_const",
-            "dest": "line_end",
-            "const": "\r\n",
-            "default": "\n",
-            "help": "CSV records end in a carriage return and a line feed",
-        },
+        "--by-header": {"action": "store_true", "help": "bind CSV columns by each file's header"},
         "--stop-words": {"help": "text file of stop words; by default Spark's English list"},
         "--vocabulary-size": {"type": int, "default": TermRules.vocabulary_size},
         "--test-percent": {"type": int, "default": defaults.test_percent},
@@ -186,21 +196,23 @@ def _parser() -> argparse.ArgumentParser:
     split = "--test-percent --seed --fit-features-on"
     training = f"--stop-words --vocabulary-size {split}"
     usages: dict[Callable, str] = {
-        _run: f"input output --crlf {training}",
-        _load: "input output --crlf",
+        _run: f"input output --by-header {training}",
+        _load: "input output --by-header",
         _merge: "input output --start-from",
         _prepare: "input output",
         _train: f"input output {training}",
         _tune: f"input output {training}",
         _score: "input output --models --text-column --clean",
+        _refresh: "input output --models --start-from",
         _ask: "models texts --clean",
-        _stream: f"job input output --interval --crlf --models --clean {split}",
+        _stream: f"job input output --interval --by-header --models --clean {split}",
         _result: "job output --rows",
         _query: "name data_dir --output",
         _show: "input --rows",
+        _obsolete: "input",
     }
     parser = argparse.ArgumentParser(prog="starsift", description=__doc__)
-    parser.set_defaults(models=None, clean=False, line_end="\n", **asdict(defaults))
+    parser.set_defaults(models=None, clean=False, by_header=False, **asdict(defaults))
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, usage in usages.items():
         name, purpose = command.__name__.lstrip("_"), command.__doc__

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.jobs.refresh import ProductReport
 from starsift.jobs.train import grade_on_corpus
 from starsift.operators import preparation
 from starsift.plans import inputs
-from starsift.sources.tables import read_spread
+from starsift.sources.tables import read_spread, read_table
 from starsift.workspace import new_folder
 
 
@@ -39,3 +40,11 @@ def evaluate_on_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return grade_on_corpus(model, corpus, new_folder(spark, "evaluation")).select(
         "review_id", "sentiment_label", F.col("score").alias("probability_positive"), "prediction"
     )
+
+
+def refresh_product_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's predicted sentiment over all its current reviews, after applying the feed."""
+    models = inputs.trained_registry(spark, data_dir)
+    report = ProductReport(spark, new_folder(spark, "products"), models)
+    report.start_from(read_spread(spark, data_dir, "reviews"))
+    return report.refresh(read_table(spark, data_dir, "review_feed"))

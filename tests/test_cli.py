@@ -18,7 +18,7 @@ def finished_run(spark, tmp_path_factory):
     reviews += [reviews[1] | {"review_id": None}] * 100 + [reviews[2] | {"overall": 3}]
     with open(exports / "reviews.csv", "w", newline="") as export:
         csv.writer(export).writerows([awkward.HEADER.split(","), *(r.values() for r in reviews)])
-    main(["run", str(exports), output, "--crlf"])
+    main(["run", str(exports), output])
     return output
 
 
@@ -33,6 +33,21 @@ def test_a_whole_run_stores_its_summary_and_reports(spark, finished_run):
     assert {name: read_stored(spark, finished_run, name).count() for name in sizes} == sizes
 
 
+def test_a_run_that_loads_nothing_publishes_nothing(tmp_path, spark):
+    (tmp_path / "a.csv").write_text("1;A;;5;semicolons;;;;s;1\n")
+    with pytest.raises(ValueError, match="rejected"):
+        main(["run", str(tmp_path / "a.csv"), str(tmp_path / "out")])
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["quarantine"]
+
+
+def test_refreshing_twice_and_listing_what_is_obsolete(finished_run, small_dir, tmp_path, capsys):
+    for _ in range(2):
+        main(["refresh", f"{small_dir}/review_feed.parquet", str(tmp_path), "--models", finished_run])
+    assert "avg_probability" in capsys.readouterr().out
+    main(["obsolete", str(tmp_path / "product_sentiment")])
+    assert capsys.readouterr().out.split() == [str(min(tmp_path.glob("product_sentiment/v*")))]
+
+
 def test_asking_about_texts(finished_run, capsys):
     main(["ask", finished_run, "Superb, and moving!", "Dull; awful.", "--clean"])
     printed = capsys.readouterr().out
