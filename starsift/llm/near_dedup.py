@@ -146,7 +146,7 @@ def _links_between(
 ) -> DataFrame:
     """Pairs of ids that connect the same distinct sets as all their links do."""
     postings = scratch.store(_inverted_lists(distinct, similarity, scratch))
-    sets = scratch.store(_full_sets(postings, texts, similarity, scratch))
+    sets = _full_sets(postings, texts, similarity, scratch)
     to_firsts = connected_components(_links_to_firsts(postings, sets, similarity, scratch), scratch)
     labelled = scratch.store(with_component(postings, to_firsts, "id"))
     return to_firsts.union(_links_of_the_rest(labelled, sets, similarity, scratch))
@@ -182,12 +182,15 @@ def _full_sets(
 
     listed = Lookup.measure(scratch.store(postings.select(F.col("id").alias("doc_id")).distinct()))
     needed = texts.join(listed.hinted(), "doc_id", "left_semi")
-    return (
-        map_texts(needed, shingle, "fingerprint binary, shingles array<long>", ["doc_id"])
-        .drop("doc_id")
-        .dropDuplicates(["fingerprint"])
-        .withColumn("sketch", F.slice("shingles", 1, similarity.sketch_size))
-    )
+    sets = map_texts(needed, shingle, "fingerprint binary, shingles array<long>", ["doc_id"])
+    sketch = F.slice("shingles", 1, similarity.sketch_size)
+    sets = scratch.store(sets.withColumns({"sketch": sketch, "no": F.monotonically_increasing_id()}))
+    # Repeated rows bring a set several times. Their numbers pick one without shuffling the sets.
+    counted = sets.groupBy("fingerprint").agg(F.min("no").alias("first_no"), F.count("*").alias("n"))
+    repeated = Lookup.measure(scratch.store(counted.where(F.col("n") > 1)))
+    is_first = F.col("no") == F.coalesce("first_no", "no")
+    firsts = repeated.join_to(sets, "fingerprint", "left").where(is_first)
+    return firsts.select("fingerprint", "sketch", "shingles")
 
 
 def _links_to_firsts(
@@ -196,9 +199,8 @@ def _links_to_firsts(
     """The verified links between the members of each list and its first."""
 
     def with_both(pairs: DataFrame, column: str) -> DataFrame:
-        lookup = Lookup.measure(sets.select("fingerprint", column))
-        of_first = Lookup(lookup.rows.toDF("first_fingerprint", "theirs"), lookup.n_bytes)
-        own = lookup.hinted().toDF("fingerprint", "own")
+        own = sets.select("fingerprint", F.col(column).alias("own"))
+        of_first = Lookup.large(own.toDF("first_fingerprint", "theirs"))
         return of_first.join_to(scratch.store(pairs), "first_fingerprint").join(own, "fingerprint")
 
     first = F.min(F.struct("id", "fingerprint")).alias("first")
@@ -223,35 +225,39 @@ def _links_to_firsts(
 def _links_of_the_rest(
     postings: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """Links that span all those of the members outside the largest component of their list."""
+    """Links that span all those of the members outside the largest component of their list.
+
+    Near copies fill many lists with almost the same members. So lists with the same first member
+    and largest component are pooled, which cannot join more lists than one sketch has values.
+    """
     parts = postings.groupBy("value", "component_id").agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("fingerprint")).alias("members")
+        F.count("*").alias("n"), F.min("id").alias("first_id")
     )
     unsettled = (
         parts.groupBy("value")
         .agg(
+            F.min("first_id").alias("first_id"),
             F.max(F.struct("n", "component_id"))["component_id"].alias("largest"),
-            F.bit_xor("members").alias("members"),
             F.count("*").alias("n_components"),
             F.sum("n").alias("n"),
         )
         .where((F.col("n_components") > 1) & (F.col("n") > 2))
-        # Of several lists with the same members, one is enough.
-        .groupBy("members", "n", "largest")
-        .agg(F.min("value").alias("value"))
     )
-    members = (
-        Lookup.measure(scratch.store(unsettled.select("value", "largest")))
+    pool = ["first_id", "largest"]
+    is_active = F.col("component_id") != F.col("largest")
+    members = scratch.store(
+        Lookup.measure(scratch.store(unsettled.select("value", *pool)))
         .join_to(postings, "value")
-        .withColumn("is_active", F.col("component_id") != F.col("largest"))
+        .select(*pool, "id", "fingerprint", "n_shingles", is_active.alias("is_active"))
+        .distinct()
     )
     share = F.greatest(F.col("n_shingles") / SHINGLES_PER_BLOCK, F.lit(1 / DOCUMENTS_PER_BLOCK))
     blocks = (
-        deal_into_blocks(members, ["value"], share, scratch)
+        deal_into_blocks(members, pool, share, scratch)
         .join(sets, "fingerprint")
-        .select("value", "block", "n_partners", "id", "shingles")
+        .select(*pool, "block", "n_partners", "id", "shingles")
     )
-    return map_tiles(blocks, ["value"], partial(_compare_blocks, similarity), "node long, root long")
+    return map_tiles(blocks, pool, partial(_compare_blocks, similarity), "node long, root long")
 
 
 def _size(values: Column) -> Column:
