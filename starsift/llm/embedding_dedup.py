@@ -4,6 +4,9 @@ Equal vectors are collapsed first. Spherical k-means then gives each vector a ho
 visits the cells whose border lies within half the linking distance. Of two linked vectors with
 different homes at least one is that close to the border, so no link is lost. Within a cell, blocks
 of residents are multiplied with each other and with blocks of visitors.
+
+The residents within half the linking angle of their centre are its core. They are all linked with
+each other, which needs no products; so a flood of near copies costs no more than its rows.
 """
 
 import math
@@ -17,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm import spherical_kmeans
+from starsift.llm.spherical_kmeans import ROUNDING_SLACK
 from starsift.llm.support.components import connected_components, smallest_reachable, with_component
-from starsift.llm.support.tiles import deal_into_blocks, map_tiles
+from starsift.llm.support.tiles import FIRST_CAMP, NO_CAMP, SECOND_CAMP, deal_into_blocks, map_tiles
 from starsift.llm.support.workers import Columns, map_batches
 from starsift.operators.joins import Lookup
 from starsift.workspace import Scratch, write_through
@@ -124,14 +128,24 @@ def _compare_within_cells(
         units = spherical_kmeans.unit_vectors(batch["vector"], shared.value.shape[1])
         return *batch.columns, *spherical_kmeans.assign(units, shared.value, margin)
 
-    schema = f"{distinct.schema.toDDL()}, home int, cells array<int>"
+    schema = f"{distinct.schema.toDDL()}, home int, home_cosine double, cells array<int>"
     members = (
         scratch.store(map_batches(distinct, partial(map, assign), schema))
+        .withColumn("n_dimensions", F.size("vector"))
         .withColumn("cell", F.explode("cells"))
-        .withColumns({"n_dimensions": F.size("vector"), "is_active": F.col("cell") == F.col("home")})
     )
+    in_core = F.col("home_cosine") > math.sqrt((1 + min_cosine) / 2) + ROUNDING_SLACK
+    camp = F.when(F.col("cell") != F.col("home"), SECOND_CAMP).when(in_core, FIRST_CAMP)
+    members = members.withColumn("camp", camp.otherwise(NO_CAMP))
     blocks = deal_into_blocks(members, _CELL, F.lit(1 / layout.block_size), scratch)
-    return map_tiles(blocks, _CELL, partial(_compare_blocks, min_cosine), _TILE_COLUMNS)
+    compared = map_tiles(blocks, _CELL, partial(_compare_blocks, min_cosine), _TILE_COLUMNS)
+    return compared.union(_links_within_cores(members.where(F.col("camp") == FIRST_CAMP), scratch))
+
+
+def _links_within_cores(members: DataFrame, scratch: Scratch) -> DataFrame:
+    cores = members.groupBy(*_CELL).agg(F.sum("n_copies").alias("n"), F.min("id").alias("first"))
+    joined = Lookup.measure(scratch.store(cores)).join_to(members, _CELL)
+    return joined.select("fingerprint", "id", F.col("n") - F.col("n_copies"), "first")
 
 
 def _compare_blocks(min_cosine: float, residents: pa.Table, others: pa.Table) -> Columns:
@@ -154,7 +168,8 @@ def _compare_blocks(min_cosine: float, residents: pa.Table, others: pa.Table) ->
     n_links = (n_links + np.bincount(second, n_copies[first], len(both))).astype(np.int64)
     linked, ids = np.flatnonzero(n_links), both["id"].to_numpy()
     roots = smallest_reachable(len(both), first, second)[linked]
-    return both["fingerprint"].take(linked).combine_chunks(), ids[linked], n_links[linked], ids[roots]
+    fingerprints = both["fingerprint"].combine_chunks()
+    return fingerprints.take(linked), ids[linked], n_links[linked], ids[roots]
 
 
 def _meet_in_a_lower_cell(residents: pa.Table, others: pa.Table) -> np.ndarray:

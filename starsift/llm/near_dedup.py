@@ -4,11 +4,12 @@
    Documents with equal sets are collapsed, so a flood of exact copies is compared as one.
 2. Two similar sketches share many values, and therefore one of the rarest few of each. Only those
    go into the inverted lists, which keeps boilerplate that many documents carry out of them.
-3. Each list pairs its members with its first one. The sketch of a pair's union estimates their
-   similarity, and the pairs that pass are verified on their full sets. For a group of near copies,
-   however large, this linear step is all it takes.
+3. Each list pairs its members with its hub, the one with the commonest values. The sketch of a
+   pair's union estimates their similarity, and the pairs that pass are verified on their full sets.
+   For a group of near copies, however large, this linear step is all it takes.
 4. A list may still have members that these links leave outside its largest component. They are
-   compared with all the others, exactly and in tiles of bounded size, so no link is capped away.
+   compared with the others, exactly and in tiles of bounded size, so no link is capped away. In a
+   crowded list, counting each member's own shingles first rules out those that just share a part.
 """
 
 import math
@@ -28,7 +29,7 @@ from xxhash import xxh3_128_digest
 from starsift.llm.support import documents
 from starsift.llm.support.components import connected_components, spanning_stars, with_component
 from starsift.llm.support.hashing import hash_ngrams, hash_words, sorted_distinct
-from starsift.llm.support.tiles import deal_into_blocks, map_tiles
+from starsift.llm.support.tiles import FIRST_CAMP, NO_CAMP, SECOND_CAMP, deal_into_blocks, map_tiles
 from starsift.llm.support.workers import Columns, map_texts
 from starsift.operators.joins import Lookup
 from starsift.workspace import Scratch, write_through
@@ -38,6 +39,7 @@ DOCUMENTS_PER_BLOCK = 512
 SHINGLES_PER_BLOCK = 2**19
 
 _SHINGLES_PER_PRODUCT = 4096
+_POOL = ["first_id", "largest"]
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,7 @@ class Similarity:
 
     @property
     def min_hits(self) -> int:
-        """How many of a union's `sketch_size` smallest values a linked pair almost surely shares."""
+        """How many values of the sketch of their union a linked pair almost surely shares."""
         k, p = self.sketch_size, self.threshold
         at_most = accumulate(math.comb(k, n) * p**n * (1 - p) ** (k - n) for n in range(k + 1))
         return next(n for n, chance in enumerate(at_most) if chance > self.miss_rate)
@@ -86,7 +88,9 @@ class Similarity:
 DEFAULT_SIMILARITY = Similarity()
 
 
-def group_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
+def group_near_duplicates(
+    docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY
+) -> DataFrame:
     """One row per input row: `doc_id`, `n_shingles`, `component_id` and whether it is `kept`.
 
     A component is named for, and keeps, the smallest id that links can reach. A row without words
@@ -147,9 +151,17 @@ def _links_between(
     """Pairs of ids that connect the same distinct sets as all their links do."""
     postings = scratch.store(_inverted_lists(distinct, similarity, scratch))
     sets = _full_sets(postings, texts, similarity, scratch)
-    to_firsts = connected_components(_links_to_firsts(postings, sets, similarity, scratch), scratch)
-    labelled = scratch.store(with_component(postings, to_firsts, "id"))
-    return to_firsts.union(_links_of_the_rest(labelled, sets, similarity, scratch))
+    to_hubs = connected_components(_links_to_hubs(postings, sets, similarity, scratch), scratch)
+    labelled = scratch.store(with_component(postings, to_hubs, "id"))
+    members = _thin_out_crowds(_unsettled_pools(labelled, scratch), sets, similarity, scratch)
+    share = F.greatest(F.col("n_shingles") / SHINGLES_PER_BLOCK, F.lit(1 / DOCUMENTS_PER_BLOCK))
+    blocks = (
+        deal_into_blocks(members, _POOL, share, scratch)
+        .join(sets, "fingerprint")
+        .select(*_POOL, "block", "partners", "id", "shingles")
+    )
+    compare = partial(_compare_blocks, similarity)
+    return to_hubs.union(map_tiles(blocks, _POOL, compare, "node long, root long"))
 
 
 def _inverted_lists(distinct: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -162,8 +174,8 @@ def _inverted_lists(distinct: DataFrame, similarity: Similarity, scratch: Scratc
         Lookup.measure(frequencies)
         .join_to(values, "value")
         .groupBy(*member)
-        .agg(most_common_first.alias("shared"))
-        .select(*member, F.posexplode("shared.value").alias("n_commoner", "value"))
+        .agg(most_common_first.alias("shared"), F.sum(F.log("count")).alias("centrality"))
+        .select(*member, "centrality", F.posexplode("shared.value").alias("n_commoner", "value"))
     )
     # If a value is the rarest that two sketches share, all the others they share are commoner.
     n_retained = F.least("n_shingles", F.lit(similarity.sketch_size))
@@ -184,48 +196,48 @@ def _full_sets(
     needed = texts.join(listed.hinted(), "doc_id", "left_semi")
     sets = map_texts(needed, shingle, "fingerprint binary, shingles array<long>", ["doc_id"])
     sketch = F.slice("shingles", 1, similarity.sketch_size)
-    sets = scratch.store(sets.withColumns({"sketch": sketch, "no": F.monotonically_increasing_id()}))
+    row_no = F.monotonically_increasing_id()
+    sets = scratch.store(sets.withColumns({"sketch": sketch, "row_no": row_no}))
     # Repeated rows bring a set several times. Their numbers pick one without shuffling the sets.
-    counted = sets.groupBy("fingerprint").agg(F.min("no").alias("first_no"), F.count("*").alias("n"))
-    repeated = Lookup.measure(scratch.store(counted.where(F.col("n") > 1)))
-    is_first = F.col("no") == F.coalesce("first_no", "no")
-    firsts = repeated.join_to(sets, "fingerprint", "left").where(is_first)
-    return firsts.select("fingerprint", "sketch", "shingles")
+    copies = sets.groupBy("fingerprint").agg(F.min("row_no").alias("pick"), F.count("*").alias("n"))
+    repeated = Lookup.measure(scratch.store(copies.where(F.col("n") > 1)))
+    is_picked = F.col("row_no") == F.coalesce("pick", "row_no")
+    picked = repeated.join_to(sets, "fingerprint", "left").where(is_picked)
+    return picked.select("fingerprint", "sketch", "shingles")
 
 
-def _links_to_firsts(
+def _links_to_hubs(
     postings: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """The verified links between the members of each list and its first."""
+    """The verified links between the members of each list and its hub."""
 
     def with_both(pairs: DataFrame, column: str) -> DataFrame:
         own = sets.select("fingerprint", F.col(column).alias("own"))
-        of_first = Lookup.large(own.toDF("first_fingerprint", "theirs"))
-        return of_first.join_to(scratch.store(pairs), "first_fingerprint").join(own, "fingerprint")
+        of_hub = Lookup.large(own.toDF("hub_fingerprint", "theirs"))
+        return of_hub.join_to(scratch.store(pairs), "hub_fingerprint").join(own, "fingerprint")
 
-    first = F.min(F.struct("id", "fingerprint")).alias("first")
-    firsts = postings.groupBy("value").agg(first, F.count("*").alias("n")).where(F.col("n") > 1)
+    hub = F.max(F.struct("centrality", "id", "fingerprint")).alias("hub")
+    hubs = postings.groupBy("value").agg(hub, F.count("*").alias("n")).where(F.col("n") > 1)
+    hubs = hubs.selectExpr("value", "hub.id AS hub_id", "hub.fingerprint AS hub_fingerprint")
     overlaps = (
-        Lookup.measure(scratch.store(firsts))
+        Lookup.measure(scratch.store(hubs))
         .join_to(postings, "value")
-        .where(F.col("id") != F.col("first.id"))
-        .select("id", "fingerprint", "first.*")
-        .toDF("id", "fingerprint", "first_id", "first_fingerprint")
+        .where(F.col("id") != F.col("hub_id"))
+        .select("id", "fingerprint", "hub_id", "hub_fingerprint")
         .distinct()
     )
     shared = F.array_intersect("own", "theirs")
     union_sketch = F.slice(F.sort_array(F.array_union("own", "theirs")), 1, similarity.sketch_size)
-    passes = similarity.is_plausible(_size(F.array_intersect(union_sketch, shared)), _size(union_sketch))
+    n_hits = _size(F.array_intersect(union_sketch, shared))
+    passes = similarity.is_plausible(n_hits, _size(union_sketch))
     candidates = with_both(overlaps, "sketch").where(passes).select(overlaps.columns)
     n_union = _size(F.col("own")) + _size(F.col("theirs")) - _size(shared)
     links = with_both(candidates, "shingles").where(similarity.is_reached(_size(shared), n_union))
-    return links.select("id", "first_id")
+    return links.select("id", "hub_id")
 
 
-def _links_of_the_rest(
-    postings: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
-) -> DataFrame:
-    """Links that span all those of the members outside the largest component of their list.
+def _unsettled_pools(postings: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of the lists that span several components; those of the largest form a camp.
 
     Near copies fill many lists with almost the same members. So lists with the same first member
     and largest component are pooled, which cannot join more lists than one sketch has values.
@@ -243,21 +255,49 @@ def _links_of_the_rest(
         )
         .where((F.col("n_components") > 1) & (F.col("n") > 2))
     )
-    pool = ["first_id", "largest"]
-    is_active = F.col("component_id") != F.col("largest")
-    members = scratch.store(
-        Lookup.measure(scratch.store(unsettled.select("value", *pool)))
+    camp = F.when(F.col("component_id") == F.col("largest"), FIRST_CAMP).otherwise(NO_CAMP)
+    return scratch.store(
+        Lookup.measure(scratch.store(unsettled.select("value", *_POOL)))
         .join_to(postings, "value")
-        .select(*pool, "id", "fingerprint", "n_shingles", is_active.alias("is_active"))
+        .select(*_POOL, "id", "fingerprint", "n_shingles", camp.alias("camp"))
         .distinct()
     )
-    share = F.greatest(F.col("n_shingles") / SHINGLES_PER_BLOCK, F.lit(1 / DOCUMENTS_PER_BLOCK))
-    blocks = (
-        deal_into_blocks(members, pool, share, scratch)
-        .join(sets, "fingerprint")
-        .select(*pool, "block", "n_partners", "id", "shingles")
+
+
+def _thin_out_crowds(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """Spare the pools of more than one block the comparisons that provably give no link.
+
+    A shingle that no other member has is in no intersection. With too many of those, a member can
+    have no link at all. With somewhat fewer it can be linked only to a smaller set; two such
+    members cannot both be the larger, so they form the second camp.
+    """
+    sizes = members.groupBy(*_POOL).count().where(F.col("count") > DOCUMENTS_PER_BLOCK)
+    crowded = Lookup.measure(scratch.store(sizes))
+    if crowded.is_empty:
+        return members
+    in_crowds = scratch.store(crowded.join_to(members, _POOL, "left_semi"))
+    n_own = (
+        sets.join(in_crowds, "fingerprint", "left_semi")
+        .select("fingerprint", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.first("fingerprint").alias("fingerprint"), F.count("*").alias("n"))
+        .where(F.col("n") == 1)
+        .groupBy("fingerprint")
+        .agg(F.count("*").alias("n_own"))
+    )
+    size = F.col("n_shingles")
+    at_most = size - F.zeroifnull("n_own")
+    needs_a_smaller = ~similarity.is_reached(at_most, 2 * size - at_most)
+    camp = F.when((F.col("camp") == NO_CAMP) & needs_a_smaller, SECOND_CAMP)
+    thinned = (
+        in_crowds.join(n_own, "fingerprint", "left")
+        .where(similarity.is_reached(at_most, size))
+        .withColumn("camp", F.coalesce(camp, "camp"))
+        .drop("n_own")
     )
-    return map_tiles(blocks, pool, partial(_compare_blocks, similarity), "node long, root long")
+    return scratch.store(crowded.join_to(members, _POOL, "left_anti").unionByName(thinned))
 
 
 def _size(values: Column) -> Column:

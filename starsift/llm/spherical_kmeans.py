@@ -17,9 +17,10 @@ MAX_CENTRE_VALUES = 2**22
 # The centres are fitted on about this many vectors each.
 SAMPLE_PER_CELL = 64
 N_ITERATIONS = 4
+# Bounds on cosines are given this much room, so that rounding cannot break them.
+ROUNDING_SLACK = 1e-7
 
 _PRODUCTS_AT_ONCE = 2**21
-_ROUNDING_SLACK = 1e-7
 
 
 def fit_centres(
@@ -49,18 +50,19 @@ def fit_centres(
     return centres[~np.concatenate(has_twin)]
 
 
-def assign(units: np.ndarray, centres: np.ndarray, margin: float) -> tuple[list, list]:
-    """Each vector's nearest cell, and all the cells whose border with that is within `margin`."""
-    homes, cells = [], []
+def assign(units: np.ndarray, centres: np.ndarray, margin: float) -> tuple[list, list, list]:
+    """Each vector's nearest cell, its cosine there, and the cells with a border within `margin`."""
+    homes, home_cosines, cells = [], [], []
     squares = np.square(centres).sum(axis=1)
     for rows in _row_ranges(len(units), len(centres)):
         cosines = units[rows] @ centres.T
         home = cosines.argmax(axis=1)
         apart = np.sqrt(np.abs(squares[home, None] + squares - 2 * centres[home] @ centres.T))
-        is_near = cosines.max(axis=1, keepdims=True) - cosines <= margin * apart + _ROUNDING_SLACK
+        is_near = cosines.max(axis=1, keepdims=True) - cosines <= margin * apart + ROUNDING_SLACK
         homes += home.tolist()
+        home_cosines += cosines.max(axis=1).tolist()
         cells += [np.flatnonzero(row).tolist() for row in is_near]
-    return homes, cells
+    return homes, home_cosines, cells
 
 
 def unit_vectors(vectors: pa.ListArray, n_dimensions: int) -> np.ndarray:

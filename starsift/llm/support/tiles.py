@@ -2,10 +2,12 @@
 
 A group is cut into blocks, and a tile is one block with itself or with another. A tile is compared
 by one matrix product and reports no more rows than it has members, so pairs are never listed.
-Active members meet every other member of their group; passive ones meet only the active.
+Members who need not meet, because the outcome is known, can be put into one of two camps. A group
+that is nearly all one camp then costs work in proportion to its size, and not to its square.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,30 +18,30 @@ from starsift.llm.support.workers import Columns, map_groups
 from starsift.operators.joins import Lookup
 from starsift.workspace import Scratch
 
+NO_CAMP, FIRST_CAMP, SECOND_CAMP = range(3)
+
 
 def deal_into_blocks(
     members: DataFrame, group: Sequence[str], block_share: Column, scratch: Scratch
 ) -> DataFrame:
-    """Adds each member's `block`, and `n_partners`: it meets the blocks below that number.
+    """Adds each member's `block`, and as `partners` the blocks that it has to meet.
 
-    Members have `is_active` and a `fingerprint` that tells them apart. `block_share` is the part of
-    a block that one takes up. They are read more than once.
+    Members have a `camp`, and a `fingerprint` that tells them apart. `block_share` is the part of a
+    block that one takes up. They are read more than once.
     """
-    is_active, n_active, n_passive = F.col("is_active"), F.col("n_active"), F.col("n_passive")
-
-    def n_blocks(condition: Column) -> Column:
-        return F.ceil(F.sum(F.when(condition, block_share).otherwise(0))).cast("int")
-
-    sizes = members.groupBy(*group).agg(
-        n_blocks(is_active).alias("n_active"), n_blocks(~is_active).alias("n_passive")
+    camp, borders = F.col("camp"), F.col("borders")
+    n_blocks = (
+        F.ceil(F.sum(F.when(camp == number, block_share).otherwise(0))).cast("int")
+        for number in (NO_CAMP, FIRST_CAMP, SECOND_CAMP)
     )
-    draw = F.hash("fingerprint")
-    block = F.when(is_active, F.pmod(draw, n_active)).otherwise(n_active + F.pmod(draw, n_passive))
-    n_partners = F.when(is_active, n_active + n_passive).otherwise(n_active)
-    return (
-        Lookup.measure(scratch.store(sizes.where(n_active > 0)))
-        .join_to(members, group)
-        .select(*members.columns, block.alias("block"), n_partners.alias("n_partners"))
+    first_blocks = F.array(*accumulate(n_blocks, initial=F.lit(0))).alias("borders")
+    layouts = Lookup.measure(scratch.store(members.groupBy(*group).agg(first_blocks)))
+    start, end = borders[camp], borders[camp + 1]
+    block = start + F.pmod(F.hash("fingerprint"), end - start)
+    every_block = F.sequence(F.lit(0), F.array_max(borders) - 1)
+    partners = F.filter(every_block, lambda n: (camp == NO_CAMP) | (n < start) | (n >= end))
+    return layouts.join_to(members, group).select(
+        *members.columns, block.alias("block"), partners.alias("partners")
     )
 
 
@@ -51,12 +53,12 @@ def map_tiles(
 ) -> DataFrame:
     """Apply `compare` to the two blocks of every tile.
 
-    The first block is always active. A block that meets itself is passed as one object twice.
+    The first block is never of the second camp. A block that meets itself is one object twice.
     """
-    paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
+    paired = members.withColumn("partner", F.explode("partners"))
     tiles = paired.withColumns(
         {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    ).drop("partner", "n_partners")
+    ).drop("partner", "partners")
 
     def compare_tile(tile: pa.Table) -> Columns:
         if tile["low"][0] == tile["high"][0]:

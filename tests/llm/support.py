@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from starsift.llm.support.tiles import map_tiles
+
 SCHEMAS = {
     "documents": {
         "doc_id": pa.int64(),
@@ -56,7 +58,7 @@ ODD_TEXTS = [
     "same " * 3_000,
 ]
 # With unique ids, the extremes among them.
-ODD_ROWS = [*enumerate(ODD_TEXTS, 9_000), (-(2**63), prose("edge", 60)), (2**63 - 1, prose("edge", 60))]
+ODD_ROWS = [*enumerate(ODD_TEXTS, 9_000), *((n, prose("edge", 60)) for n in (-(2**63), 2**63 - 1))]
 # Rows without an id, a repeated row, and an id with two texts.
 UNKEYED_ROWS = [
     (None, prose("edge", 60)),
@@ -86,7 +88,8 @@ def documents(spark, rows):
 def write_tables(folder, **rows_by_table):
     """A data folder with these rows; the other tables are empty."""
     for table in SCHEMAS:
-        pq.write_table(as_arrow(table, rows_by_table.get(table, [])), Path(folder, f"{table}.parquet"))
+        rows = as_arrow(table, rows_by_table.get(table, []))
+        pq.write_table(rows, Path(folder, f"{table}.parquet"))
     return str(folder)
 
 
@@ -108,6 +111,18 @@ def assert_rows(actual, expected):
     assert list(map(hash, found)) == list(map(hash, wanted))
 
 
+def count_tile_rows(monkeypatch, operator):
+    """A list that gets the number of rows which an operator's module sends into tiles."""
+    counts = []
+
+    def counting(members, *arguments):
+        counts.append(members.select(F.explode("partners")).count())
+        return map_tiles(members, *arguments)
+
+    monkeypatch.setattr(operator, "map_tiles", counting)
+    return counts
+
+
 def components_by_hand(links):
     """A function from a node to the smallest one that the links lead to."""
     parents = {}

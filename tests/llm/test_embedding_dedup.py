@@ -5,8 +5,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from starsift.llm import embedding_dedup
 from starsift.llm.embedding_dedup import CellLayout, group_embeddings
-from tests.llm.support import assert_rows, components_by_hand, frame
+from tests.llm.support import assert_rows, components_by_hand, count_tile_rows, frame
 
 ODD_VECTORS = [
     *enumerate([None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf]] * 2, 9_000),
@@ -38,7 +39,8 @@ def by_hand(embeddings):
     links = [
         (a, b)
         for a, b in combinations(units, 2)
-        if (rows[a][2], len(units[a])) == (rows[b][2], len(units[b])) and units[a] @ units[b] >= 0.98
+        if (rows[a][2], len(units[a])) == (rows[b][2], len(units[b]))
+        if units[a] @ units[b] >= 0.98
     ]
     n_links = Counter(n for link in links for n in link)
     root = components_by_hand((rows[a][0], rows[b][0]) for a, b in links)
@@ -50,7 +52,16 @@ def test_many_small_cells_and_blocks_lose_and_double_no_link(spark, n_dimensions
     embeddings = frame(spark, "embeddings", clustered_rows(n_dimensions, noise))
     expected = by_hand(embeddings)
     assert 0 < sum(not n_links for _, n_links, *_ in expected) < 300
-    assert_rows(group_embeddings(embeddings, layout=CellLayout(cell_size=10, block_size=25)), expected)
+    layout = CellLayout(cell_size=10, block_size=25)
+    assert_rows(group_embeddings(embeddings, layout=layout), expected)
+
+
+def test_a_flood_of_near_copies_is_counted_without_comparing_them(spark, monkeypatch):
+    tile_rows, draw = count_tile_rows(monkeypatch, embedding_dedup), np.random.default_rng(0)
+    vectors = draw.normal(size=64) + 0.05 * draw.normal(size=(3_000, 64))
+    embeddings = frame(spark, "embeddings", [(n, v.tolist(), 0) for n, v in enumerate(vectors)])
+    assert_rows(group_embeddings(embeddings), [(n, 2_999, 0, n == 0) for n in range(3_000)])
+    assert tile_rows == [0]
 
 
 def test_odd_and_repeated_rows(spark, either_size):

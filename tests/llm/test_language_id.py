@@ -11,7 +11,11 @@ from starsift.llm import kneser_ney, queries
 from starsift.llm.language_id import LanguageIdentifier
 from tests.llm.support import ODD_ROWS, UNKEYED_ROWS, documents, prose, read_rows, write_tables
 
-SYLLABLES = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ein", "ör", "ka"], "cc": ["жи", "ла", "но"]}
+SYLLABLES = {
+    "aa": ["ka", "lo", "mi", "tu"],
+    "bb": ["sch", "ein", "ör", "ka"],
+    "cc": ["жи", "ла", "но"],
+}
 
 
 def sentence(language, seed, n_words=30):

@@ -63,7 +63,8 @@ def test_a_lasting_index_judges_each_delivery_with_the_earlier_ones(spark, tmp_p
 
 def test_runs_are_sorted_levelled_and_survive_a_failed_batch(spark, tmp_path):
     def batch(number):
-        return spark.range(number * 10, 50).selectExpr("id hash_high", "id hash_low", f"{number}L doc_id")
+        hashes = spark.range(number * 10, 50)
+        return hashes.selectExpr("id AS hash_high", "id AS hash_low", f"{number}L AS doc_id")
 
     index = LineIndex(spark, str(tmp_path / "it's an index"), n_buckets=2)
     for number in range(5):

@@ -10,6 +10,7 @@ from tests.llm.support import (
     UNKEYED_ROWS,
     assert_rows,
     components_by_hand,
+    count_tile_rows,
     documents,
     edited,
     prose,
@@ -53,18 +54,22 @@ def test_groups_in_small_tiles_and_without_broadcasts(spark, as_if_large, monkey
     assert_rows(group_near_duplicates(documents(spark, hard_rows())), by_hand(hard_rows(), 80))
 
 
-def test_a_group_of_close_copies_needs_no_tiles(spark, monkeypatch):
-    tiled, map_tiles = [], near_dedup.map_tiles
-    monkeypatch.setattr(near_dedup, "map_tiles", lambda *a: tiled.append(a[0].count()) or map_tiles(*a))
-    rows = [(n, f"{prose(0, 300)} copy{n}") for n in range(500)]
-    assert group_near_duplicates(documents(spark, rows)).where("kept").count() == 1
-    assert tiled == [0]
+@pytest.mark.parametrize("n_own_words, n_groups", [(1, 1), (18, 500), (40, 500)])
+def test_a_crowd_with_one_passage_costs_linear_work(spark, monkeypatch, n_own_words, n_groups):
+    monkeypatch.setattr(near_dedup, "DOCUMENTS_PER_BLOCK", 10)
+    tile_rows = count_tile_rows(monkeypatch, near_dedup)
+    own_words = (" ".join(f"w{n}x{m}" for m in range(n_own_words)) for n in range(500))
+    rows = [(n, f"{prose(0, 104)} {own}") for n, own in enumerate(own_words)]
+    assert group_near_duplicates(documents(spark, rows)).where("kept").count() == n_groups
+    # One list in full would be 50 blocks, and so 50 rows for each document.
+    assert sum(tile_rows) <= 20 * len(rows)
 
 
 def test_dropping_leaves_one_whole_row_of_each_group(spark):
     docs = documents(spark, hard_rows())
     kept = {doc_id for doc_id, *_, is_kept in by_hand(hard_rows(), 80) if is_kept}
-    assert_rows(drop_near_duplicates(docs), {tuple(row) for row in docs.collect() if row[0] in kept})
+    expected = {tuple(row) for row in docs.collect() if row.doc_id in kept}
+    assert_rows(drop_near_duplicates(docs), expected)
 
 
 @pytest.mark.parametrize("threshold", [0, 0.05, 1.1])

@@ -88,4 +88,5 @@ def test_redaction_of_odd_and_repeated_rows(spark):
     rows = [(1, text), (1, text), (None, text), *ODD_ROWS, *UNKEYED_ROWS]
     redacted = pii.redact(pii.find_personal_data(documents(spark, rows)))
     masked = "\U0001f4da <EMAIL>, <CARD> or <PHONE>!"
-    assert_rows(redacted.select("doc_id", "text"), [(n, masked if t == text else t) for n, t in rows])
+    expected = [(doc_id, masked if own == text else own) for doc_id, own in rows]
+    assert_rows(redacted.select("doc_id", "text"), expected)

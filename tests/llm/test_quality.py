@@ -34,7 +34,7 @@ def test_weights_are_the_log_ratio_of_the_two_models(spark):
     target = Counter(bucket for n, wanted in LABELS if wanted for bucket in bags[n])
     share, prior = target.total() / raw.total(), RULES.prior_count
     ratios = {b: math.log((target[b] + prior) / (n * share + prior)) for b, n in raw.items()}
-    telling = {b: ratio for b, ratio in ratios.items() if abs(ratio) >= math.log(RULES.min_contrast)}
+    telling = {b: r for b, r in ratios.items() if abs(r) >= math.log(RULES.min_contrast)}
 
     weighed = weigh_documents(documents(spark, rows), labels_of(spark, LABELS), rules=RULES)
     offsets = [

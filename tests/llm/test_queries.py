@@ -6,8 +6,9 @@ from hashlib import sha256
 import pytest
 
 from starsift.llm import inputs, queries
-from tests.llm import test_decontamination, test_embedding_dedup, test_line_dedup, test_pii
+from tests.llm import test_decontamination, test_line_dedup, test_pii
 from tests.llm.support import ODD_ROWS, assert_rows, read_rows, run_sql, write_tables
+from tests.llm.test_embedding_dedup import ODD_EMBEDDINGS, clustered_rows
 from tests.llm.test_tokens import library_ids, library_text
 from tests.support import assert_same_rows
 
@@ -27,10 +28,11 @@ def data_dir(request, sample_dir, tmp_path_factory):
     tables = {
         "documents": [(*row, "en") for row in ODD_ROWS] + test_line_dedup.random_rows(),
         "benchmark": test_decontamination.ITEMS,
-        "embeddings": test_embedding_dedup.ODD_EMBEDDINGS + test_embedding_dedup.clustered_rows(8, 0.2),
+        "embeddings": ODD_EMBEDDINGS + clustered_rows(8, 0.2),
         "labels": [(1, 1, None), (2, None, 1), (3, 0, 0), (9_000, 1, 0), (None, None, None)],
     }
-    return write_tables(tmp_path_factory.mktemp("corpus"), **tables if request.param == "odd" else {})
+    folder = tmp_path_factory.mktemp("corpus")
+    return write_tables(folder, **tables) if request.param == "odd" else write_tables(folder)
 
 
 @pytest.fixture
@@ -50,7 +52,8 @@ def test_a_query_matches_its_sql(spark, data_dir, query):
 
 
 def test_token_counts(spark, data_dir, texts):
-    counted = [(n, len(t.encode()), len(library_ids(inputs.BYTE_LEVEL_TOKENIZER, t))) for n, t in texts]
+    name = inputs.BYTE_LEVEL_TOKENIZER
+    counted = [(n, len(text.encode()), len(library_ids(name, text))) for n, text in texts]
     assert_rows(queries.token_counts(spark, data_dir), [(*row, row[2] > 512) for row in counted])
 
 

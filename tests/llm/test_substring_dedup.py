@@ -17,7 +17,8 @@ def by_hand(rows, size):
         for _, window in windows(words):
             first.setdefault(window, doc_id)
     for doc_id, words in rows:
-        repeats = [n for n, window in windows(words) if doc_id is not None and first[window] < doc_id]
+        judged = [] if doc_id is None else windows(words)
+        repeats = [start for start, window in judged if first[window] < doc_id]
         removed = {start + offset for start in repeats for offset in range(size)}
         kept = [word for n, word in enumerate(words) if n not in removed]
         yield doc_id, len(words), len(removed), b" ".join(kept).decode()

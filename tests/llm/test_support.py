@@ -26,17 +26,19 @@ def test_components_of_a_graph_that_no_task_can_hold(spark, scratch, monkeypatch
     )
 
 
-def test_tiles_bring_every_pair_with_an_active_member_together_once(spark, scratch):
+def test_tiles_bring_all_pairs_together_once_but_those_within_a_camp(spark, scratch):
     def list_pairs(left, right):
         first, second = left["fingerprint"].to_pylist(), right["fingerprint"].to_pylist()
         pairs = combinations(first, 2) if left is right else [(a, b) for a in first for b in second]
         return [[sorted(pair) for pair in pairs]], [max(len(first), len(second))]
 
-    members = spark.range(120).selectExpr("id AS fingerprint", "id < 9 AS g", "id % 3 = 0 AS is_active")
+    members = spark.range(120).selectExpr("id AS fingerprint", "id < 9 AS g", "int(id % 3) AS camp")
     blocks = deal_into_blocks(members, ["g"], F.lit(1 / 10), scratch)
     tiles = map_tiles(blocks, ["g"], list_pairs, "pairs array<array<long>>, size int").collect()
     assert Counter(tuple(pair) for tile in tiles for pair in tile.pairs) == {
-        (a, b): 1 for a, b in combinations(range(120), 2) if (a < 9) == (b < 9) and a * b % 3 == 0
+        (a, b): 1
+        for a, b in combinations(range(120), 2)
+        if (a < 9) == (b < 9) and not a % 3 == b % 3 > 0
     }
     assert max(tile.size for tile in tiles) <= 25
 

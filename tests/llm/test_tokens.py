@@ -16,7 +16,7 @@ from starsift.llm import bpe, inputs, pretokens, token_counts
 from tests.llm.support import ODD_ROWS, UNKEYED_ROWS, assert_rows, documents, prose
 
 FILES = [inputs.BYTE_LEVEL_TOKENIZER, inputs.WORD_TOKENIZER]
-FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "'s", "'LL", "  ", "\n", "Σ"]
+FRAGMENTS = [*"<|endoftext|> <|startoftext|> <|ENDOFTEXT|> <| 's 'LL Σ".split(), "  ", "\n"]
 ROWS = [*ODD_ROWS, *UNKEYED_ROWS, (1, " It's" + " a ".join(FRAGMENTS) + "".join(FRAGMENTS))]
 
 codec_of = cache(inputs.tokenizer)
@@ -68,10 +68,10 @@ def test_a_full_cache_stays_within_its_bound_and_changes_nothing(monkeypatch):
     assert len(codec._packed_ids) < 50
 
 
-@pytest.mark.parametrize("change", [{"normalizer": {"type": "NFKC"}}, {"decoder": {"type": "Fuse"}}])
-def test_a_file_with_other_steps_is_refused(change):
+@pytest.mark.parametrize("step, kind", [("normalizer", "NFKC"), ("decoder", "Fuse")])
+def test_a_file_with_other_steps_is_refused(step, kind):
     with pytest.raises(ValueError, match="not supported"):
-        bpe.BytePairCodec(json.loads(path_of(FILES[0]).read_bytes()) | change)
+        bpe.BytePairCodec(json.loads(path_of(FILES[0]).read_bytes()) | {step: {"type": kind}})
 
 
 def test_documents_are_encoded_and_decoded(spark):
@@ -91,7 +91,9 @@ def test_byte_level_ids_decode_to_the_very_text(spark, packed):
 
 
 @pytest.mark.parametrize("name, n_common", [(FILES[0], 1), (FILES[0], 500), (FILES[1], 10**6)])
-def test_counts_do_not_depend_on_how_much_is_broadcast(spark, as_if_large, monkeypatch, name, n_common):
+def test_counts_do_not_depend_on_how_much_is_broadcast(
+    spark, as_if_large, monkeypatch, name, n_common
+):
     monkeypatch.setattr(token_counts, "MAX_COMMON_PRE_TOKENS", n_common)
     rows = ROWS + [(n, f"{'-' * 80} {prose(n, 5)}") for n in range(300)]
     assert_rows(
