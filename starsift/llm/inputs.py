@@ -19,11 +19,11 @@ _ROW_GROUP_BYTES = 128 * 2**20
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table. Only one too small to give every core a row group is dealt out anew."""
-    rows, cores = spark.read.parquet(table_path(data_dir, name)), spark.sparkContext.defaultParallelism
+    """A whole table. Only a single small file is dealt out anew, so that every core has work."""
+    rows = spark.read.parquet(table_path(data_dir, name))
     path = files.join(data_dir, f"{name}.parquet")
-    if files.is_file(spark, path) and files.size_of(spark, path) < cores * _ROW_GROUP_BYTES:
-        return rows.repartition(cores)
+    if files.is_file(spark, path) and files.size_of(spark, path) <= _ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows
 
 

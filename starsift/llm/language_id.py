@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from itertools import count
 
 import numpy as np
 import pyarrow.compute as pc
@@ -40,7 +41,7 @@ class LanguageIdentifier:
     languages: Sequence[str]
     models: Sequence[CharacterModel]
     hits: dict[int, tuple[int, int]] = field(default_factory=dict)
-    usual_entropies: dict[int, float] = field(default_factory=dict)
+    usual_entropies: dict[str, float] = field(default_factory=dict)
     max_excess: float = np.inf
 
     @classmethod
@@ -54,7 +55,7 @@ class LanguageIdentifier:
         of rightly identified texts would be rejected. Copies of a text stay on one side.
         """
         labelled = docs.select(F.col("lang").cast("string"), text_bytes()).dropna()
-        labels = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
+        labels = sorted(lang for (lang,) in labelled[["lang"]].distinct().take(MAX_LANGUAGES + 1))
         if len(labels) > MAX_LANGUAGES:
             raise ValueError(f"At most {MAX_LANGUAGES:,} languages can be told apart")
         if not labels:
@@ -70,14 +71,16 @@ class LanguageIdentifier:
                 .groupBy("model", "gram")
                 .agg(F.sum("frequency").alias("frequency"))
             )
-            entries = kneser_ney.estimate(frequencies, max_entries // len(labels), scratch).toArrow()
+            per_model = max_entries // len(labels)
+            entries = kneser_ney.estimate(frequencies, per_model, scratch).toArrow()
 
-        def identifier(variant: int) -> "LanguageIdentifier":
-            by_label = (entries.filter(pc.field("model") == 2 * n + variant) for n in range(len(labels)))
-            learnt = {label: rows for label, rows in zip(labels, by_label) if len(rows)}
+        def identifier(first_model: int) -> "LanguageIdentifier":
+            tables = (entries.filter(pc.field("model") == n) for n in count(first_model, 2))
+            learnt = {label: rows for label, rows in zip(labels, tables) if len(rows)}
             return cls(list(learnt), list(map(CharacterModel.of, learnt.values())))
 
-        return identifier(0)._calibrated(identifier(1), labelled.where(is_set_aside), rejection_rate)
+        unseen = labelled.where(is_set_aside)
+        return identifier(0)._calibrated(identifier(1), unseen, rejection_rate)
 
     def identify(
         self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), min_confidence: float = 0.6
@@ -121,7 +124,7 @@ class LanguageIdentifier:
         # The models' own posterior counts as one more calibration text.
         n_right, n_answers = self.hits.get(lead_band, (0, 0))
         confidence = (n_right + posterior) / (n_answers + 1)
-        excess = (entropy - self.usual_entropies.get(best, np.inf)) / spread
+        excess = (entropy - self.usual_entropies.get(self.languages[best], np.inf)) / spread
         rejected = confidence < min_confidence or excess > self.max_excess
         return self.languages[best], confidence, entropy, bool(rejected)
 
@@ -130,26 +133,22 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """This identifier, with what its `twin` makes of labelled texts that it has not seen."""
         shared = unseen.sparkSession.sparkContext.broadcast(twin)
-        measures = map_texts(unseen, lambda texts: shared.value._measure(texts), _MEASURES, ["lang"])
+        measured = map_texts(unseen, lambda t: shared.value._measure(t), _MEASURES, keep=["lang"])
         is_right = F.col("best") == _number_in(twin.languages)
         with Scratch(unseen.sparkSession, "language-id") as scratch:
-            answers = scratch.store(measures.where(F.col("best") >= 0))
+            answers = scratch.store(measured.where(F.col("best") >= 0))
             bands = answers.groupBy("lead_band").agg(F.count_if(is_right), F.count("*")).collect()
             usual = dict(answers.where(is_right).groupBy("lang").avg("entropy").collect())
-            usual_of = F.lit([usual.get(name, 0.0) for name in twin.languages]).cast("array<double>")
+            means = F.lit([usual.get(name, 0.0) for name in twin.languages]).cast("array<double>")
             # Rounding keeps the number of distinct values small, and so the exact percentile cheap.
-            excess = F.round((F.col("entropy") - usual_of[F.col("best")]) / F.col("spread"), 1)
+            excess = F.round((F.col("entropy") - means[F.col("best")]) / F.col("spread"), 1)
             limit = F.when(
                 F.count("*") >= MIN_CALIBRATION_TEXTS, F.percentile(excess, 1 - rejection_rate)
             )
             max_excess = answers.where(is_right).agg(limit.otherwise(np.inf)).first()[0]
         shared.unpersist()
-        return replace(
-            self,
-            hits={band: (n_right, n) for band, n_right, n in bands},
-            usual_entropies={n: usual[name] for n, name in enumerate(self.languages) if name in usual},
-            max_excess=max_excess,
-        )
+        hits = {band: (n_right, n) for band, n_right, n in bands}
+        return replace(self, hits=hits, usual_entropies=usual, max_excess=max_excess)
 
 
 def _number_in(languages: Sequence[str]) -> Column:

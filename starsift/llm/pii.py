@@ -4,7 +4,7 @@ The rules of `pii_rules` give the seed entities. A pattern is one or two words j
 an entity, such as `call me` before a phone number. Patterns and the entities they occur with form a
 graph, which is scored in rounds: a pattern is accepted if enough of its entities are trusted, and
 its other entities then come to be trusted nearly as much, and vouch for further patterns in turn.
-Every mention of an entity that has gained trust so is reported, with or without a pattern beside it.
+Every mention of a trusted entity is reported, with or without a pattern beside it.
 """
 
 import re
@@ -68,7 +68,8 @@ def find_personal_data(docs: DataFrame, rules: Bootstrapping = DEFAULT_BOOTSTRAP
     texts = docs.select(*documents.row_key(), documents.text_bytes())
     with Scratch(docs.sparkSession, "personal-data") as scratch:
         mentions = scratch.store(map_batches(texts, _mentions, _MENTION_COLUMNS))
-        trust = _spread_trust(mentions, _pattern_graph(docs, mentions, rules, scratch), rules, scratch)
+        edges = _pattern_graph(docs, mentions, rules, scratch)
+        trust = _spread_trust(mentions, edges, rules, scratch)
         span = F.struct("kind", "start", "end", "trust").cast(_SPAN)
         in_order = F.sort_array(F.collect_set(F.struct("place", span.alias("span"))))
         by_row = trust.join_to(mentions.drop("patterns"), "entity").groupBy(*ROW_KEY)

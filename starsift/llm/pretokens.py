@@ -70,7 +70,8 @@ def _steps(step: dict | None) -> list[dict]:
     if step is None:
         return []
     if step["type"] == "Sequence":
-        return [s for inner in step.get("normalizers") or step["pretokenizers"] for s in _steps(inner)]
+        parts = step.get("normalizers", []) + step.get("pretokenizers", [])
+        return [inner for part in parts for inner in _steps(part)]
     return [{name: value for name, value in step.items() if name != "trim_offsets"}]
 
 

@@ -97,13 +97,14 @@ def _judged(
     """Each row as `doc`, with its verdict if it is rejected, or in any case if `selected_too`."""
     with Scratch(docs.sparkSession, "quality") as scratch:
         known = labels.select(documents.doc_id(), F.col("wanted").cast("boolean")).dropna()
-        verdicts = scratch.store(known.groupBy("doc_id").agg(F.bool_and("wanted").alias("wanted")))
-        texts = docs.select(documents.doc_id(), *documents.row_key(), "text").join(
-            Lookup.measure(verdicts).hinted(), "doc_id", "left"
-        )
-        ratios = scratch.store(_log_ratios(texts, _log_ratio_by_bucket(texts, rules)))
-
-        log_weight = F.col("log_ratio") - _break_even(ratios, rules) * F.col("n_ngrams")
+        by_id = scratch.store(known.groupBy("doc_id").agg(F.bool_and("wanted").alias("wanted")))
+        wanted = Lookup.measure(by_id).hinted()
+        texts = docs.select(documents.doc_id(), *documents.row_key(), "text")
+        by_bucket = _log_ratio_by_bucket(texts.join(wanted, "doc_id", "left"), rules)
+        ratios = scratch.store(_log_ratios(texts, by_bucket))
+
+        break_even = _break_even(ratios.join(wanted, "doc_id"), rules)
+        log_weight = F.col("log_ratio") - break_even * F.col("n_ngrams")
         weights = ratios.select(*ROW_KEY, log_weight.alias("log_weight"))
         if k is None:
             k = weights.where(F.col("log_weight") >= -math.log(rules.loss_cost)).count()
@@ -130,25 +131,26 @@ def _log_ratio_by_bucket(texts: DataFrame, rules: Resampling) -> np.ndarray:
 
     rows = texts.select("wanted", documents.text_bytes())
     tallies = map_batches(rows, tally, "bucket long, in_target long, in_raw long")
-    buckets, *sums = tallies.groupBy("bucket").sum("in_target", "in_raw").toArrow().columns
-    in_target, in_raw = (np.bincount(buckets.to_numpy(), s.to_numpy(), rules.n_buckets) for s in sums)
+    totals = tallies.groupBy("bucket").sum("in_target", "in_raw").toArrow()
+    buckets, *sums = (column.to_numpy() for column in totals.columns)
+    in_target, in_raw = (np.bincount(buckets, counts, rules.n_buckets) for counts in sums)
     expected = in_raw * in_target.sum() / max(in_raw.sum(), 1)
     log_ratios = np.log((in_target + rules.prior_count) / (expected + rules.prior_count))
     return np.where(np.abs(log_ratios) >= math.log(rules.min_contrast), log_ratios, 0)
 
 
 def _log_ratios(texts: DataFrame, by_bucket: np.ndarray) -> DataFrame:
-    """Each row's key and label, its `n_ngrams`, and the sum of their log ratios."""
+    """Each row's id and key, its `n_ngrams`, and the sum of their log ratios."""
     shared = texts.sparkSession.sparkContext.broadcast(by_bucket)
 
     def score(batch: list[bytes]) -> Columns:
         bags = [hashed_ngrams(text, len(shared.value)) for text in batch]
         return list(map(len, bags)), [shared.value[bag].sum() for bag in bags]
 
-    return map_texts(texts, score, "n_ngrams long, log_ratio double", [*ROW_KEY, "wanted"])
+    return map_texts(texts, score, "n_ngrams long, log_ratio double", ["doc_id", *ROW_KEY])
 
 
-def _break_even(ratios: DataFrame, rules: Resampling) -> float:
+def _break_even(labelled: DataFrame, rules: Resampling) -> float:
     """The log ratio per n-gram that parts the labelled rows at the least cost.
 
     It lies midway between the last row rejected and the first one kept, and never above 0, so
@@ -156,8 +158,8 @@ def _break_even(ratios: DataFrame, rules: Resampling) -> float:
     """
     mean = (F.col("log_ratio") + math.log(rules.loss_cost)) / F.col("n_ngrams")
     cost_of_rejecting = F.sum(F.when(F.col("wanted"), rules.loss_cost).otherwise(-1.0))
-    labelled = ratios.where(F.col("wanted").isNotNull() & (F.col("n_ngrams") > 0))
-    histogram = labelled.groupBy(F.floor(mean / _STEP).alias("step")).agg(cost_of_rejecting)
+    step = F.floor(mean / _STEP).alias("step")
+    histogram = labelled.where(F.col("n_ngrams") > 0).groupBy(step).agg(cost_of_rejecting)
     costs = dict(sorted(histogram.where(F.col("step") < 0).collect()))
     steps, totals = [*costs, 0], list(accumulate(costs.values(), initial=0))
     n_rejected = totals.index(min(totals))

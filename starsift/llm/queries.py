@@ -1,6 +1,6 @@
 """Each operator over a whole table of a data folder, with a compact result per row.
 
-A `*_SQL` constant states the same result in DuckDB's SQL, by brute force; the tests compare the two.
+A `*_SQL` constant states the same result in DuckDB's SQL, by brute force, for the tests.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,8 +43,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words in ten-word windows of the benchmark, and the items they are from."""
-    marked = mark_contamination(inputs.documents(spark, data_dir), inputs.benchmark(spark, data_dir))
-    return marked.select(
+    docs, benchmark = inputs.documents(spark, data_dir), inputs.benchmark(spark, data_dir)
+    return mark_contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -133,7 +133,9 @@ windows AS (
     SELECT *, count(*) OVER ahead AS n, md5(string_agg(word, ' ') OVER ahead) AS passage FROM tokens
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
 ),
-judged AS (SELECT *, n = 50 AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS again FROM windows),
+judged AS (
+    SELECT *, n = 50 AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS again FROM windows
+),
 covered AS (
     SELECT *, bool_or(again) OVER (PARTITION BY doc_id ORDER BY i ROWS 49 PRECEDING) AS removed
     FROM judged
@@ -192,7 +194,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        named = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(named, ",")
 
     seeds = F.filter("spans", lambda span: span.kind != DISCOVERED)
     return find_personal_data(inputs.documents(spark, data_dir)).select(
@@ -204,7 +207,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document encoded with the word-level BPE vocabulary and decoded again, as digests."""
     codec = inputs.tokenizer(inputs.WORD_TOKENIZER, tokenizer_dir)
     docs = inputs.documents(spark, data_dir)
