@@ -41,7 +41,8 @@ class LoadOptions:
         bound = bind(records)
         rejected = csv_records.rejected_records(bound)
         if self.set_aside is not None:
-            aside = self.set_aside.select("file_name", "csv_text", F.lit("bad_quotes").alias("reason"))
+            reason = F.lit("bad_quotes").alias("reason")
+            aside = self.set_aside.select("file_name", "csv_text", reason)
             rejected = rejected.unionByName(aside, allowMissingColumns=True)
         return csv_records.typed_reviews(bound), rejected
 
@@ -72,7 +73,7 @@ def load_exports(
         reviews, rejected = options.sort(csv_files.read_records(spark, folder, scratch))
         n_rejected = store(rejected, output, "quarantine").count()
         if n_rejected and not options.may_reject_all and reviews.isEmpty():
-            raise ValueError(f"All {n_rejected} records of {folder} were rejected; see `quarantine`")
+            raise ValueError(f"All {n_rejected} records of {folder} were rejected; see quarantine")
         loaded = store(reviews, output, "reviews")
     log.info("Loaded %d reviews and rejected %d records", loaded.count(), n_rejected)
     return loaded

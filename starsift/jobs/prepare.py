@@ -36,7 +36,8 @@ def store_labelled(
     """Store the labelled, dated reviews as `labelled`, and report the funnel."""
     with _reporting_funnel(reviews, output, scale) as counted:
         labelled = preparation.label_reviews(counted, scale)
-        return store(labelled.select(*dict.fromkeys([*key, *_LABELLED_COLUMNS])), output, "labelled")
+        columns = dict.fromkeys([*key, *_LABELLED_COLUMNS])
+        return store(labelled.select(*columns), output, "labelled")
 
 
 def store_corpus(
@@ -99,4 +100,5 @@ def _reporting_funnel(reviews: DataFrame, output: str, scale: RatingScale) -> It
     yield reviews.observe(observation, *preparation.funnel_counts(scale))
     log.info("Reviews left after each filter: %s", observation.get)
     counts = {stage: bigint(n) for stage, n in observation.get.items()}
-    store(preparation.funnel_stages(literal_table(reviews.sparkSession, [counts])), output, "funnel")
+    funnel = preparation.funnel_stages(literal_table(reviews.sparkSession, [counts]))
+    store(funnel, output, "funnel")

@@ -55,7 +55,8 @@ def prepare_dataset(
 ) -> Dataset:
     """Split and featurise a corpus, which is computed once."""
     with Scratch(corpus.sparkSession, "corpus") as scratch:
-        return split_and_featurise(scratch.store(narrow_corpus(corpus, settings.key)), rules, settings)
+        stored = scratch.store(narrow_corpus(corpus, settings.key))
+        return split_and_featurise(stored, rules, settings)
 
 
 def split_and_featurise(stored: DataFrame, rules: TermRules, settings: TrainingSettings) -> Dataset:

@@ -43,7 +43,8 @@ def bind_by_header(records: DataFrame) -> DataFrame:
     columns are ignored. If a first line names no review column, its whole file is rejected.
     """
     names = F.transform("fields", _column_name)
-    positions = F.array(*(F.array_position("names", name.replace("_", "")) for name in REVIEWS.names))
+    known_names = (name.replace("_", "") for name in REVIEWS.names)
+    positions = F.array(*(F.array_position("names", name) for name in known_names))
     headers = (
         records.where(F.col("line_no") == 1)
         .select("file_name", F.col("fields").alias("header"), names.alias("names"))

@@ -20,7 +20,8 @@ def near_ids_of(rows: DataFrame, column: str) -> Column:
     if low is None:
         return F.lit(False)
     bin_number = F.shiftright(value, ((high - low) // _N_BINS).bit_length())
-    bins = sorted(row[1:] for row in rows.groupBy(bin_number).agg(F.min(value), F.max(value)).collect())
+    extremes = rows.groupBy(bin_number).agg(F.min(value), F.max(value))
+    bins = sorted(row[1:] for row in extremes.collect())
     gaps = [(before[1], after[0]) for before, after in pairwise(bins) if after[0] > before[1] + 1]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1])
     borders = [low, *(border for gap in widest for border in gap), high]

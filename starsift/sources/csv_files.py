@@ -77,7 +77,8 @@ def _split_whole_lines(lines: DataFrame) -> DataFrame:
     """A line that is a record by itself gives up its text for the columns of a split record."""
     line, stands_alone = F.col("line"), _stands_alone()
     record = F.when(stands_alone, csv.without_carriage_return(line))
-    return split_records(lines.withColumns({"csv_text": record, "line": F.when(~stands_alone, line)}))
+    part_of_record = F.when(~stands_alone, line)
+    return split_records(lines.withColumns({"csv_text": record, "line": part_of_record}))
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:

@@ -83,8 +83,8 @@ class VersionedFolder:
         part = Part(first, last, files.join(self.path, name))
         yield part
         # Listed before it is complete, so the list never lacks a part that counts.
-        recent = [listed.path.rpartition("/")[2] for listed in (*self.live_parts(), part)]
-        files.write_text(self.spark, files.join(self.path, _RECENT), json.dumps(recent), replace=True)
+        recent = json.dumps([p.path.rpartition("/")[2] for p in (*self.live_parts(), part)])
+        files.write_text(self.spark, files.join(self.path, _RECENT), recent, replace=True)
         files.write_text(self.spark, files.join(part.path, _COMPLETE))
 
     def _recent_parts(self) -> list[Part]:

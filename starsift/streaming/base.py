@@ -31,7 +31,7 @@ class StreamJob(ABC):
     input_schema: StructType
     result_schema: str
     output_mode = "append"
-    # Such a job's state would outgrow the heap. It goes to RocksDB unless the session names a store.
+    # Such state would outgrow the heap. It goes to RocksDB unless the session names a store.
     remembers_every_key = False
 
     def __init__(self, spark: SparkSession, output: str):

@@ -42,7 +42,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def scattered_dir(small_dir, tmp_path_factory):
-    """Every table shuffled and cut into several files, so that partial results have to be merged."""
+    """Every table shuffled and cut into several files, so that partial results must be merged."""
     folder = tmp_path_factory.mktemp("scattered")
     for name in BY_TABLE:
         rows = pq.read_table(Path(small_dir, f"{name}.parquet"))

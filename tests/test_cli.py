@@ -41,8 +41,9 @@ def test_a_run_that_loads_nothing_publishes_nothing(tmp_path, spark):
 
 
 def test_refreshing_twice_and_listing_what_is_obsolete(finished_run, small_dir, tmp_path, capsys):
+    feed = f"{small_dir}/review_feed.parquet"
     for _ in range(2):
-        main(["refresh", f"{small_dir}/review_feed.parquet", str(tmp_path), "--models", finished_run])
+        main(["refresh", feed, str(tmp_path), "--models", finished_run])
     assert "avg_probability" in capsys.readouterr().out
     main(["obsolete", str(tmp_path / "product_sentiment")])
     assert capsys.readouterr().out.split() == [str(min(tmp_path.glob("product_sentiment/v*")))]

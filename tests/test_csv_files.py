@@ -148,7 +148,8 @@ def test_rejects_are_quarantined_and_a_rerun_replaces_both_tables(spark, tmp_pat
 def test_one_load_takes_any_mix_of_line_ends(spark, tmp_path):
     records = [awkward.HEADER, '1,A,,5,"a\r\nb\r",,,,s,7', '2,A,,5,"c\n",,,,s,"8"']
     write(tmp_path / "in", "windows.csv", records, "\r\n")
-    loaded = ingest.load_exports(spark, write(tmp_path / "in", "unix.csv", records), tmp_path / "out")
+    folder = write(tmp_path / "in", "unix.csv", records)
+    loaded = ingest.load_exports(spark, folder, tmp_path / "out")
     found = sorted(loaded.select("review_text", "unix_review_time").collect())
     assert found == [("a\r\nb\r", 7)] * 2 + [("c\n", 8)] * 2
 
@@ -171,8 +172,9 @@ def test_columns_can_be_bound_by_each_header(spark, tmp_path):
 def test_a_load_that_rejects_everything_fails_and_keeps_the_earlier_table(spark, tmp_path):
     output = tmp_path / "out"
     ingest.load_exports(spark, write(tmp_path / "good", "a.csv", ["1,A,,5,t,,,,s,1"]), output)
+    unreadable = write(tmp_path / "bad", "a.csv", [awkward.HEADER, "1;A"])
     with pytest.raises(ValueError, match="All 1 records"):
-        ingest.load_exports(spark, write(tmp_path / "bad", "a.csv", [awkward.HEADER, "1;A"]), output)
+        ingest.load_exports(spark, unreadable, output)
     assert read_stored(spark, output, "reviews").count() == 1
     assert read_stored(spark, output, "quarantine").first().csv_text == "1;A"
 

@@ -34,7 +34,10 @@ LAYOUTS = {
     "forest_scores": (1, f"{DOCUMENT}, split_name string, {SCORED}"),
     "logistic_term_weights": (1, "term string, doc_freq long, weight double, intercept double"),
     "forest_term_importance": (1, "term string, doc_freq long, importance double, place int"),
-    "logistic_loss_curve": (1, "iteration int, n_documents long, positive_share double, loss double"),
+    "logistic_loss_curve": (
+        1,
+        "iteration int, n_documents long, positive_share double, loss double",
+    ),
     "request_decisive_terms": (2, "request_id long, place int, term string, contribution double"),
     "cross_validated_logistic": (
         2,
@@ -112,7 +115,8 @@ def test_columns_and_key(result_of, name):
 def test_the_comparison_agrees_with_the_scores_of_both_models(result_of):
     grades = result_of("train_and_compare").set_index("model_name")
     logistic, forest = (
-        result_of(name).query("split_name == 'test'") for name in ("logistic_scores", "forest_scores")
+        result_of(name).query("split_name == 'test'")
+        for name in ("logistic_scores", "forest_scores")
     )
     assert grades.auc["logistic_regression"] == auc(logistic, "margin") >= 0.8
     assert grades.auc["random_forest"] == pytest.approx(auc(forest), abs=1e-3)
@@ -138,7 +142,8 @@ def test_the_forest_relies_on_terms_that_mark_a_class(spark, sample_dir, result_
     terms, labels = result_of("forest_term_importance"), result_of("forest_scores").sentiment_label
     assert terms.importance.sum() == pytest.approx(1)
     assert (terms.importance > 0).sum() <= 1_550
-    first = terms[terms.place <= 20].merge(QUERIES["class_marker_terms"](spark, sample_dir).toPandas())
+    markers = QUERIES["class_marker_terms"](spark, sample_dir).toPandas()
+    first = terms[terms.place <= 20].merge(markers)
     ratio = (first.n_positive / labels.sum()) / (first.n_negative / (1 - labels).sum())
     assert (~ratio.between(0.5, 2)).sum() > 10
 

@@ -99,7 +99,10 @@ def test_a_small_feed_does_not_shuffle_the_stored_reviews(spark, small_dir):
 
 
 def test_a_large_feed_reads_and_shuffles_the_stored_texts_once(spark, small_dir):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.maxMetadataStringLength": 1_000,
+    }
     with configured(spark, settings):
         lines = physical_plan(intake.merge_review_feed(spark, small_dir)).splitlines()
     (scan,) = (n for n, line in enumerate(lines) if re.search("Scan.*review_text.*v0+-0+-", line))
@@ -133,7 +136,8 @@ def test_a_search_for_a_few_reviews_is_pushed_into_files_sorted_by_id(spark, tmp
         for numbers in (range(0, 400, 2), range(1, 400, 2), [7, 8, 390]):
             arrived = table.append(versions(numbers))
     by_file = spark.read.parquet(table.live_parts()[0].path).groupBy(F.input_file_name())
-    for _, low, high, n in by_file.agg(F.min("review_id"), F.max("review_id"), F.count("*")).collect():
+    extents = by_file.agg(F.min("review_id"), F.max("review_id"), F.count("*"))
+    for _, low, high, n in extents.collect():
         assert n == high - low + 1 < 400
     assert ids(table.find(arrived, before=2).select("review_id")) == [7, 8, 390]
     assert "GreaterThanOrEqual(review_id,7)" in physical_plan(table.find(arrived, before=2))

@@ -202,9 +202,11 @@ def train_from_exports(spark, old_reviews, output):
 
 
 @pytest.mark.parametrize("train, penalty", [(train_by_tuning, 0.1), (train_from_exports, 0)])
-def test_both_models_are_graded_only_on_what_neither_has_seen(spark, output, monkeypatch, train, penalty):
+def test_both_models_are_graded_only_on_what_neither_has_seen(
+    spark, output, monkeypatch, train, penalty
+):
     old_reviews = plain_reviews(range(200))
-    new_wording = plain_reviews(range(200, 400), praise=["stellar", "neat"], complaints=["meh", "ugh"])
+    new_wording = plain_reviews(range(200, 400), ["stellar", "neat"], ["meh", "ugh"])
     everything = frame(spark, "reviews", old_reviews + new_wording)
     seen = [
         *train(spark, old_reviews, output).collect(),
@@ -212,13 +214,15 @@ def test_both_models_are_graded_only_on_what_neither_has_seen(spark, output, mon
     ]
     ingest.seed_current_reviews(frame(spark, "reviews", old_reviews), output)
     retrainer = Retrainer(spark, output, ModelRegistry(spark, output))
-    batch = frame(spark, "review_feed", (change(r["review_id"], posted=0, **r) for r in new_wording))
+    changes = (change(review["review_id"], posted=0, **review) for review in new_wording)
+    batch = frame(spark, "review_feed", changes)
     retrainer.write(batch, 0)
     monkeypatch.delattr(retraining, "compare_classifiers")
     retrainer.write(batch, 1)
 
     challenge, repeats = retrainer.result().orderBy("batch_no").collect()
     unseen = everything.where(~everything.review_text.isin([row.review_text for row in seen]))
-    assert (challenge.n_changed, challenge.n_test, challenge.promoted) == (200, unseen.count(), True)
+    assert (challenge.n_changed, challenge.n_test) == (200, unseen.count())
+    assert challenge.promoted
     assert retrainer.models.load().settings.penalty == penalty
     assert (repeats.n_changed, repeats.challenger, repeats.model_version) == (0, None, 1)

@@ -155,7 +155,8 @@ def test_the_forest_is_the_same_on_any_number_of_cores(spark, corpus, monkeypatc
 
 @pytest.mark.parametrize("n_rows", [0, 3_000, 10**6, 10**11])
 def test_no_forest_task_holds_more_than_its_share_of_dense_rows(n_rows):
-    assert n_rows * 40_000 / dataset.n_partitions(n_rows, 10_000) < dataset.DENSE_BYTES_PER_PARTITION
+    rows_per_task = n_rows / dataset.n_partitions(n_rows, n_terms=10_000)
+    assert rows_per_task * 40_000 < dataset.DENSE_BYTES_PER_PARTITION
 
 
 def test_cross_validation_computes_its_corpus_once(spark, corpus, tmp_path):
