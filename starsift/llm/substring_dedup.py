@@ -15,7 +15,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -27,6 +27,7 @@ from xxhash import xxh3_128_digest
 
 from starsift.llm.support.documents import ROW_KEY, attach, row_key, text_bytes
 from starsift.llm.support.hashing import hash_ngrams, hash_words, sorted_distinct
+from starsift.llm.support.spans import merge_spans
 from starsift.llm.support.workers import Columns, map_batches, map_wrapped, slices
 from starsift.operators.joins import Lookup
 from starsift.workspace import Scratch
@@ -62,18 +63,16 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
         seeded = texts.join(_seeds(texts, min_words, scratch).hinted(), ROW_KEY)
         stretches = map_batches(seeded, partial(_stretches, min_words), _STRETCH_COLUMNS)
         matches = _extended_matches(scratch.store(stretches), min_words, scratch)
-        start = F.col("start") + F.col("offset")
-        findings = (
-            matches.withColumn("start", F.explode("starts"))
-            .groupBy(*ROW_KEY)
-            .agg(F.collect_set(F.array(start, start + F.col("length"))).alias("matches"))
+        start = F.col("stretch_start") + F.col("offset")
+        ranges = matches.withColumn("stretch_start", F.explode("starts")).withColumns(
+            {"start": start, "end": start + F.col("length")}
         )
-        marked = attach(docs, findings, "repeated-passages")
+        marked = attach(docs, merge_spans(ranges), "repeated-passages")
     return map_wrapped(
         marked,
         F.col("doc").withField("text", F.lit("")),
-        [F.col("doc.text").cast("string").cast("binary"), F.col("matches")],
-        lambda texts, matches: list(zip(*map(_cut, texts, matches))),
+        [F.col("doc.text").cast("string").cast("binary"), F.col("spans")],
+        lambda texts, spans: list(zip(*map(_cut, texts, spans))),
         "text binary, n_words long, n_removed long, repeats array<struct<start: int, end: int>>",
     ).withColumn("text", F.col("text").cast("string"))
 
@@ -181,21 +180,11 @@ def _n_alike(first: list[bytes], second: list[bytes]) -> int:
     return next(position for position in range(n) if first[position] != second[position])
 
 
-def _cut(text: bytes | None, matches: list[list[int]] | None) -> tuple:
-    if not matches:
+def _cut(text: bytes | None, spans: list[dict] | None) -> tuple:
+    if not spans:
         return text, len((text or b"").split()), 0, []
-    repeats = _merged(matches)
+    repeats = [(span["start"], span["end"]) for span in spans]
     offsets = [*(word.start() for word in _WORD.finditer(text)), len(text)]
     bounds = [0, *(offsets[position] for repeat in repeats for position in repeat), len(text)]
     rest = b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
     return rest, len(offsets) - 1, sum(end - start for start, end in repeats), repeats
-
-
-def _merged(ranges: Iterable[Sequence[int]]) -> list[tuple[int, int]]:
-    merged = []
-    for start, end in sorted(ranges):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(merged[-1][1], end)
-        else:
-            merged.append((start, end))
-    return merged
