@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from starsift.llm.support.documents import ROW_KEY, attach, lower_ascii, row_key, text, unwrap
 from starsift.llm.support.phrases import scan_for_phrases
+from starsift.llm.support.spans import merge_spans
 from starsift.operators.joins import Lookup
 from starsift.workspace import Scratch
 
 WINDOW_WORDS = 10
 
-# All of ASCII but its letters and digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All of ASCII but its letters and digits. Java tests a list of single characters with one table
+# lookup, and a list of ranges several times as slowly.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]++"
 _GAP = f"[{_SEPARATORS}]*+"
 
@@ -77,18 +79,9 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
         windows = Lookup.measure(scratch.store(_benchmark_windows(benchmark, window)))
         suspects = scan_for_phrases(docs.select(*row_key(), _words()), windows.rows)
         hits = windows.join_to(scratch.store(suspects), "phrase")
-        covered = F.sequence("start", F.col("start") + F.size("phrase") - 1)
-        by_row = (
-            hits.select(*ROW_KEY, "item_ids", F.explode(covered).alias("position"))
-            .groupBy(*ROW_KEY)
-            .agg(
-                F.sort_array(F.collect_set("position")).alias("positions"),
-                F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("item_ids"),
-            )
-        )
-        findings = by_row.select(
-            *ROW_KEY, _runs(F.col("positions")), F.sort_array("item_ids").alias("item_ids")
-        )
+        items = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
+        ranges = hits.withColumn("end", F.col("start") + F.size("phrase"))
+        findings = merge_spans(ranges, items.alias("item_ids"))
         return attach(docs, findings, "contamination")
 
 
@@ -106,12 +99,3 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
         .groupBy(F.slice("words", "start", window).alias("phrase"))
         .agg(F.collect_set("item_id").alias("item_ids"))
     )
-
-
-def _runs(positions: Column) -> Column:
-    """The longest runs of consecutive numbers in a sorted array."""
-    firsts = F.filter(positions, lambda p, i: ~F.get(positions, i - 1).eqNullSafe(p - 1))
-    lasts = F.filter(positions, lambda p, i: ~F.get(positions, i + 1).eqNullSafe(p + 1))
-    return F.zip_with(
-        firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end"))
-    ).alias("spans")
