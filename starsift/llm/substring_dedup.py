@@ -42,7 +42,9 @@ _STRETCH_COLUMNS = (
     "row_id long, row_hash long, anchor long, is_earliest boolean, lead int, stretch binary, "
     "starts array<int>"
 )
-_MATCH_COLUMNS = "row_id long, row_hash long, starts array<int>, offset int, length int, seed binary"
+_MATCH_COLUMNS = (
+    "row_id long, row_hash long, starts array<int>, offset int, length int, seed binary"
+)
 
 
 def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -112,13 +114,13 @@ def _seeds(texts: DataFrame, window: int, scratch: Scratch) -> Lookup:
 
 def _shared_between_documents(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     """The rows whose `key` occurs under several ids, with the smallest of those as `first_id`."""
-    holders = rows.groupBy(key).agg(F.min("row_id").alias("first_id"), F.max("row_id").alias("last"))
-    shared = holders.where(F.col("first_id") < F.col("last")).drop("last")
+    ids = F.min("row_id").alias("first_id"), F.max("row_id").alias("last_id")
+    shared = rows.groupBy(key).agg(*ids).where("first_id < last_id").drop("last_id")
     return Lookup.measure(scratch.store(shared)).join_to(rows, key)
 
 
 def _stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The words around each seed. A stretch that recurs in a text is given once, with all starts."""
+    """The words around each seed. A stretch that recurs in a text comes once, with all starts."""
     for batch in slices(batches):
         results = []
         for row in batch.to_pylist():

@@ -6,6 +6,7 @@ from hashlib import sha256
 import pytest
 
 from starsift.llm import inputs, queries
+from starsift.llm.__main__ import main
 from tests.llm import test_decontamination, test_line_dedup, test_pii
 from tests.llm.support import ODD_ROWS, assert_rows, read_rows, run_sql, write_tables
 from tests.llm.test_embedding_dedup import ODD_EMBEDDINGS, clustered_rows
@@ -79,3 +80,9 @@ def test_personal_data_by_kind(spark, data_dir, texts):
 def test_a_learning_query_answers_every_document(spark, data_dir, texts, query):
     answers = query(spark, data_dir).drop("cross_entropy").dropna()
     assert_rows(answers.select("doc_id"), [(doc_id,) for doc_id, _ in texts])
+
+
+def test_the_command_line_writes_a_result(spark, small_dir, tmp_path):
+    main(["bpe_round_trip", small_dir, str(tmp_path / "out")])
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert written.count() == len(read_rows(small_dir, "documents"))
