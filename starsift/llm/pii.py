@@ -2,8 +2,8 @@
 
 The rules of `pii_rules` give the seed entities. A pattern is one or two words just before or after
 an entity, such as `call me` before a phone number. Patterns and the entities they occur with form a
-graph, which is scored in rounds: a pattern is accepted if enough of its entities are trusted, and
-its other entities then come to be trusted nearly as much, and vouch for further patterns in turn.
+graph, which is scored iteratively: a pattern is accepted if enough of its entities are trusted,
+and its other entities then come to be trusted nearly as much, and vouch for further patterns.
 Every mention of a trusted entity is reported, with or without a pattern beside it.
 """
 
@@ -45,14 +45,14 @@ class Bootstrapping:
     It needs `min_support` different trusted entities, however often each is copied. Its confidence,
     the mean trust of all its entities and of one imagined stranger, must reach `min_confidence`.
     And at least `min_specificity` of all the uses of its words in the corpus must stand beside an
-    entity, which rules out words like `the`. `max_rounds` limits how far trust may drift from the
-    seeds; with 0 only the seeds are reported.
+    entity, which rules out words like `the`. `max_iterations` limits how far trust may drift from
+    the seeds; with 0 only the seeds are reported.
     """
 
     min_support: int = 3
     min_confidence: float = 0.5
     min_specificity: float = 0.1
-    max_rounds: int = 3
+    max_iterations: int = 3
 
 
 DEFAULT_BOOTSTRAPPING = Bootstrapping()
@@ -145,7 +145,7 @@ def _spread_trust(
     """
     seeds = mentions.where(F.col("kind") != DISCOVERED).select("entity").distinct()
     trusted = Lookup.measure(scratch.store(seeds.withColumn("trust", F.lit(1.0))))
-    for _ in range(rules.max_rounds):
+    for _ in range(rules.max_iterations):
         scored = scratch.store(trusted.join_to(edges, "entity", "left"))
         accepted = (
             scored.groupBy(*_PATTERN)

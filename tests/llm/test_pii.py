@@ -77,8 +77,8 @@ def test_trust_spreads_from_pattern_to_pattern_and_no_further(spark, either_size
     assert [entity for entity, _ in found].count("QX-04471") == 3
 
 
-def test_one_round_finds_only_what_the_seeds_vouch_for(spark):
-    trust = dict(discovered(spark, pii.Bootstrapping(max_rounds=1)))
+def test_one_iteration_finds_only_what_the_seeds_vouch_for(spark):
+    trust = dict(discovered(spark, pii.Bootstrapping(max_iterations=1)))
     assert "QX-04471" in trust
     assert "zz_top77" not in trust
 
