@@ -18,12 +18,15 @@ from starsift.llm.support.documents import text_bytes, unwrap
 from starsift.sources import files
 from starsift.workspace import new_folder
 
+# Applies unless the session has chosen a size. Spark's own is 64 MB, held several times over.
+BYTES_PER_BATCH = 2 * 2**20
 # Working arrays are some tens of times as large as the text they describe.
 TEXT_BYTES_PER_SLICE = 2**20
 
 # A batch of results: one list or array per output column.
 Columns = Sequence[Sequence]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = __name__.partition(".")[0]
 _contexts_with_package = weakref.WeakSet()
 
@@ -107,20 +110,25 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(spark: SparkSession, schema: StructType | str) -> StructType:
-    """Send this package to the executors, once, so that it need only be installed where it runs."""
-    context = spark.sparkContext
-    if context not in _contexts_with_package:
-        archive = io.BytesIO()
-        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as sources:
-            _add_sources(sources, resources.files(_PACKAGE), _PACKAGE)
-        path = f"{new_folder(spark, _PACKAGE)}.zip"
-        files.write_bytes(spark, path, archive.getvalue())
-        file_system, location = files.locate(spark, path)
-        context.addPyFile(file_system.makeQualified(location).toUri().toString())
-        _contexts_with_package.add(context)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BYTES_PER_BATCH)
+    if spark.sparkContext not in _contexts_with_package:
+        _ship_package(spark)
+        _contexts_with_package.add(spark.sparkContext)
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def _ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, so that it need only be installed where a job starts."""
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as sources:
+        _add_sources(sources, resources.files(_PACKAGE), _PACKAGE)
+    path = f"{new_folder(spark, _PACKAGE)}.zip"
+    files.write_bytes(spark, path, archive.getvalue())
+    file_system, location = files.locate(spark, path)
+    spark.sparkContext.addPyFile(file_system.makeQualified(location).toUri().toString())
+
+
 def _add_sources(archive: zipfile.ZipFile, folder, name: str) -> None:
     for entry in folder.iterdir():
         if entry.is_dir():

@@ -17,11 +17,11 @@ from starsift.operators.joins import Lookup
 from starsift.workspace import Scratch, write_through
 
 # Together these bound the part of the pre-token table that is broadcast.
-MAX_COMMON_PRE_TOKENS = 500_000
+MAX_COMMON_PRE_TOKENS = 300_000
 MAX_COMMON_BYTES = 64
 # A task hands on its tallies when it has this many, or when they came from this much text.
-_MAX_TALLIES = 600_000
-_MAX_TALLIED_BYTES = 64 * 2**20
+_MAX_TALLIES = 250_000
+_MAX_TALLIED_BYTES = 32 * 2**20
 
 
 def count_tokens(
