@@ -112,7 +112,8 @@ def _judged(
         lowest = kth_largest(drawn, "draw", k) if k else math.inf
         selected = F.lit(True) if lowest is None else F.col("draw") >= lowest
         findings = drawn.select(*ROW_KEY, "log_weight", selected.alias("selected"))
-        return attach(docs, findings.where(~F.col("selected") | F.lit(selected_too)), "quality")
+        needed = findings if selected_too else findings.where(~F.col("selected"))
+        return attach(docs, needed.dropDuplicates(ROW_KEY), "quality")
 
 
 def _log_ratio_by_bucket(texts: DataFrame, rules: Resampling) -> np.ndarray:

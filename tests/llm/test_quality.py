@@ -45,6 +45,12 @@ def test_weights_are_the_log_ratio_of_the_two_models(spark):
     assert offsets == pytest.approx([offsets[0]] * len(offsets))
 
 
+def test_every_row_is_weighed_once_however_often_it_is_repeated(spark):
+    rows = GOOD + JUNK * 3 + UNKEYED_ROWS
+    weighed = weigh_documents(documents(spark, rows), labels_of(spark, LABELS), rules=RULES)
+    assert_rows(weighed.select("doc_id", "selected"), [(n, n not in dict(JUNK)) for n, _ in rows])
+
+
 @pytest.mark.parametrize("k", [0, 100, 1_000])
 def test_exactly_k_are_drawn_whatever_the_partitions(spark, k):
     docs, labels = documents(spark, GOOD + JUNK), labels_of(spark, LABELS)
