@@ -18,19 +18,17 @@ class LineRules:
     """A line is repeated if its key has `min_length` code points and `min_documents` hold it.
 
     The key is the line without outer ASCII white space, and with A to Z in lower case.
-    `n_batches` limits how much of the input is shuffled at once, and never changes a result.
     """
 
     min_length: int = 40
     min_documents: int = 5
-    n_batches: int = 3
 
 
 DEFAULT_RULES = LineRules()
 
 
 def drop_repeated_lines(
-    docs: DataFrame, rules: LineRules = DEFAULT_RULES, index: LineIndex | None = None
+    docs: DataFrame, rules: LineRules = DEFAULT_RULES, n_batches: int = 3
 ) -> DataFrame:
     """All rows, with repeated lines dropped from `text` but in the largest `doc_id` that has them.
 
@@ -38,25 +36,43 @@ def drop_repeated_lines(
     `n_lines`, before dropping, and `n_dropped`. Rows that share an id count as one document. A row
     without an id loses repeated lines like any other, but is not counted and keeps none.
 
-    The documents go into a `LineIndex` in batches, from the largest id down. Pass a lasting `index`
-    to judge a new delivery together with all earlier ones, whose documents stay the owners of the
-    lines they brought.
+    The documents go into a new `LineIndex` in `n_batches`, from the largest id down. That number
+    limits how much is shuffled at once, and never changes the result.
     """
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        index = index or LineIndex(docs.sparkSession, scratch.new_path())
+        index = LineIndex(docs.sparkSession, scratch.new_path())
         lines = scratch.store(_hashed_lines(docs, rules.min_length))
-        for batch in _from_the_largest_id_down(lines, rules.n_batches):
-            index.add(batch)
-        repeated = index.entries().where(F.col("n_documents") >= rules.min_documents)
-        losses = (
-            Lookup.measure(scratch.store(repeated))
-            .join_to(lines, LINE_HASH)
-            .where(~F.col("doc_id").eqNullSafe(F.col("owner")))
-            .groupBy(*ROW_KEY)
-            .agg(F.collect_set("line_no").alias("dropped"))
-        )
-        marked = attach(docs, losses, "repeated-lines").withColumn("lines", _lines("doc.text"))
+        for batch_no, batch in enumerate(_from_the_largest_id_down(lines, n_batches)):
+            index.add(batch, batch_no)
+        return _drop_by_index(docs, lines, index, rules, scratch)
 
+
+def drop_lines_of_delivery(
+    docs: DataFrame, batch_no: int, index: LineIndex, rules: LineRules = DEFAULT_RULES
+) -> DataFrame:
+    """Like `drop_repeated_lines` for one delivery, counted together with all those in an index.
+
+    Earlier deliveries stay the owners of the lines they brought. Called again with the newest
+    `batch_no` it counts nothing twice, so it can serve a stream's `foreachBatch`.
+    """
+    with Scratch(docs.sparkSession, "line-dedup") as scratch:
+        lines = scratch.store(_hashed_lines(docs, rules.min_length))
+        index.add(lines.where(F.col("doc_id").isNotNull()), batch_no)
+        return _drop_by_index(docs, lines, index, rules, scratch)
+
+
+def _drop_by_index(
+    docs: DataFrame, lines: DataFrame, index: LineIndex, rules: LineRules, scratch: Scratch
+) -> DataFrame:
+    repeated = index.entries().where(F.col("n_documents") >= rules.min_documents)
+    losses = (
+        Lookup.measure(scratch.store(repeated))
+        .join_to(lines, LINE_HASH)
+        .where(~F.col("doc_id").eqNullSafe(F.col("owner")))
+        .groupBy(*ROW_KEY)
+        .agg(F.collect_set("line_no").alias("dropped"))
+    )
+    marked = attach(docs, losses, "repeated-lines").withColumn("lines", _lines("doc.text"))
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     kept_text = F.array_join(F.transform(kept_numbers, lambda n: F.col("lines")[n]), "\n")
     return unwrap(

@@ -28,8 +28,8 @@ class LineIndex:
     table: merge joins with it shuffle only the batch, and compaction shuffles nothing.
 
     The index lasts as long as its folder and takes one writer at a time. A run counts once it is
-    complete, so a batch that failed can be added again. The number of buckets is fixed when the
-    index is made; by default it is the session's number of shuffle partitions.
+    complete, so after a failure a batch is just added again. The number of buckets is fixed when
+    the index is made; by default it is the session's number of shuffle partitions.
     """
 
     def __init__(self, spark: SparkSession, folder: str, n_buckets: int | None = None):
@@ -41,15 +41,19 @@ class LineIndex:
             files.write_text(spark, layout, json.dumps({"n_buckets": n_buckets}))
         self.n_buckets = json.loads(files.read_text(spark, layout))["n_buckets"]
 
-    def add(self, lines: DataFrame) -> None:
-        """Add the `LINE_HASH` and `doc_id` of the lines of documents that are new to the index."""
+    def add(self, lines: DataFrame, batch_no: int) -> None:
+        """Add the `LINE_HASH` and `doc_id` of the lines of documents that are new to the index.
+
+        Batch numbers must rise. A batch that the index already has is skipped.
+        """
+        if batch_no < (first := self.runs.next_version()):
+            return
         by_line = lines.groupBy(*LINE_HASH)
         unseen = self._in_buckets(by_line.agg(F.max("doc_id").alias("owner")))
         for run in self.runs.live_parts():
             unseen = unseen.join(self._read(run).hint("merge"), LINE_HASH, "left_anti")
         counts = self._in_buckets(by_line.agg(F.count_distinct("doc_id").alias("n_documents")))
-        version = self.runs.next_version()
-        self._write(counts.join(unseen.hint("merge"), LINE_HASH, "left"), version, version)
+        self._write(counts.join(unseen.hint("merge"), LINE_HASH, "left"), first, batch_no)
         self._compact()
 
     def entries(self) -> DataFrame:

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.llm.line_dedup import LineRules, drop_repeated_lines
+from starsift.llm.line_dedup import LineRules, drop_lines_of_delivery, drop_repeated_lines
 from starsift.llm.line_index import LineIndex
 from tests.llm.support import ODD_ROWS, UNKEYED_ROWS, assert_rows, documents, prose
 from tests.support import physical_plan
@@ -36,29 +36,31 @@ def by_hand(rows):
         yield doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-def assert_equals_by_hand(spark, rules):
+def assert_equals_by_hand(spark, n_batches):
     rows = random_rows() + ODD_ROWS + UNKEYED_ROWS + [(77, prose("one id", 20))] * 6
-    cleaned = drop_repeated_lines(documents(spark, rows), rules)
+    cleaned = drop_repeated_lines(documents(spark, rows), n_batches=n_batches)
     assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_dropped"), by_hand(rows))
 
 
 @pytest.mark.parametrize("n_batches", [1, 7])
 def test_the_result_does_not_depend_on_the_batches(spark, n_batches):
-    assert_equals_by_hand(spark, LineRules(n_batches=n_batches))
+    assert_equals_by_hand(spark, n_batches)
 
 
 def test_a_line_in_most_documents_without_broadcasts(spark, as_if_large):
-    assert_equals_by_hand(spark, LineRules())
+    assert_equals_by_hand(spark, n_batches=3)
 
 
 def test_a_lasting_index_judges_each_delivery_with_the_earlier_ones(spark, tmp_path):
-    def deliver(*rows):
-        index, rules = LineIndex(spark, str(tmp_path)), LineRules(min_documents=2, n_batches=1)
-        cleaned = drop_repeated_lines(documents(spark, rows), rules, index)
+    def deliver(batch_no, *rows):
+        index, rules = LineIndex(spark, str(tmp_path)), LineRules(min_documents=2)
+        cleaned = drop_lines_of_delivery(documents(spark, rows), batch_no, index, rules)
         return dict(cleaned.select("doc_id", "text").collect())
 
-    assert deliver((1, f"first\n{FOOTER}")) == {1: f"first\n{FOOTER}"}
-    assert deliver((2, f"{FOOTER}\nsecond")) == {2: "second"}
+    assert deliver(0, (1, f"first\n{FOOTER}")) == {1: f"first\n{FOOTER}"}
+    for _ in range(2):
+        assert deliver(1, (2, f"{FOOTER}\nsecond")) == {2: "second"}
+    assert LineIndex(spark, str(tmp_path)).entries().first()[2:] == (2, 1)
 
 
 def test_runs_are_sorted_levelled_and_survive_a_failed_batch(spark, tmp_path):
@@ -68,9 +70,9 @@ def test_runs_are_sorted_levelled_and_survive_a_failed_batch(spark, tmp_path):
 
     index = LineIndex(spark, str(tmp_path / "it's an index"), n_buckets=2)
     for number in range(5):
-        index.add(batch(number))
+        index.add(batch(number), number)
     with pytest.raises(Exception, match="lost executor"):
-        index.add(batch(0).withColumn("doc_id", F.raise_error("lost executor").cast("long")))
+        index.add(batch(0).withColumn("doc_id", F.raise_error("lost executor").cast("long")), 5)
 
     assert [(run.first, run.last) for run in index.runs.live_parts()] == [(0, 3), (4, 4)]
     assert_rows(index.entries(), [(n, n, n // 10 + 1, 0) for n in range(50)])
