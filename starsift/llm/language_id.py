@@ -54,7 +54,7 @@ class LanguageIdentifier:
         answers for them calibrate the confidence and the limit beyond which about `rejection_rate`
         of rightly identified texts would be rejected. Copies of a text stay on one side.
         """
-        labelled = docs.select(F.col("lang").cast("string"), text_bytes()).dropna()
+        labelled = docs.select(F.col("lang").cast("string"), text_bytes()).where("lang IS NOT NULL")
         labels = sorted(lang for (lang,) in labelled[["lang"]].distinct().take(MAX_LANGUAGES + 1))
         if len(labels) > MAX_LANGUAGES:
             raise ValueError(f"At most {MAX_LANGUAGES:,} languages can be told apart")
