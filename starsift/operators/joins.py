@@ -65,10 +65,13 @@ class Lookup:
         each portion.
         """
         key = [on] if isinstance(on, str) else list(on)
-        hot_keys = {} if self.is_small else _portions_of_hot_keys(facts, key)
+        # Both sides must know a hot key by the same hash, also if their types differ.
+        types = dict(self.rows.dtypes)
+        key_hash = f"xxhash64({', '.join(f'try_cast({name} AS {types[name]})' for name in key)})"
+        hot_keys = {} if self.is_small else _portions_of_hot_keys(facts, key_hash)
         if not hot_keys:
             return facts.join(self.hinted(), key, how)
-        n_portions = _value_by_hash(hot_keys, key, default=1)
+        n_portions = _n_portions(hot_keys, key_hash)
         salt = F.pmod(F.hash(*facts.columns), n_portions)
         every_salt = F.explode(F.sequence(F.lit(0), n_portions - 1))
         return (
@@ -78,25 +81,25 @@ class Lookup:
         )
 
 
-def _portions_of_hot_keys(facts: DataFrame, key: list[str]) -> dict[int, int]:
+def _portions_of_hot_keys(facts: DataFrame, key_hash: str) -> dict[int, int]:
     """The number of portions for the most frequent keys, by their hash.
 
     The frequencies are estimated. They only spread the work, and never change a result.
     """
     sampled_per_portion = ROWS_PER_PORTION * _SAMPLED_SHARE
-    counts = facts.select(F.xxhash64(*key).alias("key")).sample(_SAMPLED_SHARE, seed=0)
+    counts = facts.select(F.expr(key_hash).alias("key")).sample(_SAMPLED_SHARE, seed=0)
     frequent = counts.groupBy("key").count().where(F.col("count") > sampled_per_portion)
     return {
-        key_hash: min(math.ceil(n / sampled_per_portion), MAX_PORTIONS)
-        for key_hash, n in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        key: min(math.ceil(n / sampled_per_portion), MAX_PORTIONS)
+        for key, n in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     }
 
 
-def _value_by_hash(values: dict[int, int], key: list[str], default: int) -> Column:
+def _n_portions(hot_keys: dict[int, int], key_hash: str) -> Column:
     # As SQL text, the literals reach the JVM in one call. Searching a map is linear, hence the set.
-    hashes = F.expr(f"xxhash64({', '.join(key)}) IN ({', '.join(f'{h}L' for h in values)})")
-    table = F.expr(f"map({', '.join(f'{h}L, {value}' for h, value in values.items())})")
-    return F.when(hashes, table[F.xxhash64(*key)]).otherwise(default)
+    is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot_keys)})"
+    portions = f"map({', '.join(f'{key}L, {n}' for key, n in hot_keys.items())})"
+    return F.expr(f"if({is_hot}, {portions}[{key_hash}], 1)")
 
 
 def _content_bytes(value: Column | DataFrame, data_type: DataType) -> Column | None:

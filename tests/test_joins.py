@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators import joins
+from starsift.operators import dense_core, joins
 from starsift.operators.dense_core import k_core
 from starsift.operators.joins import Lookup
 from tests.support import assert_same_rows, configured, frame, physical_plan, review
@@ -24,9 +24,9 @@ def nothing_is_small(spark, monkeypatch):
 
 @pytest.fixture
 def facts(spark):
-    """Two thirds of the rows have the key 0, and a few have none."""
+    """Two thirds of the rows have the key 0, and a few have none. Its type is not the table's."""
     key = F.when(F.col("id") % 3 > 0, 0).when(F.col("id") > 30, F.col("id"))
-    return spark.range(30_000).select(key.alias("key"), "id")
+    return spark.range(30_000).select(key.cast("int").alias("key"), "id")
 
 
 @pytest.fixture
@@ -85,6 +85,14 @@ def test_the_core_without_broadcasts(spark, nothing_is_small):
     assert assert_core_is_right(spark, random_edges(), k=5)
 
 
+def test_the_edges_shrink_after_heavy_passes(spark, nothing_is_small, monkeypatch, caplog):
+    monkeypatch.setattr(dense_core, "_MAX_FILTER_BYTES", 0)
+    loners = [(f"product {n}", f"author {n}") for n in range(300)]
+    with caplog.at_level("INFO", dense_core.__name__):
+        assert assert_core_is_right(spark, random_edges() + loners, k=5)
+    assert "Shrinking the edges" in caplog.text
+
+
 def test_a_long_chain_unravels_to_its_end(spark):
     chain = [(f"p{step // 2}", f"a{(step + 1) // 2}") for step in range(25)]
     found = assert_core_is_right(spark, [("knot", "a0"), ("knot", "a0"), *chain], k=2)
