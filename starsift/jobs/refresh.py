@@ -25,7 +25,7 @@ class ProductReport:
 
     `review_predictions` has a row per current review. Its `score` is null if no text is left after
     cleaning; that row still keeps an older version from coming back. `product_sentiment` is the
-    report. The model that is in service at the first use stays the report's model.
+    report. It keeps its own copy of the model that is in service at its first use.
 
     Every step is one atomic write, so a stopped refresh leaves all tables readable, and the next
     one completes it. The feed may come in any portions, in any order and more than once.
@@ -66,10 +66,10 @@ class ProductReport:
 
     @cached_property
     def _model(self) -> SentimentModel:
-        pin = files.join(self.predictions.path, "_model.txt")
-        if not self.predictions.live_parts():
-            files.write_text(self.spark, pin, self.models.newest_part().path, replace=True)
-        return SentimentModel.load(self.spark, files.read_text(self.spark, pin))
+        frozen = ModelRegistry(self.spark, files.join(self.output, "product_report"))
+        if not frozen.live_parts():
+            frozen.publish(self.models.load())
+        return frozen.load()
 
     def _score(self, versions: DataFrame) -> DataFrame:
         kept = ["review_id", *revisions.VERSION_ORDER, "asin", "overall"]
