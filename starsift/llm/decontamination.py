@@ -12,7 +12,15 @@ still hits, but is not listed. Null texts have no words.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.support.documents import ROW_KEY, attach, lower_ascii, row_key, text, unwrap
+from starsift.llm.support.documents import (
+    ROW_KEY,
+    attach,
+    lower_ascii,
+    row_key,
+    text,
+    unwrap,
+    using,
+)
 from starsift.llm.support.phrases import scan_for_phrases
 from starsift.llm.support.spans import merge_spans
 from starsift.operators.joins import Lookup
@@ -57,18 +65,19 @@ def cut_contaminated_spans(
 ) -> DataFrame:
     """All rows, with every hit word and the separators after it cut from `text`."""
     original = F.col("doc.text").cast("string")
-    affected = F.when(F.col("spans").isNotNull(), original)
-    hits = _with_hits(docs, benchmark, window).withColumn(
-        "pieces", F.regexp_extract_all(affected, F.lit(_WORD + _GAP), 0)
-    )
-    between_spans = F.zip_with(
-        F.array_prepend("spans.end", 0),
-        F.array_append("spans.start", F.size("pieces")),
-        lambda start, end: F.slice("pieces", start + 1, end - start),
-    )
-    opening = F.regexp_extract(affected, rf"\A{_GAP}", 0)
-    rest = F.concat(opening, F.array_join(F.flatten(between_spans), ""))
-    return unwrap(hits, text=F.coalesce(rest, original))
+
+    def without_spans(pieces: Column) -> Column:
+        between_spans = F.zip_with(
+            F.array_prepend("spans.end", 0),
+            F.array_append("spans.start", F.size(pieces)),
+            lambda start, end: F.slice(pieces, start + 1, end - start),
+        )
+        opening = F.regexp_extract(original, rf"\A{_GAP}", 0)
+        return F.concat(opening, F.array_join(F.flatten(between_spans), ""))
+
+    rest = using(F.regexp_extract_all(original, F.lit(_WORD + _GAP), 0), without_spans)
+    cut = F.when(F.col("spans").isNotNull(), rest).otherwise(original)
+    return unwrap(_with_hits(docs, benchmark, window), text=cut)
 
 
 def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:

@@ -72,13 +72,17 @@ def _drop_by_index(
         .groupBy(*ROW_KEY)
         .agg(F.collect_set("line_no").alias("dropped"))
     )
-    marked = attach(docs, losses, "repeated-lines").withColumn("lines", _lines("doc.text"))
-    kept_numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    kept_text = F.array_join(F.transform(kept_numbers, lambda n: F.col("lines")[n]), "\n")
+    marked = attach(docs, losses, "repeated-lines")
+
+    def without_dropped(own: Column) -> Column:
+        kept_numbers = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), "dropped")
+        return F.array_join(F.transform(kept_numbers, lambda number: own[number]), "\n")
+
+    rest = documents.using(_lines("doc.text"), without_dropped)
     return unwrap(
         marked,
-        text=F.coalesce(kept_text, "doc.text"),
-        n_lines=F.size("lines").cast("bigint"),
+        text=F.when(F.col("dropped").isNotNull(), rest).otherwise(F.col("doc.text")),
+        n_lines=F.size(_lines("doc.text")).cast("bigint"),
         n_dropped=F.zeroifnull(F.array_size("dropped")).cast("bigint"),
     )
 

@@ -1,5 +1,7 @@
 """Naming the rows of a document table, and bringing findings back to them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,14 @@ def lower_ascii(value: Column) -> Column:
     )
 
 
+def using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """An expression of `value`, which is computed once even if the expression loops over it.
+
+    A column of its own would not do, as a later filter copies its definition into every use.
+    """
+    return F.transform(F.array(value), expression)[0]
+
+
 def row_key() -> list[Column]:
     """The columns of `ROW_KEY`, which are never null. `row_id` is the `doc_id` if there is one."""
     return [

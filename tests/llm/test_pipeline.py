@@ -51,5 +51,11 @@ def test_a_whole_run_encodes_what_is_left(spark, data_dir):
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in encoded.values())
 
 
+def test_a_document_of_very_many_lines_is_not_split_once_per_line(spark, data_dir):
+    rows = [(0, f"{FOOTER}\nshort\n" * 50_000), *((n, FOOTER) for n in range(1, 6))]
+    cleaned = corpus_pipeline.dedup_lines(spark, documents(spark, rows), data_dir)
+    assert dict(cleaned.select("doc_id", "text").collect()) == {0: "short\n" * 50_000, 5: FOOTER}
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).isEmpty()
