@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from starsift.llm.pretokens import PreTokenizer
 from starsift.llm.support.workers import Columns, decoded, map_texts, map_wrapped
 
-# At most about 100 MB in each Python worker.
-MAX_CACHED_BYTES = 96 * 2**20
+# What each Python worker may spend on remembering the ids of pre-tokens.
+MAX_CACHED_BYTES = 48 * 2**20
 
 _BYTES_PER_CACHE_ENTRY = 150
 _PACKED_ID = np.dtype("<u4")
