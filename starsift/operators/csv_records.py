@@ -45,12 +45,13 @@ def bind_by_header(records: DataFrame) -> DataFrame:
     names = F.transform("fields", _column_name)
     known_names = (name.replace("_", "") for name in REVIEWS.names)
     positions = F.array(*(F.array_position("names", name) for name in known_names))
+    names_a_column = F.array_max(F.slice("positions", 2, len(REVIEWS))) >= 0
     headers = (
         records.where(F.col("line_no") == 1)
         .select("file_name", F.col("fields").alias("header"), names.alias("names"))
         .withColumn("positions", F.transform(positions, lambda n: (n - 1).cast("int")))
-        .where(F.array_max(F.slice("positions", 2, len(REVIEWS))) >= 0)
-        .select("file_name", "header", "positions", F.size("header").alias("n_expected"))
+        .withColumn("n_expected", F.when(names_a_column, F.size("header")))
+        .drop("names")
     )
     bound = Lookup.of(headers).join_to(records, "file_name", "left")
     return bound.withColumn("is_header", F.col("fields") == F.col("header")).drop("header")
