@@ -8,6 +8,7 @@ draws a sample without replacement, in proportion to the weights.
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -29,6 +30,7 @@ from starsift.workspace import Scratch
 _TOKEN = re.compile(rb"[\w\x80-\xFF]+|[^\w\s\x80-\xFF]+")
 # The resolution, per n-gram, at which the break-even point is looked for.
 _STEP = 0.002
+_COUNTS_PER_SLICE = 2048
 
 
 @dataclass(frozen=True)
@@ -116,26 +118,42 @@ def _judged(
         return attach(docs, needed.dropDuplicates(ROW_KEY), "quality")
 
 
-def _log_ratio_by_bucket(texts: DataFrame, rules: Resampling) -> np.ndarray:
-    """The log of each bucket's probability under the target model over that under the raw one."""
+def _count_buckets(texts: DataFrame, n_buckets: int) -> np.ndarray:
+    """The n-grams per bucket in the target (first row) and in the raw corpus (second row).
+
+    A task uses most buckets, so its counts travel as slices of a dense array and not as rows.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        in_target, in_raw = np.zeros((2, rules.n_buckets), np.int64)
+        counts = np.zeros(2 * n_buckets, np.int64)
         for batch in slices(batches):
             for row in batch.to_pylist():
-                buckets = hashed_ngrams(row["text"], rules.n_buckets)
-                np.add.at(in_raw, buckets, 1)
+                buckets = hashed_ngrams(row["text"], n_buckets)
+                np.add.at(counts, buckets + n_buckets, 1)
                 if row["wanted"]:
-                    np.add.at(in_target, buckets, 1)
-        used = np.flatnonzero(in_raw)
-        yield used, in_target[used], in_raw[used]
-
-    rows = texts.select("wanted", documents.text_bytes())
-    tallies = map_batches(rows, tally, "bucket long, in_target long, in_raw long")
-    totals = tallies.groupBy("bucket").sum("in_target", "in_raw").toArrow()
-    buckets, *sums = (column.to_numpy() for column in totals.columns)
-    in_target, in_raw = (np.bincount(buckets, counts, rules.n_buckets) for counts in sums)
-    expected = in_raw * in_target.sum() / max(in_raw.sum(), 1)
+                    np.add.at(counts, buckets, 1)
+        for start in range(0, len(counts), _COUNTS_PER_SLICE):
+            if (part := counts[start : start + _COUNTS_PER_SLICE]).any():
+                yield [start], [part.tobytes()]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        sums = defaultdict(int)
+        for batch in slices(batches, "counts"):
+            for row in batch.to_pylist():
+                sums[row["start"]] += np.frombuffer(row["counts"], np.int64)
+        yield list(sums), [part.tobytes() for part in sums.values()]
+
+    schema, totals = "start int, counts binary", np.zeros(2 * n_buckets, np.int64)
+    tallies = map_batches(texts.select("wanted", documents.text_bytes()), tally, schema)
+    for start, part in map_batches(tallies.repartition("start"), add_up, schema).collect():
+        totals[start : start + _COUNTS_PER_SLICE] = np.frombuffer(part, np.int64)
+    return totals.reshape(2, n_buckets)
+
+
+def _log_ratio_by_bucket(texts: DataFrame, rules: Resampling) -> np.ndarray:
+    """The log of each bucket's probability under the target model over that under the raw one."""
+    in_target, in_raw = _count_buckets(texts, rules.n_buckets)
+    expected = in_raw * (in_target.sum() / max(in_raw.sum(), 1))
     log_ratios = np.log((in_target + rules.prior_count) / (expected + rules.prior_count))
     return np.where(np.abs(log_ratios) >= math.log(rules.min_contrast), log_ratios, 0)
 
