@@ -12,7 +12,7 @@ from starsift.jobs import ingest
 from starsift.sources import csv_files
 from starsift.sources.schemas import REVIEWS
 from starsift.sources.stored import read_stored
-from starsift.workspace import Scratch
+from starsift.workspace import Scratch, cut_lineage
 from tests import awkward
 from tests.support import configured, review
 
@@ -32,9 +32,10 @@ def as_written(records):
 
 def read(spark, folder, split_bytes=2**27):
     """Each file's records as (line number, text)."""
-    settings = {"spark.sql.files.maxPartitionBytes": split_bytes}
-    with configured(spark, settings), Scratch(spark, "test") as scratch:
-        rows = as_written(csv_files.read_records(spark, str(folder), scratch))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        lines = cut_lineage(csv_files.read_lines(spark.read, str(folder)))
+    with Scratch(spark, "test") as scratch:
+        rows = as_written(csv_files.assemble_records(lines, scratch))
     by_file = {}
     for file_name, *record in rows:
         by_file.setdefault(file_name, []).append(tuple(record))
