@@ -4,7 +4,8 @@
    lowest hash. Equal windows pick the same anchor, so no repeat is missed. The consecutive windows
    that pick one anchor make up its stretch.
 2. Seeding. Documents are joined on their anchors' hashes. Only around an anchor that several
-   documents share does any text leave its partition.
+   documents share does any text leave its partition. A whole copy of an earlier document is one
+   repeat from end to end, and needs no seeds.
 3. Extending. Each stretch meets the earliest one with its anchor, never all the others, and the
    match is extended both ways, word by word. It counts if it reaches `min_words`.
 4. A window that differs from the earliest stretch may still repeat one that came in between, which
@@ -38,6 +39,7 @@ ANCHOR_SHARE_OF_WINDOW = 0.4
 
 _WINDOWS_AT_ONCE = 2**15
 _WORD = re.compile(rb"\S+")
+_ANCHOR_COLUMNS = "row_id long, row_hash long, n_words int, fingerprint binary, anchors array<long>"
 _STRETCH_COLUMNS = (
     "row_id long, row_hash long, anchor long, is_earliest boolean, lead int, stretch binary, "
     "starts array<int>"
@@ -62,13 +64,14 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
         raise ValueError(f"A passage needs at least one word, not {min_words}")
     texts = docs.where(F.col("doc_id").isNotNull()).select(*row_key(), text_bytes())
     with Scratch(docs.sparkSession, "substring-dedup") as scratch:
-        seeded = texts.join(_seeds(texts, min_words, scratch).hinted(), ROW_KEY)
+        winnowed = scratch.store(map_batches(texts, partial(_anchors, min_words), _ANCHOR_COLUMNS))
+        copies = _later_holders(winnowed.drop("anchors"), "fingerprint", scratch)
+        copies = Lookup.measure(scratch.store(copies.select(*ROW_KEY, "n_words")))
+        seeds = _seeds(winnowed.join(copies.hinted(), ROW_KEY, "left_anti"), scratch)
+        seeded = texts.join(seeds.hinted(), ROW_KEY)
         stretches = map_batches(seeded, partial(_stretches, min_words), _STRETCH_COLUMNS)
         matches = _extended_matches(scratch.store(stretches), min_words, scratch)
-        start = F.col("stretch_start") + F.col("offset")
-        ranges = matches.withColumn("stretch_start", F.explode("starts")).withColumns(
-            {"start": start, "end": start + F.col("length")}
-        )
+        ranges = matches.union(copies.rows.select(*ROW_KEY, F.lit(0), "n_words"))
         marked = attach(docs, merge_spans(ranges), "repeated-passages")
     return map_wrapped(
         marked,
@@ -93,16 +96,21 @@ def winnow(words: Sequence[bytes], window: int) -> tuple[np.ndarray, ...]:
     return hashes[picked[starts]], picked[starts], starts, ends
 
 
-def _seeds(texts: DataFrame, window: int, scratch: Scratch) -> Lookup:
-    """Per row, the `anchors` that another document has too, and those that it has `earliest`."""
+def _anchors(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """For each text that fills a window: its length and fingerprint, and its distinct anchors."""
+    for batch in slices(batches):
+        results = []
+        for row in batch.to_pylist():
+            if len(words := row["text"].split()) >= window:
+                whole = len(words), xxh3_128_digest(b" ".join(words))
+                anchors = sorted_distinct(winnow(words, window)[0])
+                results.append((row["row_id"], row["row_hash"], *whole, anchors))
+        yield list(zip(*results))
 
-    def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in slices(batches):
-            found = (winnow(text.split(), window)[0] for text in batch["text"].to_pylist())
-            yield batch["row_id"], batch["row_hash"], list(map(sorted_distinct, found))
 
-    listed = map_batches(texts, list_anchors, "row_id long, row_hash long, anchors array<long>")
-    anchors = scratch.store(listed).select(*ROW_KEY, F.explode("anchors").alias("anchor"))
+def _seeds(winnowed: DataFrame, scratch: Scratch) -> Lookup:
+    """Per row, the `anchors` that another document has too, and those that it has `earliest`."""
+    anchors = winnowed.select(*ROW_KEY, F.explode("anchors").alias("anchor"))
     is_earliest = F.col("row_id") == F.col("first_id")
     by_row = _shared_between_documents(anchors, "anchor", scratch).groupBy(*ROW_KEY)
     seeds = by_row.agg(
@@ -119,6 +127,11 @@ def _shared_between_documents(rows: DataFrame, key: str, scratch: Scratch) -> Da
     return Lookup.measure(scratch.store(shared)).join_to(rows, key)
 
 
+def _later_holders(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """The rows whose `key` also occurs under a smaller id."""
+    return _shared_between_documents(rows, key, scratch).where("row_id > first_id").drop("first_id")
+
+
 def _stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The words around each seed. A stretch that recurs in a text comes once, with all starts."""
     for batch in slices(batches):
@@ -135,18 +148,23 @@ def _stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Colum
 
 
 def _extended_matches(stretches: DataFrame, window: int, scratch: Scratch) -> DataFrame:
-    """The parts of the stretches, by `offset` and `length`, that an earlier document holds."""
+    """`ROW_KEY`, `start` and `end` of the parts of stretches that an earlier document holds."""
     earliest = F.min(F.struct("row_id", "lead", "stretch")).alias("source")
     sources = stretches.where("is_earliest").groupBy("anchor").agg(earliest)
-    paired = Lookup.measure(scratch.store(sources)).join_to(stretches, "anchor")
+    paired = Lookup.large(scratch.store(sources)).join_to(stretches, "anchor")
     pairs = paired.select(*ROW_KEY, "starts", "lead", "stretch", "source.*").toDF(
         *ROW_KEY, "starts", "lead", "stretch", "source_id", "source_lead", "source"
     )
     outcomes = scratch.store(map_batches(pairs, partial(_extend_all, window), _MATCH_COLUMNS))
     is_reseeded = F.col("seed").isNotNull()
-    reseeded = _shared_between_documents(outcomes.where(is_reseeded), "seed", scratch)
-    repeated = reseeded.where(F.col("row_id") > F.col("first_id")).drop("first_id")
-    return outcomes.where(~is_reseeded).unionByName(repeated)
+    repeated = _later_holders(outcomes.where(is_reseeded), "seed", scratch)
+    start = F.col("stretch_start") + F.col("offset")
+    return (
+        outcomes.where(~is_reseeded)
+        .unionByName(repeated)
+        .withColumn("stretch_start", F.explode("starts"))
+        .select(*ROW_KEY, start.alias("start"), (start + F.col("length")).alias("end"))
+    )
 
 
 def _extend_all(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
