@@ -108,9 +108,9 @@ def group_near_duplicates(
         rows = scratch.store(sketches)
         linkable = rows.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         distinct = scratch.store(
-            linkable.groupBy("fingerprint", "n_shingles", "sketch").agg(
-                F.min("doc_id").alias("id"), F.count("*").alias("n_copies")
-            )
+            linkable.groupBy("fingerprint", "n_shingles", "sketch")
+            .agg(F.min("doc_id").alias("id"), F.count("*").alias("n_copies"))
+            .withColumn("set_no", F.monotonically_increasing_id())
         )
         copied = Lookup.measure(distinct.where(F.col("n_copies") > 1).select("fingerprint", "id"))
         copies = copied.join_to(linkable.select("fingerprint", "doc_id"), "fingerprint")
@@ -167,14 +167,15 @@ def _links_between(
 def _inverted_lists(distinct: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Each set under as many of its rarest sketch values as it takes to meet all its partners."""
     member = ["id", "fingerprint", "n_shingles"]
-    values = distinct.select(*member, F.explode("sketch").alias("value"))
+    values = distinct.select("set_no", F.explode("sketch").alias("value"))
     frequencies = scratch.store(values.groupBy("value").count().where(F.col("count") > 1))
     most_common_first = F.sort_array(F.collect_list(F.struct("count", "value")), asc=False)
     ranked = (
         Lookup.measure(frequencies)
         .join_to(values, "value")
-        .groupBy(*member)
+        .groupBy("set_no")
         .agg(most_common_first.alias("shared"), F.sum(F.log("count")).alias("centrality"))
+        .join(distinct.select("set_no", *member), "set_no")
         .select(*member, "centrality", F.posexplode("shared.value").alias("n_commoner", "value"))
     )
     # If a value is the rarest that two sketches share, all the others they share are commoner.
