@@ -12,15 +12,7 @@ still hits, but is not listed. Null texts have no words.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.support.documents import (
-    ROW_KEY,
-    attach,
-    lower_ascii,
-    row_key,
-    text,
-    unwrap,
-    using,
-)
+from starsift.llm.support.documents import attach, lower_ascii, row_key, text, unwrap, using
 from starsift.llm.support.phrases import scan_for_phrases
 from starsift.llm.support.spans import merge_spans
 from starsift.operators.joins import Lookup

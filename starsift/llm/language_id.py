@@ -95,12 +95,12 @@ class LanguageIdentifier:
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
-        def judge(texts: list[bytes]) -> Columns:
+        def answer(texts: list[bytes]) -> Columns:
             measures = zip(*shared.value._measure(texts))
             return list(zip(*(shared.value._verdict(*row, min_confidence) for row in measures)))
 
         schema = "language string, confidence double, cross_entropy double, rejected boolean"
-        return map_texts(docs, judge, schema, keep)
+        return map_texts(docs, answer, schema, keep)
 
     def _measure(self, texts: list[bytes]) -> Columns:
         """The columns of `_MEASURES`; `best` is -1 where there is nothing to go by."""
