@@ -26,8 +26,11 @@ from starsift.sources import files
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
 
-# About 100 MB of sparse vectors for reviews of usual length.
-LOGISTIC_ROWS_PER_TASK = 200_000
+# MLlib's forest holds each row densely, at four bytes per term. That sizes its tasks.
+FOREST_BYTES_PER_TASK = 192 * 2**20
+_DENSE_BYTES_PER_TERM = 4
+# What a row takes besides: its sparse vector, and its count in every bootstrap sample.
+_OTHER_BYTES_PER_ROW = 1_000
 
 _MODEL_TYPES = {LOGISTIC: LogisticRegressionModel, FOREST: RandomForestClassificationModel}
 # Saves the forest a pass, and keeps it binary if a class is absent. The logistic fit must not be
@@ -41,7 +44,8 @@ class TrainingSettings:
 
     `key` names the columns that identify a document and so decide its side in the split. With
     `fit_features_on="train"`, vocabulary and weights never see the test rows. `penalty` is the
-    logistic model's L2 penalty on its standardised weights.
+    logistic model's L2 penalty on its standardised weights. The forest, whose few leaves gain
+    nothing from more, is fitted on a random sample of at most about `max_forest_rows`.
     """
 
     key: Sequence[str] = REVIEW_KEY
@@ -52,6 +56,7 @@ class TrainingSettings:
     n_trees: int = 50
     max_depth: int = 5
     penalty: float = 0.0
+    max_forest_rows: int = 2_000_000
 
 
 DEFAULT_TRAINING = TrainingSettings()
@@ -106,15 +111,33 @@ def fit_logistic(
         weights = F.lit([sum(sizes) / (2 * size) for size in sizes])
         rows = rows.withColumn("weight", weights[F.col("label")])
         estimator.setWeightCol("weight")
-    return _fit(LOGISTIC, estimator, rows.coalesce(data.n_train // LOGISTIC_ROWS_PER_TASK + 1))
+    return _fit(LOGISTIC, estimator, rows)
 
 
 def fit_forest(data: Dataset, settings: TrainingSettings = DEFAULT_TRAINING) -> Classifier:
-    """A random forest: bootstrap samples, Gini impurity, the root of the features per split."""
+    """A random forest: bootstrap samples, Gini impurity, the root of the features per split.
+
+    The samples are drawn per partition. So the rows are placed and ordered by key, in as many
+    partitions as their size asks for, and give the same forest on any cluster.
+    """
     estimator = RandomForestClassifier(
         numTrees=settings.n_trees, maxDepth=settings.max_depth, seed=settings.seed
     )
-    return _fit(FOREST, estimator, data.train_rows().withMetadata("label", _TWO_CLASSES))
+    draw = F.xxhash64(F.lit(settings.seed), "key_hash") / 2.0**64 + 0.5
+    n_rows = min(data.n_train, settings.max_forest_rows)
+    rows = (
+        data.train_rows()
+        .where(draw * data.n_train <= settings.max_forest_rows)
+        .repartition(n_forest_tasks(n_rows, data.features.n_terms), "key_hash")
+        .sortWithinPartitions("key_hash")
+    )
+    return _fit(FOREST, estimator, rows.withMetadata("label", _TWO_CLASSES))
+
+
+def n_forest_tasks(n_rows: int, n_terms: int) -> int:
+    """As many as keep each within `FOREST_BYTES_PER_TASK`."""
+    n_bytes = n_rows * (n_terms * _DENSE_BYTES_PER_TERM + _OTHER_BYTES_PER_ROW)
+    return n_bytes // FOREST_BYTES_PER_TASK + 1
 
 
 def logistic_weights(logistic: Classifier, features: TfidfFeatures) -> DataFrame:

@@ -20,11 +20,8 @@ log = logging.getLogger(__name__)
 
 FitOn = Literal["all", "train"]
 
-# MLlib's forest holds each row densely, at four bytes per term. That sizes the partitions.
-DENSE_BYTES_PER_PARTITION = 192 * 2**20
-_DENSE_BYTES_PER_TERM = 4
-# What a row takes besides: its key, its sparse vector, and its count in every bootstrap sample.
-_OTHER_BYTES_PER_ROW = 1_000
+# About 100 MB of sparse vectors for reviews of usual length.
+ROWS_PER_PARTITION = 200_000
 
 _CARRIED = ("review_id", "asin", "overall", "sentiment_label")
 
@@ -59,8 +56,7 @@ class Dataset:
         """Fit features on all documents or on the training ones, and apply them to all.
 
         `split_corpus` is a stored `narrow_corpus` with a `split_name`. Rows are placed and ordered
-        by key, in as many partitions as their size asks for. A forest's bootstrap samples follow
-        that layout, so the same rows give the same forest on any cluster and from any files.
+        by key, in as many partitions as their number asks for, whatever the cluster and the files.
         """
         if fit_on not in ("all", TRAIN):
             raise ValueError(f"fit_on must be 'all' or 'train', not {fit_on!r}")
@@ -71,7 +67,7 @@ class Dataset:
         rows = cut_lineage(
             features.transform(split_corpus)
             .select(*dict.fromkeys([*key, *_CARRIED]), text_hash(), "split_name", "features")
-            .repartition(n_partitions(counts.total(), features.n_terms), *key)
+            .repartition(counts.total() // ROWS_PER_PARTITION + 1, *key)
             .sortWithinPartitions(*key)
         )
         return cls(features, key, rows, counts)
@@ -93,16 +89,19 @@ class Dataset:
         return all(self.counts[TRAIN, label] for label in CLASS_NAMES)
 
     def train_rows(self) -> DataFrame:
-        """`label` and `features` of the training rows.
+        """`label`, `features` and `key_hash` of the training rows.
 
         Without any, one blank text per class stands in, which trains a model without an opinion.
         """
-        rows = self.rows.where(is_train())
+        rows, key = self.rows.where(is_train()), self.key
         if not self.n_train:
             log.warning("There are no training rows; every text will get the score 0.5")
             blanks = literal_table(rows.sparkSession, ({"sentiment_label": c} for c in CLASS_NAMES))
             rows = self.features.transform(blanks, words=F.array().cast("array<string>"))
-        return rows.select(F.col("sentiment_label").alias("label"), "features")
+            key = ["sentiment_label"]
+        return rows.select("sentiment_label", "features", F.xxhash64(*key)).toDF(
+            "label", "features", "key_hash"
+        )
 
     def trained_on(self) -> DataFrame:
         """`review_id` and `text_hash` of the training rows."""
@@ -111,9 +110,3 @@ class Dataset:
     def test_rows(self) -> DataFrame:
         """The held-out rows."""
         return self.rows.where(~is_train())
-
-
-def n_partitions(n_rows: int, n_terms: int) -> int:
-    """As many partitions as keep a forest task within `DENSE_BYTES_PER_PARTITION`."""
-    n_bytes = n_rows * (n_terms * _DENSE_BYTES_PER_TERM + _OTHER_BYTES_PER_ROW)
-    return n_bytes // DENSE_BYTES_PER_PARTITION + 1

@@ -8,7 +8,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from starsift.jobs import experiments, train
-from starsift.models import classifiers, dataset, term_reports
+from starsift.models import classifiers, term_reports
 from starsift.models.selection import prepare_dataset
 from starsift.models.sentiment import ModelRegistry
 from starsift.operators.splitting import is_train, split_train_test
@@ -144,19 +144,28 @@ def test_the_forest_is_the_same_on_any_number_of_cores(spark, corpus, monkeypatc
         try:
             with configured(spark, {"spark.sql.shuffle.partitions": cores}):
                 data = prepare_dataset(corpus.repartition(cores), RULES)
-                assert data.rows.rdd.getNumPartitions() == 4
+                assert classifiers.n_forest_tasks(data.n_train, data.features.n_terms) > 2
                 return scores(classifiers.fit_forest(data), data).toArrow()
         finally:
             cluster_settings.remove("spark.default.parallelism")
 
-    monkeypatch.setattr(dataset, "DENSE_BYTES_PER_PARTITION", 100_000)
+    monkeypatch.setattr(classifiers, "FOREST_BYTES_PER_TASK", 100_000)
     assert_same_rows(scores_on(cores=2), scores_on(cores=13))
 
 
 @pytest.mark.parametrize("n_rows", [0, 3_000, 10**6, 10**11])
 def test_no_forest_task_holds_more_than_its_share_of_dense_rows(n_rows):
-    rows_per_task = n_rows / dataset.n_partitions(n_rows, n_terms=10_000)
-    assert rows_per_task * 40_000 < dataset.DENSE_BYTES_PER_PARTITION
+    rows_per_task = n_rows / classifiers.n_forest_tasks(n_rows, n_terms=10_000)
+    assert rows_per_task * 40_000 < classifiers.FOREST_BYTES_PER_TASK
+
+
+def test_a_forest_fitted_on_a_bounded_sample_scores_every_row(data, monkeypatch):
+    n_fitted, fit = [], classifiers._fit
+    monkeypatch.setattr(classifiers, "_fit", lambda *a: n_fitted.append(a[2].count()) or fit(*a))
+    for bound in (100, data.n_train):
+        forest = classifiers.fit_forest(data, classifiers.TrainingSettings(max_forest_rows=bound))
+        assert scores(forest, data).dropna().count() == data.n_documents
+    assert n_fitted == [pytest.approx(100, abs=25), data.n_train]
 
 
 def test_cross_validation_computes_its_corpus_once(spark, corpus, tmp_path):
