@@ -44,6 +44,9 @@ def map_batches(
         for columns in compute(batches):
             if len(columns) and len(columns[0]):
                 yield _as_batch(columns, arrow_schema)
+        # The worker lives on, and would hold what the allocators kept through all later stages.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
