@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # The newest version of a review is the one posted last; a tie goes to the later change.
 VERSION_ORDER = ("posted_at", "change_id")
 
+_ALL_PARTITIONS = 2**31 - 1
+
 
 def current_versions(
     versions: DataFrame, key: str = "review_id", order: Sequence[str] = VERSION_ORDER
@@ -40,7 +42,10 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     """
     offers = _offers(current_versions(changes))
     standing = base.join(offers, _same_review() & _offer_is_newer(), "left_anti")
-    return standing.unionByName(effective_changes(base, changes))
+    # Spark 4.1 takes a union of two sides shuffled by id to be laid out by id as well, but may not
+    # run it that way, and a join on the result then fails. This merges nothing, but hides a layout.
+    changed = effective_changes(base, changes).coalesce(_ALL_PARTITIONS)
+    return standing.unionByName(changed)
 
 
 def as_first_versions(reviews: DataFrame) -> DataFrame:

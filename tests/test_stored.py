@@ -9,6 +9,7 @@ from starsift import workspace
 from starsift.functions.rows import literal_table
 from starsift.jobs import ingest
 from starsift.operators.pruning import near_ids_of
+from starsift.operators.revisions import apply_changes
 from starsift.plans import intake
 from starsift.sources import files, stored
 from starsift.sources.stored import ReviewTable, StoredTable, TotalsTable, read_stored
@@ -109,6 +110,25 @@ def test_a_large_feed_reads_and_shuffles_the_stored_texts_once(spark, small_dir)
     assert sum("Exchange" in line for line in lines[:scan]) == 1
 
 
+def test_a_merged_table_takes_more_changes_when_none_can_be_broadcast(spark, tmp_path):
+    def versions(change_id, first, end):
+        stamps = f"{change_id}L AS change_id", f"timestamp_seconds({change_id}) AS posted_at"
+        rows = spark.range(first, end).selectExpr("id AS review_id", *stamps, "string(id) AS text")
+        return stored.store(rows, tmp_path, f"portion_{change_id}")
+
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with configured(spark, as_if_large):
+        table = ReviewTable(spark, tmp_path, "reviews")
+        table.replace(versions(1, 0, 400))
+        table.append(versions(2, 390, 500))
+        merged = apply_changes(table.read(), versions(3, 450, 600)).collect()
+    expected = [(n, 1 + (n >= 390) + (n >= 450)) for n in range(600)]
+    assert sorted((row.review_id, row.change_id) for row in merged) == expected
+
+
 def test_an_append_never_lists_the_superseded_parts(spark, tmp_path, monkeypatch):
     for version in range(2_000):
         (tmp_path / f"v00000000-{version:08d}-at0").mkdir()
