@@ -8,7 +8,6 @@ from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
     RandomForestClassificationModel,
-    RandomForestClassifier,
 )
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import Vectors
@@ -20,22 +19,20 @@ from starsift.functions.rows import bigint, literal_table
 from starsift.functions.vectors import stored_indices, stored_values
 from starsift.models.dataset import Dataset, FitOn
 from starsift.models.features import TfidfFeatures
+from starsift.models.forest import SparseForest
 from starsift.operators.splitting import REVIEW_KEY, TRAIN
 from starsift.sources import files
 
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
 
-# MLlib's forest holds each row densely, at four bytes per term. That sizes its tasks.
+# A forest's task works on one block of rows at a time, which fits even if they hold every term.
 FOREST_BYTES_PER_TASK = 192 * 2**20
-_DENSE_BYTES_PER_TERM = 4
-# What a row takes besides: its sparse vector, and its count in every bootstrap sample.
+_BYTES_PER_TERM = 12
+# What a row takes besides: its count in every bootstrap sample, and its node in every tree.
 _OTHER_BYTES_PER_ROW = 1_000
 
 _MODEL_TYPES = {LOGISTIC: LogisticRegressionModel, FOREST: RandomForestClassificationModel}
-# Saves the forest a pass, and keeps it binary if a class is absent. The logistic fit must not be
-# told: with two declared classes, MLlib takes any constant label for the positive one.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
@@ -44,8 +41,8 @@ class TrainingSettings:
 
     `key` names the columns that identify a document and so decide its side in the split. With
     `fit_features_on="train"`, vocabulary and weights never see the test rows. `penalty` is the
-    logistic model's L2 penalty on its standardised weights. The forest, whose few leaves gain
-    nothing from more, is fitted on a random sample of at most about `max_forest_rows`.
+    logistic model's L2 penalty on its standardised weights. The forest is fitted on all training
+    rows, unless `max_forest_rows` asks for a random sample of about that many.
     """
 
     key: Sequence[str] = REVIEW_KEY
@@ -56,7 +53,7 @@ class TrainingSettings:
     n_trees: int = 50
     max_depth: int = 5
     penalty: float = 0.0
-    max_forest_rows: int = 2_000_000
+    max_forest_rows: int | None = None
 
 
 DEFAULT_TRAINING = TrainingSettings()
@@ -117,26 +114,20 @@ def fit_logistic(
 def fit_forest(data: Dataset, settings: TrainingSettings = DEFAULT_TRAINING) -> Classifier:
     """A random forest: bootstrap samples, Gini impurity, the root of the features per split.
 
-    The samples are drawn per partition. So the rows are placed and ordered by key, in as many
-    partitions as their size asks for, and give the same forest on any cluster.
+    The samples are drawn by key, so the same rows give the same forest on any cluster.
     """
-    estimator = RandomForestClassifier(
-        numTrees=settings.n_trees, maxDepth=settings.max_depth, seed=settings.seed
-    )
-    draw = F.xxhash64(F.lit(settings.seed), "key_hash") / 2.0**64 + 0.5
-    n_rows = min(data.n_train, settings.max_forest_rows)
-    rows = (
-        data.train_rows()
-        .where(draw * data.n_train <= settings.max_forest_rows)
-        .repartition(n_forest_tasks(n_rows, data.features.n_terms), "key_hash")
-        .sortWithinPartitions("key_hash")
-    )
-    return _fit(FOREST, estimator, rows.withMetadata("label", _TWO_CLASSES))
+    rows, n_terms = data.train_rows(), max(data.features.n_terms, 1)
+    if settings.max_forest_rows is not None:
+        draw = F.xxhash64(F.lit(settings.seed), "key_hash") / 2.0**64 + 0.5
+        rows = rows.where(draw * data.n_train <= settings.max_forest_rows)
+    per_block = max(data.n_train // n_forest_tasks(data.n_train, n_terms), 1)
+    forest = SparseForest(n_terms, settings.n_trees, settings.max_depth, settings.seed, per_block)
+    return _fit(FOREST, forest, rows)
 
 
 def n_forest_tasks(n_rows: int, n_terms: int) -> int:
-    """As many as keep each within `FOREST_BYTES_PER_TASK`."""
-    n_bytes = n_rows * (n_terms * _DENSE_BYTES_PER_TERM + _OTHER_BYTES_PER_ROW)
+    """Into how many pieces of work rows are cut, to keep each within `FOREST_BYTES_PER_TASK`."""
+    n_bytes = n_rows * (n_terms * _BYTES_PER_TERM + _OTHER_BYTES_PER_ROW)
     return n_bytes // FOREST_BYTES_PER_TASK + 1
 
 
@@ -194,10 +185,10 @@ def loss_curve(logistic: Classifier, data: Dataset) -> DataFrame:
     )
 
 
-def _fit(
-    name: str, estimator: LogisticRegression | RandomForestClassifier, rows: DataFrame
-) -> Classifier:
+def _fit(name: str, estimator: LogisticRegression | SparseForest, rows: DataFrame) -> Classifier:
     model = estimator.fit(rows)
+    if not model.hasSummary:
+        return Classifier(name, model)
     # A failed line search repeats the last loss without being an iteration.
     losses = [loss for loss, _ in itertools.groupby(model.summary.objectiveHistory)]
     # In Spark 4.1 the summary holds the session, which can no longer be sent to tasks once any
