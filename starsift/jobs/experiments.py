@@ -45,14 +45,11 @@ def tune_penalty(
 
     The AUC per penalty and fold is stored as `cross_validation`.
     """
-    on_everything = replace(settings, test_percent=0)
-    with Scratch(corpus.sparkSession, "corpus") as scratch:
-        stored = scratch.store(narrow_corpus(corpus, settings.key))
-        _, grades = grade_trials(_train_folds(stored, rules, penalties, n_folds, settings))
-        everything = split_and_featurise(stored, rules, on_everything)
+    *by_fold, everything = _fold_datasets(corpus, rules, n_folds, settings, and_whole=True)
+    _, grades = grade_trials(_train_folds(by_fold, penalties, settings))
     results = store(_mark_best_penalty(grades), output, "cross_validation")
 
-    best = replace(on_everything, penalty=results.where("is_best").first().penalty)
+    best = replace(settings, test_percent=0, penalty=results.where("is_best").first().penalty)
     log.info("Refitting on all documents with penalty %s", best.penalty)
     publish(SentimentModel.of(everything, fit_logistic(everything, best), best), everything, output)
     return results
@@ -112,38 +109,45 @@ def find_rating_conflicts(
     probabilities from saturating, and balanced weights keep it from calling a bland text positive
     only because most reviews are.
     """
-    with Scratch(corpus.sparkSession, "corpus") as scratch:
-        stored = scratch.store(narrow_corpus(corpus, settings.key))
-        trials = _train_folds(stored, rules, [penalty], n_folds, settings, balanced=True)
+    by_fold = _fold_datasets(corpus, rules, n_folds, settings)
+    trials = _train_folds(by_fold, [penalty], settings, balanced=True)
     verdicts = with_verdict(held_out_predictions(trials))
     return verdicts.where(~is_right() & (F.col("confidence") >= min_confidence)).select(
         *settings.key, "asin", "overall", F.col("sentiment").alias("text_sentiment"), "confidence"
     )
 
 
-def _train_folds(
-    stored: DataFrame,
+def _fold_datasets(
+    corpus: DataFrame,
     rules: TermRules,
-    penalties: Sequence[float],
     n_folds: int,
     settings: TrainingSettings,
+    and_whole: bool = False,
+) -> list[Dataset]:
+    """One dataset per fold, fitted on the others. `and_whole` adds one that holds nothing out."""
+    # No document is dealt to the fold after the last.
+    folds = range(1, n_folds + 1 + and_whole)
+    with Scratch(corpus.sparkSession, "corpus") as scratch:
+        stored = scratch.store(narrow_corpus(corpus, settings.key))
+        dealt = deal_folds(stored, n_folds, settings.seed, settings.key)
+        return Dataset.holding_out(dealt, rules, folds, settings.key)
+
+
+def _train_folds(
+    by_fold: Sequence[Dataset],
+    penalties: Sequence[float],
+    settings: TrainingSettings,
     balanced: bool = False,
 ) -> list[Trial]:
-    """One trial per fold and penalty. A fold's features are fitted once, on the other folds."""
-    spark, folds = stored.sparkSession, range(1, n_folds + 1)
-    dealt = deal_folds(stored, n_folds, settings.seed, settings.key)
-
-    def hold_out(fold: int) -> Dataset:
-        side = F.when(F.col("fold") == fold, TEST).otherwise(TRAIN)
-        return Dataset.build(dealt.withColumn("split_name", side), rules, TRAIN, settings.key)
+    """One trial per fold and penalty."""
 
     def train(choice: tuple[tuple[int, Dataset], float]) -> Trial:
         (fold, data), penalty = choice
         fitted = fit_logistic(data, replace(settings, penalty=penalty), balanced)
         return Trial({"penalty": float(penalty), "fold": fold}, data, fitted)
 
-    by_fold = zip(folds, map_concurrently(spark, hold_out, folds))
-    return map_concurrently(spark, train, product(by_fold, penalties))
+    choices = product(enumerate(by_fold, start=1), penalties)
+    return map_concurrently(by_fold[0].rows.sparkSession, train, choices)
 
 
 def _mark_best_penalty(grades: DataFrame) -> DataFrame:

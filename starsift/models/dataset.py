@@ -9,12 +9,13 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.concurrency import map_concurrently
 from starsift.functions.labels import CLASS_NAMES
 from starsift.functions.rows import literal_table
 from starsift.models.features import TfidfFeatures
 from starsift.operators.splitting import REVIEW_KEY, TEST, TRAIN, is_train
-from starsift.operators.terms import TermRules
-from starsift.workspace import cut_lineage
+from starsift.operators.terms import TermRules, pooled_vocabulary, term_statistics
+from starsift.workspace import Scratch, cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -64,14 +65,49 @@ class Dataset:
         features = TfidfFeatures.fit(fitted, rules)
         sizes = split_corpus.groupBy("split_name", "sentiment_label").count().collect()
         counts = Counter({(side, label): n for side, label, n in sizes})
-        rows = cut_lineage(
-            features.transform(split_corpus)
-            .select(*dict.fromkeys([*key, *_CARRIED]), text_hash(), "split_name", "features")
-            .repartition(counts.total() // ROWS_PER_PARTITION + 1, *key)
-            .sortWithinPartitions(*key)
-        )
+        rows = _featurised(split_corpus, features, key, "split_name", counts.total())
         return cls(features, key, rows, counts)
 
+    @classmethod
+    def holding_out(
+        cls,
+        dealt_corpus: DataFrame,
+        rules: TermRules,
+        folds: Sequence[int],
+        key: Sequence[str] = REVIEW_KEY,
+    ) -> list["Dataset"]:
+        """Per fold, what `build` gives with that fold as test rows and features fitted on the rest.
+
+        `dealt_corpus` is a stored `narrow_corpus` with a `fold`. However many folds there are, its
+        text is read twice and its rows are shuffled once.
+        """
+        spark, fold = dealt_corpus.sparkSession, F.col("fold")
+
+        def fit(held_out: int) -> TfidfFeatures:
+            others = statistics.where(fold != held_out)
+            return TfidfFeatures.of(pooled_vocabulary(others, rules), rules)
+
+        with Scratch(spark, "terms") as scratch:
+            statistics = scratch.store(term_statistics(dealt_corpus, rules, by=["fold"]))
+            fitted = map_concurrently(spark, fit, folds)
+        sizes = dealt_corpus.groupBy("fold", "sentiment_label").count().collect()
+        covering = TfidfFeatures.covering(fitted)
+        counted = _featurised(dealt_corpus, covering, key, "fold", sum(n for *_, n in sizes))
+
+        def derive(choice: tuple[int, TfidfFeatures]) -> "Dataset":
+            held_out, features = choice
+            counts = Counter()
+            for number, label, n in sizes:
+                counts[TEST if number == held_out else TRAIN, label] += n
+            # Stored apart, so that neither fitting nor grading reads the other side.
+            sides = []
+            for name, belongs in {TRAIN: fold != held_out, TEST: fold == held_out}.items():
+                vectors = features.reweigh(counted.where(belongs).drop("fold"), covering)
+                sides.append(cut_lineage(vectors).withColumn("split_name", F.lit(name)))
+            return cls(features, key, DataFrame.unionByName(*sides), counts)
+
+        return map_concurrently(spark, derive, zip(folds, fitted))
+
     @property
     def n_train(self) -> int:
         return sum(self.counts[TRAIN, label] for label in CLASS_NAMES)
@@ -110,3 +146,14 @@ class Dataset:
     def test_rows(self) -> DataFrame:
         """The held-out rows."""
         return self.rows.where(~is_train())
+
+
+def _featurised(
+    corpus: DataFrame, features: TfidfFeatures, key: Sequence[str], side: str, n_rows: int
+) -> DataFrame:
+    return cut_lineage(
+        features.transform(corpus)
+        .select(*dict.fromkeys([*key, *_CARRIED]), text_hash(), side, "features")
+        .repartition(n_rows // ROWS_PER_PARTITION + 1, *key)
+        .sortWithinPartitions(*key)
+    )

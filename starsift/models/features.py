@@ -1,10 +1,13 @@
 """TF-IDF features: fitted once, saved, and applied to any text without a shuffle."""
 
 import json
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
@@ -42,6 +45,19 @@ class TfidfFeatures:
         """Freeze a vocabulary, which has at most `rules.vocabulary_size` rows."""
         return cls(vocabulary.sparkSession, rules, vocabulary.toArrow().sort_by("term_index"))
 
+    @classmethod
+    def covering(cls, several: Sequence["TfidfFeatures"]) -> "TfidfFeatures":
+        """Plain counts of every term that any of them knows, for `reweigh` to start from."""
+        listed = (term for each in several for term in each.vocabulary["term"].to_pylist())
+        # In this order, the entries of a vector are nearly sorted for each of them.
+        known = list(dict.fromkeys(listed))
+        columns = {
+            "term": pa.array(known, pa.string()),
+            "term_index": np.arange(len(known), dtype=np.int32),
+            "idf": np.ones(len(known)),
+        }
+        return cls(several[0].spark, several[0].rules, pa.table(columns))
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TfidfFeatures":
         """Read what `save` wrote."""
@@ -75,6 +91,35 @@ class TfidfFeatures:
         words = split_words() if words is None else words
         return self._vectorizer.transform(rows.withColumn("words", words))
 
+    def reweigh(self, rows: DataFrame, covering: "TfidfFeatures") -> DataFrame:
+        """Turns the `features` of `covering` into those of `transform`, without reading text."""
+        places = pc.index_in(covering.vocabulary["term"], self.vocabulary["term"].combine_chunks())
+        places = places.fill_null(-1).to_numpy()
+        idf, size = self.vocabulary["idf"].to_numpy(), max(self.n_terms, 1)
+        position = rows.columns.index("features")
+
+        def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                kinds, _, indices, counts = batch[position].flatten()
+                owners = np.repeat(np.arange(len(batch)), indices.value_lengths().to_numpy())
+                moved = places[indices.flatten().to_numpy()]
+                kept = np.flatnonzero(moved >= 0)
+                kept = kept[np.argsort(owners[kept] * size + moved[kept], kind="stable")]
+                offsets = np.searchsorted(owners[kept], np.arange(len(batch) + 1)).astype(np.int32)
+                values = counts.flatten().to_numpy()[kept] * idf[moved[kept]]
+                column = batch.schema.field(position)
+                parts = [
+                    kinds,
+                    pa.array(np.full(len(batch), size, np.int32)),
+                    pa.ListArray.from_arrays(offsets, moved[kept], indices.type),
+                    pa.ListArray.from_arrays(offsets, values, counts.type),
+                ]
+                vectors = pa.StructArray.from_arrays(parts, fields=list(column.type))
+                yield batch.set_column(position, column, vectors)
+
+        # The column's metadata states the size of the vectors as they were.
+        return rows.mapInArrow(convert, rows.withMetadata("features", {}).schema)
+
     def name_terms(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Adds `term` and other vocabulary columns to distinct rows that have a `term_index`."""
         named = self.table().select("term_index", "term", *columns)

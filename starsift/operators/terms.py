@@ -37,8 +37,10 @@ class TermRules:
         return F.filter(words, self.is_term)
 
 
-def term_statistics(corpus: DataFrame, rules: TermRules, **subsets: Column) -> DataFrame:
-    """Each term's occurrences (`term_count`) and documents (`doc_freq`).
+def term_statistics(
+    corpus: DataFrame, rules: TermRules, by: Sequence[str] = (), **subsets: Column
+) -> DataFrame:
+    """Each term's occurrences (`term_count`) and documents (`doc_freq`), per group in `by`.
 
     As in a rollup, one more row has a null `term`; its `doc_freq` counts all documents. Each
     keyword adds a column of that name that counts only the documents meeting its condition.
@@ -51,11 +53,11 @@ def term_statistics(corpus: DataFrame, rules: TermRules, **subsets: Column) -> D
         corpus.withColumns({**subsets, "words": split_words()})
         .withColumn("once_each", once_each)
         .withColumn("n_once", F.size("once_each"))
-        .select("n_once", *subsets, entry)
+        .select("n_once", *by, *subsets, entry)
         .where(F.col("term").isNull() | rules.is_term(F.col("term")))
     )
     is_document = F.col("position") < F.col("n_once")
-    return entries.groupBy("term").agg(
+    return entries.groupBy("term", *by).agg(
         F.count_if(~is_document).alias("term_count"),
         F.count_if(is_document).alias("doc_freq"),
         *(F.count_if(is_document & F.col(name)).alias(name) for name in subsets),
@@ -93,6 +95,12 @@ def vocabulary(corpus: DataFrame, rules: TermRules) -> DataFrame:
     return choose_vocabulary(term_statistics(corpus, rules), rules).drop("totals")
 
 
+def pooled_vocabulary(statistics: DataFrame, rules: TermRules) -> DataFrame:
+    """The `vocabulary` of several groups of documents together, from their `term_statistics`."""
+    sums = (F.sum(name).alias(name) for name in ("term_count", "doc_freq"))
+    return choose_vocabulary(statistics.groupBy("term").agg(*sums), rules).drop("totals")
+
+
 def class_markers(corpus: DataFrame, rules: TermRules) -> DataFrame:
     """For each vocabulary term, how much more often its documents are negative than all are."""
     statistics = term_statistics(corpus, rules, n_negative=F.col("sentiment_label") == NEGATIVE)
