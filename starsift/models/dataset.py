@@ -65,8 +65,9 @@ class Dataset:
         features = TfidfFeatures.fit(fitted, rules)
         sizes = split_corpus.groupBy("split_name", "sentiment_label").count().collect()
         counts = Counter({(side, label): n for side, label, n in sizes})
-        rows = _featurised(split_corpus, features, key, "split_name", counts.total())
-        return cls(features, key, rows, counts)
+        kept = _kept(key, "split_name")
+        vectors = features.transform_batches(split_corpus, kept, F.col("cleaned_text"))
+        return cls(features, key, _laid_out(vectors, key, counts.total()), counts)
 
     @classmethod
     def holding_out(
@@ -92,7 +93,8 @@ class Dataset:
             fitted = map_concurrently(spark, fit, folds)
         sizes = dealt_corpus.groupBy("fold", "sentiment_label").count().collect()
         covering = TfidfFeatures.covering(fitted)
-        counted = _featurised(dealt_corpus, covering, key, "fold", sum(n for *_, n in sizes))
+        counted = covering.transform(dealt_corpus).select(*_kept(key, "fold"), "features")
+        counted = _laid_out(counted, key, sum(n for *_, n in sizes))
 
         def derive(choice: tuple[int, TfidfFeatures]) -> "Dataset":
             held_out, features = choice
@@ -148,12 +150,11 @@ class Dataset:
         return self.rows.where(~is_train())
 
 
-def _featurised(
-    corpus: DataFrame, features: TfidfFeatures, key: Sequence[str], side: str, n_rows: int
-) -> DataFrame:
+def _kept(key: Sequence[str], side: str) -> list[Column | str]:
+    return [*dict.fromkeys([*key, *_CARRIED]), text_hash(), side]
+
+
+def _laid_out(vectors: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
     return cut_lineage(
-        features.transform(corpus)
-        .select(*dict.fromkeys([*key, *_CARRIED]), text_hash(), side, "features")
-        .repartition(n_rows // ROWS_PER_PARTITION + 1, *key)
-        .sortWithinPartitions(*key)
+        vectors.repartition(n_rows // ROWS_PER_PARTITION + 1, *key).sortWithinPartitions(*key)
     )

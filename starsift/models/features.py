@@ -3,18 +3,21 @@
 import json
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from starsift.functions.text import split_words
-from starsift.operators import terms
+from starsift.operators import bags, terms
 from starsift.operators.joins import Lookup
 from starsift.operators.terms import TermRules
 from starsift.sources import files
@@ -38,7 +41,8 @@ class TfidfFeatures:
     @classmethod
     def fit(cls, corpus: DataFrame, rules: TermRules) -> "TfidfFeatures":
         """Fit on the `cleaned_text` of a corpus, in one pass."""
-        return cls.of(terms.vocabulary(corpus, rules), rules)
+        statistics = terms.batch_statistics(corpus, rules, words=F.col("cleaned_text"))
+        return cls.of(terms.pooled_vocabulary(statistics, rules), rules)
 
     @classmethod
     def of(cls, vocabulary: DataFrame, rules: TermRules) -> "TfidfFeatures":
@@ -91,6 +95,23 @@ class TfidfFeatures:
         words = split_words() if words is None else words
         return self._vectorizer.transform(rows.withColumn("words", words))
 
+    def transform_batches(
+        self, rows: DataFrame, keep: Sequence[Column | str], words: Column | None = None
+    ) -> DataFrame:
+        """The columns in `keep` and the `features` of `transform`, at less cost for many rows.
+
+        `words` may also be a cleaned text, for the tasks to split.
+        """
+        documents = rows.select(*keep, (split_words() if words is None else words).alias("words"))
+        weigh = partial(
+            bags.weigh,
+            terms=self.vocabulary["term"].combine_chunks(),
+            idf=self.vocabulary["idf"].to_numpy(),
+            vector=to_arrow_type(VectorUDT.sqlType()),
+        )
+        schema = StructType([*documents.schema[:-1], StructField("features", VectorUDT())])
+        return documents.mapInArrow(weigh, schema)
+
     def reweigh(self, rows: DataFrame, covering: "TfidfFeatures") -> DataFrame:
         """Turns the `features` of `covering` into those of `transform`, without reading text."""
         places = pc.index_in(covering.vocabulary["term"], self.vocabulary["term"].combine_chunks())

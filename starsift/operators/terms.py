@@ -9,9 +9,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsift.functions.labels import NEGATIVE
 from starsift.functions.text import split_words
+from starsift.operators import bags
 from starsift.operators.sketches import for_sketching
 
 # The frequent-items sketch is off by at most this many times total / counters.
@@ -64,6 +66,26 @@ def term_statistics(
     )
 
 
+def batch_statistics(
+    corpus: DataFrame, rules: TermRules, by: Sequence[str] = (), words: Column | None = None
+) -> DataFrame:
+    """The `term_statistics` of each batch of documents, to be added up by term.
+
+    No row is made for a single occurrence, which pays off on a large corpus. The words are those of
+    `cleaned_text`, unless an array of others is given, or a cleaned text for the tasks to split.
+    """
+    documents = corpus.select((split_words() if words is None else words).alias("words"), *by)
+    schema = StructType([*StructType.fromDDL(bags.TALLY_SCHEMA), *documents.schema[1:]])
+    term = F.col("term")
+    return documents.mapInArrow(bags.tally, schema).where(term.isNull() | rules.is_term(term))
+
+
+def pooled_statistics(statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `term_statistics` of several groups of documents together."""
+    sums = (F.sum(name).alias(name) for name in ("term_count", "doc_freq"))
+    return statistics.groupBy("term", *by).agg(*sums)
+
+
 def choose_vocabulary(statistics: DataFrame, rules: TermRules) -> DataFrame:
     """The most frequent of the terms that are in enough documents, ties by code point order.
 
@@ -97,8 +119,7 @@ def vocabulary(corpus: DataFrame, rules: TermRules) -> DataFrame:
 
 def pooled_vocabulary(statistics: DataFrame, rules: TermRules) -> DataFrame:
     """The `vocabulary` of several groups of documents together, from their `term_statistics`."""
-    sums = (F.sum(name).alias(name) for name in ("term_count", "doc_freq"))
-    return choose_vocabulary(statistics.groupBy("term").agg(*sums), rules).drop("totals")
+    return choose_vocabulary(pooled_statistics(statistics), rules).drop("totals")
 
 
 def class_markers(corpus: DataFrame, rules: TermRules) -> DataFrame:
