@@ -74,9 +74,10 @@ class ProductReport:
     def _score(self, versions: DataFrame) -> DataFrame:
         kept = ["review_id", *revisions.VERSION_ORDER, "asin", "overall"]
         texts = versions.select(*kept, text.full_review().alias("text"))
-        has_text = text.has_letters(F.col("text"))
+        texts = texts.withColumn("has_text", text.has_letters(F.col("text")))
+        has_text = F.col("has_text")
         answers = (F.when(has_text, F.col(name)).alias(name) for name in ("score", "prediction"))
-        return self._model.score(texts, "text", clean=True).select(*kept, *answers)
+        return self._model.score(texts, "text", clean=True, bulk=True).select(*kept, *answers)
 
     def _total_last_changes(self) -> None:
         """Add the newest version of the predictions to the totals, unless they have it."""

@@ -68,21 +68,31 @@ class SentimentModel:
     def name(self) -> str:
         return self.classifier.name
 
-    def score(self, rows: DataFrame, text_col: str, clean: bool = False) -> DataFrame:
+    def score(
+        self, rows: DataFrame, text_col: str, clean: bool = False, bulk: bool = False
+    ) -> DataFrame:
         """Answer every row of any table or stream with a text column; null counts as empty.
 
         Adds `margin`, `score`, `prediction`, `sentiment` and `confidence`, replacing columns of
         those names. Without `clean`, the text is only lowercased and split, so a word that
         touches punctuation is unknown. With it, the text is cleaned like the training text.
+        `bulk` gives the same answers for a large table at less cost, but does not return the text.
         """
         text = F.col(text_col)
-        words = split_words(clean_text(text)) if clean else tokenize(text)
         # The caller's columns travel in a struct, where they cannot clash with MLlib's.
-        packed = rows.select(F.struct("*").alias("row"), words.alias("words"))
-        featurised = self.features.transform(packed, F.col("words")).select("row", "features")
+        if bulk:
+            names = [name for name in rows.columns if name != text_col]
+            row = F.struct(*names).alias("row")
+            words = clean_text(text) if clean else tokenize(text)
+            featurised = self.features.transform_batches(rows, [row], words)
+        else:
+            names = rows.columns
+            words = split_words(clean_text(text)) if clean else tokenize(text)
+            packed = rows.select(F.struct("*").alias("row"), words.alias("words"))
+            featurised = self.features.transform(packed, F.col("words")).select("row", "features")
         answers = with_verdict(self.classifier.predict(featurised))
         added = answers.columns[1:]
-        kept = [F.col("row")[name].alias(name) for name in rows.columns if name not in added]
+        kept = [F.col("row")[name].alias(name) for name in names if name not in added]
         return answers.select(*kept, *added)
 
     def compare_cleaning(self, rows: DataFrame, text_col: str) -> DataFrame:

@@ -11,7 +11,7 @@ from starsift.models.sentiment import ModelRegistry
 from starsift.plans import intake
 from starsift.sources import stored
 from tests import awkward
-from tests.support import assert_same_rows, frame, run_sql
+from tests.support import assert_same_rows, frame, physical_plan, run_sql
 
 
 def report_afresh(spark, model, data_dir):
@@ -56,3 +56,17 @@ def test_portions_repeats_and_a_crash_equal_scoring_afresh(
     report.refresh(portion(2))
     assert_same_rows(report.refresh(portion(1)), report_afresh(spark, registry.load(), awkward_dir))
     assert report.predictions.last_changes().isEmpty()
+
+
+@pytest.mark.parametrize("clean", [False, True])
+def test_scoring_in_bulk_gives_the_same_answers(spark, registry, clean):
+    model, feed = registry.load(), frame(spark, "review_feed", awkward.REVIEW_FEED)
+    expected = model.score(feed, "review_text", clean).drop("review_text")
+    assert_same_rows(model.score(feed, "review_text", clean, bulk=True), expected)
+
+
+def test_the_first_predictions_are_made_in_bulk(spark, registry, tmp_path):
+    report, written = ProductReport(spark, tmp_path, registry), []
+    report.predictions.replace = written.append
+    report.start_from(frame(spark, "reviews", awkward.REVIEWS))
+    assert "MapInArrow" in physical_plan(written[0])
