@@ -1,5 +1,6 @@
 """Running independent Spark actions side by side."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -8,19 +9,23 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 4
+# With this many tasks on offer, a core seldom has to wait for one.
+_TASKS_PER_CORE = 4
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], n_tasks: int = 1
 ) -> list[Result]:
     """Apply `action` to each item, a few at a time, and return the results in order.
 
     An iterative fit leaves the cluster idle between its steps; another action fills those gaps.
-    The threads inherit the caller's job group and scheduler pool.
+    Fewer run together if each has so many tasks (`n_tasks`) that more would only compete for
+    memory. The threads inherit the caller's job group and scheduler pool.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    enough = math.ceil(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism / n_tasks)
+    with ThreadPoolExecutor(min(enough, MAX_CONCURRENT_ACTIONS)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

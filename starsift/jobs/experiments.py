@@ -147,7 +147,8 @@ def _train_folds(
         return Trial({"penalty": float(penalty), "fold": fold}, data, fitted)
 
     choices = product(enumerate(by_fold, start=1), penalties)
-    return map_concurrently(by_fold[0].rows.sparkSession, train, choices)
+    # Each fit caches its own copy of the rows, and reads it again in every iteration.
+    return map_concurrently(by_fold[0].rows.sparkSession, train, choices, by_fold[0].n_partitions)
 
 
 def _mark_best_penalty(grades: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from starsift.concurrency import map_concurrently
 from starsift.functions.labels import CLASS_NAMES
 from starsift.functions.rows import literal_table
 from starsift.models.features import TfidfFeatures
+from starsift.operators import terms
 from starsift.operators.splitting import REVIEW_KEY, TEST, TRAIN, is_train
-from starsift.operators.terms import TermRules, pooled_vocabulary, term_statistics
+from starsift.operators.terms import TermRules
 from starsift.workspace import Scratch, cut_lineage
 
 log = logging.getLogger(__name__)
@@ -86,14 +87,15 @@ class Dataset:
 
         def fit(held_out: int) -> TfidfFeatures:
             others = statistics.where(fold != held_out)
-            return TfidfFeatures.of(pooled_vocabulary(others, rules), rules)
+            return TfidfFeatures.of(terms.pooled_vocabulary(others, rules), rules)
 
         with Scratch(spark, "terms") as scratch:
-            statistics = scratch.store(term_statistics(dealt_corpus, rules, by=["fold"]))
+            per_batch = terms.batch_statistics(dealt_corpus, rules, by=["fold"])
+            statistics = scratch.store(terms.pooled_statistics(per_batch, by=["fold"]))
             fitted = map_concurrently(spark, fit, folds)
         sizes = dealt_corpus.groupBy("fold", "sentiment_label").count().collect()
         covering = TfidfFeatures.covering(fitted)
-        counted = covering.transform(dealt_corpus).select(*_kept(key, "fold"), "features")
+        counted = covering.transform_batches(dealt_corpus, _kept(key, "fold"))
         counted = _laid_out(counted, key, sum(n for *_, n in sizes))
 
         def derive(choice: tuple[int, TfidfFeatures]) -> "Dataset":
@@ -122,6 +124,11 @@ class Dataset:
     def n_documents(self) -> int:
         return self.n_train + self.n_test
 
+    @property
+    def n_partitions(self) -> int:
+        """Over how many partitions the training rows are spread."""
+        return _n_partitions(self.n_documents)
+
     @property
     def trains_both_classes(self) -> bool:
         return all(self.counts[TRAIN, label] for label in CLASS_NAMES)
@@ -155,6 +162,8 @@ def _kept(key: Sequence[str], side: str) -> list[Column | str]:
 
 
 def _laid_out(vectors: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
-    return cut_lineage(
-        vectors.repartition(n_rows // ROWS_PER_PARTITION + 1, *key).sortWithinPartitions(*key)
-    )
+    return cut_lineage(vectors.repartition(_n_partitions(n_rows), *key).sortWithinPartitions(*key))
+
+
+def _n_partitions(n_rows: int) -> int:
+    return n_rows // ROWS_PER_PARTITION + 1

@@ -1,3 +1,6 @@
+import threading
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,3 +46,17 @@ def test_cross_validation_splits_texts_into_words_only_twice(corpus, tmp_path, m
         monkeypatch.setattr(module, "split_words", lambda: passes.append(1) or split_words())
     experiments.tune_penalty(corpus, RULES, tmp_path, penalties=[1])
     assert len(passes) == 2
+
+
+@pytest.mark.parametrize("rows_per_partition, n_together", [(1_000, 4), (5, 1)])
+def test_fits_that_fill_the_cluster_take_turns(corpus, monkeypatch, rows_per_partition, n_together):
+    by_fold, threads = Dataset.holding_out(deal_folds(corpus), RULES, [1]), set()
+
+    def fit(*_):
+        threads.add(threading.get_ident())
+        time.sleep(0.5)
+
+    monkeypatch.setattr(dataset, "ROWS_PER_PARTITION", rows_per_partition)
+    monkeypatch.setattr(experiments, "fit_logistic", fit)
+    trials = experiments._train_folds(by_fold, experiments.PENALTIES, experiments.DEFAULT_TRAINING)
+    assert (len(trials), len(threads)) == (4, n_together)
