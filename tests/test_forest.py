@@ -66,7 +66,8 @@ def test_a_tree_equals_that_of_mllib_on_the_same_sample(spark, noisy_rows):
     rows = noisy_rows.collect()
     sample = [row for row, n in zip(rows, draws_of(rows, 1)[0]) for _ in range(n)]
     stock = RandomForestClassifier(numTrees=1, maxDepth=4, bootstrap=False)
-    expected = stock.fit(spark.createDataFrame(sample))
+    # MLlib's model holds its session, which cannot be sent to tasks once it has observed a query.
+    expected = stock.fit(spark.newSession().createDataFrame(sample))
     grown = SparseForest(N_TERMS, 1, 4, seed=42, rows_per_block=400).fit(noisy_rows)
     assert grown.totalNumNodes == expected.totalNumNodes > 10
     assert grown.transform(noisy_rows).collect() == expected.transform(noisy_rows).collect()
