@@ -5,6 +5,9 @@ Every pattern runs in time linear in the text, so one hostile review cannot stal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from starsift.functions import batch_text
 
 # Unicode's White_Space characters plus the separators U+001C to U+001F.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
@@ -50,8 +53,13 @@ def lower_trim(text: Column) -> Column:
     return F.btrim(F.lower(text), F.lit(WHITE_SPACE))
 
 
-def clean_text(text: Column) -> Column:
-    """The text as the models are trained on it: lowercase letters and white space, never null."""
+def clean_text(text: Column, bulk: bool = False) -> Column:
+    """The text as the models are trained on it: lowercase letters and white space, never null.
+
+    `bulk` gives the same text at less cost for a large table, but needs Python workers.
+    """
+    if bulk:
+        return F.arrow_udf(batch_text.clean, StringType())(or_empty(text))
     return lower_trim(keep_letters(strip_tags(or_empty(text))))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from starsift.functions import batch_text
 from starsift.functions.text import split_words
 from starsift.operators import bags, terms
 from starsift.operators.joins import Lookup
@@ -96,11 +97,16 @@ class TfidfFeatures:
         return self._vectorizer.transform(rows.withColumn("words", words))
 
     def transform_batches(
-        self, rows: DataFrame, keep: Sequence[Column | str], words: Column | None = None
+        self,
+        rows: DataFrame,
+        keep: Sequence[Column | str],
+        words: Column | None = None,
+        clean: bool = False,
     ) -> DataFrame:
         """The columns in `keep` and the `features` of `transform`, at less cost for many rows.
 
-        `words` may also be a cleaned text, for the tasks to split.
+        `words` may also be a cleaned text, for the tasks to split. With `clean`, it is a raw text
+        that is never null, and the tasks clean it first.
         """
         documents = rows.select(*keep, (split_words() if words is None else words).alias("words"))
         weigh = partial(
@@ -108,6 +114,7 @@ class TfidfFeatures:
             terms=self.vocabulary["term"].combine_chunks(),
             idf=self.vocabulary["idf"].to_numpy(),
             vector=to_arrow_type(VectorUDT.sqlType()),
+            clean=batch_text.clean if clean else None,
         )
         schema = StructType([*documents.schema[:-1], StructField("features", VectorUDT())])
         return documents.mapInArrow(weigh, schema)

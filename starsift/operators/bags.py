@@ -5,7 +5,7 @@ This module travels to the executors with each job, so it imports nothing else f
 """
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,12 +44,17 @@ def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def weigh(
-    batches: Iterable[pa.RecordBatch], terms: pa.Array, idf: np.ndarray, vector: pa.StructType
+    batches: Iterable[pa.RecordBatch],
+    terms: pa.Array,
+    idf: np.ndarray,
+    vector: pa.StructType,
+    clean: Callable[[pa.Array], pa.Array] | None = None,
 ) -> Iterator[pa.RecordBatch]:
     """Replaces the last column with `features`: sparse vectors of term counts times `idf`."""
     size = max(len(terms), 1)
     for batch in _pieces(batches):
-        words = _words(batch.columns[-1])
+        documents = batch.columns[-1]
+        words = _words(clean(documents) if clean else documents)
         numbers = pc.index_in(words.flatten(), terms).fill_null(-1).to_numpy()
         offsets, held, counts = _count(words, numbers, size)
         parts = [

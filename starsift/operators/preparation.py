@@ -45,12 +45,15 @@ def label_reviews(reviews: DataFrame, scale: RatingScale = FIVE_STARS) -> DataFr
     )
 
 
-def clean_corpus(labelled: DataFrame) -> DataFrame:
-    """The documents: labelled reviews with a `cleaned_text` that is not empty."""
+def clean_corpus(labelled: DataFrame, bulk: bool = False) -> DataFrame:
+    """The documents: labelled reviews with a `cleaned_text` that is not empty.
+
+    `bulk` is that of `clean_text`.
+    """
     # Filtering on the cleaned text instead would be pushed down and clean every review twice.
     full_review = F.col("full_review")
     return labelled.where(text.has_letters(full_review)).withColumn(
-        "cleaned_text", text.clean_text(full_review)
+        "cleaned_text", text.clean_text(full_review, bulk)
     )
 
 

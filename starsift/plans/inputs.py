@@ -21,10 +21,10 @@ def newly_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.label_reviews(revisions.new_reviews(feed, reviews))
 
 
-def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus(spark: SparkSession, data_dir: str, bulk: bool = False) -> DataFrame:
     """The labelled reviews with their cleaned text."""
     reviews = read_spread(spark, data_dir, "reviews")
-    return preparation.clean_corpus(preparation.label_reviews(reviews))
+    return preparation.clean_corpus(preparation.label_reviews(reviews), bulk)
 
 
 def term_rules(spark: SparkSession, data_dir: str) -> TermRules:
@@ -37,6 +37,11 @@ def corpus_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Ter
     return corpus(spark, data_dir), term_rules(spark, data_dir)
 
 
+def training_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TermRules]:
+    """`corpus_and_rules`, cleaned in bulk: training needs Python workers in any case."""
+    return corpus(spark, data_dir, bulk=True), term_rules(spark, data_dir)
+
+
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable rows of the score log, with their actual and predicted classes."""
     return evaluation.logged_predictions(read_table(spark, data_dir, "model_scores"))
@@ -51,5 +56,5 @@ def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def trained_registry(spark: SparkSession, data_dir: str) -> ModelRegistry:
     """A new registry that holds the winner of a training on the folder's reviews."""
     output = new_folder(spark, "training")
-    train_and_publish(*corpus_and_rules(spark, data_dir), output)
+    train_and_publish(*training_input(spark, data_dir), output)
     return ModelRegistry(spark, output)
