@@ -24,7 +24,7 @@ def train_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 def trained_product_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, store all reports on the winner, and return the one per product."""
     output = new_folder(spark, "training")
-    comparison = train.train_and_publish(*inputs.corpus_and_rules(spark, data_dir), output)
+    comparison = train.train_and_publish(*inputs.training_input(spark, data_dir), output)
     reports = train.report_on_winner(comparison, read_table(spark, data_dir, "reviews"), output)
     return reports["product_insights"]
 

@@ -18,6 +18,7 @@ CHARACTER_PATTERN = "IsWhite_Space"
 
 TRAINING_QUERIES = [
     "refresh_product_sentiment",
+    "trained_product_insights",
 ]
 
 
