@@ -24,9 +24,9 @@ def is_document(scale: RatingScale = FIVE_STARS) -> Column:
     return is_labelled(scale) & text.has_letters(text.full_review())
 
 
-def cleaned_review() -> Column:
+def cleaned_review(bulk: bool = False) -> Column:
     """A review's headline and body as one cleaned text."""
-    return text.clean_text(text.full_review())
+    return text.clean_text(text.full_review(), bulk)
 
 
 def label_reviews(reviews: DataFrame, scale: RatingScale = FIVE_STARS) -> DataFrame:
@@ -57,10 +57,12 @@ def clean_corpus(labelled: DataFrame, bulk: bool = False) -> DataFrame:
     )
 
 
-def unlabelled_texts(reviews: DataFrame, scale: RatingScale = FIVE_STARS) -> DataFrame:
+def unlabelled_texts(
+    reviews: DataFrame, scale: RatingScale = FIVE_STARS, bulk: bool = False
+) -> DataFrame:
     """The neutral and unrated reviews that have a `cleaned_text`."""
     wanted = ~scale.is_polar(F.col("overall")) & text.has_letters(text.full_review())
-    return reviews.where(wanted).withColumn("cleaned_text", cleaned_review())
+    return reviews.where(wanted).withColumn("cleaned_text", cleaned_review(bulk))
 
 
 def funnel_counts(scale: RatingScale = FIVE_STARS) -> list[Column]:

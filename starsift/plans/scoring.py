@@ -21,7 +21,7 @@ def score_new_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_unlabelled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which way the three-star and unrated reviews lean."""
     model = inputs.trained_registry(spark, data_dir).load()
-    texts = preparation.unlabelled_texts(read_spread(spark, data_dir, "reviews"))
+    texts = preparation.unlabelled_texts(read_spread(spark, data_dir, "reviews"), bulk=True)
     answers = model.score(texts, "cleaned_text")
     return answers.select("review_id", "asin", "overall", "sentiment", "confidence")
 

@@ -1,5 +1,7 @@
 """The Spark session of the command line. Library calls use the caller's session as it is."""
 
+import os
+
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
@@ -11,6 +13,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Long-running streams would otherwise keep every intermediate result they ever wrote.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Over loopback TCP, a task can hang while a Python worker sends it large batches.
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
+    # A socket's path must be short, which the temporary folder of a container often is not.
+    "spark.python.unix.domain.socket.dir": "/tmp",
 }
 
 

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from starsift.functions import batch_text
 from starsift.functions.text import clean_text
 from starsift.jobs.refresh import ProductReport
+from starsift.operators import preparation
+from starsift.plans import inputs, scoring
 from starsift.plans.catalog import QUERIES
 from starsift.workspace import Scratch
 from tests import awkward
-from tests.support import frame, physical_plan
+from tests.support import assert_same_rows, frame, physical_plan
 
 # Part of the pattern with which the JVM examines every character of a text.
 CHARACTER_PATTERN = "IsWhite_Space"
@@ -19,6 +21,7 @@ CHARACTER_PATTERN = "IsWhite_Space"
 TRAINING_QUERIES = [
     "refresh_product_sentiment",
     "trained_product_insights",
+    "score_unlabelled_reviews",
 ]
 
 
@@ -69,3 +72,11 @@ def test_training_text_is_cleaned_once_and_in_bulk(spark, awkward_dir, monkeypat
     plan = str(stopped.value)
     assert CHARACTER_PATTERN not in plan
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_unlabelled_reviews_are_cleaned_in_bulk(spark, registry, awkward_dir, monkeypatch):
+    monkeypatch.setattr(inputs, "trained_registry", lambda *_: registry)
+    answers = scoring.score_unlabelled_reviews(spark, awkward_dir)
+    assert CHARACTER_PATTERN not in physical_plan(answers)
+    texts = preparation.unlabelled_texts(frame(spark, "reviews", awkward.REVIEWS))
+    assert_same_rows(answers, registry.load().score(texts, "cleaned_text").select(answers.columns))
