@@ -36,7 +36,7 @@ def score_raw_vs_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_on_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winner's predictions for reviews that arrived after training; its metrics are stored."""
     model = inputs.trained_registry(spark, data_dir).load()
-    corpus = preparation.clean_corpus(inputs.newly_labelled(spark, data_dir))
+    corpus = preparation.clean_corpus(inputs.newly_labelled(spark, data_dir), bulk=True)
     return grade_on_corpus(model, corpus, new_folder(spark, "evaluation")).select(
         "review_id", "sentiment_label", F.col("score").alias("probability_positive"), "prediction"
     )

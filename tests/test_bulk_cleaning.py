@@ -22,6 +22,7 @@ TRAINING_QUERIES = [
     "refresh_product_sentiment",
     "trained_product_insights",
     "score_unlabelled_reviews",
+    "evaluate_on_new_reviews",
 ]
 
 
@@ -80,3 +81,12 @@ def test_unlabelled_reviews_are_cleaned_in_bulk(spark, registry, awkward_dir, mo
     assert CHARACTER_PATTERN not in physical_plan(answers)
     texts = preparation.unlabelled_texts(frame(spark, "reviews", awkward.REVIEWS))
     assert_same_rows(answers, registry.load().score(texts, "cleaned_text").select(answers.columns))
+
+
+def test_new_reviews_are_cleaned_in_bulk(spark, registry, awkward_dir, monkeypatch):
+    graded, grade = [], scoring.grade_on_corpus
+    monkeypatch.setattr(inputs, "trained_registry", lambda *_: registry)
+    monkeypatch.setattr(scoring, "grade_on_corpus", lambda *a: graded.append(a[1]) or grade(*a))
+    scoring.evaluate_on_new_reviews(spark, awkward_dir)
+    assert CHARACTER_PATTERN not in physical_plan(graded[0])
+    assert_same_rows(graded[0], preparation.clean_corpus(inputs.newly_labelled(spark, awkward_dir)))
