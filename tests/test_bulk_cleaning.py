@@ -23,6 +23,7 @@ TRAINING_QUERIES = [
     "trained_product_insights",
     "score_unlabelled_reviews",
     "evaluate_on_new_reviews",
+    "stream_hourly_sentiment",
 ]
 
 
