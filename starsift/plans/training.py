@@ -90,7 +90,7 @@ def rating_text_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dataset(spark: SparkSession, data_dir: str) -> Dataset:
-    return prepare_dataset(*inputs.corpus_and_rules(spark, data_dir))
+    return prepare_dataset(*inputs.training_input(spark, data_dir))
 
 
 def _score_documents(classifier: classifiers.Classifier, data: Dataset) -> DataFrame:

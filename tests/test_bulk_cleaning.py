@@ -24,6 +24,7 @@ TRAINING_QUERIES = [
     "score_unlabelled_reviews",
     "evaluate_on_new_reviews",
     "stream_hourly_sentiment",
+    "forest_scores",
 ]
 
 
