@@ -25,6 +25,7 @@ TRAINING_QUERIES = [
     "evaluate_on_new_reviews",
     "stream_hourly_sentiment",
     "forest_scores",
+    "stream_score_texts",
 ]
 
 
