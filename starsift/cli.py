@@ -71,7 +71,8 @@ def _prepare(spark: SparkSession, args: Arguments) -> None:
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train both classifiers on a review table, put the winner in service and report on it."""
     reviews, rules = _read(spark, args.input), _rules(spark, args)
-    corpus, settings = clean_corpus(label_reviews(reviews)), _settings(args, _key(reviews))
+    corpus = clean_corpus(label_reviews(reviews), bulk=True)
+    settings = _settings(args, _key(reviews))
     comparison = train.train_and_publish(corpus, rules, args.output, settings)
     train.report_on_winner(comparison, reviews, args.output)
     comparison.grades.show(vertical=True)
@@ -80,7 +81,8 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 def _tune(spark: SparkSession, args: Arguments) -> None:
     """Cross-validate the logistic model's penalty, and put the refitted model in service."""
     reviews, rules = _read(spark, args.input), _rules(spark, args)
-    corpus, settings = clean_corpus(label_reviews(reviews)), _settings(args, _key(reviews))
+    corpus = clean_corpus(label_reviews(reviews), bulk=True)
+    settings = _settings(args, _key(reviews))
     experiments.tune_penalty(corpus, rules, args.output, settings=settings).show()
 
 

@@ -97,7 +97,7 @@ def run_from_exports(
     reviews = ingest.load_exports(spark, folder, output, options=options)
     labelled = prepare.store_labelled(reviews, output, key=key)
     prepare.store_exploration(labelled, output)
-    corpus = preparation.clean_corpus(labelled)
+    corpus = preparation.clean_corpus(labelled, bulk=True)
     comparison = train_and_publish(corpus, rules, output, replace(settings, key=key))
     report_on_winner(comparison, reviews, output)
     return store(_summary(comparison, n_loaded=reviews.count()), output, "summary")

@@ -16,7 +16,7 @@ from starsift.workspace import new_folder
 
 def train_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train both classifiers, grade them on held-out reviews, and save the one with more AUC."""
-    corpus, rules = inputs.corpus_and_rules(spark, data_dir)
+    corpus, rules = inputs.training_input(spark, data_dir)
     comparison = train.train_and_publish(corpus, rules, new_folder(spark, "training"))
     return comparison.grades.select("model_name", "n_documents", *CELLS, *METRICS, "is_best")
 
@@ -70,23 +70,23 @@ def logistic_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC per penalty and fold; a model refitted with the best penalty is saved."""
-    corpus, rules = inputs.corpus_and_rules(spark, data_dir)
+    corpus, rules = inputs.training_input(spark, data_dir)
     return experiments.tune_penalty(corpus, rules, new_folder(spark, "tuning"))
 
 
 def class_weighted_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether weighting the rare negative class helps the logistic model find it."""
-    return experiments.compare_class_weights(*inputs.corpus_and_rules(spark, data_dir))
+    return experiments.compare_class_weights(*inputs.training_input(spark, data_dir))
 
 
 def feature_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How test quality changes when the features are fitted without the test documents."""
-    return experiments.check_feature_leakage(*inputs.corpus_and_rules(spark, data_dir))
+    return experiments.check_feature_leakage(*inputs.training_input(spark, data_dir))
 
 
 def rating_text_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews whose text clearly contradicts their stars, for a moderator to look at."""
-    return experiments.find_rating_conflicts(*inputs.corpus_and_rules(spark, data_dir))
+    return experiments.find_rating_conflicts(*inputs.training_input(spark, data_dir))
 
 
 def _dataset(spark: SparkSession, data_dir: str) -> Dataset:

@@ -81,7 +81,7 @@ class Retrainer(StreamJob):
         self, incumbent: SentimentModel, reviews: DataFrame, scratch: Scratch
     ) -> tuple[SentimentModel, dict[str, Any]]:
         settings = replace(self.settings, penalty=incumbent.settings.penalty)
-        documents = preparation.clean_corpus(preparation.label_reviews(reviews))
+        documents = preparation.clean_corpus(preparation.label_reviews(reviews), bulk=True)
         corpus = scratch.store(narrow_corpus(documents, settings.key))
         data = split_and_featurise(corpus, incumbent.features.rules, settings)
         challenger = compare_classifiers(data, settings).winner

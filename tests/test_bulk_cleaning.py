@@ -26,6 +26,11 @@ TRAINING_QUERIES = [
     "stream_hourly_sentiment",
     "forest_scores",
     "stream_score_texts",
+    "train_and_compare",
+    "cross_validated_logistic",
+    "class_weighted_logistic",
+    "feature_leakage_check",
+    "rating_text_conflicts",
 ]
 
 
