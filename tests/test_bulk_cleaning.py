@@ -23,14 +23,15 @@ TRAINING_QUERIES = [
     "trained_product_insights",
     "score_unlabelled_reviews",
     "evaluate_on_new_reviews",
-    "stream_hourly_sentiment",
     "forest_scores",
-    "stream_score_texts",
+    "forest_term_importance",
     "train_and_compare",
     "cross_validated_logistic",
     "class_weighted_logistic",
     "feature_leakage_check",
     "rating_text_conflicts",
+    "stream_hourly_sentiment",
+    "stream_score_texts",
 ]
 
 
