@@ -90,3 +90,10 @@ def tokenize(text: Column) -> Column:
     body = F.rtrim(text, F.lit(WORD_SEPARATORS))
     only_separators = (body == "") & (text != "")
     return F.when(only_separators, F.array()).otherwise(split_words(F.lower(body)))
+
+
+def unsplit_tokens(text: Column) -> Column:
+    """The text that `split_words` cuts into the words of `tokenize`; null if there are none."""
+    text = or_empty(text)
+    body = F.rtrim(text, F.lit(WORD_SEPARATORS))
+    return F.when((body != "") | (text == ""), F.lower(body))

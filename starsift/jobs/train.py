@@ -65,7 +65,8 @@ def report_on_winner(
 
 def grade_on_corpus(model: SentimentModel, corpus: DataFrame, output: str) -> DataFrame:
     """Score reviews that the model has not seen; store `new_predictions` and `new_metrics`."""
-    scored = model.score(corpus, "cleaned_text").select(
+    documents = corpus.select("review_id", "sentiment_label", "cleaned_text")
+    scored = model.score(documents, "cleaned_text", bulk=True).select(
         F.lit(model.name).alias("model_name"),
         "review_id",
         "sentiment_label",

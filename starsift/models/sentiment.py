@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.concurrency import map_concurrently
 from starsift.functions.labels import predicted_label
-from starsift.functions.text import clean_text, or_empty, split_words, tokenize
+from starsift.functions.text import clean_text, or_empty, split_words, tokenize, unsplit_tokens
 from starsift.models.classifiers import Classifier, TrainingSettings
 from starsift.models.dataset import Dataset, text_hash
 from starsift.models.features import TfidfFeatures
@@ -83,7 +83,7 @@ class SentimentModel:
         if bulk:
             names = [name for name in rows.columns if name != text_col]
             row = F.struct(*names).alias("row")
-            words = or_empty(text) if clean else tokenize(text)
+            words = or_empty(text) if clean else unsplit_tokens(text)
             featurised = self.features.transform_batches(rows, [row], words, clean)
         else:
             names = rows.columns

@@ -18,29 +18,27 @@ TALLY_SCHEMA = "term string, term_count long, doc_freq long"
 
 # Working arrays are about ten times as large as the text they describe.
 _BYTES_PER_PIECE = 8 * 2**20
-# No byte of a longer UTF-8 character is ASCII, so separators can be replaced without decoding.
-_AS_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+# Bounds the words that a task holds while it adds up the tallies of its batches.
+_BYTES_PER_MERGE = 32 * 2**20
 
 
 def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and word of the first column, its occurrences and documents.
+    """Per word of the first column, its occurrences and documents, as partial sums.
 
     Any other columns form groups, and follow the counts. A null word counts all documents.
+    Batches share most of their words, so many are added up before anything is handed back.
     """
-    for batch in _pieces(batches):
-        for group in _groups(batch.filter(batch[0].is_valid())):
-            words = _words(group[0])
-            numbered = words.flatten().dictionary_encode()
-            numbers, size = numbered.indices.to_numpy(), len(numbered.dictionary)
-            _, held, _ = _count(words, numbers, size)
-            columns = [
-                pa.concat_arrays([numbered.dictionary, pa.nulls(1, numbered.dictionary.type)]),
-                np.append(np.bincount(numbers, minlength=size), 0),
-                np.append(np.bincount(held, minlength=size), len(group)),
-                *(pa.repeat(column[0], size + 1) for column in group.columns[1:]),
-            ]
-            names = ["term", "term_count", "doc_freq", *group.schema.names[1:]]
-            yield pa.record_batch(columns, names=names)
+    pending, n_bytes = [], 0
+    for counted in _tally_each(batches):
+        pending.append(counted)
+        n_bytes += counted.nbytes
+        if n_bytes > _BYTES_PER_MERGE:
+            pending = _merge(pending)
+            n_bytes = sum(sums.nbytes for sums in pending)
+            if n_bytes > _BYTES_PER_MERGE // 2:
+                yield from pending
+                pending, n_bytes = [], 0
+    yield from _merge(pending) if pending else ()
 
 
 def weigh(
@@ -51,11 +49,11 @@ def weigh(
     clean: Callable[[pa.Array], pa.Array] | None = None,
 ) -> Iterator[pa.RecordBatch]:
     """Replaces the last column with `features`: sparse vectors of term counts times `idf`."""
-    size = max(len(terms), 1)
+    size, known = max(len(terms), 1), _spaced(terms)
     for batch in _pieces(batches):
         documents = batch.columns[-1]
         words = _words(clean(documents) if clean else documents)
-        numbers = pc.index_in(words.flatten(), terms).fill_null(-1).to_numpy()
+        numbers = pc.index_in(words.flatten(), known).fill_null(-1).to_numpy()
         offsets, held, counts = _count(words, numbers, size)
         parts = [
             np.zeros(len(batch), np.int8),
@@ -67,6 +65,32 @@ def weigh(
         yield batch.remove_column(batch.num_columns - 1).append_column("features", features)
 
 
+def _merge(tallies: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    names = tallies[0].schema.names
+    groups = pa.Table.from_batches(tallies).group_by(["term", *names[3:]], use_threads=False)
+    sums = groups.aggregate([("term_count", "sum"), ("doc_freq", "sum")])
+    term, *by, term_count, doc_freq = sums.columns
+    return pa.table([term, term_count, doc_freq, *by], names=names).to_batches()
+
+
+def _tally_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _pieces(batches):
+        for group in _groups(batch.filter(batch[0].is_valid())):
+            words = _words(group[0])
+            numbered = words.flatten().dictionary_encode()
+            numbers, size = numbered.indices.to_numpy(), len(numbered.dictionary)
+            _, held, _ = _count(words, numbers, size)
+            terms = pc.binary_replace_slice(numbered.dictionary, -1, sys.maxsize, "")
+            columns = [
+                pa.concat_arrays([terms, pa.nulls(1, terms.type)]),
+                np.append(np.bincount(numbers, minlength=size), 0),
+                np.append(np.bincount(held, minlength=size), len(group)),
+                *(pa.repeat(column[0], size + 1) for column in group.columns[1:]),
+            ]
+            names = ["term", "term_count", "doc_freq", *group.schema.names[1:]]
+            yield pa.record_batch(columns, names=names)
+
+
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches, halved until each is small or a single document."""
     for batch in batches:
@@ -86,13 +110,25 @@ def _groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.take(rows.values)
 
 
+def _spaced(texts: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(texts, pa.scalar("", texts.type), pa.scalar(" ", texts.type))
+
+
 def _words(documents: pa.Array) -> pa.ListArray:
+    """Each document's words, all with a space at the end: a text is then cut where it lies."""
     if pa.types.is_list(documents.type):
-        return documents
-    # A piece shares the buffers of its whole batch; the copy has only its own part of them.
-    valid, offsets, content = pa.concat_arrays([documents]).buffers()
-    buffers = [valid, offsets, pa.py_buffer(content.to_pybytes().translate(_AS_SPACES))]
-    return pc.split_pattern(pa.Array.from_buffers(documents.type, len(documents), buffers), " ")
+        firsts = np.append(0, documents.value_lengths().fill_null(0).to_numpy().cumsum())
+        return pa.ListArray.from_arrays(firsts, _spaced(documents.flatten()))
+    texts = _spaced(documents)
+    borders = np.append(0, pc.binary_length(texts).fill_null(0).to_numpy().cumsum())
+    content = np.frombuffer(texts.buffers()[2], np.uint8, borders[-1]).copy()
+    # No byte of a longer UTF-8 character is ASCII, so separators can be replaced without decoding.
+    content[(content >= ord("\t")) & (content <= ord("\r"))] = ord(" ")
+    starts = np.append(0, np.flatnonzero(content == ord(" ")) + 1)
+    offsets = starts.astype(np.int64 if pa.types.is_large_string(texts.type) else np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    words = pa.Array.from_buffers(texts.type, len(starts) - 1, buffers)
+    return pa.ListArray.from_arrays(np.searchsorted(starts, borders), words)
 
 
 def _count(words: pa.ListArray, numbers: np.ndarray, size: int) -> tuple[np.ndarray, ...]:

@@ -69,7 +69,7 @@ def term_statistics(
 def batch_statistics(
     corpus: DataFrame, rules: TermRules, by: Sequence[str] = (), words: Column | None = None
 ) -> DataFrame:
-    """The `term_statistics` of each batch of documents, to be added up by term.
+    """The `term_statistics` of runs of batches of documents, to be added up by term.
 
     No row is made for a single occurrence, which pays off on a large corpus. The words are those of
     `cleaned_text`, unless an array of others is given, or a cleaned text for the tasks to split.

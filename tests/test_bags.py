@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -61,3 +63,27 @@ def test_training_handles_no_word_on_its_own(spark, monkeypatch):
     prepare_dataset(corpus_of(spark, plain_reviews(range(30))), RULES)
     assert len(plans) == 2
     assert not any("Generate" in plan or "UDF" in plan for plan in plans)
+
+
+def test_a_word_that_batches_share_leaves_its_task_once():
+    batch = pa.record_batch([["a b a", "b", None]], names=["words"])
+    sums = pa.Table.from_batches(bags.tally([batch] * 40)).sort_by("term")
+    assert list(zip(*sums.to_pydict().values())) == [("a", 80, 40), ("b", 80, 80), (None, 0, 80)]
+
+
+def test_a_task_with_ever_new_words_holds_few_of_them_and_loses_none(monkeypatch):
+    monkeypatch.setattr(bags, "_BYTES_PER_MERGE", 1_000)
+    batches = (pa.record_batch([[f"a w{n} a"]], names=["words"]) for n in range(300))
+    parts = list(bags.tally(batches))
+    assert max(part.nbytes for part in parts) < 1_100
+    sums = pa.Table.from_batches(parts).group_by("term").aggregate([("term_count", "sum")])
+    expected = {None: 0, "a": 600} | {f"w{n}": 1 for n in range(300)}
+    assert dict(zip(*sums.to_pydict().values())) == expected
+
+
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
+@pytest.mark.parametrize("texts", [[], [None], [None, *TEXTS, None, "\x08\x0e\x00 a "]])
+def test_a_slice_of_a_batch_is_cut_at_every_separator(texts, kind):
+    words = bags._words(pa.array(["x y", *texts, "z"], kind)[1:-1]).to_pylist()
+    expected = [[] if text is None else re.split(r"\s", text, flags=re.ASCII) for text in texts]
+    assert [[word[:-1] for word in document] for document in words] == expected
