@@ -76,7 +76,8 @@ class HourlySentiment(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         deadline = F.unix_micros("sent_at") + self.late_minutes * _MICROSECONDS_PER_MINUTE
-        answers = self.models.load().score(stream, "request_text", self.clean).select(
+        requests = stream.select("request_id", "sent_at", "received_at", "request_text")
+        answers = self.models.load().score(requests, "request_text", self.clean, bulk=True).select(
             "request_id",
             utc_hour(F.coalesce("sent_at", "received_at")).alias("hour_start"),
             (F.unix_micros("received_at") > deadline).alias("is_late"),

@@ -7,10 +7,13 @@ from starsift.models.features import TfidfFeatures
 from starsift.models.selection import prepare_dataset
 from starsift.models.sentiment import ModelRegistry, SentimentModel
 from starsift.operators.terms import TermRules
-from tests.support import assert_same_rows, corpus_of, plain_reviews
+from starsift.sources.tables import stream_table
+from starsift.streaming import scoring
+from tests.support import assert_same_rows, corpus_of, frame, plain_reviews, request, write_tables
 
 # Made up for the test: separators in every place, wide spaces, and letters that change with case.
 TEXTS = [None, "", " ", "\t\n", " dull", "dull  ", "DULL\vAwful  a", "dull\xa0a", "İ BOOK"]
+REQUESTS = [request(n, text, sent=n or None, received=3 * n) for n, text in enumerate(TEXTS)]
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +48,14 @@ def test_new_reviews_are_graded_in_bulk(spark, models, tmp_path, monkeypatch):
     forbid_single_rows(monkeypatch)
     graded = grade_on_corpus(models.load(), corpus, tmp_path).drop("model_name")
     assert_same_rows(graded, expected.select(graded.columns))
+
+
+@pytest.mark.parametrize("clean", [False, True])
+def test_hourly_sentiment_scores_in_bulk(spark, models, tmp_path, monkeypatch, clean):
+    answers = models.load().score(frame(spark, "score_requests", REQUESTS), "request_text", clean)
+    n_positive, confidence = answers.agg(F.sum("prediction"), F.avg("confidence")).first()
+    folder = write_tables(tmp_path, score_requests=REQUESTS * 2)
+    forbid_single_rows(monkeypatch)
+    job = scoring.HourlySentiment(spark, str(tmp_path / "output"), models, clean)
+    (hour,) = job.catch_up(stream_table(spark, folder, "score_requests")).collect()
+    assert hour[1:] == (9, 3, n_positive, 9 - n_positive, pytest.approx(confidence))
