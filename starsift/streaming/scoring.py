@@ -36,7 +36,8 @@ class Scorer(StreamJob):
 
     def write(self, batch: DataFrame, version: int) -> None:
         model_version, model = self.models.in_service()
-        answers = model.score(batch, "request_text", self.clean).select(
+        requests = batch.select("request_id", "received_at", "request_text")
+        answers = model.score(requests, "request_text", self.clean, bulk=True).select(
             "request_id", "received_at", "sentiment", "confidence"
         )
         self.answers.append(answers.withColumn("model_version", F.lit(model_version)), version)

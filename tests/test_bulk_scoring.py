@@ -59,3 +59,14 @@ def test_hourly_sentiment_scores_in_bulk(spark, models, tmp_path, monkeypatch, c
     job = scoring.HourlySentiment(spark, str(tmp_path / "output"), models, clean)
     (hour,) = job.catch_up(stream_table(spark, folder, "score_requests")).collect()
     assert hour[1:] == (9, 3, n_positive, 9 - n_positive, pytest.approx(confidence))
+
+
+@pytest.mark.parametrize("clean", [False, True])
+def test_the_scorer_answers_in_bulk(spark, models, tmp_path, monkeypatch, clean):
+    requests = frame(spark, "score_requests", REQUESTS * 2)
+    expected = models.load().score(requests, "request_text", clean)
+    folder = write_tables(tmp_path, score_requests=REQUESTS * 2)
+    forbid_single_rows(monkeypatch)
+    job = scoring.Scorer(spark, str(tmp_path / "output"), models, clean)
+    answers = job.catch_up(stream_table(spark, folder, "score_requests")).drop("model_version")
+    assert_same_rows(answers, expected.select(answers.columns))
