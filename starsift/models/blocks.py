@@ -15,11 +15,18 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_SCHEMA = (
-    "starts binary, rows binary, values binary, labels binary, draws binary, n_drawn array<long>"
+    "starts binary, rows binary, values binary, repeats binary, labels binary, draws binary, "
+    "n_drawn array<long>"
 )
 TALLY_SCHEMA = "slot int, term int, value double, n long, n_positive long"
 
-_BLOCK_TYPES = (np.int64, np.int32, np.float64, np.uint8, np.uint8)
+_BLOCK_TYPES = (np.int32, np.uint16, np.float64, np.int32, np.uint8, np.uint8)
+_MAX_ROWS = 2**16
+_BYTES_PER_TERM = 12
+# What a row takes besides: its count in every bootstrap sample, and its node in every tree.
+_OTHER_BYTES_PER_ROW = 1_000
+# Working arrays grow with the nodes that are looked at together.
+_NODES_PER_STEP = 25
 _ENTRIES_PER_MERGE = 1_000_000
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(16)])
 
@@ -27,12 +34,14 @@ _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(16)])
 class Block(NamedTuple):
     """Rows by term: the entries of term `t` run from `starts[t]` to `starts[t + 1]`.
 
+    Equal values are next to each other and stored once, with their number in `repeats`.
     `draws` says, tree after tree, how often each row is in that tree's sample.
     """
 
     starts: np.ndarray
     rows: np.ndarray
     values: np.ndarray
+    repeats: np.ndarray
     labels: np.ndarray
     draws: np.ndarray
 
@@ -45,36 +54,40 @@ class Nodes(NamedTuple):
     terms: np.ndarray
 
 
+def row_bytes(n_terms: int | np.ndarray) -> int | np.ndarray:
+    """The room that a row with so many terms takes in a task."""
+    return n_terms * _BYTES_PER_TERM + _OTHER_BYTES_PER_ROW
+
+
 def bootstrap_draws(key_hashes: np.ndarray, salts: np.ndarray) -> np.ndarray:
     """Per tree and row, a Poisson count with mean 1."""
-    # The mixing steps of SplitMix64.
-    mixed = salts[:, None] + key_hashes.view(np.uint64)
-    mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
-    return np.searchsorted(_POISSON_CDF, (mixed >> 11) / 2.0**53).astype(np.uint8)
+    return np.stack([_poisson(salt + key_hashes.view(np.uint64)) for salt in salts])
 
 
 def pack(
-    batches: Iterable[pa.RecordBatch], max_rows: int, n_terms: int, salts: np.ndarray
+    batches: Iterable[pa.RecordBatch], max_bytes: int, n_terms: int, salts: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """One row per block. `n_drawn` has the size and the positives of each tree's sample in turn."""
-    for batch in batches:
-        for first in range(0, len(batch), max_rows):
-            piece = batch.slice(first, max_rows)
-            terms = piece["indices"].flatten().to_numpy()
-            rows = np.repeat(np.arange(len(piece)), piece["indices"].value_lengths().to_numpy())
-            by_term = np.argsort(terms.astype(np.min_scalar_type(n_terms)), kind="stable")
-            block = Block(
-                starts=np.append(0, np.bincount(terms, minlength=n_terms).cumsum()),
-                rows=rows[by_term],
-                values=piece["values"].flatten().to_numpy()[by_term],
-                labels=piece["label"].to_numpy(),
-                draws=bootstrap_draws(piece["key_hash"].to_numpy(), salts),
-            )
-            n_drawn = np.column_stack([block.draws.sum(1), (block.draws * block.labels).sum(1)])
-            columns = [[part.astype(kind).tobytes()] for part, kind in zip(block, _BLOCK_TYPES)]
-            columns.append([n_drawn.astype(np.int64).ravel()])
-            yield pa.record_batch(columns, names=[*Block._fields, "n_drawn"])
+    for piece in _pieces(batches, max_bytes):
+        terms = piece["indices"].flatten().to_numpy()
+        rows = np.repeat(np.arange(len(piece), dtype=np.uint16), _n_held(piece))
+        numbered = piece["values"].flatten().dictionary_encode()
+        numbers = numbered.indices.to_numpy().astype(np.min_scalar_type(len(numbered.dictionary)))
+        by_term = np.lexsort([numbers, terms.astype(np.min_scalar_type(n_terms))])
+        numbers = numbers[by_term]
+        runs = _run_starts(numbers)
+        block = Block(
+            starts=np.append(0, np.bincount(terms, minlength=n_terms).cumsum()),
+            rows=rows[by_term],
+            values=numbered.dictionary.to_numpy()[numbers[runs]],
+            repeats=np.diff(runs, append=len(terms)),
+            labels=piece["label"].to_numpy().astype(np.uint8),
+            draws=bootstrap_draws(piece["key_hash"].to_numpy(), salts),
+        )
+        n_drawn = np.column_stack([block.draws.sum(1), (block.draws * block.labels).sum(1)])
+        columns = [[part.astype(kind).tobytes()] for part, kind in zip(block, _BLOCK_TYPES)]
+        columns.append([n_drawn.astype(np.int64).ravel()])
+        yield pa.record_batch(columns, names=[*Block._fields, "n_drawn"])
 
 
 def tally(
@@ -86,11 +99,10 @@ def tally(
     """
     pending, n_new = [], 0
     for block in _unpack(batches):
-        asked, entries, cells = _find(block, _descend(block, splits), tried)
-        n = block.draws[cells].astype(np.int64)
-        columns = [asked, block.values[entries], n, n * block.labels[block.rows[entries]]]
-        pending.append(pa.table(columns, names=["asked", "value", "n", "n_positive"]))
-        n_new += len(n)
+        values = np.repeat(block.values, block.repeats)
+        for sums in _tally_block(block, values, _descend(block, values, splits), tried):
+            pending.append(sums)
+            n_new += len(sums)
         if n_new > _ENTRIES_PER_MERGE:
             pending, n_new = [_merge(pending)], 0
     for sums in _merge(pending).to_batches() if pending else ():
@@ -99,27 +111,79 @@ def tally(
         yield pa.record_batch(columns, names=["slot", "term", *sums.schema.names[1:]])
 
 
+def _poisson(seeds: np.ndarray) -> np.ndarray:
+    # The mixing steps of SplitMix64.
+    mixed = (seeds ^ seeds >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
+    uniform = (mixed >> 11) / 2.0**53
+    # Comparing is much faster than searching, and settles all but one draw in fifty.
+    draws = (uniform > _POISSON_CDF[:4, None]).sum(0, dtype=np.uint8)
+    high = np.flatnonzero(draws == 4)
+    draws[high] = np.searchsorted(_POISSON_CDF, uniform[high])
+    return draws
+
+
+def _n_held(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["indices"].value_lengths().to_numpy().astype(np.int64)
+
+
+def _pieces(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The batches, halved until each fits into a block or is a single row."""
+    for batch in batches:
+        half = len(batch) // 2
+        if half and (len(batch) > _MAX_ROWS or row_bytes(_n_held(batch)).sum() > max_bytes):
+            yield from _pieces([batch[:half], batch[half:]], max_bytes)
+        elif len(batch):
+            yield batch
+
+
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The first position, and those at which any of the columns changes."""
+    is_start = np.ones(len(columns[0]), bool)
+    is_start[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.flatnonzero(is_start)
+
+
+def _tally_block(
+    block: Block, values: np.ndarray, reached: np.ndarray, tried: Nodes
+) -> Iterator[pa.Table]:
+    for first in range(0, len(tried.trees), _NODES_PER_STEP):
+        nodes = Nodes(*(part[first : first + _NODES_PER_STEP] for part in tried))
+        asked, entries, cells = _find(block, reached, nodes)
+        found, n = values[entries], block.draws[cells].astype(np.int64)
+        runs = _run_starts(asked, found)
+        sums = {
+            "asked": asked[runs] + first * tried.terms.shape[1],
+            "value": found[runs],
+            "n": np.add.reduceat(n, runs),
+            "n_positive": np.add.reduceat(n * block.labels[block.rows[entries]], runs),
+        }
+        yield pa.table(sums)
+
+
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
         for row in zip(*(batch[name] for name in Block._fields)):
             yield Block(*map(np.frombuffer, (part.as_py() for part in row), _BLOCK_TYPES))
 
 
-def _descend(block: Block, splits: Sequence[tuple[Nodes, np.ndarray]]) -> np.ndarray:
+def _descend(
+    block: Block, values: np.ndarray, splits: Sequence[tuple[Nodes, np.ndarray]]
+) -> np.ndarray:
     """Per tree and row, the number of the node it has reached; 0 outside the tree's sample."""
     reached = (block.draws > 0).astype(np.int32)
     for nodes, thresholds in splits:
         asked, entries, cells = _find(block, reached, nodes)
         # A row without the term goes left, so only rows that hold it are looked at.
         reached *= 2
-        reached[cells[block.values[entries] > thresholds[asked]]] += 1
+        reached[cells[values[entries] > thresholds[asked]]] += 1
     return reached
 
 
 def _find(block: Block, reached: np.ndarray, nodes: Nodes) -> tuple[np.ndarray, ...]:
     """Each node's entries for its terms, as positions in `nodes.terms`, `rows` and `reached`."""
     terms = nodes.terms.ravel()
-    firsts = block.starts[terms]
+    firsts = block.starts[terms].astype(np.int64)
     sizes = block.starts[terms + 1] - firsts
     per_node = sizes.reshape(nodes.terms.shape).sum(1)
     asked = np.repeat(np.arange(len(terms), dtype=np.int32), sizes)

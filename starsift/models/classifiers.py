@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starsift.functions.labels import CLASS_NAMES, POSITIVE, predicted_label
 from starsift.functions.rows import bigint, literal_table
 from starsift.functions.vectors import stored_indices, stored_values
+from starsift.models.blocks import row_bytes
 from starsift.models.dataset import Dataset, FitOn
 from starsift.models.features import TfidfFeatures
 from starsift.models.forest import SparseForest
@@ -28,9 +29,6 @@ FOREST = "random_forest"
 
 # A forest's task works on one block of rows at a time, which fits even if they hold every term.
 FOREST_BYTES_PER_TASK = 192 * 2**20
-_BYTES_PER_TERM = 12
-# What a row takes besides: its count in every bootstrap sample, and its node in every tree.
-_OTHER_BYTES_PER_ROW = 1_000
 
 _MODEL_TYPES = {LOGISTIC: LogisticRegressionModel, FOREST: RandomForestClassificationModel}
 
@@ -127,8 +125,7 @@ def fit_forest(data: Dataset, settings: TrainingSettings = DEFAULT_TRAINING) ->
 
 def n_forest_tasks(n_rows: int, n_terms: int) -> int:
     """Into how many pieces of work rows are cut, to keep each within `FOREST_BYTES_PER_TASK`."""
-    n_bytes = n_rows * (n_terms * _BYTES_PER_TERM + _OTHER_BYTES_PER_ROW)
-    return n_bytes // FOREST_BYTES_PER_TASK + 1
+    return n_rows * row_bytes(n_terms) // FOREST_BYTES_PER_TASK + 1
 
 
 def logistic_weights(logistic: Classifier, features: TfidfFeatures) -> DataFrame:

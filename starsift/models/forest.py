@@ -76,7 +76,8 @@ class SparseForest:
 
     A row's count in each sample follows from its key and the seed, and all sums are of whole
     numbers, so the forest does not depend on how the rows are partitioned or ordered. As in MLlib,
-    a lone tree tries every term at each split.
+    a lone tree tries every term at each split. A block has room for `rows_per_block` rows that hold
+    every term, or for more rows that hold fewer.
     """
 
     n_terms: int
@@ -93,7 +94,8 @@ class SparseForest:
         """Grow all trees together, from one pass over the rows and one per depth over blocks."""
         random = np.random.default_rng(self.seed % 2**64)
         salts = random.integers(2**64, size=self.n_trees, dtype=np.uint64)
-        pack = partial(blocks.pack, max_rows=self.rows_per_block, n_terms=self.n_terms, salts=salts)
+        max_bytes = self.rows_per_block * blocks.row_bytes(self.n_terms)
+        pack = partial(blocks.pack, max_bytes=max_bytes, n_terms=self.n_terms, salts=salts)
         packed = (
             rows.select("label", "key_hash", stored_indices("features"), stored_values("features"))
             .toDF("label", "key_hash", "indices", "values")

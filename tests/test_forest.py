@@ -3,6 +3,7 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import Vectors
@@ -95,3 +96,31 @@ def test_bootstrap_samples_are_poisson_and_independent():
     assert draws.mean(1) == pytest.approx(1, abs=0.01)
     assert (draws == 0).mean(1) == pytest.approx(np.exp(-1), abs=0.01)
     assert np.cov(draws) == pytest.approx(np.eye(5), abs=0.02)
+
+
+def test_sparse_rows_share_a_block_and_take_few_bytes_per_term(spark, monkeypatch):
+    def stop_at(_, packed):
+        raise InterruptedError(packed.toArrow())
+
+    vectors = [Vectors.sparse(1_000, range(50), [1.0 + n % 3] * 50) for n in range(800)]
+    rows = [(n % 2, vector, n) for n, vector in enumerate(vectors)]
+    rows = spark.createDataFrame(rows, ["label", "features", "key_hash"]).coalesce(1)
+    monkeypatch.setattr(SparseForest, "_roots", stop_at)
+    with pytest.raises(InterruptedError) as stopped:
+        SparseForest(1_000, 2, 1, seed=42, rows_per_block=100).fit(rows)
+    (packed,) = stopped.value.args
+    assert len(packed) == 1
+    assert packed.nbytes < 3 * 50 * 800
+
+
+def test_every_row_of_a_very_long_batch_is_tallied():
+    keys, salts = np.arange(70_000), np.array([7], np.uint64)
+    labels, values = keys % 7 // 6, 1.0 + keys % 3
+    columns = [labels, keys, [[0]] * len(keys), values[:, None].tolist()]
+    batch = pa.record_batch(columns, names=["label", "key_hash", "indices", "values"])
+    root = blocks.Nodes(np.array([0]), np.array([1]), np.array([[0, 1]]))
+    tallies = pa.Table.from_batches(blocks.tally(blocks.pack([batch], 2**40, 2, salts), [], root))
+    found = tallies.sort_by("value").to_pydict()
+    (draws,) = blocks.bootstrap_draws(keys, salts)
+    assert found["n"] == np.bincount(keys % 3, draws).tolist()
+    assert found["n_positive"] == np.bincount(keys % 3, draws * labels).tolist()
